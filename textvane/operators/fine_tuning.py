@@ -1,0 +1,115 @@
+"""Data-parallel fine-tuning of the attention classifier by local updates and averaging (Stich, 2019).
+
+Each epoch deals the examples out afresh to replicas of the model, one per task. Every replica takes AdamW
+steps on its own share, and the replicas' weights and moments are then averaged. Tasks keep no state, so a
+lost one is simply run again.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from textvane.errors import SettingsError
+from textvane.execution import share
+from textvane.functions.attention import TENSORS, Weights, attention_gradients, pad
+from textvane.operators.array_sums import sum_over_partitions
+from textvane.operators.linear import require_both_classes
+from textvane.operators.sequence_models import AttentionModel
+from textvane.operators.splits import DEFAULT_SEED, shuffle_key
+
+# AdamW's decay rates and guard against division by zero, and the longest gradient that is left unclipped.
+_BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
+_MAX_GRADIENT_NORM = 1.0
+_MIN_STEPS_PER_REPLICA = 64
+
+
+@dataclass(frozen=True)
+class TuningSettings:
+    """How a model is fine-tuned.
+
+    One step uses ``batch_size * grad_accum`` examples. The learning rate rises linearly over the first
+    ``warmup_ratio`` of all steps and then falls to 0. By default there are as many ``replicas`` as cores,
+    but not so many that each would take only a few steps.
+    """
+
+    epochs: int = 2
+    batch_size: int = 16
+    grad_accum: int = 1
+    learning_rate: float = 2e-5
+    weight_decay: float = 0.01
+    warmup_ratio: float = 0.06
+    seed: int = DEFAULT_SEED
+    replicas: int | None = None
+
+    def __post_init__(self) -> None:
+        if min(self.epochs, self.batch_size, self.grad_accum, self.replicas or 1) < 1 or not 0 <= self.warmup_ratio < 1:
+            raise SettingsError(f"not valid fine-tuning settings: {self}")
+
+    def rate_at(self, progress: float) -> float:
+        """The learning rate once the given share of all training is done."""
+        return self.learning_rate * float(np.interp(progress, [0.0, self.warmup_ratio, 1.0], [0.0, 1.0, 0.0]))
+
+
+def fine_tune(model: AttentionModel, examples: DataFrame, settings: TuningSettings) -> AttentionModel:
+    """Continue training on encoded examples, which have ``line_no``, ``sentiment`` and ``input_ids``."""
+    (n_examples,) = require_both_classes(examples)
+    step_size = settings.batch_size * settings.grad_accum
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    replicas = settings.replicas or min(cores, math.ceil(n_examples / step_size / _MIN_STEPS_PER_REPLICA))
+    steps_per_epoch = math.ceil(n_examples / step_size / replicas)
+
+    shapes = {name: model.weights[name].shape for name in TENSORS}
+    parameters = _flatten(model.weights)
+    state = np.stack([parameters, np.zeros_like(parameters), np.zeros_like(parameters)])
+    for epoch in range(settings.epochs):
+        key = shuffle_key(settings.seed, F.lit(epoch + 1))
+        dealt = examples.repartition(replicas, key).sortWithinPartitions(key).select("input_ids", "sentiment")
+        state = _train_epoch(dealt, state, shapes, settings, epoch, steps_per_epoch) / n_examples
+    return AttentionModel(_unflatten(state[0].astype(np.float32).astype(np.float64), shapes))
+
+
+def _train_epoch(
+    dealt: DataFrame, state: np.ndarray, shapes: dict, settings: TuningSettings, epoch: int, steps_per_epoch: int
+) -> np.ndarray:
+    """The sum of the replicas' states after one epoch, each multiplied by the examples that it saw."""
+    shared = share(state.astype(np.float32))
+    step_size = settings.batch_size * settings.grad_accum
+
+    def train_replica(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        own = shared.value.copy()
+        weights, seen = _unflatten(own[0], shapes), 0
+        steps = (batch[start : start + step_size] for batch in batches for start in range(0, len(batch), step_size))
+        for step, rows in enumerate(steps, epoch * steps_per_epoch + 1):
+            gradient = _flatten(attention_gradients(weights, *pad(rows["input_ids"]), rows["sentiment"].to_numpy()))
+            rate = settings.rate_at((step - 0.5) / (settings.epochs * steps_per_epoch))
+            _adamw_step(own, gradient, step, rate, settings.weight_decay)
+            seen += len(rows)
+        return own.astype(np.float64) * seen
+
+    total = sum_over_partitions(dealt, train_replica)
+    shared.unpersist()
+    return total.reshape(state.shape)
+
+
+def _adamw_step(state: np.ndarray, gradient: np.ndarray, step: int, rate: float, weight_decay: float) -> None:
+    parameters, mean, square = state
+    gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
+    mean += (1 - _BETA_1) * (gradient - mean)
+    square += (1 - _BETA_2) * (gradient * gradient - square)
+    parameters *= 1 - rate * weight_decay
+    parameters -= rate / (1 - _BETA_1**step) * mean / (np.sqrt(square / (1 - _BETA_2**step)) + _EPSILON)
+
+
+def _flatten(weights: Weights) -> np.ndarray:
+    return np.concatenate([weights[name].ravel() for name in TENSORS], dtype=np.float32)
+
+
+def _unflatten(flat: np.ndarray, shapes: dict) -> Weights:
+    """The matrices as views of the flat array, which therefore follow its updates."""
+    pieces = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
+    return {name: piece.reshape(shape) for (name, shape), piece in zip(shapes.items(), pieces, strict=True)}
