@@ -18,6 +18,7 @@ LOGISTIC, HINGE = "logistic", "hinge"
 
 _ESTIMATORS = {LOGISTIC: LogisticRegression, HINGE: LinearSVC}
 _BALLAST_VALUE = 1e20
+_SMALL_PENALTY, _MIN_TOLERANCE = 2e-5, 1e-9
 # Every partition returns a dense gradient in every iteration, so it should hold many more values than that.
 _ENTRIES_PER_FEATURE = 16
 _MIN_ENTRIES_PER_PARTITION = 500_000
@@ -94,7 +95,7 @@ class Learner:
             regParam=penalty,
             maxIter=self.max_iter,
             # The weights are off by at most the gradient over the penalty, which shrinks as examples grow.
-            tol=max(min(self.tolerance, penalty / 2), 1e-9),
+            tol=max(self.tolerance * min(1.0, penalty / _SMALL_PENALTY), _MIN_TOLERANCE),
             aggregationDepth=max(2, math.ceil(math.log(partitions, 32))),
         ).fit(rows.coalesce(partitions))
         return LinearModel(features, model.coefficients.toArray(), model.intercept)

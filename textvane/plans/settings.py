@@ -86,7 +86,10 @@ class JobSettings:
         """Every base model, by name."""
         logistic = Learner(c=tfidf_c)
         hinge = Learner(HINGE, penalty=LIGHT_PENALTY, max_iter=HINGE_ITERATIONS)
-        on_ratios = Learner(c=self.nb_c) if self.nb_converge else Learner(penalty=LIGHT_PENALTY, max_iter=self.nb_max_iter)
+        on_ratios = Learner(penalty=LIGHT_PENALTY, max_iter=self.nb_max_iter)
+        if self.nb_converge:
+            # These features are not scaled to unit length, so an error in the weights counts for more.
+            on_ratios = Learner(c=self.nb_c, tolerance=1e-6)
 
         def tfidf(learner: Learner, *rules: Ngrams) -> Preset:
             return Preset(learner, tuple(TermBlock(rule, TFIDF, self.tfidf_max_terms) for rule in rules))

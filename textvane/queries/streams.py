@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textvane.execution import scratch_folder
 from textvane.operators.corpus import LABELED, TEST, UNLABELED
-from textvane.queries.inputs import reviews, reviews_path, stored_reviews
-from textvane.queries.models import saved_linear_models
+from textvane.queries.inputs import reviews, reviews_path, saved_linear_models, stored_reviews
 from textvane.sources.tables import table_path
 from textvane.streaming.reviews import WordCountTable, score_arriving_reviews, track_class_ratios
 from textvane.streaming.scores import (
