@@ -32,12 +32,16 @@ class Ngrams:
 
     def terms(self, clean: Column) -> Column:
         """Every term occurrence of a text, repeats included, in no particular order."""
-        cut = _word_runs if self.block == WORD else _character_runs
-        lists = [cut(clean, n) for n in range(self.shortest, self.longest + 1)]
+        lists = self.terms_by_length(clean)
         if self.block == CHAR and self.shortest > 3:
             lists.append(_overlapping(_padded(clean), self._short_word))
         return F.concat(*lists)
 
+    def terms_by_length(self, clean: Column) -> list[Column]:
+        """One list of occurrences for each length from ``shortest`` to ``longest``."""
+        cut = _word_runs if self.block == WORD else _character_runs
+        return [cut(clean, n) for n in range(self.shortest, self.longest + 1)]
+
     @property
     def pattern(self) -> str:
         """A regular expression that picks this rule's terms from those of a wider rule of the same block."""

@@ -33,7 +33,7 @@ class TuningSettings:
     """How a model is fine-tuned.
 
     One step uses ``batch_size * grad_accum`` examples. The learning rate rises linearly over the first
-    ``warmup_ratio`` of all steps and then falls to 0. By default there are as many ``replicas`` as cores,
+    ``warmup_ratio`` of all steps and then falls to 0. With ``replicas=0`` there are as many as cores,
     but not so many that each would take only a few steps.
     """
 
@@ -44,7 +44,7 @@ class TuningSettings:
     weight_decay: float = 0.01
     warmup_ratio: float = 0.06
     seed: int = DEFAULT_SEED
-    replicas: int | None = None
+    replicas: int = 0
 
     def __post_init__(self) -> None:
         if min(self.epochs, self.batch_size, self.grad_accum, self.replicas or 1) < 1 or not 0 <= self.warmup_ratio < 1:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textvane.execution import small_table
 from textvane.functions.ngrams import WORD, Ngrams
 from textvane.functions.text import words
 
@@ -41,7 +42,7 @@ def _vocabulary_size(texts: DataFrame, rule: Ngrams) -> DataFrame:
         # Character terms never span words, so each distinct word is cut only once.
         counted = texts.select(F.explode(words(F.col("clean"))).alias("clean")).groupBy("clean").count()
     lengths = range(rule.shortest, rule.longest + 1)
-    by_length = F.array(*(Ngrams(rule.block, n, n).terms(F.col("clean")) for n in lengths))
+    by_length = F.array(*rule.terms_by_length(F.col("clean")))
     hashed = (
         counted.select("count", F.posexplode(by_length).alias("place", "terms"))
         .select("count", "place", F.explode("terms").alias("term"))
@@ -65,17 +66,16 @@ def frequent_terms(texts: DataFrame, rule: Ngrams, min_share: float = 0.0002) ->
     most_reported = math.ceil(2 / min_share)
     tracked = math.ceil(_OVERCOUNT * most_reported)
     terms = texts.select(F.explode(rule.terms(F.col("clean"))).alias("term"))
+    # Merging needs at least one sketch, so there is always one row, which holds no term.
+    terms = terms.union(small_table(texts.sparkSession, [(None,)], "term string"))
     sketches = (
         terms.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"), F.count("*").alias("seen"))
+        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"), F.count("term").alias("seen"))
     )
     merged = sketches.agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("seen").alias("all_occurrences")
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")).alias("term", "estimate")
-    return (
-        merged.where(F.col("all_occurrences") > 0)
-        .select(top, "all_occurrences")
-        .where(F.col("estimate") >= F.floor(min_share * F.col("all_occurrences")))
-    )
+    frequent = F.col("estimate") >= F.floor(min_share * F.col("all_occurrences"))
+    return merged.select(top, "all_occurrences").where(F.col("term").isNotNull() & frequent)

@@ -12,16 +12,16 @@ from textvane.errors import TrainingError
 from textvane.execution import concurrently, pin
 from textvane.operators.auc import roc_auc
 from textvane.operators.classifier import Classifier
-from textvane.operators.corpus import Corpus, bad_labels, cleaned, conform_reviews, examples_of
+from textvane.operators.corpus import TEST, Corpus, bad_labels, cleaned, conform_reviews, examples_of
 from textvane.operators.ensembles import ALPHAS, Combiner, fit_meta_model, mean_score, search_alpha
 from textvane.operators.pooling import WordVectors
 from textvane.operators.splits import stratified_folds, stratified_holdout
 from textvane.plans.results import JobResult, Report
 from textvane.plans.settings import PAIR_MODES, SINGLE_MODES, STACK, WORD_VECTORS, JobSettings, Preset
 from textvane.plans.training import prepare_examples, train_bases
-from textvane.sources.model_store import save_classifier
+from textvane.sources.model_store import load_classifier, save_classifier
 from textvane.sources.predictions import write_predictions
-from textvane.sources.reviews import Source, load_corpus, load_delivery
+from textvane.sources.reviews import Source, load_corpus, load_delivery, read_reviews
 from textvane.sources.tables import require_columns
 from textvane.sources.vector_store import fetch_word_vectors
 
@@ -41,10 +41,11 @@ def classify(
     output: str | None = None,
     **settings,
 ) -> JobResult:
-    """Run the job on tables or tab-separated files. ``settings`` are the fields of :class:`JobSettings`.
+    """Train a classifier on tables or tab-separated files, and write its test predictions.
 
-    Models, word vectors, reports and rejected rows go below ``artifacts``. The predictions go to ``output``,
-    by default there too. Without a test input the job ends once the model is saved.
+    ``settings`` are the fields of :class:`JobSettings`. Models, word vectors, reports and rejected rows go
+    below ``artifacts``. The predictions go to ``output``, by default there too. Without a test input the job
+    ends once the model is saved.
     """
     job = JobSettings(**settings)
     corpus = load_corpus(spark, labeled, test, unlabeled if job.use_unlabeled else None, f"{artifacts}/quarantine")
@@ -96,6 +97,13 @@ def classify_corpus(corpus: Corpus, settings: JobSettings, artifacts: str, outpu
     return JobResult(classifier, report, model_path, predictions, written)
 
 
+def predict_saved(spark: SparkSession, model: str, test: Source, output: str, single_file: bool = False) -> JobResult:
+    """Write the predictions of a saved classifier, without any training."""
+    classifier = load_classifier(spark, model)
+    predictions, written = _predict(classifier, read_reviews(spark, test, TEST), output, single_file)
+    return JobResult(classifier, Report(), model, predictions, written)
+
+
 def label_rest(rows: DataFrame, id_column: str, text_column: str, label_column: str, preset: Preset) -> DataFrame:
     """Learn a 0/1 label from the rows of any table that have one, and give every other row its probability ``p``."""
     require_columns(rows, [id_column, text_column, label_column], "the table")

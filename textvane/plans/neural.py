@@ -10,11 +10,12 @@ from textvane.execution import concurrently, pin
 from textvane.operators.auc import roc_auc
 from textvane.operators.batching import training_batches
 from textvane.operators.corpus import LABELED, bad_labels, examples_of
-from textvane.operators.fine_tuning import TuningSettings, fine_tune
+from textvane.operators.fine_tuning import fine_tune
 from textvane.operators.sequence_models import AttentionModel, SequenceModel, score_sequences
 from textvane.operators.splits import DEFAULT_SEED, random_holdout
 from textvane.operators.subwords import MAX_LENGTH
 from textvane.plans.results import JobResult, Report
+from textvane.plans.settings import NeuralSettings
 from textvane.sources.model_store import load_encoder, load_sequence_model, save_sequence_model
 from textvane.sources.predictions import write_predictions
 from textvane.sources.quarantine import set_aside
@@ -31,23 +32,15 @@ def classify_neural(
     artifacts: str,
     output: str | None = None,
     tokenizer: str | None = None,
-    max_length: int = MAX_LENGTH,
-    tuning: TuningSettings | None = None,
-    valid_ratio: float = 0.1,
-    validate: bool = True,
-    batch_size: int = 32,
-    seed: int = DEFAULT_SEED,
-    max_train_rows: int = 0,
-    max_test_rows: int = 0,
-    single_file: bool = False,
+    **settings,
 ) -> JobResult:
-    """Report a sequence model's AUC on a random holdout, and write its probability for every test review.
+    """Validate a sequence model on a random holdout, and write its probability for every test review.
 
-    With ``tuning``, the model is first trained on the other examples and saved, with its tokenizer, below
-    ``artifacts``. The report holds ``bad_labels``, and ``n_valid`` and ``valid_auc`` if there is validation.
+    ``settings`` are the fields of :class:`NeuralSettings`. A fine-tuned model is saved, with its tokenizer,
+    below ``artifacts``. The report holds ``bad_labels``, and ``n_valid`` and ``valid_auc`` if there is validation.
     """
-    report, quarantine = Report(), f"{artifacts}/quarantine"
-    corpus = load_corpus(spark, labeled, test, quarantine=quarantine).head(max_train_rows, max_test_rows)
+    job, report, quarantine = NeuralSettings(**settings), Report(), f"{artifacts}/quarantine"
+    corpus = load_corpus(spark, labeled, test, quarantine=quarantine).head(job.max_train_rows, job.max_test_rows)
     if corpus.test is None:
         raise InputError("the neural job needs a test input")
     examples = examples_of(corpus.labeled).drop("id")
@@ -55,32 +48,29 @@ def classify_neural(
         spark,
         [
             partial(load_sequence_model, spark, model),
-            partial(load_encoder, spark, tokenizer, max_length),
-            partial(random_holdout, examples, valid_ratio, seed),
+            partial(load_encoder, spark, tokenizer, job.max_length),
+            partial(random_holdout, examples, job.valid_ratio, job.seed),
             partial(set_aside, bad_labels(corpus.labeled), quarantine, "bad_labels"),
         ],
     )
     report.add("bad_labels", n_bad_labels)
-    if isinstance(network, AttentionModel) and max_length > len(network.weights["position"]):
-        raise SettingsError(f"the model reads at most {len(network.weights['position'])} ids, not {max_length}")
+    _check_model_fits(network, job)
 
     model_path = None
-    if tuning:
-        if not isinstance(network, AttentionModel):
-            raise SettingsError("only attention models can be fine-tuned here; export batches for other models")
-        network = fine_tune(network, pin(encoder.encoded(examples.where(~held_out))), tuning)
+    if job.tuning:
+        network = fine_tune(network, pin(encoder.encoded(examples.where(~held_out))), job.tuning)
         model_path = f"{artifacts}/models/neural"
         save_sequence_model(spark, network, encoder, model_path)
 
     def scored(reviews: DataFrame) -> DataFrame:
-        return score_sequences(encoder.encoded(reviews), network, batch_size, encoder.pad_id)
+        return score_sequences(encoder.encoded(reviews), network, job.batch_size, encoder.pad_id)
 
     def predict() -> tuple[DataFrame, str]:
         predictions = pin(scored(corpus.test).select("line_no", "id", F.col("p").alias("sentiment")))
-        return predictions, write_predictions(predictions, output or f"{artifacts}/predictions", single_file)
+        return predictions, write_predictions(predictions, output or f"{artifacts}/predictions", job.single_file)
 
     def report_validation() -> None:
-        if validate and valid_ratio:
+        if job.validate and job.valid_ratio:
             n_positive, n_negative, auc = roc_auc(scored(examples.where(held_out))).first()
             report.add("n_valid", n_positive + n_negative)
             report.add("valid_auc", auc)
@@ -90,6 +80,14 @@ def classify_neural(
     return JobResult(network, report, model_path, predictions, written)
 
 
+def _check_model_fits(network: SequenceModel, job: NeuralSettings) -> None:
+    if not isinstance(network, AttentionModel):
+        if job.tuning:
+            raise SettingsError("only attention models can be fine-tuned here; export batches for other models")
+    elif job.max_length > len(network.weights["position"]):
+        raise SettingsError(f"the model reads at most {len(network.weights['position'])} ids, not {job.max_length}")
+
+
 def export_batches(
     spark: SparkSession,
     labeled: Source,

@@ -1,11 +1,13 @@
-"""The modes, base models and parameters of the classification job."""
+"""The modes, base models and parameters of the classification jobs."""
 
 from dataclasses import dataclass
 
 from textvane.errors import SettingsError
 from textvane.functions.ngrams import CHARS_3_4, CHARS_3_5, CHARS_3_6, WORDS_1_2, WORDS_1_3, Ngrams
+from textvane.operators.fine_tuning import TuningSettings
 from textvane.operators.linear import HINGE, Learner
 from textvane.operators.splits import DEFAULT_SEED
+from textvane.operators.subwords import MAX_LENGTH
 from textvane.operators.vocabulary import CLASS_RATIO, MAX_TERMS, TFIDF, TermBlock
 from textvane.operators.word_vectors import VectorSettings
 
@@ -113,3 +115,18 @@ class JobSettings:
             "nbsvm_both": class_ratio(self.nb_words, self.nb_characters),
             WORD_VECTORS: Preset(Learner(c=1.0, max_iter=2000)),
         }
+
+
+@dataclass(frozen=True)
+class NeuralSettings:
+    """How the neural job encodes, validates and scores. With ``tuning`` it fine-tunes the model first."""
+
+    max_length: int = MAX_LENGTH
+    batch_size: int = 32
+    valid_ratio: float = 0.1
+    validate: bool = True
+    seed: int = DEFAULT_SEED
+    tuning: TuningSettings | None = None
+    max_train_rows: int = 0
+    max_test_rows: int = 0
+    single_file: bool = False
