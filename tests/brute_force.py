@@ -51,9 +51,10 @@ def sigmoid(margins):
 
 def logistic_minimiser(features: np.ndarray, labels: np.ndarray, c: float) -> tuple[np.ndarray, float]:
     """Weights and intercept by damped Newton steps, taken within the span of the rows."""
-    span = np.linalg.qr(features.T).Q
-    design = np.c_[features @ span, np.ones(len(labels))]
-    ridge = np.r_[np.full(span.shape[1], 1 / c), 0]
+    squares, directions = np.linalg.eigh(features @ features.T)
+    lengths, directions = np.sqrt(squares[squares > 1e-8]), directions[:, squares > 1e-8]
+    design = np.c_[directions * lengths, np.ones(len(labels))]
+    ridge = np.r_[np.full(len(lengths), 1 / c), 0]
 
     def objective(point):
         return np.logaddexp(0, (1 - 2 * labels) * (design @ point)).sum() + ridge @ point**2 / 2
@@ -68,7 +69,7 @@ def logistic_minimiser(features: np.ndarray, labels: np.ndarray, c: float) -> tu
         solution -= step
         if np.abs(step).max() < 1e-9:
             break
-    return span @ solution[:-1], solution[-1]
+    return features.T @ (directions @ (solution[:-1] / lengths)), solution[-1]
 
 
 def hinge_duals(kernel: np.ndarray, labels: np.ndarray, c: float) -> np.ndarray:

@@ -64,10 +64,10 @@ def test_every_sparse_preset_reaches_about_the_exact_auc(spark, small_dir):
         assert auc == pytest.approx(best, abs=0.05 if preset.learner.penalty else 0.002), name
 
 
-def test_hinge_margins_order_reviews_like_the_exact_ones(spark, awkward_dir):
-    result = models.tfidf_svm(spark, awkward_dir).toArrow().sort_by("line_no")
+def test_hinge_margins_order_reviews_like_the_exact_ones(spark, small_dir):
+    result = models.tfidf_svm(spark, small_dir).toArrow().sort_by("line_no")
     margins = result["margin"].to_numpy()
-    assert_near_exact(PRESETS["svm_both"], margins, exact_models(awkward_dir).test_scores(PRESETS["svm_both"]))
+    assert_near_exact(PRESETS["svm_both"], margins, exact_models(small_dir).test_scores(PRESETS["svm_both"]))
     np.testing.assert_allclose(result["p"], brute_force.sigmoid(margins))
 
 

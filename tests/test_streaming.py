@@ -1,6 +1,5 @@
 """Streams that are cut into batches, stopped and resumed end with the same tables as a single pass."""
 
-import shutil
 from pathlib import Path
 
 import numpy as np
@@ -35,16 +34,13 @@ def run_with_a_crash(awkward_dir, tmp_path, configure):
     def run(table_name, start):
         table = pq.read_table(f"{awkward_dir}/{table_name}.parquet")
         deliveries = np.array_split(np.random.default_rng(0).permutation(len(table)), 3)
-        source, first_folder, folder = tmp_path / "source", tmp_path / "before", tmp_path / "after"
+        source, folder = tmp_path / "source", tmp_path / "job"
         source.mkdir()
         for number in (0, 1):
             pq.write_table(table.take(deliveries[number]), source / f"{number}.parquet")
-        start(str(source), str(first_folder)).result()
-
-        def last_commit(parent, names):
-            return [name for name in names if Path(parent).name == "commits" and name in ("1", ".1.crc")]
-
-        shutil.copytree(first_folder, folder, ignore=last_commit)
+        start(str(source), str(folder)).result()
+        for record in [*folder.glob("checkpoints/*/commits/1"), *folder.glob("checkpoints/*/commits/.1.crc")]:
+            record.unlink()
         pq.write_table(table.take(deliveries[2]), source / "2.parquet")
         job = start(str(source), str(folder))
         return job, job.result()
