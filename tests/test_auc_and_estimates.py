@@ -120,7 +120,8 @@ def test_no_frequent_term_is_missed_and_no_rare_one_reported(spark, data_dir):
     assert {term for term, count in exact.items() if count >= 0.0002 * total} <= {row[0] for row in rows}
     for term, estimate, all_occurrences in rows:
         assert all_occurrences == total
-        assert 0.0001 * total <= exact[term] <= estimate <= exact[term] + 0.0001 * total
+        assert exact[term] >= 0.0001 * total
+        assert exact[term] - 0.00005 * total <= estimate <= exact[term]
 
 
 def test_estimates_of_texts_without_terms(spark):

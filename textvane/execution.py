@@ -54,6 +54,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_columns(rows: DataFrame) -> DataFrame:
+    """Like :func:`pin`, but as Parquet: much cheaper for many narrow rows and for passes that read few columns."""
+    folder = scratch_folder(rows.sparkSession, "pinned")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in executor storage for the length of a block. Lost partitions are recomputed."""

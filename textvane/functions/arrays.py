@@ -29,7 +29,7 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def slices_by_size(texts: pa.Array, size: int = 2**21) -> Iterator[slice]:
+def slices_by_size(texts: pa.Array, size: int = 2**20) -> Iterator[slice]:
     """Cut a batch into runs of whole texts with about ``size`` bytes each, which bounds a task's memory."""
     run_of_text = np.cumsum(pc.binary_length(texts).to_numpy()) // size
     starts = np.flatnonzero(np.diff(run_of_text)) + 1

@@ -12,10 +12,12 @@ MARKUP = (
     r"|(script|style|template)(?![^\s/>]).*?(?:</\1(?![^\s/>])[^>]*>?|\z)"
     r"|[a-z/!?][^>]*>?)"
 )
-# Unicode's white space and the four information separators.
-WHITE_SPACE = r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
-NON_LETTERS = "[^a-zA-Z]+"
-SENTENCE_END = "[.!?]+"
+# Runs of Unicode white space, and runs of anything but ASCII letters. Both pass over a lone space, which
+# would only be replaced by itself.
+WHITE_SPACE = r"(?U)[\s\x1c-\x1f](?:[\s\x1c-\x1f]+|(?<! ))"
+NON_LETTERS = r"\P{Alpha}(?:\P{Alpha}+|(?<! ))"
+# A sentence runs from its first letter to the next full stop, exclamation mark or question mark.
+SENTENCE = "[a-z][^.!?]*"
 
 # The named entities of HTML5, without their ampersand and semicolon.
 NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
@@ -73,6 +75,7 @@ def words(clean: Column) -> Column:
 
 def sentences(html: Column) -> Column:
     """The sentences of the HTML's text, each a list of clean words. Sentences without words are dropped."""
-    letters_and_stops = F.lower(F.regexp_replace(extract_text(html), "[^a-zA-Z.!?]+", " "))
-    pieces = F.transform(F.split(letters_and_stops, SENTENCE_END), words)
-    return F.filter(pieces, lambda piece: F.size(piece) > 0)
+    # Other characters go first, because a few of them have an ASCII letter as their lower case.
+    lower_ascii = F.lower(F.regexp_replace(extract_text(html), r"\P{ASCII}", " "))
+    pieces = F.regexp_extract_all(lower_ascii, F.lit(SENTENCE), 0)
+    return F.transform(pieces, lambda piece: F.regexp_extract_all(piece, F.lit("[a-z]+"), 0))

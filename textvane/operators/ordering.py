@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textvane.execution import broadcast_if_small, pin
+from textvane.execution import broadcast_if_small, pin_columns
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = ()) -> DataFrame:
@@ -16,7 +16,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], groups: Sequen
     passes through a window. ``order`` should tell all rows of a group apart.
     """
     group = F.struct(*groups) if groups else F.lit(0)
-    numbered = pin(
+    numbered = pin_columns(
         rows.orderBy(*groups, *order).withColumns(
             {"_group": group, "_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
         )

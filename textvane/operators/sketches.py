@@ -1,24 +1,20 @@
 """Estimates with a known error, for tables on which exact answers cost a shuffle of every term or score."""
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textvane.execution import small_table
+from textvane.execution import pin, small_table
 from textvane.functions.ngrams import WORD, Ngrams
-from textvane.functions.text import words
+from textvane.operators.terms import partial_totals
 
+# One less than a power of two, so that a grid can be searched bit by bit.
 QUANTILES = 1023
 
 _QUANTILE_ACCURACY = 10_000
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A frequent-items sketch with room for k items overcounts by at most this many k-ths of its input.
-_OVERCOUNT = 3.5
-_MERGE_GROUPS = 64
 
 
 def quantile_grid(score: Column) -> Column:
@@ -31,51 +27,27 @@ def quantile_grid(score: Column) -> Column:
 
 
 def vocabulary_sizes(texts: DataFrame, rules: Sequence[Ngrams]) -> DataFrame:
-    """Per block and n-gram length of the ``clean`` texts: exact ``occurrences``, estimated ``distinct_terms``."""
-    return reduce(DataFrame.unionByName, (_vocabulary_size(texts, rule) for rule in rules))
-
-
-def _vocabulary_size(texts: DataFrame, rule: Ngrams) -> DataFrame:
-    if rule.block == WORD:
-        counted = texts.select("clean", F.lit(1).alias("count"))
-    else:
-        # Character terms never span words, so each distinct word is cut only once.
-        counted = texts.select(F.explode(words(F.col("clean"))).alias("clean")).groupBy("clean").count()
-    lengths = range(rule.shortest, rule.longest + 1)
-    by_length = F.array(*rule.terms_by_length(F.col("clean")))
-    hashed = (
-        counted.select("count", F.posexplode(by_length).alias("place", "terms"))
-        .select("count", "place", F.explode("terms").alias("term"))
-        .select("count", (F.col("place") + rule.shortest).alias("n"), F.xxhash64("term").alias("hash"))
-    )
-    sizes = hashed.groupBy("n").agg(
-        F.sum("count").alias("occurrences"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("hash", _REGISTER_BITS)).alias("distinct_terms"),
+    """Per ``block`` and term length ``n``: exact ``occurrences``, and ``distinct_terms`` by HyperLogLog."""
+    length = F.when(F.col("block") == WORD, F.size(F.split("term", " "))).otherwise(F.length("term"))
+    sizes = partial_totals(texts, rules).groupBy("block", length.alias("n")).agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("term"), _REGISTER_BITS)).alias("distinct_terms"),
     )
-    wanted = texts.sparkSession.range(lengths.start, lengths.stop, numPartitions=1)
-    wanted = wanted.select(F.lit(rule.block).alias("block"), F.col("id").cast("int").alias("n"))
-    return wanted.join(sizes, "n", "left").fillna(0).select("block", "n", "occurrences", "distinct_terms")
+    lengths = ((rule.block, n) for rule in rules for n in range(rule.shortest, rule.longest + 1))
+    wanted = small_table(texts.sparkSession, lengths, "block string, n int")
+    return wanted.join(sizes, ["block", "n"], "left").fillna(0)
 
 
 def frequent_terms(texts: DataFrame, rule: Ngrams, min_share: float = 0.0002) -> DataFrame:
     """The terms that make up at least ``min_share`` of ``all_occurrences``, each with an ``estimate``.
 
-    No such term is missed. An estimate is never low, and high by at most half of ``min_share``. Each task
-    keeps one sketch of fixed size, and the sketches are merged in two steps.
+    A slice of the texts reports a term only if it has over a quarter of ``min_share`` there, and lumps the
+    others together. So a slice shuffles a bounded number of rows, an estimate is low by at most that quarter,
+    no frequent term is missed, and every reported term has at least three quarters of ``min_share``.
     """
-    most_reported = math.ceil(2 / min_share)
-    tracked = math.ceil(_OVERCOUNT * most_reported)
-    terms = texts.select(F.explode(rule.terms(F.col("clean"))).alias("term"))
-    # Merging needs at least one sketch, so there is always one row, which holds no term.
-    terms = terms.union(small_table(texts.sparkSession, [(None,)], "term string"))
-    sketches = (
-        terms.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"), F.count("term").alias("seen"))
-    )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("seen").alias("all_occurrences")
-    )
-    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")).alias("term", "estimate")
-    frequent = F.col("estimate") >= F.floor(min_share * F.col("all_occurrences"))
-    return merged.select(top, "all_occurrences").where(F.col("term").isNotNull() & frequent)
+    error = min_share / 4
+    reported = F.when(F.col("share") > error, F.col("term")).alias("term")
+    estimates = pin(partial_totals(texts, [rule]).groupBy(reported).agg(F.sum("occurrences").alias("estimate")))
+    total = estimates.agg(F.sum("estimate")).first()[0] or 0
+    frequent = estimates.dropna().where(F.col("estimate") >= (min_share - error) * total)
+    return frequent.withColumn("all_occurrences", F.lit(total).cast("long"))

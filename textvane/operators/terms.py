@@ -79,6 +79,24 @@ def term_statistics(
     return tallies.groupBy("block", "term").agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
 
 
+def partial_totals(texts: DataFrame, rules: Sequence[Ngrams]) -> DataFrame:
+    """Count terms within slices of about a megabyte of text, without a shuffle.
+
+    Returns one row per slice and term: ``block``, ``term``, its ``occurrences`` there, and their ``share`` of
+    all occurrences of that block in the slice.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for clean in (batch["clean"][part] for batch in batches for part in slices_by_size(batch["clean"])):
+            for rule in rules:
+                terms, _, columns, counts = count_terms(clean, rule)
+                totals = np.bincount(columns, counts).astype(np.int64)
+                columns = [pa.repeat(rule.block, len(terms)), terms, totals, totals / totals.sum()]
+                yield pa.record_batch(columns, ["block", "term", "occurrences", "share"])
+
+    return texts.select("clean").mapInArrow(tally, "block string, term string, occurrences long, share double")
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """The ``occurrences`` of each ``word``, one-letter words included."""
     found = texts.select(F.explode(words(F.col("clean"))).alias("word"))

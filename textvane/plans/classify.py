@@ -48,7 +48,8 @@ def classify(
     ends once the model is saved.
     """
     job = JobSettings(**settings)
-    corpus = load_corpus(spark, labeled, test, unlabeled if job.use_unlabeled else None, f"{artifacts}/quarantine")
+    extra_text = unlabeled if job.use_unlabeled and WORD_VECTORS in job.bases() else None
+    corpus = load_corpus(spark, labeled, test, extra_text, f"{artifacts}/quarantine")
     return classify_corpus(corpus, job, artifacts, output)
 
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from textvane.execution import scratch_folder
 from textvane.operators.corpus import LABELED, TEST, UNLABELED
 from textvane.operators.fine_tuning import TuningSettings
-from textvane.operators.weight_tables import BIAS, to_weight_table
+from textvane.operators.weight_tables import BIAS
 from textvane.plans.classify import COMBINED, classify
 from textvane.plans.neural import classify_neural
 from textvane.plans.recipe import blend_linear_and_neural
 from textvane.plans.results import JobResult
 from textvane.plans.settings import WORD_VECTORS
 from textvane.queries.inputs import reviews_path
-from textvane.sources.model_store import load_classifier
+from textvane.sources.model_store import saved_weights
 from textvane.sources.tables import table_path
 
 # The saved attention model is tiny, and needs far larger steps than a deep Transformer does.
@@ -102,9 +102,9 @@ def submit_stack_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the word TF-IDF model without a test table, and list the weights of the reloaded model."""
+    """Train and save the word TF-IDF model without a test table, and read its weights back."""
     result = classify(spark, reviews_path(data_dir, LABELED), artifacts=scratch_folder(spark, "job"), mode="tfidf_word")
-    weights = spark.createDataFrame(to_weight_table(load_classifier(spark, result.model_path).bases))
+    weights = saved_weights(spark, result.model_path)
     return weights.selectExpr("block", "term", f"IF(block = '{BIAS}', NULL, factor) AS idf", "weight")
 
 

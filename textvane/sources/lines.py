@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textvane.errors import InputError
-from textvane.execution import broadcast_if_small, pin
+from textvane.execution import broadcast_if_small, pin_columns
 from textvane.sources.filesystem import Location
+from textvane.sources.tables import spread
 from textvane.sources.versions import current_path
 
 ACCEPTED, BLANK, HEADER, REFUSED_FILE = "accepted", "blank", "header", "refused_file"
@@ -101,7 +102,7 @@ def number_rows(scanned: DataFrame, columns: list[Column | str], path: str, file
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    rows = pin(rows)
+    rows = pin_columns(spread(rows, path, ["_row"]))
     name = _name_below(Location(rows.sparkSession, path)) if file_name is None else F.lit(file_name)
     in_file_order = Window.partitionBy("file_name").orderBy(F.length("piece"), "piece", "_split")
     splits = (

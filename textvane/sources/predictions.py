@@ -11,8 +11,11 @@ from textvane.sources.versions import Versions
 
 # A field is either wholly in double quotes, with inner quotes doubled, or free of quotes and commas.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_LINE = rf"\A({_FIELD})(?:,({_FIELD}))?(?:,{_FIELD})*+\z"
-_SCORE = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:nan))?\z"
+_REST = rf"(?:,{_FIELD})*+\z"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_HEADER = rf'\A(id|"id"),(sentiment|"sentiment"){_REST}'
+# Captures the id field, the score's quote if any, and the score if it is a number.
+_DATA_LINE = rf'\A({_FIELD})(?:\z|,("?) *+(?:({_NUMBER})|(?i:nan))? *+\2{_REST})'
 
 _CSV = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Values that no unquoted field can hold, so that the reader tells an empty id from a missing one.
@@ -26,17 +29,12 @@ def parse_prediction_lines(lines: DataFrame) -> ParsedLines:
     A file is refused unless its header starts with exactly those two names. A line is faulty if its quoting
     is broken or its score is not a decimal number. Absent, empty and NaN scores are null, as is an empty id.
     """
-
-    def field(line: str, place: int) -> Column:
-        return F.replace(unquote(F.regexp_extract(line, _LINE, place)), F.lit('""'), F.lit('"'))
-
-    score = F.trim(field("line", 2))
-    return ParsedLines.of(
-        lines,
-        F.col("header").rlike(rf'\A(id|"id"),(sentiment|"sentiment")(?:,{_FIELD})*+\z'),
-        F.when(~F.col("line").rlike(_LINE), "broken_quoting").when(~score.rlike(_SCORE), "bad_score"),
-        {"id": F.nullif(field("line", 1), F.lit("")), "sentiment": nan_to_null(score.try_cast("double"))},
-    )
+    line = F.col("line")
+    id_field = F.regexp_extract(line, rf"\A{_FIELD}", 0)
+    id_ = F.when(~id_field.isin("", '""'), F.replace(unquote(id_field), F.lit('""'), F.lit('"')))
+    fault = F.when(line.rlike(rf"\A{_FIELD}{_REST}"), "bad_score").otherwise("broken_quoting")
+    fields = {"id": id_, "sentiment": F.regexp_extract(line, _DATA_LINE, 3).try_cast("double")}
+    return ParsedLines.of(lines, F.col("header").rlike(_HEADER), F.when(~line.rlike(_DATA_LINE), fault), fields)
 
 
 def read_prediction_folder(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
@@ -77,7 +75,8 @@ def _write_sorted(predictions: DataFrame, path: str, files: list[str], single_fi
     if single_file:
         pieces = rows.repartition(*files) if files else rows.repartition(1)
     else:
-        pieces = rows.repartitionByRange(*files, "line_no")
+        # Files are taken in hash order, so that many small ones with like names do not all fall to one task.
+        pieces = rows.repartitionByRange(*map(F.xxhash64, files), "line_no")
     writer = pieces.sortWithinPartitions(*files, "line_no").drop("line_no").write.partitionBy(*files)
     with Versions(rows.sparkSession, path).publish() as folder:
         writer.options(**_CSV, header=True, maxRecordsPerFile=0 if single_file else _LINES_PER_PIECE).csv(folder)

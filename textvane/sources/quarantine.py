@@ -11,7 +11,7 @@ log = logging.getLogger(__name__)
 
 def set_aside(rows: DataFrame, quarantine: str, kind: str) -> int:
     """Write the rows to ``<quarantine>/<kind>``, log how many they are, and return that number."""
-    folder = publish_table(rows, f"{quarantine}/{kind}")
+    folder = publish_table(rows.hint("rebalance"), f"{quarantine}/{kind}")
     n_rows = rows.sparkSession.read.schema(rows.schema).parquet(folder).count()
     log.info("set aside %d row(s) in %s", n_rows, folder)
     return n_rows

@@ -11,7 +11,7 @@ from textvane.operators.corpus import LABELED, REQUIRED_COLUMNS, TEST, UNLABELED
 from textvane.sources.filesystem import Location
 from textvane.sources.lines import ParsedLines, existing_path, read_lines
 from textvane.sources.quarantine import set_aside
-from textvane.sources.tables import read_texts, require_columns, spread
+from textvane.sources.tables import read_texts, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -104,7 +104,7 @@ def load_delivery(spark: SparkSession, folder: str, quarantine: str) -> Corpus:
 
     ``line_no`` is the pair of ``file_name`` and ``file_line``, which sorts in delivery order.
     """
-    rows = spread(read_review_folder(spark, folder, quarantine), folder, ["file_name", "file_line"])
+    rows = read_review_folder(spark, folder, quarantine)
     parts = {role: _as_reviews(rows.where(_has_role(role)), F.struct("file_name", "file_line")) for role in REQUIRED_COLUMNS}
     if parts[LABELED].isEmpty():
         raise InputError(f"{folder} holds no usable labeled file")
@@ -121,7 +121,7 @@ def _read_review_file(spark: SparkSession, path: str, role: str, quarantine: str
         set_aside(parsed.rejected(), quarantine, f"{role}_lines")
     elif fault := parsed.rejected().first():
         raise InputError(f"{path}, line {fault.file_line}: {fault.reason}")
-    return _as_reviews(spread(parsed.accepted(), path, ["file_line"]), F.col("file_line"))
+    return _as_reviews(parsed.accepted(), F.col("file_line"))
 
 
 def _as_reviews(accepted: DataFrame, line_no: Column) -> DataFrame:
