@@ -38,7 +38,21 @@ TEXTS = [
 ]
 IDS = [None, "", '""', '"007"', "a,b", '"in""ner"', " padded ", "#hash", '"0_0"', '"0_0"']
 SCORES = [0.0, -0.0, 1.0, NAN, None, INF, -INF, 5e-324, 0.1 + 0.2, 0.3, 0.3, -7.5, 1e300]
-FILE_IDS = ["", "007", "a,b", 'say "hi"', " padded ", "#hash", "back\\slash", "two\nlines", "cr\r", "id", "0_0", "0_0", '"']
+FILE_IDS = [
+    "",
+    "007",
+    "a,b",
+    'say "hi"',
+    " padded ",
+    "#hash",
+    "back\\slash",
+    "two\nlines",
+    "cr\r",
+    "id",
+    "0_0",
+    "0_0",
+    '"',
+]
 
 REVIEW_FILES = {
     "labeled_a b+c%20.tsv": ["review\tsentiment\treview\r", '"good"\t1\tignored\r', "\r", "bad\t0", "\t\t\t", "x\t 1"],
@@ -87,7 +101,18 @@ def write_awkward_tables(source: str, target: Path) -> str:
 def _added_rows() -> dict[str, list[tuple]]:
     reviews = [(-n, IDS[n % len(IDS)], text) for n, text in enumerate(TEXTS * 2, 1)]
     noon = datetime(2025, 3, 1, 12, tzinfo=UTC)
-    logits = [None, [], [1.0], [1.0, 2.0, 3.0], [None, 1.0], [NAN, 0.0], [INF, 0.0], [3e38, -3e38], [-3e38, 3e38], [0.0, 2.0]]
+    logits = [
+        None,
+        [],
+        [1.0],
+        [1.0, 2.0, 3.0],
+        [None, 1.0],
+        [NAN, 0.0],
+        [INF, 0.0],
+        [3e38, -3e38],
+        [-3e38, 3e38],
+        [0.0, 2.0],
+    ]
 
     def lines(files):
         return [(name, 7 * n - 9, line) for name, content in files.items() for n, line in enumerate(content)]
@@ -127,7 +152,11 @@ def _added_rows() -> dict[str, list[tuple]]:
         "neural_logits": [
             (-n, "net_odd", id_, values, at)
             for n, (values, id_, at) in enumerate(
-                ((values, id_, at) for values in logits for id_, at in (("a", noon), ("a", None), ("b", None), (None, noon))), 1
+                (
+                    (values, id_, at)
+                    for values in logits
+                    for id_, at in (("a", noon), ("a", None), ("b", None), (None, noon))
+                ), 1
             )
         ]
         * 2,

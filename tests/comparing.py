@@ -39,7 +39,10 @@ def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
     """Two non-empty tables are equal once they are sorted by their exact, flat columns."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows > 0
-    keys = [(field.name, "ascending") for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    keys = [
+        (field.name, "ascending")
+        for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))
+    ]
     actual, expected = actual.sort_by(keys), expected.sort_by(keys)
     for name in actual.column_names:
         _assert_same_column(name, actual[name], expected[name])

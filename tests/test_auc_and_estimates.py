@@ -58,7 +58,17 @@ def test_auc_agrees_with_mllib(spark, hard_scores):
 
 
 def test_unusable_rows_count_for_nothing(spark):
-    rows = [(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.8), (1, None), (0, float("nan")), (0, float("inf")), (2, 0.9), (None, 0.0)]
+    rows = [
+        (0, 0.1),
+        (0, 0.4),
+        (1, 0.4),
+        (1, 0.8),
+        (1, None),
+        (0, float("nan")),
+        (0, float("inf")),
+        (2, 0.9),
+        (None, 0.0),
+    ]
     scores = small_table(spark, rows, "sentiment int, p double")
     assert rows_of(roc_auc(scores)) == [(2, 2, 0.875)]
     assert rows_of(roc_auc(scores.where("sentiment = 1"))) == [(2, 0, None)]
@@ -91,7 +101,9 @@ def test_estimated_percentiles_are_close_and_in_order(spark, data_dir):
         FROM ({blends_sql.RANK_PERCENTILE}) JOIN submission_rows USING (file_name, line_no)
         WINDOW ties AS (PARTITION BY file_name, coalesce(sentiment, 'nan'::DOUBLE))"""
     allowed = {(name, line): (low, high) for name, line, low, high in sql_rows(data_dir, bounds)}
-    served = f"SELECT request_id, inputs, shares FROM blend_requests JOIN ({blends_sql.CHECK_BLEND_REQUESTS}) USING (request_id)"
+    served = f"""
+        SELECT request_id, inputs, shares
+        FROM blend_requests JOIN ({blends_sql.CHECK_BLEND_REQUESTS}) USING (request_id)"""
     requests = {request: rest for request, *rest in sql_rows(data_dir, served)}
 
     rows, seen = rows_of(blends.approx_rank_blend(spark, data_dir)), defaultdict(set)
@@ -109,7 +121,9 @@ def test_estimated_percentiles_are_close_and_in_order(spark, data_dir):
 
 
 def test_estimated_vocabulary_sizes(spark, data_dir):
-    exact = sql_rows(data_dir, f"SELECT block, n, sum(tf), count(DISTINCT term) FROM ({all_term_counts(3, 6)}) GROUP BY ALL")
+    exact = sql_rows(
+        data_dir, f"SELECT block, n, sum(tf), count(DISTINCT term) FROM ({all_term_counts(3, 6)}) GROUP BY ALL"
+    )
     expected = [(*row[:3], pytest.approx(row[3], rel=0.03)) for row in sorted(exact)]
     assert rows_of(terms.approx_vocabulary_size(spark, data_dir)) == expected
 

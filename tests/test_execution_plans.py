@@ -14,7 +14,9 @@ from textvane.sources.versions import Versions
 def wide_dir(spark, tiny_dir, tmp_path_factory):
     """Tables with a file for every core, as large ones have."""
     folder = tmp_path_factory.mktemp("wide")
-    for name in ("labeled_reviews", "test_reviews", "unlabeled_reviews", "word_vectors", "linear_weights", "encoder_weights"):
+    for name in (
+        "labeled_reviews", "test_reviews", "unlabeled_reviews", "word_vectors", "linear_weights", "encoder_weights"
+    ):
         rows = spark.read.parquet(f"{tiny_dir}/{name}.parquet")
         rows.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
@@ -41,7 +43,13 @@ def test_text_is_cleaned_once_inside_the_jvm_without_a_shuffle(spark, wide_dir,
 
 @pytest.mark.parametrize(
     "query",
-    [terms.tfidf_union_features, vectors.mean_pool, models.score_saved_linear, neural.score_neural, corpus.stratified_folds],
+    [
+        terms.tfidf_union_features,
+        vectors.mean_pool,
+        models.score_saved_linear,
+        neural.score_neural,
+        corpus.stratified_folds,
+    ],
 )
 def test_fitted_state_is_applied_without_a_shuffle(spark, wide_dir, plan_of, query):
     assert "Exchange" not in plan_of(query(spark, wide_dir))

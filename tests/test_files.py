@@ -25,7 +25,10 @@ from textvane.sources.predictions import (
 from textvane.sources.reviews import load_corpus, load_delivery, read_review_folder, read_reviews
 from textvane.sources.versions import current_path
 
-TRAINING_LINES = ["id\tsentiment\treview", *(f'"{n}_1"\t{n % 2}\t"A {("dull", "great")[n % 2]} film"' for n in range(10))]
+TRAINING_LINES = [
+    "id\tsentiment\treview",
+    *(f'"{n}_1"\t{n % 2}\t"A {("dull", "great")[n % 2]} film"' for n in range(10)),
+]
 TEST_LINES = ["id\treview", '"b"\tSo great!', '"a"\t<i>dull</i>']
 
 
@@ -68,7 +71,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     configure("spark.sql.files.maxPartitionBytes", "1000")
     expected = [("big file+1.txt", n, "header", line) for n, line in enumerate(lines, 1)]
     expected += [("packed.gz", 1, "other", "other"), ("packed.gz", 2, "other", "last")]
-    assert rows_of(read_lines(spark, str(tmp_path / "in")).select("file_name", "file_line", "header", "line")) == expected
+    found = read_lines(spark, str(tmp_path / "in"))
+    assert rows_of(found.select("file_name", "file_line", "header", "line")) == expected
 
 
 def test_review_files_are_read_by_their_headers(spark, tmp_path, write):
@@ -104,7 +108,9 @@ def test_prediction_files_are_checked_line_by_line(spark, tmp_path, write):
 
 
 def test_optional_inputs_may_be_absent_or_without_text(spark, tmp_path, write):
-    corpus = load_corpus(spark, write("l.tsv", TRAINING_LINES), str(tmp_path / "absent.tsv"), write("u.tsv", ["id\tbody"]))
+    corpus = load_corpus(
+        spark, write("l.tsv", TRAINING_LINES), str(tmp_path / "absent.tsv"), write("u.tsv", ["id\tbody"])
+    )
     assert list(corpus.parts()) == ["labeled"]
     assert rows_of(corpus.labeled)[0] == (2, "0_1", 0, "A dull film")
 
@@ -117,13 +123,18 @@ def test_a_faulty_review_file_is_an_error_without_a_quarantine(spark, write):
 
 
 def test_labels_of_other_types_are_not_bent_into_valid_ones(spark):
-    stored = small_table(spark, [(1, "1.0", "a"), (2, "0.7", "b"), (3, "no", "c")], "line_no long, sentiment string, review string")
-    assert rows_of(read_reviews(spark, stored, "labeled").select("line_no", "sentiment")) == [(1, 1), (2, None), (3, None)]
+    stored = small_table(
+        spark, [(1, "1.0", "a"), (2, "0.7", "b"), (3, "no", "c")], "line_no long, sentiment string, review string"
+    )
+    reviews = read_reviews(spark, stored, "labeled")
+    assert rows_of(reviews.select("line_no", "sentiment")) == [(1, 1), (2, None), (3, None)]
 
 
 def test_pieces_are_in_order_and_a_second_write_replaces_the_first(spark, tmp_path, many_partitions):
     output = tmp_path / "new" / "folder" / "out.csv"
-    predictions = spark.range(500).selectExpr("(id * 7) % 500 AS line_no", "string(line_no) AS id", "line_no / 499 AS sentiment")
+    predictions = spark.range(500).selectExpr(
+        "(id * 7) % 500 AS line_no", "string(line_no) AS id", "line_no / 499 AS sentiment"
+    )
     write_predictions(predictions.limit(3), str(output))
     folder = write_predictions(predictions, str(output))
     assert len(list(Path(folder).glob("*.csv"))) > 1
@@ -149,7 +160,9 @@ def test_single_files_on_request_and_null_ids_stay_null(spark, tmp_path, many_pa
 def test_files_are_blended_into_a_file(spark, tmp_path, two_files, method, expected):
     blend = blend_files(spark, two_files, str(tmp_path / "out.csv"), method, [3, 1])
     assert blend.shares == [0.75, 0.25]
-    assert written_rows(spark, tmp_path / "out.csv") == [(f"r{n}", pytest.approx(p, abs=1e-6)) for n, p in enumerate(expected, 1)]
+    assert written_rows(spark, tmp_path / "out.csv") == [
+        (f"r{n}", pytest.approx(p, abs=1e-6)) for n, p in enumerate(expected, 1)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -175,7 +188,8 @@ def test_a_delivery_is_classified_in_file_order(spark, tmp_path, write):
     write("in/test_2.tsv", TEST_LINES)
     write("in/test_10.tsv", ["review\tid", "great\tfirst"])
     result = classify_delivery(spark, str(tmp_path / "in"), artifacts=str(tmp_path / "job"), mode="tfidf_word")
-    assert [(id_, p > 0.5) for id_, p in written_rows(spark, result.output)] == [("first", True), ("b", True), ("a", False)]
+    decisions = [(id_, p > 0.5) for id_, p in written_rows(spark, result.output)]
+    assert decisions == [("first", True), ("b", True), ("a", False)]
     assert (result.report.value("bad_labels"), result.report.value("holdout_auc", "tfidf_word")) == (1, 1)
 
 

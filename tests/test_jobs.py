@@ -22,7 +22,8 @@ from textvane.sources.versions import current_path
 def columns_of(result, data_dir):
     """The result's columns in line order, after checking that it has exactly the test reviews."""
     table = result.toArrow().sort_by("line_no")
-    assert list(zip(table["line_no"].to_pylist(), table["id"].to_pylist(), strict=True)) == exact_models(data_dir).test_keys
+    keys = zip(table["line_no"].to_pylist(), table["id"].to_pylist(), strict=True)
+    assert list(keys) == exact_models(data_dir).test_keys
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
@@ -66,14 +67,20 @@ def test_the_baseline_also_cross_validates(spark, tiny_dir):
     columns = columns_of(jobs.submit_tfidf_both(spark, tiny_dir), tiny_dir)
     assert_near_exact(preset, columns["sentiment"], exact.test_scores(preset))
     folds = column_by(corpus.stratified_folds(spark, tiny_dir), "line_no", "fold")
-    aucs = [brute_force.pair_auc(exact.labels[folds == k], exact.held_out_scores(preset, folds == k)) for k in range(1, 6)]
+    aucs = [
+        brute_force.pair_auc(exact.labels[folds == k], exact.held_out_scores(preset, folds == k)) for k in range(1, 6)
+    ]
     np.testing.assert_allclose(columns["cv_auc"], np.mean(aucs), atol=0.005)
 
 
-@pytest.mark.parametrize(("query", "second"), [(jobs.submit_ensemble, "p_vectors"), (jobs.submit_blend_tfidf_nbsvm, "p_nbsvm")])
+@pytest.mark.parametrize(
+    ("query", "second"), [(jobs.submit_ensemble, "p_vectors"), (jobs.submit_blend_tfidf_nbsvm, "p_nbsvm")]
+)
 def test_pairs_are_mixed_half_and_half(spark, awkward_dir, query, second):
     columns = columns_of(query(spark, awkward_dir), awkward_dir)
-    assert_near_exact(PRESETS["tfidf_both"], columns["p_tfidf"], exact_models(awkward_dir).test_scores(PRESETS["tfidf_both"]))
+    assert_near_exact(
+        PRESETS["tfidf_both"], columns["p_tfidf"], exact_models(awkward_dir).test_scores(PRESETS["tfidf_both"])
+    )
     np.testing.assert_allclose(columns["sentiment"], (columns["p_tfidf"] + columns[second]) / 2)
     assert 0 <= columns["holdout_auc"][0] <= 1
 
@@ -140,7 +147,9 @@ def test_a_job_leaves_a_model_that_scores_alike_and_files_in_input_order(spark,
     with piece.open(newline="") as file:
         header, *lines = csv.reader(file)
     assert header == ["id", "sentiment"]
-    expected = [(id_ or "", score) for _, id_, score in rows_of(result.predictions.select("line_no", "id", "sentiment"))]
+    expected = [
+        (id_ or "", score) for _, id_, score in rows_of(result.predictions.select("line_no", "id", "sentiment"))
+    ]
     assert [(id_, float(score)) for id_, score in lines] == expected
 
     again = predict_saved(spark, result.model_path, test, str(tmp_path / "again.csv"))
@@ -152,12 +161,19 @@ def test_a_job_leaves_a_model_that_scores_alike_and_files_in_input_order(spark,
     assert result.report.value("bad_labels") == len(bad_lines)
     assert len(result.report.values("fold_auc", MEAN_OF_BASES)) == 2
     assert result.report.value("meta_intercept", COMBINED) == result.model.combiner.intercept
-    assert spark.read.json(current_path(spark, f"{tmp_path}/reports/stack")).count() == result.report.table(spark).count()
+    saved_report = spark.read.json(current_path(spark, f"{tmp_path}/reports/stack"))
+    assert saved_report.count() == result.report.table(spark).count()
 
 
 def test_row_limits_make_a_trial_run(spark, tiny_dir, tmp_path):
     labeled, test = (reviews_path(tiny_dir, role) for role in ("labeled", "test"))
-    options = {"mode": "tfidf_word", "max_train_rows": 40, "max_test_rows": 3, "tfidf_max_terms": 25, "holdout_ratio": 0}
+    options = {
+        "mode": "tfidf_word",
+        "max_train_rows": 40,
+        "max_test_rows": 3,
+        "tfidf_max_terms": 25,
+        "holdout_ratio": 0,
+    }
     result = classify(spark, labeled, test, artifacts=str(tmp_path), **options)
     assert rows_of(result.predictions.select("line_no", "id")) == exact_models(tiny_dir).test_keys[:3]
     assert result.model.bases["tfidf_word"].features.size == 25

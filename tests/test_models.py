@@ -32,7 +32,9 @@ def test_holdout_scores_come_from_the_training_side_alone(spark, data_dir):
 
 def test_cross_validation_refits_everything_in_each_fold(spark, awkward_dir):
     exact = exact_models(awkward_dir)
-    lines, labels, folds, p, fold_auc, mean_auc, std_auc = np.array(rows_of(models.cross_validate(spark, awkward_dir))).T
+    lines, labels, folds, p, fold_auc, mean_auc, std_auc = np.array(
+        rows_of(models.cross_validate(spark, awkward_dir))
+    ).T
     assert np.array_equal(lines, exact.lines)
     aucs = []
     for held_out in (folds == fold for fold in range(1, 6)):

@@ -40,10 +40,17 @@ def test_one_dominant_group_of_ties_is_spread_over_all_partitions(spark, many_pa
 
 def test_a_stratified_holdout_shares_places_by_largest_remainder(spark):
     examples = labels(spark, 76, 11)
-    assert counts(examples, splits.stratified_holdout(examples)) == {(0, True): 16, (0, False): 60, (1, True): 2, (1, False): 9}
+    assert counts(examples, splits.stratified_holdout(examples)) == {
+        (0, True): 16,
+        (0, False): 60,
+        (1, True): 2,
+        (1, False): 9,
+    }
 
 
-@pytest.mark.parametrize(("n", "ratio", "held_out"), [(25, 0.1, 2), (35, 0.1, 4), (4, 0.1, 0), (9, 0.0, 0), (0, 0.1, 0)])
+@pytest.mark.parametrize(
+    ("n", "ratio", "held_out"), [(25, 0.1, 2), (35, 0.1, 4), (4, 0.1, 0), (9, 0.0, 0), (0, 0.1, 0)]
+)
 def test_a_random_holdout_takes_halves_to_even(spark, n, ratio, held_out):
     examples = labels(spark, n, 0)
     assert counts(examples, splits.random_holdout(examples, ratio))[0, True] == held_out
@@ -85,7 +92,9 @@ def test_a_random_holdout_ignores_labels(spark):
 
 
 def test_the_split_queries_cover_exactly_the_examples(spark, awkward_dir):
-    examples = sql_rows(awkward_dir, "SELECT line_no, sentiment FROM labeled_reviews WHERE sentiment IN (0, 1) ORDER BY 1")
+    examples = sql_rows(
+        awkward_dir, "SELECT line_no, sentiment FROM labeled_reviews WHERE sentiment IN (0, 1) ORDER BY 1"
+    )
     n = len(examples)
     for query, part, size in (
         (corpus.stratified_holdout, "valid", -(-n // 5)),

@@ -49,31 +49,50 @@ def run_with_a_crash(awkward_dir, tmp_path, configure):
 
 
 def assert_close_to_exact_aucs(result, data_dir):
-    assert rows_of(result) == [pytest.approx(row, abs=0.0012) for row in sorted(sql_rows(data_dir, evaluation_sql.FOLD_AUCS))]
+    assert rows_of(result) == [
+        pytest.approx(row, abs=0.0012) for row in sorted(sql_rows(data_dir, evaluation_sql.FOLD_AUCS))
+    ]
 
 
 def test_each_review_is_scored_once(spark, awkward_dir, run_with_a_crash):
     models = saved_linear_models(spark, awkward_dir)
-    _, table = run_with_a_crash("test_reviews", lambda *paths: score_arriving_reviews(spark, *paths, models, FILE_BY_FILE))
+    _, table = run_with_a_crash(
+        "test_reviews", lambda *paths: score_arriving_reviews(spark, *paths, models, FILE_BY_FILE)
+    )
     assert_matches_sql(table, awkward_dir, streams_sql.STREAM_SCORE_REVIEWS)
 
 
 def test_each_example_is_counted_once(spark, awkward_dir, run_with_a_crash):
-    job, table = run_with_a_crash("labeled_reviews", lambda *paths: track_class_ratios(spark, *paths, pace=FILE_BY_FILE))
+    job, table = run_with_a_crash(
+        "labeled_reviews", lambda *paths: track_class_ratios(spark, *paths, pace=FILE_BY_FILE)
+    )
     assert_matches_sql(table, awkward_dir, streams_sql.STREAM_NB_RATIOS)
-    assert_matches_sql(job.quarantined(), awkward_dir, "FROM labeled_reviews WHERE coalesce(sentiment, 2) NOT IN (0, 1)")
+    assert_matches_sql(
+        job.quarantined(), awkward_dir, "FROM labeled_reviews WHERE coalesce(sentiment, 2) NOT IN (0, 1)"
+    )
 
 
 def test_lines_are_blended_however_late_their_partner_is(spark, awkward_dir, run_with_a_crash):
     weights = {"run_03.csv": 3, "run_07.csv": 1}
-    _, table = run_with_a_crash("submission_rows", lambda *paths: blend_arriving_scores(spark, *paths, weights, FILE_BY_FILE))
+    _, table = run_with_a_crash(
+        "submission_rows", lambda *paths: blend_arriving_scores(spark, *paths, weights, FILE_BY_FILE)
+    )
     assert_matches_sql(blended_lines(table), awkward_dir, streams_sql.STREAM_BLEND_SCORES)
     assert unblended_lines(table).isEmpty()
 
 
 def test_lines_that_cannot_be_blended_are_reported(spark, tmp_path):
-    rows = [("a", 1, "x", 0.0), ("b", 1, "x", 1.0), ("a", 2, "y", 0.5), ("b", 2, "z", 0.5), ("b", 3, "w", 0.5), ("c", 3, "w", 0.5)]
-    small_table(spark, rows, "file_name string, line_no long, id string, sentiment double").write.parquet(f"{tmp_path}/in")
+    rows = [
+        ("a", 1, "x", 0.0),
+        ("b", 1, "x", 1.0),
+        ("a", 2, "y", 0.5),
+        ("b", 2, "z", 0.5),
+        ("b", 3, "w", 0.5),
+        ("c", 3, "w", 0.5),
+    ]
+    small_table(
+        spark, rows, "file_name string, line_no long, id string, sentiment double"
+    ).write.parquet(f"{tmp_path}/in")
     table = blend_arriving_scores(spark, f"{tmp_path}/in", f"{tmp_path}/job", {"a": 3, "b": 1}).result()
     assert rows_of(blended_lines(table)) == [(1, "x", 0.25)]
     assert rows_of(unblended_lines(table)) == [(2, "id_mismatch"), (3, "no_partner")]
@@ -88,7 +107,9 @@ def test_the_newest_call_wins_in_any_arrival_order(spark, awkward_dir, run_with_
 
 def test_a_score_that_comes_again_later_counts_once(spark, awkward_dir, run_with_a_crash):
     labeled = stored_reviews(spark, awkward_dir)
-    _, table = run_with_a_crash("heldout_scores", lambda source, folder: track_model_auc(spark, source, labeled, folder, FILE_BY_FILE))
+    _, table = run_with_a_crash(
+        "heldout_scores", lambda source, folder: track_model_auc(spark, source, labeled, folder, FILE_BY_FILE)
+    )
     assert_close_to_exact_aucs(table, awkward_dir)
 
 

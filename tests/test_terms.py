@@ -38,7 +38,9 @@ def matrix_of(features, examples):
 
 
 def test_the_rules_by_example():
-    assert brute_force.terms_of("not a good film", WORDS_1_2) == Counter(["not", "good", "film", "not good", "good film"])
+    assert brute_force.terms_of("not a good film", WORDS_1_2) == Counter(
+        ["not", "good", "film", "not good", "good film"]
+    )
     assert brute_force.terms_of("a ab", CHARS_3_5) == Counter([" a ", " ab", "ab ", " ab "])
 
 
@@ -63,7 +65,9 @@ def test_slices_cover_a_batch_with_whole_texts(texts, size):
 def test_spark_counts_equal_brute_force(spark, rule):
     texts = small_table(spark, enumerate(TEXTS), "n int, clean string")
     expected = sorted(
-        (n, rule.block, term, tf) for n, text in enumerate(TEXTS) for term, tf in brute_force.terms_of(text, rule).items()
+        (n, rule.block, term, tf)
+        for n, text in enumerate(TEXTS)
+        for term, tf in brute_force.terms_of(text, rule).items()
     )
     assert rows_of(term_counts(texts, [rule])) == expected
     assert rows_of(term_counts(texts, [Ngrams(rule.block, 1, 7)]).where(F.col("term").rlike(rule.pattern))) == expected
@@ -78,7 +82,9 @@ def test_a_worked_vocabulary(spark):
         ("good", 2, 3, 1.510826, 1.098612),
     ]
     expected = [[0, 0.431378, 0.902172], [0, 0.629228, 0.777221], [0.777221, 0.629228, 0], [1, 0, 0]]
-    np.testing.assert_allclose(matrix_of(fit_term_features(examples, [TermBlock(SINGLE_WORDS)]), examples), expected, atol=1e-6)
+    np.testing.assert_allclose(
+        matrix_of(fit_term_features(examples, [TermBlock(SINGLE_WORDS)]), examples), expected, atol=1e-6
+    )
 
 
 @pytest.mark.parametrize(("weighting", "kept"), [(TFIDF, ["film", "good"]), (CLASS_RATIO, ["bad", "film"])])

@@ -15,7 +15,13 @@ from textvane.execution import small_table
 from textvane.operators.corpus import cleaned
 from textvane.operators.dense_features import fit_scalings
 from textvane.operators.pooling import WordVectors
-from textvane.operators.word_vectors import CONTEXT_COUNTS, SKIP_GRAM, VectorSettings, context_profiles, learn_word_vectors
+from textvane.operators.word_vectors import (
+    CONTEXT_COUNTS,
+    SKIP_GRAM,
+    VectorSettings,
+    context_profiles,
+    learn_word_vectors,
+)
 from textvane.queries import inputs, text_sql, vectors, vectors_sql
 from textvane.sources.tables import read_table
 from textvane.sources.vector_store import fetch_word_vectors
@@ -62,8 +68,12 @@ def test_planted_synonyms_end_up_closest(spark, method):
     sentences = [f"what a {word} film it was" for word in ("great", "superb")]
     sentences += [f"my {word} barks at night" for word in ("dog", "hound")]
     settings = VectorSettings(size=6, window=2, epochs=3, method=method, workers=1)
-    learned = dict(learn_word_vectors(sentence_rows(spark, sentences * 100), settings).select("word", "embedding").collect())
-    first_pair, *across, second_pair = cosines(np.array([learned[word] for word in ("great", "superb", "dog", "hound")]))
+    learned = dict(
+        learn_word_vectors(sentence_rows(spark, sentences * 100), settings).select("word", "embedding").collect()
+    )
+    first_pair, *across, second_pair = cosines(
+        np.array([learned[word] for word in ("great", "superb", "dog", "hound")])
+    )
     assert min(first_pair, second_pair) > max(across) + 0.2
 
 

@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -82,12 +83,16 @@ def _add_settings(parser: argparse.ArgumentParser, settings: type, prefix: str =
         elif isinstance(default, tuple):
             reading = {"type": lambda names: tuple(names.replace(",", " ").split()), "metavar": "A,B,..."}
         elif isinstance(default, Ngrams):
-            reading = {"type": lambda span, block=default.block: Ngrams(block, *map(int, span.split("-"))), "metavar": "MIN-MAX"}
+            reading = {"type": partial(_ngram_range, default.block), "metavar": "MIN-MAX"}
         else:
             continue
         flag = f"--{prefix}{field.name}".replace("_", "-")
         parser.add_argument(flag, default=default, help=f"default: {default}", **reading)
 
 
+def _ngram_range(block: str, span: str) -> Ngrams:
+    return Ngrams(block, *map(int, span.split("-")))
+
+
 def _take_settings(options: dict, settings: type, prefix: str):
     return settings(**{field.name: options.pop(prefix + field.name) for field in fields(settings)})

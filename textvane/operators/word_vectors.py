@@ -88,14 +88,13 @@ def context_profiles(sentence_rows: DataFrame, settings: VectorSettings) -> Data
     aggregations combine on the map side, and no profile has more than ``contexts + 1`` entries.
     """
     window, own_place = settings.window, settings.contexts
+    places_in_window = f"sequence(greatest(place - {window}, 0), least(place + {window}, size(contexts) - 1))"
     pairs = (
         sentence_rows.selectExpr(
             "words", f"transform(words, word -> int(pmod(xxhash64({settings.seed}, word), {own_place}))) AS contexts"
         )
         .selectExpr("contexts", "posexplode(words) AS (place, word)")
-        .selectExpr(
-            "*", f"explode(sequence(greatest(place - {window}, 0), least(place + {window}, size(contexts) - 1))) AS near"
-        )
+        .selectExpr("*", f"explode({places_in_window}) AS near")
         .selectExpr(
             "word",
             f"IF(near = place, {own_place}, contexts[near]) AS context",
@@ -146,7 +145,8 @@ def _root_shares(profiles: pa.ListArray, width: int) -> Iterator[np.ndarray]:
 
 def _skip_gram_vectors(sentence_rows: DataFrame, settings: VectorSettings) -> DataFrame:
     sentence_rows = pin(sentence_rows.select("words"))
-    counts = sentence_rows.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
+    words = sentence_rows.select(F.explode("words").alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").alias("occurrences"))
     counts = pin(counts.where(F.col("occurrences") >= settings.min_count))
     n_words = counts.count()
     if not n_words:

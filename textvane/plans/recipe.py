@@ -44,7 +44,9 @@ def blend_linear_and_neural(
             partial(with_position, linear.predictions.select("line_no", "id"), ["line_no"]),
         ],
     )
-    as_read = (F.max(F.when(F.col("file_name") == path, F.col("sentiment"))).alias(name) for name, path in files.items())
+    as_read = (
+        F.max(F.when(F.col("file_name") == path, F.col("sentiment"))).alias(name) for name, path in files.items()
+    )
     scores = blend.inputs.groupBy("line_no").agg(*as_read).join(blend.predictions.drop("id"), "line_no")
     scores = scores.withColumn("position", F.col("line_no") - 1).drop("line_no")
     return reviews.join(scores, "position").select("line_no", "id", *files, "sentiment")

@@ -46,7 +46,8 @@ def _inputs(method: str, statuses: str = "'ok'") -> str:
 
 BLEND_FILES_MEAN = f"""
 SELECT request_id, line_no, id,
-    CASE WHEN count(sentiment) = count(*) AND NOT isnan(sum(portion * sentiment)) THEN sum(portion * sentiment) END AS sentiment
+    CASE WHEN count(sentiment) = count(*) AND NOT isnan(sum(portion * sentiment))
+        THEN sum(portion * sentiment) END AS sentiment
 FROM {_inputs("mean")} JOIN submission_rows USING (file_name) GROUP BY request_id, line_no, id
 """
 

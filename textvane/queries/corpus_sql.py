@@ -3,7 +3,7 @@
 
 def unquoted(value: str) -> str:
     """A value without one outer pair of double quotes."""
-    return f"""CASE WHEN length({value}) >= 2 AND {value} LIKE '"%"' THEN {value}[2:length({value}) - 1] ELSE {value} END"""
+    return f"""CASE WHEN {value} LIKE '"%"' THEN {value}[2:length({value}) - 1] ELSE {value} END"""
 
 
 def file_lines(table: str) -> str:

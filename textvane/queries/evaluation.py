@@ -88,4 +88,5 @@ def _labeled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matrix(spark: SparkSession, data_dir: str, models: Sequence[str] = BASE_MODELS) -> DataFrame:
-    return ensembles.score_matrix(read_table(spark, data_dir, "heldout_scores"), stored_reviews(spark, data_dir), models)
+    scores = read_table(spark, data_dir, "heldout_scores")
+    return ensembles.score_matrix(scores, stored_reviews(spark, data_dir), models)

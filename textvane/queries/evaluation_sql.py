@@ -37,7 +37,8 @@ def _chain_link(number: int) -> str:
     mixes_{number} AS MATERIALIZED {_mixes(f"blend_{number - 1}", "blend", f"p_{_LETTERS[number]}")},
     best_{number} AS MATERIALIZED (FROM {_auc(f"mixes_{number}", "alpha")} ORDER BY auc DESC, alpha LIMIT 1),
     blend_{number} AS (
-        SELECT * EXCLUDE (blend, step, alpha, p), p AS blend FROM mixes_{number} SEMI JOIN best_{number} USING (alpha))"""
+        SELECT * EXCLUDE (blend, step, alpha, p), p AS blend
+        FROM mixes_{number} SEMI JOIN best_{number} USING (alpha))"""
 
 
 ROC_AUC = f"""
@@ -60,7 +61,9 @@ scoped AS (
     SELECT 'fold' AS scope, model_name, fold, sentiment, p FROM bases
     UNION ALL SELECT 'pooled', model_name, 0, sentiment, p FROM bases
     UNION ALL SELECT 'mean', 'mean', fold, sentiment, {_mean("{p}")}
-    FROM (SELECT fold, sentiment, {_columns(_LETTERS)} FROM bases GROUP BY line_no, fold, sentiment HAVING count(*) = 5))
+    FROM (
+        SELECT fold, sentiment, {_columns(_LETTERS)} FROM bases
+        GROUP BY line_no, fold, sentiment HAVING count(*) = 5))
 SELECT scope, model_name, fold, n_pos + n_neg AS n_rows, auc FROM {_auc("scoped", "scope, model_name, fold")}
 """
 

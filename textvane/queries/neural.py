@@ -25,7 +25,9 @@ def export_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = export_batches(
         spark, reviews_path(data_dir, LABELED), output=f"{folder}/output", quarantine=f"{folder}/quarantine"
     )
-    return batches.select("epoch", "line_no", "sentiment", "batch_no", "slot", "n_tokens", "input_ids", "attention_mask")
+    return batches.select(
+        "epoch", "line_no", "sentiment", "batch_no", "slot", "n_tokens", "input_ids", "attention_mask"
+    )
 
 
 def pad_scoring_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def stream_blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each neural model's current probability per review as the scoring calls arrive."""
-    return keep_latest_predictions(spark, table_path(data_dir, "neural_logits"), scratch_folder(spark, "stream")).result()
+    source = table_path(data_dir, "neural_logits")
+    return keep_latest_predictions(spark, source, scratch_folder(spark, "stream")).result()
 
 
 def stream_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,8 @@ def _known_terms(spark: SparkSession, data_dir: str, blocks: Sequence[TermBlock]
     examples = clean_examples(spark, data_dir)
     vocabulary = Vocabularies(examples, blocks, allow_empty=True)
     factors = vocabulary.table().select("block", "term", F.col(factor).alias("factor"))
-    return term_counts(examples.drop("sentiment"), vocabulary.rules).join(broadcast_if_small(factors), ["block", "term"])
+    counts = term_counts(examples.drop("sentiment"), vocabulary.rules)
+    return counts.join(broadcast_if_small(factors), ["block", "term"])
 
 
 def _test_vectors(spark: SparkSession, data_dir: str, features: TermFeatures) -> DataFrame:

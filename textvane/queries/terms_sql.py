@@ -17,7 +17,8 @@ def term_counts(reviews: str, most_words: int = 2, most_characters: int = 5) ->
     padded AS (SELECT line_no, sentiment, ' ' || unnest(words) || ' ' AS word FROM reviews),
     occurrences AS (
         SELECT line_no, sentiment, 'word' AS block, n,
-            unnest(list_transform(range(len(words) - n + 1), lambda i: array_to_string(words[i + 1:i + n], ' '))) AS term
+            unnest(list_transform(
+                range(len(words) - n + 1), lambda i: array_to_string(words[i + 1:i + n], ' '))) AS term
         FROM (SELECT *, unnest(range(1, {most_words + 1})) AS n FROM long_words)
         UNION ALL
         SELECT line_no, sentiment, 'char', n, substr(word, unnest(range(length(word) - n + 1)) + 1, n)

@@ -25,7 +25,8 @@ _DECODED = f"""CASE
 
 def plain(html: str) -> str:
     """The text of an HTML value."""
-    pieces = f"regexp_extract_all(regexp_replace(coalesce({html}, ''), '{_MARKUP}', ' ', 'g'), '&#?[a-zA-Z0-9]+;|[^&]+|&')"
+    without_markup = f"regexp_replace(coalesce({html}, ''), '{_MARKUP}', ' ', 'g')"
+    pieces = f"regexp_extract_all({without_markup}, '&#?[a-zA-Z0-9]+;|[^&]+|&')"
     decoded = f"coalesce(array_to_string(list_transform({pieces}, lambda piece: {_DECODED}), ''), '')"
     return f"trim(regexp_replace({decoded}, '[{_SPACES}]+', ' ', 'g'), ' ')"
 
@@ -37,7 +38,8 @@ def word_list(text: str) -> str:
 
 def review_words(condition: str) -> str:
     """The reviews that meet a condition, with their ``words``."""
-    return f"(SELECT corpus, line_no, id, sentiment, {word_list(plain('review'))} AS words FROM ({LOAD_CORPUS}) WHERE {condition})"
+    words = word_list(plain("review"))
+    return f"(SELECT corpus, line_no, id, sentiment, {words} AS words FROM ({LOAD_CORPUS}) WHERE {condition})"
 
 
 LABELED_AND_TEST_WORDS = review_words("corpus != 'unlabeled'")
@@ -53,7 +55,8 @@ CLEAN_TEXT = f"SELECT corpus, line_no, coalesce(array_to_string(words, ' '), '')
 TOKENIZE_WORDS = f"SELECT corpus, line_no, words, len(words)::INT AS n_words FROM {LABELED_AND_TEST_WORDS}"
 
 SENTENCE_CORPUS = f"""
-WITH reviews AS (SELECT corpus, line_no, regexp_split_to_array({plain("review")}, '[.!?]+') AS pieces FROM ({LOAD_CORPUS})),
+WITH reviews AS (
+    SELECT corpus, line_no, regexp_split_to_array({plain("review")}, '[.!?]+') AS pieces FROM ({LOAD_CORPUS})),
 pieces AS (SELECT corpus, line_no, generate_subscripts(pieces, 1) AS place, unnest(pieces) AS piece FROM reviews)
 SELECT corpus, line_no, (row_number() OVER (PARTITION BY corpus, line_no ORDER BY place) - 1)::INT AS sentence_no,
     {word_list("piece")} AS words

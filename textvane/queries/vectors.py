@@ -28,10 +28,9 @@ def word_vector_store(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = []
     for request_no, settings in enumerate(requests, 1):
         table, reused = fetch_word_vectors(reviews, settings, store)
-        answers.append(
-            table.selectExpr(f"{request_no} AS request_no", "word", f"{reused} AS reused", "size(embedding) AS dims", "embedding")
-        )
-    return reduce(DataFrame.union, answers)
+        answers.append(table.withColumns({"request_no": F.lit(request_no), "reused": F.lit(reused)}))
+    dims = F.size("embedding").alias("dims")
+    return reduce(DataFrame.union, answers).select("request_no", "word", "reused", dims, "embedding")
 
 
 def mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,8 @@ def mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean vectors of the examples and the test reviews, standardised on the examples alone."""
     is_test = F.col("corpus") == TEST
-    pooled = pin(_pooled(spark, data_dir, labeled_and_test(spark, data_dir).where(is_test | is_label(F.col("sentiment")))))
+    reviews = labeled_and_test(spark, data_dir).where(is_test | is_label(F.col("sentiment")))
+    pooled = pin(_pooled(spark, data_dir, reviews))
     (scaling,) = fit_scalings(pooled.where(~is_test))
     return pooled.select("corpus", "line_no", scaling.apply(F.col("features")).alias("features"))
 

@@ -50,7 +50,9 @@ class UpsertTable(AppendTable):
     ``compact_every`` batches the current rows are written out once, which keeps reading cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16
+    ) -> None:
         super().__init__(spark, path, schema)
         self.keys, self.compact_every = list(keys), compact_every
 

@@ -111,7 +111,10 @@ def number_rows(scanned: DataFrame, columns: list[Column | str], path: str, file
         .withColumn("file_name", name)
         .withColumn("_before", F.sum("_length").over(in_file_order) - F.col("_length"))
     )
-    numbers = {"file_line": F.expr("IF(_row < _first, 1, 2 + _before + _row - _first)"), "is_header": F.expr("_row < _first")}
+    numbers = {
+        "file_line": F.expr("IF(_row < _first, 1, 2 + _before + _row - _first)"),
+        "is_header": F.expr("_row < _first"),
+    }
     return (
         rows.join(broadcast_if_small(splits, _MAX_BROADCAST_FILES), ["piece", "_split"])
         .withColumns(numbers)

@@ -105,7 +105,9 @@ def load_delivery(spark: SparkSession, folder: str, quarantine: str) -> Corpus:
     ``line_no`` is the pair of ``file_name`` and ``file_line``, which sorts in delivery order.
     """
     rows = read_review_folder(spark, folder, quarantine)
-    parts = {role: _as_reviews(rows.where(_has_role(role)), F.struct("file_name", "file_line")) for role in REQUIRED_COLUMNS}
+    parts = {
+        role: _as_reviews(rows.where(_has_role(role)), F.struct("file_name", "file_line")) for role in REQUIRED_COLUMNS
+    }
     if parts[LABELED].isEmpty():
         raise InputError(f"{folder} holds no usable labeled file")
     return Corpus(**parts)

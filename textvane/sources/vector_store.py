@@ -30,7 +30,8 @@ def fetch_word_vectors(reviews: DataFrame, settings: VectorSettings, store: str)
     spark = reviews.sparkSession
     fingerprint = reviews.selectExpr("count(*)", "sum(cast(xxhash64(review) AS decimal(38, 0)))").first()
     digest = hashlib.sha256(repr((settings, *fingerprint)).encode()).hexdigest()[:16]
-    entry = f"{store}/size{settings.size}-window{settings.window}-min{settings.min_count}-epochs{settings.epochs}-{digest}"
+    name = f"size{settings.size}-window{settings.window}-min{settings.min_count}-epochs{settings.epochs}"
+    entry = f"{store}/{name}-{digest}"
 
     stored = Versions(spark, entry).latest()
     folder = stored or publish_table(learn_word_vectors(split_sentences(reviews.select("review")), settings), entry)

@@ -26,7 +26,8 @@ def score_arriving_reviews(
     def score(reviews: DataFrame) -> DataFrame:
         scores = {f"p_{name}": F.col(name)["p"] for name in names}
         mean = added(score / len(names) for score in scores.values())
-        return models.score(cleaned(conform_reviews(_over_all_cores(reviews)))).withColumns(scores | {"sentiment": mean})
+        texts = cleaned(conform_reviews(_over_all_cores(reviews)))
+        return models.score(texts).withColumns(scores | {"sentiment": mean})
 
     job = StreamJob(spark, folder, pace, schema)
     return job.write(job.read(source, REVIEW_SCHEMA), score)

@@ -63,7 +63,9 @@ def unblended_lines(table: DataFrame) -> DataFrame:
     lines = table.groupBy("line_no").agg(
         F.expr(f"bool_or(status = '{OK}') AS blended"), F.expr(f"bool_or(status = '{ID_MISMATCH}') AS mismatched")
     )
-    return lines.where("NOT blended").selectExpr("line_no", f"IF(mismatched, '{ID_MISMATCH}', '{NO_PARTNER}') AS status")
+    return lines.where("NOT blended").selectExpr(
+        "line_no", f"IF(mismatched, '{ID_MISMATCH}', '{NO_PARTNER}') AS status"
+    )
 
 
 def keep_latest_predictions(spark: SparkSession, source: str, folder: str, pace: Pace = Pace()) -> StreamJob:
@@ -76,11 +78,14 @@ def keep_latest_predictions(spark: SparkSession, source: str, folder: str, pace:
     job = StreamJob(spark, folder, pace, schema, keys=("model_name", "id"))
     calls = job.read(source, CALL_SCHEMA).withColumn("p", positive_probability(F.col("logits")))
     usable = F.col("id").isNotNull() & F.col("p").isNotNull()
-    latest = calls.where(usable).groupBy("model_name", "id").agg(F.max(F.struct("scored_at", "call_id", "p")).alias("call"))
+    latest_call = F.max(F.struct("scored_at", "call_id", "p")).alias("call")
+    latest = calls.where(usable).groupBy("model_name", "id").agg(latest_call)
     return job.write(latest.select("model_name", "id", "call.*")).set_aside(calls.where(~usable).drop("p"))
 
 
-def track_model_auc(spark: SparkSession, source: str, labeled: DataFrame, folder: str, pace: Pace = Pace()) -> StreamJob:
+def track_model_auc(
+    spark: SparkSession, source: str, labeled: DataFrame, folder: str, pace: Pace = Pace()
+) -> StreamJob:
     """Keep exact class counts and a close estimate of the AUC for each model and fold.
 
     A score that is delivered again counts once. Beyond the keys seen so far, the state is two quantile
