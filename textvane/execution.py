@@ -20,7 +20,7 @@ from textvane.errors import InputError, SettingsError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_CONCURRENT_ACTIONS = 8
+ACTIONS_AT_ONCE = 8
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _FOLDER_LOCK = threading.Lock()
@@ -100,9 +100,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = ACTIONS_AT_ONCE) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]

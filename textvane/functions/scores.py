@@ -65,3 +65,8 @@ def mix(alpha: Column | float, first: Column, second: Column) -> Column:
 def added(values: Iterable[Column]) -> Column:
     """The sum from left to right, so that equal inputs always give exactly equal results."""
     return reduce(operator.add, values)
+
+
+def number_array(values: Iterable[float]) -> Column:
+    """A constant array of finite doubles. Unlike ``lit``, it takes one call to Spark rather than one per value."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from textvane.errors import TrainingError
 from textvane.execution import share
 from textvane.functions.arrays import from_matrix, to_matrix
+from textvane.functions.scores import number_array
 from textvane.operators.array_sums import sum_over_partitions
 
 DENSE = "dense"
@@ -32,8 +33,8 @@ class Scaling:
 
     def apply(self, features: Column) -> Column:
         """Centre and scale an array."""
-        centred = F.zip_with(features, _array(self.mean), lambda value, mean: value - mean)
-        return F.zip_with(centred, _array(self.deviation), lambda value, deviation: value / deviation)
+        centred = F.zip_with(features, number_array(self.mean), lambda value, mean: value - mean)
+        return F.zip_with(centred, number_array(self.deviation), lambda value, deviation: value / deviation)
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ class DenseFeatures:
     def dot(self, weights: np.ndarray) -> Column:
         """The product of a row's features with the weights."""
         direction = self.axes @ weights
-        products = F.zip_with("features", _array(direction), lambda value, weight: value * weight)
+        products = F.zip_with("features", number_array(direction), lambda value, weight: value * weight)
         return F.aggregate(products, F.lit(-float(self.origin @ direction)), lambda total, value: total + value)
 
     def n_entries(self, n_examples: int) -> int:
@@ -119,7 +120,3 @@ def fit_dense_features(examples: DataFrame, training_sets: Sequence[Column] | No
 
     _, rotation = np.linalg.eigh(sum_over_partitions(examples.select("features"), products).reshape(len(mean), -1))
     return [DenseFeatures(scaling.mean, rotation / scaling.deviation[:, None]) for scaling in scalings]
-
-
-def _array(values: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")

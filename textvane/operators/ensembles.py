@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textvane.functions.scores import added, finite_or_null, logit, mix, sigmoid
+from textvane.functions.scores import added, finite_or_null, logit, mix, number_array, sigmoid
 from textvane.operators.auc import roc_auc
 from textvane.operators.corpus import examples_of
 from textvane.operators.dense_features import DenseFeatures
@@ -96,9 +96,10 @@ def fold_report(scores: DataFrame, models: Sequence[str]) -> DataFrame:
 
 def search_alpha(matrix: DataFrame, first: Column, second: Column) -> AlphaSearch:
     """Try every weight between two scores of a matrix, all in one pass."""
-    mixes = matrix.select("sentiment", first.alias("first"), second.alias("second")).select(
-        "*", F.posexplode(F.lit(list(ALPHAS))).alias("step", "alpha")
-    )
+    pairs = matrix.select("sentiment", first.alias("first"), second.alias("second"))
+    # The rows are about to be multiplied, which the partitions of the narrow matrix were not sized for.
+    pairs = pairs.repartition(int(matrix.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    mixes = pairs.select("*", F.posexplode(number_array(ALPHAS)).alias("step", "alpha"))
     mixes = mixes.withColumn("p", mix(F.col("alpha"), F.col("first"), F.col("second")))
     grid = sorted(roc_auc(mixes, ["step"]).collect())
     if not grid:

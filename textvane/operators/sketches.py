@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textvane.execution import pin, small_table
 from textvane.functions.ngrams import WORD, Ngrams
+from textvane.functions.scores import number_array
 from textvane.operators.terms import partial_totals
 
 # One less than a power of two, so that a grid can be searched bit by bit.
@@ -22,8 +23,8 @@ def quantile_grid(score: Column) -> Column:
 
     The share of the grid below any value is within 0.0006 of the share of the scores below it.
     """
-    midpoints = ", ".join(f"{(step + 0.5) / QUANTILES}D" for step in range(QUANTILES))
-    return F.percentile_approx(score, F.expr(f"array({midpoints})"), _QUANTILE_ACCURACY)
+    midpoints = number_array((step + 0.5) / QUANTILES for step in range(QUANTILES))
+    return F.percentile_approx(score, midpoints, _QUANTILE_ACCURACY)
 
 
 def vocabulary_sizes(texts: DataFrame, rules: Sequence[Ngrams]) -> DataFrame:

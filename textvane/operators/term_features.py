@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError
@@ -27,6 +27,8 @@ MAX_SPACE_TERMS = 10_000_000
 # Word terms first, then character terms, each in code-point order.
 TERM_ORDER = [("block", "descending"), ("term", "ascending")]
 
+_ROWS_PER_BATCH = 100_000
+
 
 class TermSpace:
     """A numbering of terms from 0. ``terms`` has the columns ``block`` and ``term``, in ``TERM_ORDER``."""
@@ -81,6 +83,19 @@ class TermFeatures:
 
         return term_vector("term_counts")
 
+    def long_table(self, texts: DataFrame) -> DataFrame:
+        """One row per text and kept term in it: ``line_no``, ``block``, ``term`` and the feature's ``value``."""
+        weighing, terms = self._weighing, share(self.space.terms.combine_chunks())
+
+        def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows, ids, values = _weigh(batch["term_counts"], *weighing.value)
+                named = terms.value.take(ids).add_column(0, "line_no", batch["line_no"].take(rows))
+                yield from named.append_column("value", [values]).to_batches(_ROWS_PER_BATCH)
+
+        schema = f"line_no {dict(texts.dtypes)['line_no']}, block string, term string, value double"
+        return self.space.counted(texts).select("line_no", "term_counts").mapInArrow(list_features, schema)
+
     def dot(self, weights: np.ndarray) -> Column:
         """The product of a counted text's features with one weight per kept term."""
         return self.matches(weights)["dot"]
@@ -147,18 +162,9 @@ class FittedTerms:
         return TermFeatures(self.space, weighting, factors, self._terms[f"df_{set_no}"].to_numpy())
 
 
-def fit_term_features(examples: DataFrame, blocks: Sequence[TermBlock]) -> TermFeatures:
+def fit_term_features(examples: DataFrame, blocks: Sequence[TermBlock], allow_empty: bool = False) -> TermFeatures:
     """Fit the blocks on all examples."""
-    return FittedTerms(Vocabularies(examples, blocks)).features(blocks)
-
-
-def term_value(weighting: str, text_keys: Sequence[str]) -> Column:
-    """The feature value in a long table of known terms, which has ``block``, ``tf`` and ``factor``."""
-    if weighting != TFIDF:
-        return F.col("factor")
-    raw = (1.0 + F.log("tf")) * F.col("factor")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*text_keys, "block")))
-    return F.coalesce(F.try_divide(raw, length), F.lit(0.0))
+    return FittedTerms(Vocabularies(examples, blocks, allow_empty=allow_empty)).features(blocks)
 
 
 def _count_blocks(clean: pa.Array, rules: Sequence[Ngrams], dictionaries: Sequence[pa.Array]) -> pa.StructArray:

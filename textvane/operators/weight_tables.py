@@ -8,15 +8,16 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textvane.functions.ngrams import Ngrams, widest
 from textvane.functions.scores import sigmoid
 from textvane.operators.dense_features import DENSE, DenseFeatures
 from textvane.operators.linear import LinearModel
-from textvane.operators.term_features import TERM_ORDER, TermFeatures, TermSpace, term_value
+from textvane.operators.term_features import TERM_ORDER, TermFeatures, TermSpace
 from textvane.operators.terms import term_counts
+from textvane.operators.vocabulary import TFIDF
 
 BIAS = "bias"
 MAX_SHARED_WEIGHTS = 5_000_000
@@ -99,17 +100,22 @@ class StoredTermModels:
         return {name: intercept for name, intercept in sums.collect()}
 
     def _joined(self, texts: DataFrame) -> DataFrame:
-        known = term_counts(texts.select("line_no", "clean"), self.rules).join(
-            self._weights.hint("merge"), ["block", "term"]
+        counts = term_counts(texts.select("line_no", "clean"), self.rules)
+        per_block = (
+            counts.join(self._weights.hint("merge"), ["block", "term"])
+            .withColumn("raw", F.expr("(1 + ln(tf)) * factor"))
+            .groupBy("line_no", "model_name", "block")
+            .agg(
+                F.expr("count(*) AS n_known"),
+                F.expr("try_divide(sum(raw * weight), sqrt(sum(raw * raw))) AS scaled_dot"),
+                F.expr("sum(factor * weight) AS plain_dot"),
+            )
         )
-        known = known.withColumns(
-            {f"_{kind}": term_value(kind, ["line_no", "model_name"]) for kind in set(self.weightings.values())}
-        )
-        matches = (
-            F.struct(
-                F.count_if(F.col("model_name") == name).alias("n_known"),
-                F.sum(F.when(F.col("model_name") == name, F.col(f"_{kind}") * F.col("weight"))).alias("dot"),
-            ).alias(name)
-            for name, kind in self.weightings.items()
-        )
-        return texts.join(known.groupBy("line_no").agg(*matches), "line_no", "left")
+
+        def matches(name: str, weighting: str) -> Column:
+            parts = {"n_known": "n_known", "dot": "scaled_dot" if weighting == TFIDF else "plain_dot"}
+            own = F.col("model_name") == name
+            return F.struct(*(F.sum(F.when(own, F.col(part))).alias(total) for total, part in parts.items()))
+
+        per_model = (matches(name, weighting).alias(name) for name, weighting in self.weightings.items())
+        return texts.join(per_block.groupBy("line_no").agg(*per_model), "line_no", "left")

@@ -4,6 +4,7 @@ One pass counts the terms for the vocabularies of all splits, and one turns each
 All fits then run side by side on those counts. Nothing that a split holds out shapes its features or model.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cache, partial, reduce
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError
-from textvane.execution import cached, concurrently, pin
+from textvane.execution import ACTIONS_AT_ONCE, cached, concurrently, pin, pin_columns
 from textvane.operators.classifier import ModelInputs, base_scores
 from textvane.operators.corpus import bad_labels, cleaned, examples_of
 from textvane.operators.dense_features import fit_dense_features
@@ -44,7 +45,7 @@ class Training:
 def prepare_examples(labeled: DataFrame, quarantine: str) -> tuple[DataFrame, int]:
     """Clean the examples once, for all later passes. Rows with a bad label are set aside, and counted."""
     examples = cleaned(examples_of(labeled).drop("id"))
-    actions = [partial(pin, examples), partial(set_aside, bad_labels(labeled), quarantine, "bad_labels")]
+    actions = [partial(pin_columns, examples), partial(set_aside, bad_labels(labeled), quarantine, "bad_labels")]
     return tuple(concurrently(labeled.sparkSession, actions))
 
 
@@ -90,7 +91,7 @@ def train_bases(
             return preset.learner.fit(rows, sizes[set_no], features(set_no, preset.blocks))
 
         fits = (partial(fit, *task) for task in product(range(len(training_sets)), presets.values()))
-        fitted = iter(concurrently(examples.sparkSession, fits))
+        fitted = iter(concurrently(examples.sparkSession, fits, _fits_at_once(examples)))
         models = [{name: next(fitted) for name in presets} for _ in training_sets]
         fold_models = dict(zip(folds, models, strict=False))
         scores = [
@@ -101,6 +102,12 @@ def train_bases(
     return Training(inputs, models[-1] if refit else {}, fold_models, held_out_scores)
 
 
+def _fits_at_once(examples: DataFrame) -> int:
+    """Each running fit caches its own vectors, so fewer run together the more of the cluster one of them fills."""
+    waves = examples.rdd.getNumPartitions() / examples.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(ACTIONS_AT_ONCE / max(waves, 1))
+
+
 def _no_scores(examples: DataFrame, presets: Mapping[str, Preset]) -> DataFrame:
     columns = {name: F.lit(None).cast("double") for name in presets} | {"fold": F.lit(None).cast("int")}
     return examples.drop("clean").withColumns(columns).limit(0)

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textvane.execution import broadcast_if_small, pin, small_table
+from textvane.execution import pin, small_table
 from textvane.functions.ngrams import CHARS_3_4, CHARS_3_5, CHARS_3_6, WORDS_1_2, WORDS_1_3
 from textvane.operators.corpus import TEST, cleaned
 from textvane.operators.ensembles import with_given_folds
 from textvane.operators.ordering import with_position
 from textvane.operators.sketches import frequent_terms, vocabulary_sizes
-from textvane.operators.term_features import TermFeatures, fit_term_features, term_value
+from textvane.operators.term_features import TermFeatures, fit_term_features
 from textvane.operators.terms import term_counts, term_statistics
-from textvane.operators.vocabulary import CLASS_RATIO, TFIDF, TermBlock, Vocabularies
+from textvane.operators.vocabulary import CLASS_RATIO, TermBlock, Vocabularies
 from textvane.plans.training import given_folds
 from textvane.queries.inputs import all_text, clean_examples, reviews
 from textvane.sources.tables import read_table
@@ -73,25 +73,25 @@ def fold_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples' unit-length word TF-IDF features, one row per known term."""
-    known = _known_terms(spark, data_dir, [WORD_TFIDF], "idf")
-    return known.select("line_no", "term", term_value(TFIDF, ["line_no"]).alias("value"))
+    return _fitted(spark, data_dir, [WORD_TFIDF]).long_table(clean_examples(spark, data_dir))
 
 
 def nb_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples' class-ratio features, one row per known term."""
-    known = _known_terms(spark, data_dir, RATIO_BLOCKS, "ratio")
-    return known.select("line_no", "block", "term", term_value(CLASS_RATIO, ["line_no"]).alias("value"))
+    return _fitted(spark, data_dir, RATIO_BLOCKS).long_table(clean_examples(spark, data_dir))
 
 
 def tfidf_union_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test review's word and character TF-IDF features as one sparse row."""
-    vectors = _test_vectors(spark, data_dir, fit_term_features(clean_examples(spark, data_dir), TFIDF_BLOCKS))
+    features = _fitted(spark, data_dir, TFIDF_BLOCKS)
+    counted = features.space.counted(cleaned(reviews(spark, data_dir, TEST)))
+    vectors = counted.withColumn("vector", F.unwrap_udt(features.vectors()))
     return vectors.selectExpr("line_no", "vector.indices", "vector.values AS vals")
 
 
 def binary_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which terms of the class-ratio vocabularies each test review contains."""
-    space = fit_term_features(clean_examples(spark, data_dir), RATIO_BLOCKS).space
+    space = _fitted(spark, data_dir, RATIO_BLOCKS).space
     found = space.counted(cleaned(reviews(spark, data_dir, TEST))).selectExpr("line_no", "term_counts.ids AS indices")
     with_words = found.withColumn("n_word", F.size(F.filter("indices", lambda index: index < space.n_words)))
     return with_words.withColumn("n_char", F.size("indices") - F.col("n_word"))
@@ -107,15 +107,5 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_terms(cleaned(all_text(spark, data_dir)), WORDS_1_2, min_share=0.0002)
 
 
-def _known_terms(spark: SparkSession, data_dir: str, blocks: Sequence[TermBlock], factor: str) -> DataFrame:
-    """The examples' term counts joined to the vocabulary that was fitted on them."""
-    examples = clean_examples(spark, data_dir)
-    vocabulary = Vocabularies(examples, blocks, allow_empty=True)
-    factors = vocabulary.table().select("block", "term", F.col(factor).alias("factor"))
-    counts = term_counts(examples.drop("sentiment"), vocabulary.rules)
-    return counts.join(broadcast_if_small(factors), ["block", "term"])
-
-
-def _test_vectors(spark: SparkSession, data_dir: str, features: TermFeatures) -> DataFrame:
-    counted = features.space.counted(cleaned(reviews(spark, data_dir, TEST)))
-    return counted.select("line_no", F.unwrap_udt(features.vectors()).alias("vector"))
+def _fitted(spark: SparkSession, data_dir: str, blocks: Sequence[TermBlock]) -> TermFeatures:
+    return fit_term_features(clean_examples(spark, data_dir), blocks, allow_empty=True)
