@@ -1,4 +1,4 @@
-"""A copy of the test tables with rows added that are as awkward as the formats allow.
+"""Copies of the test tables: one with rows added that are as awkward as the formats allow, and an empty one.
 
 All added rows, including the broken markup and the corrupt lines, are made up for the tests.
 """
@@ -86,7 +86,7 @@ SCORE_FILES = {
 
 
 def write_awkward_tables(source: str, target: Path) -> str:
-    """Write the copy, with each enlarged table as a folder of two files."""
+    """Write the awkward copy, with each enlarged table as a folder of two files."""
     added = _added_rows()
     for path in Path(source).glob("*.parquet"):
         table = pq.read_table(path)
@@ -98,6 +98,15 @@ def write_awkward_tables(source: str, target: Path) -> str:
     return str(target)
 
 
+def write_empty_tables(source: str, target: Path) -> str:
+    """Write a copy in which only the saved models and the blend requests have rows."""
+    for path in Path(source).glob("*.parquet"):
+        table = pq.read_table(path)
+        is_fixed = path.stem in ("word_vectors", "linear_weights", "encoder_weights", "blend_requests")
+        pq.write_table(table if is_fixed else table[:0], target / path.name)
+    return str(target)
+
+
 def _added_rows() -> dict[str, list[tuple]]:
     reviews = [(-n, IDS[n % len(IDS)], text) for n, text in enumerate(TEXTS * 2, 1)]
     noon = datetime(2025, 3, 1, 12, tzinfo=UTC)

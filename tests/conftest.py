@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +43,11 @@ def awkward_dir(tiny_dir, tmp_path_factory):
     return write_awkward_tables(tiny_dir, tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tiny_dir, tmp_path_factory):
+    return write_empty_tables(tiny_dir, tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session", params=["small_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -24,20 +24,22 @@ NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswi
 # HTML reads the numeric entities 128 to 159 as Windows-1252 bytes.
 WINDOWS_1252_CODES = [ord(bytes([n]).decode("cp1252", "ignore") or chr(n)) for n in range(128, 160)]
 
-_NAMED_ENTITIES_JSON = json.dumps(NAMED_ENTITIES).replace("\\", "\\\\").replace("'", "\\'")
+# The table shows in query plans, so it holds hexadecimal UTF-8 rather than line breaks and invisible marks.
+_NAMED_BYTES = json.dumps({name: text.encode().hex() for name, text in NAMED_ENTITIES.items()})
 # A number with too many digits matches neither pattern, which leaves it null and so out of range.
-_CODE = """try_cast(coalesce(
+_NUMBER = """try_cast(coalesce(
     conv(regexp_extract(piece, '^#[xX]0*([0-9a-fA-F]{1,6});'), 16, 10),
     regexp_extract(piece, '^#0*([0-9]{1,7});')) AS INT)"""
-_CODE_POINT = f"""CASE
-    WHEN {_CODE} div 32 = 4 THEN array{tuple(WINDOWS_1252_CODES)}[{_CODE} - 128]
-    WHEN {_CODE} > 0 AND {_CODE} <= {0x10FFFF} AND {_CODE} div 2048 != {0xD800 // 2048} THEN {_CODE}
-    ELSE {0xFFFD} END"""
+# Zero, the surrogates and numbers beyond Unicode stand for the replacement character.
+_CODE_POINT = f"""transform(array({_NUMBER}), n -> CASE
+    WHEN n >= 128 AND n < 160 THEN array{tuple(WINDOWS_1252_CODES)}[n - 128]
+    WHEN n > 0 AND n < {0xD800} OR n > {0xDFFF} AND n <= {0x10FFFF} THEN n
+    ELSE {0xFFFD} END)[0]"""
 _ENTITY_TEXT = f"""CASE
     WHEN piece RLIKE '^#([0-9]+|[xX][0-9a-fA-F]+);'
         THEN decode(unhex('0000FEFF' || lpad(hex({_CODE_POINT}), 8, '0')), 'UTF-32')
     WHEN piece RLIKE '^[a-zA-Z0-9]+;'
-        THEN from_json('{_NAMED_ENTITIES_JSON}', 'map<string, string>')[substring_index(piece, ';', 1)] END"""
+        THEN string(unhex(from_json('{_NAMED_BYTES}', 'map<string, string>')[substring_index(piece, ';', 1)])) END"""
 # Restores one piece of a text that was split at its ampersands, decoding the entity that it may start with.
 _DECODE_PIECE = f"""(piece, place) ->
     IF(place = 0, piece, coalesce({_ENTITY_TEXT} || substr(piece, instr(piece, ';') + 1), '&' || piece))"""

@@ -4,8 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from textvane.functions.scores import sigmoid
 from textvane.operators.corpus import cleaned
+from textvane.operators.dense_features import DENSE
 from textvane.operators.ensembles import Combiner
 from textvane.operators.linear import LinearModel
 from textvane.operators.pooling import WordVectors
@@ -27,6 +30,24 @@ class ModelInputs:
             texts = self.space.counted(texts)
         return texts.drop("clean")
 
+    def margins(self, texts: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+        """Replace ``clean``, or the prepared inputs, by each model's margin, which is positive toward class 1."""
+        on_terms = {name: model for name, model in models.items() if model.features.weighting != DENSE}
+        if self.vectors and "features" not in texts.columns:
+            texts = self.vectors.pooled(texts).drop("n_known")
+        if on_terms:
+            texts = self.space.matched(texts, on_terms)
+        margins = {
+            name: (F.col(name)["dot"] if name in on_terms else model.features.dot(model.weights)) + model.intercept
+            for name, model in models.items()
+        }
+        carried = [name for name in texts.columns if name not in ("clean", "term_counts", "features", *models)]
+        return texts.withColumns(margins).select(*carried, *models)
+
+    def scores(self, texts: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+        """The sigmoids of those margins: probabilities of class 1 or, for a hinge loss, scores like them."""
+        return self.margins(texts, models).withColumns({name: sigmoid(F.col(name)) for name in models})
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -38,11 +59,4 @@ class Classifier:
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """Replace ``review`` by one score per base model, under its name, and the combined score ``p``."""
-        scores = base_scores(self.inputs.prepare(cleaned(reviews)), self.bases)
-        return scores.withColumn("p", self.combiner.score())
-
-
-def base_scores(prepared: DataFrame, bases: Mapping[str, LinearModel]) -> DataFrame:
-    """Replace the prepared inputs by one score per model."""
-    scores = {name: model.probability() for name, model in bases.items()}
-    return prepared.withColumns(scores).drop("term_counts", "features")
+        return self.inputs.scores(cleaned(reviews), self.bases).withColumn("p", self.combiner.score())

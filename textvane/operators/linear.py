@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError, TrainingError
-from textvane.functions.scores import sigmoid
 
 LOGISTIC, HINGE = "logistic", "hinge"
 
@@ -33,9 +32,6 @@ class Features(Protocol):
     def vectors(self) -> Column:
         """A row's features as an MLlib vector."""
 
-    def dot(self, weights: np.ndarray) -> Column:
-        """The product of a row's features with the weights."""
-
     def n_entries(self, n_examples: int) -> int:
         """How many values the vectors of the training examples hold together."""
 
@@ -48,20 +44,12 @@ class Features(Protocol):
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights over fitted features."""
+    """Weights over fitted features. A row's margin is their product plus the intercept."""
 
     features: Features
     weights: np.ndarray
     intercept: float
 
-    def margin(self) -> Column:
-        """A row's distance from the decision boundary, positive toward class 1."""
-        return self.features.dot(self.weights) + self.intercept
-
-    def probability(self) -> Column:
-        """The sigmoid of the margin: the probability of class 1, or for a hinge loss a score like it."""
-        return sigmoid(self.margin())
-
 
 @dataclass(frozen=True)
 class Learner:

@@ -5,7 +5,7 @@ of a job. A :class:`TermFeatures` then only reweights those counts, so another f
 no further pass over the text. Vocabularies are capped, so they are sent to the tasks and no text is shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -21,6 +21,7 @@ from textvane.execution import share
 from textvane.functions.arrays import row_numbers, slices_by_size, to_lists
 from textvane.functions.ngrams import WORD, Ngrams
 from textvane.functions.term_matrix import count_terms
+from textvane.operators.linear import LinearModel
 from textvane.operators.vocabulary import TFIDF, TermBlock, Vocabularies
 
 MAX_SPACE_TERMS = 10_000_000
@@ -44,12 +45,28 @@ class TermSpace:
 
         @F.arrow_udf("struct<ids: array<int>, counts: array<int>>")
         def count_known_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for clean in batches:
-                for part in slices_by_size(clean):
-                    yield _count_blocks(clean[part], rules, dictionaries.value)
+            return _count_batches(batches, rules, dictionaries.value)
 
         return texts.withColumn("term_counts", count_known_terms("clean"))
 
+    def matched(self, texts: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+        """Add a struct for each model: ``n_known``, its terms in the text, and ``dot``, features times weights.
+
+        Texts that are not counted yet are counted on the way, and those counts never leave the task.
+        """
+        rules, dictionaries, n_words = self.rules, self._dictionaries, self.n_words
+        is_counted = "term_counts" in texts.columns
+        shared = share([(m.features.factors, m.features.weighting, m.weights) for m in models.values()])
+
+        @F.arrow_udf("array<struct<n_known: long, dot: double>>")
+        def term_products(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for counted in batches if is_counted else _count_batches(batches, rules, dictionaries.value):
+                yield _products(counted, shared.value, n_words)
+
+        per_model = {name: F.col("_products")[place] for place, name in enumerate(models)}
+        products = term_products("term_counts" if is_counted else "clean")
+        return texts.withColumn("_products", products).withColumns(per_model).drop("_products")
+
     @cached_property
     def _dictionaries(self) -> Broadcast:
         blocks = (self.terms.filter(pc.field("block") == rule.block) for rule in self.rules)
@@ -75,10 +92,9 @@ class TermFeatures:
         @F.arrow_udf(VectorUDT())
         def term_vector(counted: pa.Array) -> pa.Array:
             rows, ids, values = _weigh(counted, *weighing.value)
-            index_of_id = np.cumsum(~np.isnan(weighing.value[0]), dtype=np.int32) - 1
-            n = len(counted)
+            n, indices = len(counted), _feature_indices(weighing.value[0])[ids]
             fields = [np.zeros(n, np.int8), np.full(n, size, np.int32)]
-            fields += [to_lists(rows, index_of_id[ids], n), to_lists(rows, values, n)]
+            fields += [to_lists(rows, indices, n), to_lists(rows, values, n)]
             return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
 
         return term_vector("term_counts")
@@ -96,24 +112,6 @@ class TermFeatures:
         schema = f"line_no {dict(texts.dtypes)['line_no']}, block string, term string, value double"
         return self.space.counted(texts).select("line_no", "term_counts").mapInArrow(list_features, schema)
 
-    def dot(self, weights: np.ndarray) -> Column:
-        """The product of a counted text's features with one weight per kept term."""
-        return self.matches(weights)["dot"]
-
-    def matches(self, weights: np.ndarray) -> Column:
-        """A struct of that product, ``dot``, and of ``n_known``, the text's distinct terms that are kept."""
-        by_id = np.zeros(len(self.factors))
-        by_id[self.kept] = weights
-        weighing, shared_weights = self._weighing, share(by_id)
-
-        @F.arrow_udf("struct<n_known: long, dot: double>")
-        def term_product(counted: pa.Array) -> pa.Array:
-            rows, ids, values = _weigh(counted, *weighing.value)
-            dot = np.bincount(rows, values * shared_weights.value[ids], len(counted)).astype(np.float64)
-            return pa.StructArray.from_arrays([np.bincount(rows, minlength=len(counted)), dot], ["n_known", "dot"])
-
-        return term_product("term_counts")
-
     def n_entries(self, n_examples: int) -> int:
         """How many values the vectors of the training examples hold together."""
         return int(self.df[self.kept].sum())
@@ -167,6 +165,12 @@ def fit_term_features(examples: DataFrame, blocks: Sequence[TermBlock], allow_em
     return FittedTerms(Vocabularies(examples, blocks, allow_empty=allow_empty)).features(blocks)
 
 
+def _count_batches(
+    batches: Iterator[pa.Array], rules: Sequence[Ngrams], dictionaries: Sequence[pa.Array]
+) -> Iterator[pa.StructArray]:
+    return (_count_blocks(clean[part], rules, dictionaries) for clean in batches for part in slices_by_size(clean))
+
+
 def _count_blocks(clean: pa.Array, rules: Sequence[Ngrams], dictionaries: Sequence[pa.Array]) -> pa.StructArray:
     blocks, first_id = [], 0
     for rule, known in zip(rules, dictionaries, strict=True):
@@ -193,3 +197,19 @@ def _weigh(
         lengths = np.sqrt(np.bincount(block_of_value, values * values))
         values /= np.where(lengths > 0, lengths, 1.0)[block_of_value]
     return rows, ids, values
+
+
+def _products(counted: pa.StructArray, models: Sequence[tuple], n_words: int) -> pa.ListArray:
+    """For each counted text and each model's (factors, weighting, weights): the known terms and the dot product."""
+    n_known, dots = (np.zeros((len(counted), len(models)), kind) for kind in (np.int64, np.float64))
+    for place, (factors, weighting, weights) in enumerate(models):
+        rows, ids, values = _weigh(counted, factors, weighting, n_words)
+        n_known[:, place] = np.bincount(rows, minlength=len(counted))
+        dots[:, place] = np.bincount(rows, values * weights[_feature_indices(factors)[ids]], len(counted))
+    entries = pa.StructArray.from_arrays([n_known.ravel(), dots.ravel()], ["n_known", "dot"])
+    return pa.ListArray.from_arrays(np.arange(len(counted) + 1, dtype=np.int32) * len(models), entries)
+
+
+def _feature_indices(factors: np.ndarray) -> np.ndarray:
+    """For each term id that is kept, its place among the kept ones."""
+    return np.cumsum(~np.isnan(factors), dtype=np.int32) - 1

@@ -83,8 +83,7 @@ class StoredTermModels:
         if self._space is None:
             matched, intercepts = self._joined(texts), self._intercepts()
         else:
-            matches = {name: model.features.matches(model.weights) for name, model in self._models.items()}
-            matched = self._space.counted(texts).withColumns(matches)
+            matched = self._space.matched(texts, self._models)
             intercepts = {name: model.intercept for name, model in self._models.items()}
         scores = (
             F.struct(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError
 from textvane.execution import ACTIONS_AT_ONCE, cached, concurrently, pin, pin_columns
-from textvane.operators.classifier import ModelInputs, base_scores
+from textvane.operators.classifier import ModelInputs
 from textvane.operators.corpus import bad_labels, cleaned, examples_of
 from textvane.operators.dense_features import fit_dense_features
 from textvane.operators.linear import Features, LinearModel, require_both_classes
@@ -95,7 +95,7 @@ def train_bases(
         models = [{name: next(fitted) for name in presets} for _ in training_sets]
         fold_models = dict(zip(folds, models, strict=False))
         scores = [
-            base_scores(prepared.where(held_out), fold_models[fold]).withColumn("fold", F.lit(fold))
+            inputs.scores(prepared.where(held_out), fold_models[fold]).withColumn("fold", F.lit(fold))
             for fold, held_out in folds.items()
         ]
         held_out_scores = pin(reduce(DataFrame.union, scores)) if scores else _no_scores(examples, presets)

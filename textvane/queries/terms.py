@@ -73,7 +73,7 @@ def fold_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples' unit-length word TF-IDF features, one row per known term."""
-    return _fitted(spark, data_dir, [WORD_TFIDF]).long_table(clean_examples(spark, data_dir))
+    return _fitted(spark, data_dir, [WORD_TFIDF]).long_table(clean_examples(spark, data_dir)).drop("block")
 
 
 def nb_features(spark: SparkSession, data_dir: str) -> DataFrame:
