@@ -194,6 +194,12 @@ def test_bad_settings_are_refused_before_any_work(options, message):
         JobSettings(**options)
 
 
+def test_own_presets_can_be_stacked():
+    own = {"plain_words": STAND_ALONE["tfidf_word"]}
+    settings = JobSettings(mode="stack", cv_folds=2, stack_models=("plain_words", "svm_char"), own_presets=own)
+    assert settings.bases() == own | {"svm_char": PRESETS["svm_char"]}
+
+
 def test_inputs_must_exist_and_have_their_columns(spark, tiny_dir, tmp_path):
     labeled = stored_reviews(spark, tiny_dir)
     for inputs, message in (

@@ -16,7 +16,7 @@ from textvane.operators.word_vectors import VectorSettings
 from textvane.plans.blend import blend_files
 from textvane.plans.classify import classify, predict_saved
 from textvane.plans.neural import classify_neural
-from textvane.plans.settings import JobSettings, NeuralSettings
+from textvane.plans.settings import MODES, JobSettings, NeuralSettings
 
 log = logging.getLogger("textvane")
 
@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     training = command("classify", classify, ["labeled", "artifacts"], ["test", "unlabeled", "output"])
+    training.epilog = f"Modes: {', '.join(MODES)}. Bases of a stack: {', '.join(JobSettings().all_presets())}."
     _add_settings(training, JobSettings)
     _add_settings(training, VectorSettings, "vector_")
 

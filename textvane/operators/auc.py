@@ -10,6 +10,14 @@ from textvane.operators.sketches import QUANTILES, quantile_grid
 
 # Pair counts outgrow 64 bits at a few billion rows.
 _PAIRS = "decimal(38, 0)"
+# Adds up a group's ranges, one entry per partition: a positive also beats all negatives of lower ranges.
+_MERGE_RANGES = f"""aggregate(
+    sort_array(collect_list(struct(_range, n_pos, n_neg, half_wins))),
+    struct(0L AS n_pos, 0L AS n_neg, cast(0 AS {_PAIRS}) AS half_wins),
+    (below, part) -> struct(
+        below.n_pos + part.n_pos AS n_pos,
+        below.n_neg + part.n_neg AS n_neg,
+        below.half_wins + part.half_wins + cast(part.n_pos AS {_PAIRS}) * (2 * below.n_neg) AS half_wins))"""
 
 
 def roc_auc(
@@ -26,27 +34,21 @@ def roc_auc(
         F.count_if(usable & (F.col(label) == 1)).alias("n_pos"),
         F.count_if(usable & (F.col(label) == 0)).alias("n_neg"),
     )
-    pairs = F.col("n_pos").cast(_PAIRS) * F.col("n_neg")
-    ranged = ties.repartitionByRange(*groups, "_score").withColumns(
-        {"_range": F.spark_partition_id(), "_half_wins": pairs}
-    )
-    totals = _merge_ascending(_merge_ascending(ranged, [*groups, "_range"], "_score"), groups, "_range")
-    auc = F.try_divide(F.col("_half_wins").cast("double"), (pairs * 2).cast("double"))
-    return totals.select(*groups, "n_pos", "n_neg", auc.alias("auc")).fillna(0, ["n_pos", "n_neg"])
-
-
-def _merge_ascending(runs: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Merge runs of scores that do not overlap: each positive also beats all negatives of earlier runs."""
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        runs.withColumn("_below", F.sum("n_neg").over(so_far) - F.col("n_neg"))
-        .groupBy(*keys)
+    within_range = Window.partitionBy(*groups, "_range").orderBy("_score").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = (
+        ties.repartitionByRange(*groups, "_score")
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_up_to_here", F.sum("n_neg").over(within_range))
+        .groupBy(*groups, "_range")
         .agg(
-            F.sum(F.col("_half_wins") + F.col("n_pos").cast(_PAIRS) * (F.col("_below") * 2)).alias("_half_wins"),
             F.sum("n_pos").alias("n_pos"),
             F.sum("n_neg").alias("n_neg"),
+            F.expr(f"sum(cast(n_pos AS {_PAIRS}) * (2 * _up_to_here - n_neg)) AS half_wins"),
         )
     )
+    totals = ranges.groupBy(*groups).agg(F.expr(_MERGE_RANGES).alias("_total")).select(*groups, "_total.*")
+    auc = F.expr("try_divide(double(half_wins), 2D * n_pos * n_neg)")
+    return totals.withColumn("auc", auc).drop("half_wins")
 
 
 def overall_auc(scores: DataFrame, score: str = "p") -> float | None:

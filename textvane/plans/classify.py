@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvane.errors import TrainingError
-from textvane.execution import concurrently, pin
+from textvane.execution import concurrently, pin, pin_columns
 from textvane.operators.auc import roc_auc
 from textvane.operators.classifier import Classifier
 from textvane.operators.corpus import TEST, Corpus, bad_labels, cleaned, conform_reviews, examples_of
@@ -109,7 +109,7 @@ def label_rest(rows: DataFrame, id_column: str, text_column: str, label_column:
     """Learn a 0/1 label from the rows of any table that have one, and give every other row its probability ``p``."""
     require_columns(rows, [id_column, text_column, label_column], "the table")
     reviews = conform_reviews(rows.select(id_column, text_column, label_column).toDF("line_no", "review", "sentiment"))
-    training = train_bases(pin(cleaned(examples_of(reviews))), {"model": preset})
+    training = train_bases(pin_columns(cleaned(examples_of(reviews))), {"model": preset})
     classifier = Classifier(training.inputs, training.models, Combiner({"model": 1.0}))
     return classifier.score(bad_labels(reviews)).select(F.col("line_no").alias(id_column), "p")
 

@@ -1,5 +1,6 @@
 """The modes, base models and parameters of the classification jobs."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from textvane.errors import SettingsError
@@ -39,6 +40,7 @@ class JobSettings:
     ``stack_models``. ``cv_folds`` above 1 adds cross-validation to a single model, moves the search for a
     pair's weight from the holdout to out-of-fold scores, and is required for a stack. Class-ratio models stop
     after ``nb_max_iter`` iterations unless ``nb_converge`` has them trained to the end with ``nb_c``.
+    ``own_presets`` adds base models under new names, or replaces built-in ones.
     """
 
     mode: str = WORD_VECTORS
@@ -48,6 +50,7 @@ class JobSettings:
     alpha: float = 0.5
     search_alpha: bool = False
     stack_models: tuple[str, ...] = DEFAULT_STACK
+    own_presets: Mapping[str, Preset] | None = None
     tfidf_max_terms: int = MAX_TERMS
     nb_max_terms: int = MAX_TERMS
     nb_words: Ngrams = WORDS_1_2
@@ -78,14 +81,14 @@ class JobSettings:
 
     def presets(self, *names: str, tfidf_c: float = 4.0) -> dict[str, Preset]:
         """The presets of these names."""
-        known = self.all_presets(tfidf_c)
+        known = self.all_presets(tfidf_c) | dict(self.own_presets or {})
         for name in names:
             if name not in known:
                 raise SettingsError(f"unknown base model {name!r}; choose among {', '.join(known)}")
         return {name: known[name] for name in names}
 
     def all_presets(self, tfidf_c: float = 4.0) -> dict[str, Preset]:
-        """Every base model, by name."""
+        """Every built-in base model, by name."""
         logistic = Learner(c=tfidf_c)
         hinge = Learner(HINGE, penalty=LIGHT_PENALTY, max_iter=HINGE_ITERATIONS)
         on_ratios = Learner(penalty=LIGHT_PENALTY, max_iter=self.nb_max_iter)

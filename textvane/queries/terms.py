@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textvane.execution import pin, small_table
+from textvane.execution import pin_columns, small_table
 from textvane.functions.ngrams import CHARS_3_4, CHARS_3_5, CHARS_3_6, WORDS_1_2, WORDS_1_3
 from textvane.operators.corpus import TEST, cleaned
 from textvane.operators.ensembles import with_given_folds
@@ -63,7 +63,8 @@ def nb_log_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word vocabulary as it is without each fold of the held-out scores."""
-    examples = pin(with_given_folds(clean_examples(spark, data_dir), read_table(spark, data_dir, "heldout_scores")))
+    scores = read_table(spark, data_dir, "heldout_scores")
+    examples = pin_columns(with_given_folds(clean_examples(spark, data_dir), scores))
     folds = given_folds(examples)
     if not folds:
         return small_table(spark, [], "fold int, term string, df long, idf double, ratio double")

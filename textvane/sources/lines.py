@@ -103,7 +103,7 @@ def number_rows(scanned: DataFrame, columns: list[Column | str], path: str, file
         F.monotonically_increasing_id().alias("_row"),
     )
     rows = pin_columns(spread(rows, path, ["_row"]))
-    name = _name_below(Location(rows.sparkSession, path)) if file_name is None else F.lit(file_name)
+    name = _file_name(Location(rows.sparkSession, path), file_name)
     in_file_order = Window.partitionBy("file_name").orderBy(F.length("piece"), "piece", "_split")
     splits = (
         rows.groupBy("piece", "_split")
@@ -122,8 +122,11 @@ def number_rows(scanned: DataFrame, columns: list[Column | str], path: str, file
     )
 
 
-def _name_below(folder: Location) -> Column:
-    """The name, directly below the folder, of the file that a piece belongs to."""
+def _file_name(folder: Location, given: str | None) -> Column:
+    """The name of the file that a piece belongs to: the given one, or else the one directly below the folder."""
+    if given is not None:
+        # Spark would fold a bare constant out of the window over the splits, and then warn that it has no key.
+        return F.when(F.col("piece").isNotNull(), given)
 
     def unescaped(name: Column) -> Column:
         return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvane.errors import InputError, MissingColumnsError
+from textvane.execution import concurrently
 from textvane.functions.text import unquote
 from textvane.operators.corpus import LABELED, REQUIRED_COLUMNS, TEST, UNLABELED, Corpus, conform_reviews
 from textvane.sources.filesystem import Location
@@ -92,11 +93,12 @@ def load_corpus(
     """Read a job's inputs. The labeled one is required; the others are left out if they are absent."""
     if labeled is None:
         raise InputError("the labeled input is required")
-    return Corpus(
-        read_reviews(spark, labeled, LABELED, quarantine),
-        None if _is_absent(spark, test) else read_reviews(spark, test, TEST, quarantine),
-        read_extra_text(spark, unlabeled, quarantine),
-    )
+    readers = [
+        lambda: read_reviews(spark, labeled, LABELED, quarantine),
+        lambda: None if _is_absent(spark, test) else read_reviews(spark, test, TEST, quarantine),
+        lambda: read_extra_text(spark, unlabeled, quarantine),
+    ]
+    return Corpus(*concurrently(spark, readers))
 
 
 def load_delivery(spark: SparkSession, folder: str, quarantine: str) -> Corpus:

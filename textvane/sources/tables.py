@@ -38,10 +38,15 @@ def spread(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that are at ``path`` or arrive there, as a stream with a declared schema."""
+    """The Parquet files that are at ``path`` or arrive there, as a stream with a declared schema.
+
+    Unless ``files_per_batch`` is given, a backlog is worked off in batches of one split for every core.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _SPLIT_BYTES)
     if Location(spark, path).is_file():
         # A file stream wants a folder or a pattern, so a lone file is named by a pattern that only it matches.
         folder, slash, name = path.rpartition("/")
