@@ -38,11 +38,11 @@ def term_features(train_texts, labels, new_texts, blocks) -> tuple[np.ndarray, n
         negative, positive = (np.array([side[term] for term in kept]) for side in df)
         if block.weighting == TFIDF:
             matrix *= np.log((1 + len(labels)) / (1 + negative + positive)) + 1
-            matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
+            matrix /= np.maximum(np.sqrt(np.einsum("ij,ij->i", matrix, matrix)), 1e-300)[:, None]
         else:
             matrix *= np.log((positive + 1) / (negative + 1))
         parts.append(matrix)
-    return tuple(np.split(np.hstack(parts), [len(labels)]))
+    return tuple(np.split(np.hstack(parts) if len(parts) > 1 else parts[0], [len(labels)]))
 
 
 def sigmoid(margins):
@@ -50,8 +50,14 @@ def sigmoid(margins):
 
 
 def logistic_minimiser(features: np.ndarray, labels: np.ndarray, c: float) -> tuple[np.ndarray, float]:
-    """Weights and intercept by damped Newton steps, taken within the span of the rows."""
-    squares, directions = np.linalg.eigh(features @ features.T)
+    """The exact weights and intercept."""
+    duals, intercept = logistic_duals(features @ features.T, labels, c)
+    return features.T @ duals, intercept
+
+
+def logistic_duals(kernel: np.ndarray, labels: np.ndarray, c: float) -> tuple[np.ndarray, float]:
+    """The weight of each training row in the exact solution, and the intercept, by damped Newton steps."""
+    squares, directions = np.linalg.eigh(kernel)
     lengths, directions = np.sqrt(squares[squares > 1e-8]), directions[:, squares > 1e-8]
     design = np.c_[directions * lengths, np.ones(len(labels))]
     ridge = np.r_[np.full(len(lengths), 1 / c), 0]
@@ -69,7 +75,7 @@ def logistic_minimiser(features: np.ndarray, labels: np.ndarray, c: float) -> tu
         solution -= step
         if np.abs(step).max() < 1e-9:
             break
-    return features.T @ (directions @ (solution[:-1] / lengths)), solution[-1]
+    return directions @ (solution[:-1] / lengths), solution[-1]
 
 
 def hinge_duals(kernel: np.ndarray, labels: np.ndarray, c: float) -> np.ndarray:

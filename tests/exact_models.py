@@ -7,6 +7,7 @@ import numpy as np
 from tests import brute_force
 from tests.comparing import sql_rows
 from textvane.operators.linear import HINGE
+from textvane.operators.vocabulary import TermBlock
 from textvane.plans.settings import JobSettings, Preset
 from textvane.queries.text_sql import LABELED_AND_TEST_WORDS
 
@@ -38,15 +39,28 @@ class ExactModels:
 exact_models = cache(ExactModels)
 
 
+@cache
+def block_products(block: TermBlock, texts: tuple, labels: tuple, new_texts: tuple) -> tuple:
+    """The products of the training rows with themselves and with the new rows, and the number of features."""
+    train, new = brute_force.term_features(texts, labels, new_texts, [block])
+    return train @ train.T, new @ train.T, train.shape[1]
+
+
+def products(preset: Preset, texts, labels, new_texts) -> list:
+    """The same over all blocks of a preset."""
+    blocks = (block_products(block, tuple(texts), tuple(labels), tuple(new_texts)) for block in preset.blocks)
+    return [sum(parts) for parts in zip(*blocks, strict=True)]
+
+
 def scores(preset: Preset, texts, labels, new_texts) -> np.ndarray:
     """Probabilities or, for a hinge loss, margins up to a constant."""
-    train, new = brute_force.term_features(texts, labels, new_texts, preset.blocks)
+    kernel, with_new, _ = products(preset, texts, labels, new_texts)
     learner = preset.learner
     c = 1 / (learner.penalty * len(labels)) if learner.penalty else learner.c
     if learner.loss == HINGE:
-        return new @ (train.T @ brute_force.hinge_duals(train @ train.T, labels, c))
-    weights, intercept = brute_force.logistic_minimiser(train, labels, c)
-    return brute_force.sigmoid(new @ weights + intercept)
+        return with_new @ brute_force.hinge_duals(kernel, labels, c)
+    duals, intercept = brute_force.logistic_duals(kernel, labels, c)
+    return brute_force.sigmoid(with_new @ duals + intercept)
 
 
 def assert_near_exact(preset: Preset, actual: np.ndarray, exact: np.ndarray) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_tables, column_by, rows_of, single_value, sql_rows
-from tests.exact_models import PRESETS, STAND_ALONE, assert_near_exact, exact_models, scores
+from tests.exact_models import PRESETS, STAND_ALONE, assert_near_exact, exact_models, products, scores
 from textvane.errors import SettingsError, TrainingError
 from textvane.execution import small_table
 from textvane.operators.weight_tables import StoredTermModels
@@ -60,8 +60,8 @@ def test_every_sparse_preset_reaches_about_the_exact_auc(spark, small_dir):
     assert len(rows) == 13
     for name, n_train, n_valid, n_features, auc in rows:
         preset = PRESETS[name]
-        train, _ = brute_force.term_features(exact.texts[~valid], exact.labels[~valid], [], preset.blocks)
-        assert (n_train, n_features, n_valid) == (*train.shape, valid.sum())
+        *_, n_terms = products(preset, exact.texts[~valid], exact.labels[~valid], exact.texts[valid])
+        assert (n_train, n_valid, n_features) == ((~valid).sum(), valid.sum(), n_terms)
         best = brute_force.pair_auc(exact.labels[valid], exact.held_out_scores(preset, valid))
         assert auc == pytest.approx(best, abs=0.05 if preset.learner.penalty else 0.002), name
 

@@ -9,6 +9,8 @@ from textvane.sources.filesystem import Location
 
 # The usual size of a file split and of a Parquet row group.
 _SPLIT_BYTES = 128 * 1024 * 1024
+# Less text than this takes less time than starting a task does.
+_LEAST_TASK_BYTES = 128 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,11 +32,12 @@ def read_texts(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Deal the rows of a small input out to all cores. One that fills a split per core is left as it lies."""
+    """Deal a small input out to as many cores as it can keep busy. One that fills them all is left as it lies."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if Location(rows.sparkSession, str(path)).size() >= cores * _SPLIT_BYTES:
+    size = Location(rows.sparkSession, str(path)).size()
+    if size >= cores * _SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(min(cores, 2 + size // _LEAST_TASK_BYTES), *keys)
 
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
