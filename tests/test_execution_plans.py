@@ -1,10 +1,25 @@
 """The plans have the shape that large tables need, and the helpers behind them keep their promises."""
 
+import subprocess
+import sys
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from textvane.errors import InputError
-from textvane.execution import broadcast_if_small, cached, collect_bounded, concurrently, scratch_folder
+from textvane.execution import (
+    broadcast_if_small,
+    cached,
+    collect_bounded,
+    concurrently,
+    pin,
+    pin_columns,
+    scratch_folder,
+)
+from textvane.functions.ngrams import WORDS_1_2
+from textvane.functions.term_matrix import count_terms
 from textvane.operators.array_sums import sum_over_partitions
 from textvane.queries import blends, corpus, evaluation, models, neural, terms, text, vectors
 from textvane.sources.versions import Versions
@@ -79,6 +94,27 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert first != second and first.startswith(configured)
 
 
+@pytest.mark.parametrize("keep", [pin, pin_columns])
+def test_pinned_rows_rest_on_files_rather_than_on_executor_storage(spark, keep):
+    def stored_in_executors():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = stored_in_executors()
+    rows = keep(spark.range(20).selectExpr("id", "java_method('java.util.UUID', 'randomUUID') AS token"))
+    assert sorted(rows.select("*").collect()) == sorted(rows.select("*").collect())
+    assert stored_in_executors() <= before
+
+
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps((count_terms, pa.array(["good film"]), WORDS_1_2))
+    program = (
+        "import pickle, sys; sys.modules['textvane'] = None; "
+        "count, *arguments = pickle.load(sys.stdin.buffer); print(count(*arguments).terms)"
+    )
+    done = subprocess.run([sys.executable, "-c", program], input=task, cwd=tmp_path, capture_output=True, check=True)
+    assert b"good film" in done.stdout
+
+
 def test_a_cache_is_released_and_an_error_passed_on(spark):
     with pytest.raises(ZeroDivisionError), cached(spark.range(5)) as rows:
         concurrently(spark, [rows.count, lambda: 1 / 0])

@@ -1,5 +1,7 @@
 """Single models and their validation, against exact minimisers."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,14 @@ def test_holdout_scores_come_from_the_training_side_alone(spark, data_dir):
     assert single_value(result, "auc") == pytest.approx(brute_force.pair_auc(exact.labels[valid], p[valid]))
 
 
+def test_a_sparse_model_converges_within_fifteen_iterations(spark, small_dir):
+    exact, hurried = exact_models(small_dir), replace(WORD_MODEL, learner=replace(WORD_MODEL.learner, max_iter=15))
+    examples = inputs.clean_examples(spark, small_dir)
+    training = train_bases(examples, {"p": hurried}, {1: F.col("line_no") < 100}, refit=False)
+    expected = exact.held_out_scores(WORD_MODEL, exact.lines < 100)
+    np.testing.assert_allclose(column_by(training.scores, "line_no", "p"), expected, atol=1e-4)
+
+
 def test_cross_validation_refits_everything_in_each_fold(spark, awkward_dir):
     exact = exact_models(awkward_dir)
     lines, labels, folds, p, fold_auc, mean_auc, std_auc = np.array(

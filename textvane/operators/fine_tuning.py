@@ -60,7 +60,7 @@ def fine_tune(model: AttentionModel, examples: DataFrame, settings: TuningSettin
     (n_examples,) = require_both_classes(examples)
     step_size = settings.batch_size * settings.grad_accum
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    replicas = settings.replicas or min(cores, math.ceil(n_examples / step_size / _MIN_STEPS_PER_REPLICA))
+    replicas = settings.replicas or min(cores, 2 + n_examples // (step_size * _MIN_STEPS_PER_REPLICA))
     steps_per_epoch = math.ceil(n_examples / step_size / replicas)
 
     shapes = {name: model.weights[name].shape for name in TENSORS}

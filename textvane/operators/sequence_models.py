@@ -19,6 +19,8 @@ from textvane.functions.scores import positive_probability
 
 MAX_ENCODER_VALUES = 2**25
 
+_ONNX_DEVICES = ("CUDAExecutionProvider", "CPUExecutionProvider")
+
 # Turns padded token ids and the mask of the real ones into two logits for each sequence.
 Predictor = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -86,7 +88,8 @@ class OnnxModel:
 
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = options.inter_op_num_threads = 1
-            session = onnxruntime.InferenceSession(content.value, options, onnxruntime.get_available_providers())
+            devices = [name for name in _ONNX_DEVICES if name in onnxruntime.get_available_providers()]
+            session = onnxruntime.InferenceSession(content.value, options, devices)
 
             def predict(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
                 offered = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": 0 * ids}

@@ -33,6 +33,8 @@ class Versions:
 
     def published(self) -> list[Version]:
         """All finished writes, oldest first."""
+        if self.root.is_file():
+            return []
         markers = (name.partition("_") for name in (self.root / _MARKERS).children())
         return [Version((self.root / folder).path, unquote(label)) for folder, _, label in markers]
 
