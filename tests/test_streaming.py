@@ -88,6 +88,7 @@ def test_lines_that_cannot_be_blended_are_reported(spark, tmp_path):
         ("a", 2, "y", 0.5),
         ("b", 2, "z", 0.5),
         ("b", 3, "w", 0.5),
+        ("b", 3, "w", 0.5),
         ("c", 3, "w", 0.5),
     ]
     small_table(

@@ -72,6 +72,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def in_few_waves(rows: DataFrame, waves: int = 8) -> DataFrame:
+    """At most a few partitions per core, for passes in which every partition sends off a model-sized summary."""
+    return rows.coalesce(waves * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a narrow join side and mark it for broadcast if it fits.
 

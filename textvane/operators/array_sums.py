@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_CHUNK = 2**15
+_CHUNK = 2**10
 _SCHEMA = "chunk long, values binary"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textvane.errors import TrainingError
-from textvane.execution import share
+from textvane.execution import in_few_waves, share
 from textvane.functions.arrays import from_matrix, to_matrix
 from textvane.functions.scores import number_array
 from textvane.operators.array_sums import sum_over_partitions
@@ -96,8 +96,8 @@ def fit_scalings(examples: DataFrame, training_sets: Sequence[Column] | None = N
         raise TrainingError("there are no examples to standardise on")
     metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
     summaries = (metrics.summary(F.col("vector"), member.cast("double")) for member in training_sets or [F.lit(True)])
-    scalings = []
-    for count, *vectors in examples.withColumn("vector", array_to_vector("features")).select(*summaries).first():
+    rows, scalings = in_few_waves(examples).withColumn("vector", array_to_vector("features")), []
+    for count, *vectors in rows.select(*summaries).first():
         mean, variance, lowest, highest = (vector.toArray() for vector in vectors)
         constant = (lowest == highest) | (variance <= 0)
         deviation = np.sqrt(np.where(constant, 1.0, variance * (count - 1) / count))
@@ -118,5 +118,6 @@ def fit_dense_features(examples: DataFrame, training_sets: Sequence[Column] | No
         scaled = ((to_matrix(batch["features"], len(mean)) - mean) / deviation for batch in batches)
         return sum(rows.T @ rows for rows in scaled)
 
-    _, rotation = np.linalg.eigh(sum_over_partitions(examples.select("features"), products).reshape(len(mean), -1))
+    scatter = sum_over_partitions(in_few_waves(examples).select("features"), products)
+    _, rotation = np.linalg.eigh(scatter.reshape(len(mean), -1))
     return [DenseFeatures(scaling.mean, rotation / scaling.deviation[:, None]) for scaling in scalings]

@@ -26,10 +26,11 @@ NO_PARTNER = "no_partner"
 def blend_arriving_scores(
     spark: SparkSession, source: str, folder: str, weights: Mapping[str, float], pace: Pace = Pace()
 ) -> StreamJob:
-    """Append each line's weighted mean as soon as all files in ``weights`` have delivered that line, once each.
+    """Append each line's weighted mean as soon as all files in ``weights`` have delivered that line.
 
     The table logs every change of a line's ``status``; read it with :func:`blended_lines` and
-    :func:`unblended_lines`. One aggregation by line serves any number of files.
+    :func:`unblended_lines`. One aggregation by line serves any number of files, and a score that is
+    delivered again counts once.
     """
     total = sum(weights.values())
     if not total or not math.isfinite(total):
@@ -39,7 +40,8 @@ def blend_arriving_scores(
     job = StreamJob(spark, folder, pace, "line_no long, id string, sentiment double, status string")
     scores = job.read(source, PREDICTION_SCHEMA).where(F.col("file_name").isin(list(weights)))
     lines = (
-        scores.withColumn("share", shares[F.col("file_name")])
+        scores.dropDuplicates(["file_name", "line_no"])
+        .withColumn("share", shares[F.col("file_name")])
         .groupBy("line_no")
         .agg(
             F.expr("min(id) AS id"),
