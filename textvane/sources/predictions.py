@@ -18,7 +18,7 @@ _HEADER = rf'\A(id|"id"),(sentiment|"sentiment"){_REST}'
 _DATA_LINE = rf'\A({_FIELD})(?:\z|,("?) *+(?:({_NUMBER})|(?i:nan))? *+\2{_REST})'
 
 _CSV = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Values that no unquoted field can hold, so that the reader tells an empty id from a missing one.
+# With a null marker other than empty text, the reader tells a quoted empty id from a missing one.
 _EXACT_READ = {"multiLine": True, "recursiveFileLookup": True, "nullValue": "\0"}
 _LINES_PER_PIECE = 10_000_000
 
