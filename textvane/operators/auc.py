@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textvane.functions.scores import is_finite, is_label
-from textvane.operators.sketches import QUANTILES, quantile_grid
+from textvane.operators.sketches import quantile_grid
 
 # Pair counts outgrow 64 bits at a few billion rows.
 _PAIRS = "decimal(38, 0)"
@@ -85,16 +87,16 @@ def approximate_auc(
         quantile_grid(positive).alias("_positives"),
         quantile_grid(negative).alias("_negatives"),
     )
-    lead = _pairs_above("_positives", "_negatives") - _pairs_above("_negatives", "_positives")
-    return sketched.select(*groups, "n_pos", "n_neg", (0.5 + lead / (2 * QUANTILES**2)).alias("auc"))
+    auc = F.arrow_udf(_grid_aucs, "double")("_positives", "_negatives")
+    return sketched.select(*groups, "n_pos", "n_neg", auc.alias("auc"))
 
 
-def _pairs_above(upper: str, lower: str) -> Column:
-    """In how many pairs of values from two quantile grids the ``upper`` one is strictly greater."""
+def _grid_aucs(positives: pa.Array, negatives: pa.Array) -> pa.Array:
+    """The AUC of each pair of ascending quantile grids, or null where one is missing."""
 
-    def tagged(grid: str, is_lower: bool) -> Column:
-        return F.transform(grid, lambda value: F.struct(value.alias("value"), F.lit(is_lower).alias("is_lower")))
+    def auc(upper: pa.Array, lower: pa.Array) -> float:
+        beaten = [np.searchsorted(lower, upper, side) for side in ("left", "right")]
+        return np.mean(beaten) / len(lower)
 
-    merged = F.sort_array(F.concat(tagged(upper, False), tagged(lower, True)))
-    places = F.transform(merged, lambda entry, place: F.when(entry["is_lower"], 0).otherwise(place))
-    return F.aggregate(places, F.lit(0), lambda total, place: total + place) - QUANTILES * (QUANTILES - 1) // 2
+    pairs = zip(positives, negatives, strict=True)
+    return pa.array([auc(a.values, b.values) if a.is_valid and b.is_valid else None for a, b in pairs], pa.float64())
