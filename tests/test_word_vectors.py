@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import rank_correlation
-from tests.comparing import assert_matches_sql, rows_of, sql_rows
+from tests.comparing import assert_matches_sql, column_by, rows_of, sql_rows
 from textvane.errors import InputError, TrainingError
 from textvane.execution import small_table
 from textvane.operators.corpus import cleaned
@@ -22,6 +22,8 @@ from textvane.operators.word_vectors import (
     context_profiles,
     learn_word_vectors,
 )
+from textvane.plans.settings import JobSettings
+from textvane.plans.training import train_bases
 from textvane.queries import inputs, text_sql, vectors, vectors_sql
 from textvane.sources.tables import read_table
 from textvane.sources.vector_store import fetch_word_vectors
@@ -120,6 +122,17 @@ def test_vectors_too_many_to_share_give_the_same_means(spark, awkward_dir):
     assert_matches_sql(pooled.select("corpus", "line_no", "n_known", "features"), awkward_dir, vectors_sql.MEAN_POOL)
 
 
+def test_a_model_trains_and_scores_alike_when_rare_words_are_joined(spark, awkward_dir, tmp_path):
+    table = fetch_word_vectors(inputs.all_text(spark, awkward_dir), SMALL, str(tmp_path)).table
+    examples, test = inputs.clean_examples(spark, awkward_dir), cleaned(inputs.reviews(spark, awkward_dir, "test"))
+
+    def test_scores(known):
+        training = train_bases(examples, JobSettings().bases(), vectors=known)
+        return column_by(training.inputs.scores(test, training.models), "line_no", "w2v")
+
+    np.testing.assert_allclose(test_scores(WordVectors(table, max_shared_values=200)), test_scores(WordVectors(table)))
+
+
 def test_a_constant_dimension_is_centred_but_not_scaled(spark):
     rows = small_table(spark, [([0.0, 0.1],), ([2.0, 0.1],)] * 3, "features array<double>")
     (scaling,) = fit_scalings(rows)

@@ -18,7 +18,7 @@ from textvane.operators.subwords import MAX_LENGTH, SubwordEncoder
 from textvane.operators.term_features import MAX_SPACE_TERMS
 from textvane.operators.weight_tables import from_weight_table, to_weight_table
 from textvane.sources.filesystem import Location
-from textvane.sources.versions import Versions
+from textvane.sources.versions import Versions, current_path
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -82,7 +82,7 @@ def load_sequence_model(spark: SparkSession, source: SequenceModel | DataFrame |
     path = str(source)
     if path.endswith(".onnx"):
         return OnnxModel(_read_model_file(spark, path))
-    saved = Versions(spark, path).latest()
+    saved = _is_save(Location(spark, current_path(spark, path)))
     return AttentionModel.from_table(saved_weights(spark, path) if saved else spark.read.parquet(path))
 
 
@@ -92,8 +92,8 @@ def load_encoder(spark: SparkSession, path: str | None = None, max_length: int =
         if TOKENIZER_FOLDER_VARIABLE not in os.environ:
             raise SettingsError(f"name a tokenizer file, or set {TOKENIZER_FOLDER_VARIABLE}")
         path = f"{os.environ[TOKENIZER_FOLDER_VARIABLE]}/{DEFAULT_TOKENIZER}"
-    elif saved := Versions(spark, path).latest():
-        path = f"{saved}/tokenizer.json"
+    elif not str(path).endswith(".json"):
+        path = (_saved_folder(spark, path) / "tokenizer.json").path
     definition = _read_model_file(spark, str(path))
     ids = {token["content"]: token["id"] for token in json.loads(definition)["added_tokens"]}
     for start, end, padding in SPECIAL_TOKENS:
@@ -103,10 +103,15 @@ def load_encoder(spark: SparkSession, path: str | None = None, max_length: int =
 
 
 def _saved_folder(spark: SparkSession, path: str) -> Location:
-    folder = Versions(spark, path).latest()
-    if folder is None:
+    """The newest save at a path or, to go back to an earlier one, that save's own folder."""
+    folder = Location(spark, current_path(spark, path))
+    if not _is_save(folder):
         raise InputError(f"no model has been saved at {path}")
-    return Location(spark, folder)
+    return folder
+
+
+def _is_save(folder: Location) -> bool:
+    return not folder.is_file() and (folder / "weights").exists()
 
 
 def _read_model_file(spark: SparkSession, path: str) -> bytes:
