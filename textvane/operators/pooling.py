@@ -77,11 +77,13 @@ class WordVectors:
 def _mean_vectors(clean: pa.Array, known_words: pa.Array, vectors: np.ndarray) -> pa.StructArray:
     split = pc.split_pattern(clean, " ")
     places = pc.index_in(split.flatten(), value_set=known_words).fill_null(-1).to_numpy()
-    starts = np.searchsorted(row_numbers(split)[places >= 0], np.arange(len(clean) + 1))
-    places = places[places >= 0]
+    rows = row_numbers(split)[places >= 0]
+    # Each distinct word of a text is fetched once, so even a very long text needs little memory.
+    cells, counts = np.unique((rows << 32) | places[places >= 0], return_counts=True)
+    distinct, weights = cells.astype(np.int32), counts.astype(np.float64)
     sums = np.zeros((len(clean), vectors.shape[1]))
-    for row, (start, stop) in enumerate(pairwise(starts)):
-        vectors[places[start:stop]].sum(axis=0, dtype=np.float64, out=sums[row])
-    n_known = np.diff(starts)
+    for row, (start, stop) in enumerate(pairwise(np.searchsorted(cells >> 32, np.arange(len(clean) + 1)))):
+        sums[row] = weights[start:stop] @ vectors[distinct[start:stop]]
+    n_known = np.bincount(rows, minlength=len(clean))
     means = from_matrix(sums / np.maximum(n_known, 1)[:, None])
     return pa.StructArray.from_arrays([n_known, means], ["n_known", "features"])
