@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from textvane.errors import InputError, SettingsError
+from textvane.sources.filesystem import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
@@ -55,10 +56,41 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_columns(rows: DataFrame) -> DataFrame:
-    """Like :func:`pin`, but as Parquet: much cheaper for many narrow rows and for passes that read few columns."""
-    folder = scratch_folder(rows.sparkSession, "pinned")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Like :func:`pin`, but as Parquet: much cheaper for many narrow rows and for passes that read few columns.
+
+    The table lasts as long as the application, since a lazy result may still read it.
+    """
+    return Scratch(rows.sparkSession, "pinned").pin(rows)
+
+
+class Scratch:
+    """A new folder of its own in the shared folder, for intermediate data.
+
+    Used as a context manager, it is removed when the block ends; otherwise when the application does.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = scratch_folder(spark, purpose)
+        self._system, self._path = hadoop_path(spark, self._folder)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+    def new_path(self) -> str:
+        """An unused path in this folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once into a Parquet table in this folder, and read them from there."""
+        path = self.new_path()
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -5,6 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, name: str) -> tuple:
+    """Hadoop's file system and path objects for a path or URI."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -61,5 +67,4 @@ class Location:
             stream.close()
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return hadoop_path(self.spark, self.path)
