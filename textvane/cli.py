@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from textvane.errors import InputError, SettingsError, TrainingError
 from textvane.functions.ngrams import Ngrams
 from textvane.operators.alignment import MEAN, METHODS
-from textvane.operators.fine_tuning import TuningSettings
 from textvane.operators.word_vectors import VectorSettings
 from textvane.plans.blend import blend_files
 from textvane.plans.classify import classify, predict_saved
@@ -30,9 +29,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         job = options.pop("job")
         if job is classify:
             options["vectors"] = _take_settings(options, VectorSettings, "vector_")
-        elif job is classify_neural:
-            tuning = _take_settings(options, TuningSettings, "tuning_")
-            options["tuning"] = tuning if options.pop("fine_tune") else None
         result = job(SparkSession.builder.appName("textvane").getOrCreate(), **options)
     except (InputError, SettingsError, TrainingError) as error:
         log.error("error: %s", error)
@@ -59,9 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_settings(training, VectorSettings, "vector_")
 
     neural = command("neural", classify_neural, ["labeled", "test", "model", "artifacts"], ["tokenizer", "output"])
-    neural.add_argument("--fine-tune", action="store_true", help="train on the examples before predicting")
     _add_settings(neural, NeuralSettings)
-    _add_settings(neural, TuningSettings, "tuning_")
 
     scoring = command("predict", predict_saved, ["model", "test", "output"])
     blending = command("blend", blend_files, ["output"])

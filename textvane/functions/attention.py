@@ -1,4 +1,4 @@
-"""A one-layer attention classifier on a padded batch of token ids: its logits and its gradients.
+"""The logits of a one-layer attention classifier on a padded batch of token ids.
 
 The first token's embedding queries the whole sequence, and a two-class head reads the result. The weights
 are a dictionary of the matrices in ``TENSORS``.
@@ -23,43 +23,12 @@ def pad(sequences: pa.ListArray, pad_id: int = 0) -> tuple[np.ndarray, np.ndarra
 
 def attention_logits(weights: Weights, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
     """Two logits for each sequence. Padding has no influence."""
-    return _forward(weights, ids, mask)[-1] @ weights["head"].T
-
-
-def attention_gradients(weights: Weights, ids: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> Weights:
-    """The gradient of the batch's mean cross-entropy."""
-    inputs, query, probe, attention, pooled, hidden = _forward(weights, ids, mask)
-    d_logits = (_softmax(hidden @ weights["head"].T) - np.eye(2)[labels]) / len(labels)
-    d_summed = (d_logits @ weights["head"]) * (1.0 - hidden**2)
-    d_pooled = d_summed @ weights["value"]
-    d_attention = np.einsum("bld,bd->bl", inputs, d_pooled)
-    d_scores = attention * (d_attention - (attention * d_attention).sum(axis=1, keepdims=True))
-    d_probe = np.einsum("bl,bld->bd", d_scores, inputs) / np.sqrt(query.shape[1])
-    d_query = d_probe @ weights["key"].T
-    d_inputs = attention[..., None] * d_pooled[:, None] + d_scores[..., None] * probe[:, None]
-    d_inputs[:, 0] += d_summed + d_query @ weights["query"]
-
-    d_token, d_position = np.zeros_like(weights["token"]), np.zeros_like(weights["position"])
-    np.add.at(d_token, ids[mask], d_inputs[mask].astype(d_token.dtype))
-    d_position[: ids.shape[1]] = d_inputs.sum(axis=0)
-    return {
-        "token": d_token,
-        "position": d_position,
-        "query": d_query.T @ inputs[:, 0],
-        "key": query.T @ d_probe,
-        "value": d_summed.T @ pooled,
-        "head": d_logits.T @ hidden,
-    }
-
-
-def _forward(weights: Weights, ids: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, ...]:
     inputs = weights["token"][ids] + weights["position"][: ids.shape[1]]
     query = inputs[:, 0] @ weights["query"].T
     probe = query @ weights["key"] / np.sqrt(query.shape[1])
     attention = _softmax(np.where(mask, np.einsum("bld,bd->bl", inputs, probe), -np.inf))
     pooled = np.einsum("bl,bld->bd", attention, inputs)
-    hidden = np.tanh(inputs[:, 0] + pooled @ weights["value"].T)
-    return inputs, query, probe, attention, pooled, hidden
+    return np.tanh(inputs[:, 0] + pooled @ weights["value"].T) @ weights["head"].T
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

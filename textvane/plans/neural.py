@@ -1,4 +1,4 @@
-"""The neural jobs: score with a sequence model, fine-tune it first if asked, or export batches for a trainer."""
+"""The neural jobs: export batches for a trainer, and validate and score with the trained model."""
 
 from functools import partial
 
@@ -10,13 +10,12 @@ from textvane.execution import concurrently, pin
 from textvane.operators.auc import roc_auc
 from textvane.operators.batching import training_batches
 from textvane.operators.corpus import LABELED, bad_labels, examples_of
-from textvane.operators.fine_tuning import fine_tune
 from textvane.operators.sequence_models import AttentionModel, SequenceModel, score_sequences
 from textvane.operators.splits import DEFAULT_SEED, random_holdout
 from textvane.operators.subwords import MAX_LENGTH
 from textvane.plans.results import JobResult, Report
 from textvane.plans.settings import NeuralSettings
-from textvane.sources.model_store import load_encoder, load_sequence_model, save_sequence_model
+from textvane.sources.model_store import load_encoder, load_sequence_model
 from textvane.sources.predictions import write_predictions
 from textvane.sources.quarantine import set_aside
 from textvane.sources.reviews import Source, load_corpus, read_reviews
@@ -36,8 +35,8 @@ def classify_neural(
 ) -> JobResult:
     """Validate a sequence model on a random holdout, and write its probability for every test review.
 
-    ``settings`` are the fields of :class:`NeuralSettings`. A fine-tuned model is saved, with its tokenizer,
-    below ``artifacts``. The report holds ``bad_labels``, and ``n_valid`` and ``valid_auc`` if there is validation.
+    ``settings`` are the fields of :class:`NeuralSettings`. The report, which is saved below ``artifacts``, holds
+    ``bad_labels``, and ``n_valid`` and ``valid_auc`` if there is validation.
     """
     job, report, quarantine = NeuralSettings(**settings), Report(), f"{artifacts}/quarantine"
     corpus = load_corpus(spark, labeled, test, quarantine=quarantine).head(job.max_train_rows, job.max_test_rows)
@@ -56,12 +55,6 @@ def classify_neural(
     report.add("bad_labels", n_bad_labels)
     _check_model_fits(network, job)
 
-    model_path = None
-    if job.tuning:
-        network = fine_tune(network, pin(encoder.encoded(examples.where(~held_out))), job.tuning)
-        model_path = f"{artifacts}/models/neural"
-        save_sequence_model(spark, network, encoder, model_path)
-
     def scored(reviews: DataFrame) -> DataFrame:
         return score_sequences(encoder.encoded(reviews), network, job.batch_size, encoder.pad_id)
 
@@ -77,14 +70,11 @@ def classify_neural(
 
     (predictions, written), _ = concurrently(spark, [predict, report_validation])
     report.save(spark, f"{artifacts}/reports/neural")
-    return JobResult(network, report, model_path, predictions, written)
+    return JobResult(network, report, None, predictions, written)
 
 
 def _check_model_fits(network: SequenceModel, job: NeuralSettings) -> None:
-    if not isinstance(network, AttentionModel):
-        if job.tuning:
-            raise SettingsError("only attention models can be fine-tuned here; export batches for other models")
-    elif job.max_length > len(network.weights["position"]):
+    if isinstance(network, AttentionModel) and job.max_length > len(network.weights["position"]):
         raise SettingsError(f"the model reads at most {len(network.weights['position'])} ids, not {job.max_length}")
 
 

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from textvane.errors import SettingsError
 from textvane.functions.ngrams import CHARS_3_4, CHARS_3_5, CHARS_3_6, WORDS_1_2, WORDS_1_3, Ngrams
-from textvane.operators.fine_tuning import TuningSettings
 from textvane.operators.linear import HINGE, Learner
 from textvane.operators.splits import DEFAULT_SEED
 from textvane.operators.subwords import MAX_LENGTH
@@ -122,14 +121,13 @@ class JobSettings:
 
 @dataclass(frozen=True)
 class NeuralSettings:
-    """How the neural job encodes, validates and scores. With ``tuning`` it fine-tunes the model first."""
+    """How the neural job encodes, validates and scores."""
 
     max_length: int = MAX_LENGTH
     batch_size: int = 32
     valid_ratio: float = 0.1
     validate: bool = True
     seed: int = DEFAULT_SEED
-    tuning: TuningSettings | None = None
     max_train_rows: int = 0
     max_test_rows: int = 0
     single_file: bool = False
