@@ -225,9 +225,9 @@ def _fit_machine(examples: DataFrame, kernel: SubsequenceKernel, c: float, max_i
             done += len(block)
         return from_matrix(sums @ to_features)
 
-    texts = for_solver(examples, "draw").select("label", F.array_join("words", " ").alias("text"))
-    vectors = texts.select("label", array_to_vector(over_texts(features, "array<double>")).alias("features"))
-    with cached(vectors):
+    texts = examples.select("draw", "label", F.array_join("words", " ").alias("text"))
+    described = texts.select("draw", "label", array_to_vector(over_texts(features, "array<double>")).alias("features"))
+    with cached(for_solver(described, "draw")) as vectors:
         solver = LinearSVC(regParam=1 / (c * vectors.count()), standardization=False, maxIter=max_iter, tol=1e-4)
         model = solver.fit(vectors)
     return SentenceMachine(kernel, to_features @ model.coefficients.toArray(), model.intercept)
