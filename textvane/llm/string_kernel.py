@@ -22,7 +22,7 @@ _LEAST_EIGENVALUE = 1e-6
 class SubsequenceKernel:
     """Kernel values against ``landmarks``, through an inverted index of their subsequences."""
 
-    def __init__(self, landmarks: Sequence[str], decay: float = 0.7, max_gaps: int = 2) -> None:
+    def __init__(self, landmarks: Sequence[str], decay: float = 0.7, max_gaps: int = 3) -> None:
         self.landmarks, self.decay, self.max_gaps = list(landmarks), decay, max_gaps
         owners, codes, weights = map(np.concatenate, zip(*self._subsequences(self.landmarks)))
         order = np.lexsort((owners, codes))

@@ -195,8 +195,12 @@ def _lookalikes(usage: DataFrame, markers: list[str], blamed: set[str]) -> dict[
 def _labelled_sentences(
     sentences: DataFrame, blame: dict[str, float], lookalikes: dict[str, float], max_sentences: int
 ) -> DataFrame:
-    """Up to a third each of marked toxic sentences, clean sentences with lookalikes, and any clean sentences."""
-    spark, share = sentences.sparkSession, max(1, max_sentences // 3)
+    """Up to a quarter each of marked toxic sentences, disguised copies of them, and hard and ordinary clean ones.
+
+    A disguise puts a stray character into the marking word. The kernel finds such a word similar, and these copies
+    tell the machine that similar is enough.
+    """
+    spark, share = sentences.sparkSession, max(1, max_sentences // 4)
     sentences = sentences.withColumns({"words": F.sort_array("words"), "draw": F.xxhash64("doc_id", "sentence")})
 
     def holding(label: int, strengths: dict[str, float]) -> DataFrame:
@@ -204,12 +208,14 @@ def _labelled_sentences(
         return sentences.where(F.col("label") == label).withColumn("word", F.explode("words")).join(table, "word")
 
     toxic = holding(1, blame).withColumn("best", F.max("strength").over(Window.partitionBy("doc_id")))
-    toxic = toxic.where(F.col("strength") >= _SHARE_OF_DOCUMENT_BEST * F.col("best")).orderBy("draw")
+    toxic = toxic.where(F.col("strength") >= _SHARE_OF_DOCUMENT_BEST * F.col("best")).orderBy("draw", "word").limit(share)
+    disguised = F.overlay("word", F.lit("_"), (2 + F.pmod("draw", F.length("word"))).cast("int"), F.lit(0))
+    versions = F.array("words", F.array_append(F.array_remove("words", F.col("word")), disguised))
+    toxic = toxic.select("draw", "label", F.explode(versions).alias("words"))
     one_each = F.min_by(F.struct("draw", "label", "words"), "draw").alias("sentence")
     hard = holding(0, lookalikes).groupBy("word", "strength").agg(one_each).orderBy(F.desc("strength"), "word")
-    parts = toxic, hard.select("sentence.*"), sentences.where("label = 0").orderBy("draw")
-    toxic, hard, plain = (part.select("draw", "label", "words").limit(share) for part in parts)
-    return toxic.union(hard).union(plain)
+    plain = sentences.where("label = 0").orderBy("draw").limit(share).select(*toxic.columns)
+    return toxic.union(hard.limit(share).select("sentence.*")).union(plain)
 
 
 def _fit_machine(examples: DataFrame, kernel: SubsequenceKernel, c: float, max_iter: int) -> SentenceMachine:
@@ -226,8 +232,8 @@ def _fit_machine(examples: DataFrame, kernel: SubsequenceKernel, c: float, max_i
         return from_matrix(sums @ to_features)
 
     texts = examples.select("draw", "label", F.array_join("words", " ").alias("text"))
-    described = texts.select("draw", "label", array_to_vector(over_texts(features, "array<double>")).alias("features"))
-    with cached(for_solver(described, "draw")) as vectors:
+    described = texts.withColumn("features", array_to_vector(over_texts(features, "array<double>")))
+    with cached(for_solver(described, "draw", "text").select("label", "features")) as vectors:
         solver = LinearSVC(regParam=1 / (c * vectors.count()), standardization=False, maxIter=max_iter, tol=1e-4)
         model = solver.fit(vectors)
     return SentenceMachine(kernel, to_features @ model.coefficients.toArray(), model.intercept)
