@@ -40,6 +40,7 @@ _CALIBRATION_STRIDE = 4
 _BACKGROUND_SIMILARITY = 0.4
 _BACKGROUND_PER_DOCUMENT = 4
 _PARAGRAPHS_AT_ONCE = 2**10
+_EXCERPT_WORDS = 16
 
 
 class Templates:
@@ -47,6 +48,7 @@ class Templates:
 
     def __init__(self, notices: Mapping[str, Sequence[str]]) -> None:
         self.families = list(notices)
+        notices = {family: [part for text in texts for part in _excerpts(text)] for family, texts in notices.items()}
         self.family_of = np.repeat(np.arange(len(notices)), [len(texts) for texts in notices.values()])
         texts = pa.array([text for family in notices.values() for text in family], pa.string())
         self._words = split_words(texts, _PLAIN_BYTES).spaced().unique()
@@ -188,6 +190,13 @@ def scan_licenses(
     return scanned.select("doc_id", family, "best.probability", "best.similarity", "notices")
 
 
+def _excerpts(notice: str) -> list[str]:
+    """A long notice is often quoted in part, so overlapping stretches of it each serve as a template."""
+    words = notice.split()
+    last = max(0, len(words) - _EXCERPT_WORDS)
+    return [" ".join(words[start:][:_EXCERPT_WORDS]) for start in [*range(0, last, _EXCERPT_WORDS // 2), last]]
+
+
 def _background(docs: DataFrame, templates: Templates, max_docs: int) -> list[str]:
     """A few paragraphs for each of some documents, chosen by hashes, without those that resemble a template."""
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_docs)
