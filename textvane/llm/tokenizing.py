@@ -2,6 +2,7 @@
 
 from itertools import islice
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +11,20 @@ from tokenizers import Tokenizer
 
 from textvane.execution import share
 from textvane.llm.documents import SLICE_BYTES, over_texts
-from textvane.llm.words import binary_values, decoded, flat_bytes, split_words
+from textvane.llm.words import SPACE, binary_values, decoded, flat_bytes, split_words
 
 _MAX_REMEMBERED_WORDS = 650_000
 _TEXTS_PER_CALL = 1_000
-_PROBE = "It's  a\tprobe,\n\nof 12 Café-words. \r\n\x0b\x0c(End) "
+_PROBE = "It's  a\tProbe,\n\nof 12 Café-words. \r\n\x0b\x0c(End) e.g.,so...3.5 "
+_IS_CAPITAL, _IS_SMALL = (np.isin(np.arange(256), list(case.encode())) for case in (ascii_uppercase, ascii_lowercase))
 
 
 class TokenEncoder:
     """Encodes the column ``text`` without special tokens, and ends each text with ``end_id``.
 
     Many tokenizers drop white space and never look across it. With those, each worker encodes a word once and
-    remembers its ids, which is several times faster and gives the same result.
+    remembers its ids, which is several times faster and gives the same result. If the tokenizer also ignores case and
+    cuts at punctuation, "Word," shares the entry of "word".
     """
 
     def __init__(self, tokenizer_path: str, end_id: int) -> None:
@@ -34,14 +37,17 @@ class TokenEncoder:
     def ids(self) -> Column:
         """The ids of each text as one binary value of :attr:`id_type` numbers."""
         id_type, end_id = self.id_type, self._end_id
-        whole, *parts = _encode(self._tokenizer, [_PROBE, *_PROBE.split()], id_type)
-        by_word = whole == b"".join(parts)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *map(str.capitalize, added)])
+        by_word = self._cuts_alike(probe, probe.split())
+        by_plain_word = by_word and self._cuts_alike(probe, decoded(_plain_words(pa.array([probe])))[0].split())
         # A worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
         shared = share((self._tokenizer, {}))
 
         def encode(texts: pa.Array) -> pa.Array:
             tokenizer, remembered = shared.value
             if by_word:
+                texts = _plain_words(texts) if by_plain_word else texts
                 data, offsets = _encode_by_word(tokenizer, texts, id_type, remembered)
             else:
                 data, offsets = flat_bytes(pa.array(_encode(tokenizer, decoded(texts), id_type), pa.binary()))
@@ -50,6 +56,28 @@ class TokenEncoder:
 
         return over_texts(encode, "binary", 4 * SLICE_BYTES if by_word else SLICE_BYTES)
 
+    def _cuts_alike(self, text: str, parts: list[str]) -> bool:
+        """Whether the parts, each on its own, give the text's ids and reach the vocabulary in the same pieces."""
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def pieces(texts: list[str]) -> list[str]:
+            texts = map(normalizer.normalize_str, texts) if normalizer is not None else texts
+            return [piece for text in texts for piece, _ in cutter.pre_tokenize_str(text)]
+
+        whole, *apart = _encode(self._tokenizer, [text, *parts], self.id_type)
+        return cutter is not None and pieces([text]) == pieces(parts) and whole == b"".join(apart)
+
+
+def _plain_words(texts: pa.Array) -> pa.Array:
+    """Lower-case the ASCII capitals that begin words, and set off the stops and commas that follow ASCII letters."""
+    data, offsets = flat_bytes(texts)
+    capitals = 1 + np.flatnonzero(_IS_CAPITAL[data[1:-1]])
+    data = data.copy()
+    data[capitals[(data[capitals - 1] == SPACE) & _IS_SMALL[data[capitals + 1]]]] += ord("a") - ord("A")
+    marks = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    marks = marks[_IS_SMALL[data[marks - 1]]]
+    return binary_values(np.insert(data, marks, SPACE), offsets + np.searchsorted(marks, offsets))
+
 
 def _encode(tokenizer: Tokenizer, texts: list[str], id_type: np.dtype) -> list[bytes]:
     ids, ends = [], [0]
@@ -57,7 +85,8 @@ def _encode(tokenizer: Tokenizer, texts: list[str], id_type: np.dtype) -> list[b
         for encoding in tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False):
             ids += encoding.ids
             ends.append(len(ids))
-    return binary_values(np.array(ids, id_type), id_type.itemsize * np.array(ends)).to_numpy(False).tolist()
+    flat = np.fromiter(ids, id_type, len(ids))
+    return binary_values(flat, id_type.itemsize * np.array(ends)).to_numpy(False).tolist()
 
 
 def _encode_by_word(
