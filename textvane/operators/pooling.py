@@ -1,7 +1,6 @@
 """Representing a text by the mean of its words' vectors."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,8 @@ from textvane.operators.ordering import with_position
 # 128 MB of single-precision values.
 MAX_SHARED_VALUES = 2**25
 
+_WORDS_PER_SUM = 1024
+
 
 class WordVectors:
     """A table of ``word`` and ``embedding``, of any size, ready for averaging.
@@ -82,8 +83,13 @@ def _mean_vectors(clean: pa.Array, known_words: pa.Array, vectors: np.ndarray) -
     cells, counts = np.unique((rows << 32) | places[places >= 0], return_counts=True)
     distinct, weights = cells.astype(np.int32), counts.astype(np.float64)
     sums = np.zeros((len(clean), vectors.shape[1]))
-    for row, (start, stop) in enumerate(pairwise(np.searchsorted(cells >> 32, np.arange(len(clean) + 1)))):
-        sums[row] = weights[start:stop] @ vectors[distinct[start:stop]]
+    for start in range(0, len(cells), _WORDS_PER_SUM):
+        # A segmented sum as one product: each text's row of the selector holds the counts of its own words.
+        part = slice(start, start + _WORDS_PER_SUM)
+        texts, segments = np.unique(cells[part] >> 32, return_inverse=True)
+        selector = np.zeros((len(texts), len(segments)))
+        selector[segments, np.arange(len(segments))] = weights[part]
+        sums[texts] += selector @ vectors[distinct[part]]
     n_known = np.bincount(rows, minlength=len(clean))
     means = from_matrix(sums / np.maximum(n_known, 1)[:, None])
     return pa.StructArray.from_arrays([n_known, means], ["n_known", "features"])

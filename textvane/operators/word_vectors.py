@@ -1,10 +1,12 @@
 """Learning word vectors from the words that surround each word.
 
-The default method counts contexts and factorises the counts (Hellinger PCA; Lebret and Collobert, 2014).
-It reads the text once, keeps the vocabulary in a table of any size, and holds nothing in one place but a
-basis of fixed size. Predictive training instead keeps every vector in every task.
+The default method counts contexts and factorises the counts (Hellinger PCA; Lebret and Collobert, 2014). Every
+pair of a word and a context word is counted exactly. Each context word then gets a seeded sparse direction of its
+own (a random projection; Achlioptas, 2003), which preserves the angles between profiles however many contexts there
+are. So the vocabulary stays a table of any size, and only a covariance matrix of fixed size is held in one place.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError, TrainingError
-from textvane.execution import pin, share
+from textvane.execution import Scratch, broadcast_if_small, in_few_waves, pin, pin_columns, share
 from textvane.functions.arrays import from_matrix, row_numbers
 from textvane.functions.text import sentences
 from textvane.operators.array_sums import sum_over_partitions
@@ -26,6 +28,8 @@ from textvane.operators.splits import DEFAULT_SEED
 CONTEXT_COUNTS, SKIP_GRAM = "context_counts", "skip_gram"
 
 _WORDS_PER_PRODUCT = 1024
+# The non-zero entries of a context word's direction, one in each equal part of the projection.
+_DIRECTION_ENTRIES = 3
 
 
 @dataclass(frozen=True)
@@ -33,9 +37,10 @@ class VectorSettings:
     """How word vectors are learned.
 
     ``window`` words on each side, within the sentence, are a word's context, and words with fewer than
-    ``min_count`` occurrences get no vector. ``context_counts`` hashes all context words into ``contexts``
-    columns and makes ``epochs`` passes over the counts. ``skip_gram`` is MLlib's Word2Vec, which makes
-    ``epochs`` passes over the text in ``workers`` partitions and suits small vocabularies only.
+    ``min_count`` occurrences get no vector. ``context_counts`` projects the profiles to ``projection`` dimensions,
+    which moves a cosine by about one over its square root, and refines their main axes ``epochs`` times.
+    ``skip_gram`` is MLlib's Word2Vec, which makes ``epochs`` passes over the text in ``workers`` partitions and suits
+    small vocabularies only.
     """
 
     size: int = 200
@@ -44,15 +49,15 @@ class VectorSettings:
     epochs: int = 5
     seed: int = DEFAULT_SEED
     method: str = CONTEXT_COUNTS
-    contexts: int = 4096
+    projection: int = 1023
     workers: int = 4
 
     def __post_init__(self) -> None:
         positive = min(self.size, self.window, self.min_count, self.epochs, self.workers) > 0
-        if not positive or self.size > self.contexts or self.method not in (CONTEXT_COUNTS, SKIP_GRAM):
+        if not positive or self.method not in (CONTEXT_COUNTS, SKIP_GRAM):
             raise SettingsError(f"not valid word vector settings: {self}")
-        if self.size * self.contexts > MAX_SHARED_VALUES:
-            raise SettingsError(f"size times contexts must not exceed {MAX_SHARED_VALUES:,}")
+        if not max(self.size, _DIRECTION_ENTRIES) <= self.projection <= math.isqrt(MAX_SHARED_VALUES):
+            raise SettingsError(f"the projection must lie between the size and {math.isqrt(MAX_SHARED_VALUES):,}")
 
 
 def split_sentences(reviews: DataFrame) -> DataFrame:
@@ -63,94 +68,93 @@ def split_sentences(reviews: DataFrame) -> DataFrame:
 
 def learn_word_vectors(sentence_rows: DataFrame, settings: VectorSettings) -> DataFrame:
     """One row per word that is frequent enough: ``word``, ``occurrences`` and ``embedding``."""
-    if settings.method == SKIP_GRAM:
-        return _skip_gram_vectors(sentence_rows, settings)
-
-    profiles = pin(context_profiles(sentence_rows, settings))
-    basis = np.random.default_rng(settings.seed).standard_normal((settings.contexts + 1, settings.size))
-    for _ in range(settings.epochs):
-        basis = _improve_basis(profiles, basis)
-    shared = share(basis.astype(np.float32))
+    with Scratch(sentence_rows.sparkSession, "vectors") as scratch:
+        sentence_rows = scratch.pin(sentence_rows.select("words"))
+        words = sentence_rows.select(F.explode("words").alias("word"))
+        counts = words.groupBy("word").agg(F.count("*").alias("occurrences"))
+        counts = pin_columns(counts.where(F.col("occurrences") >= settings.min_count))
+        n_words = counts.count()
+        if not n_words:
+            raise TrainingError("no word occurs often enough to get a vector")
+        if settings.method == SKIP_GRAM:
+            return _skip_gram_vectors(sentence_rows, counts, n_words, settings)
+        profiles = pin_columns(_projected_profiles(context_weights(sentence_rows, settings.window), counts, settings))
+    shared = share(_main_axes(profiles, settings).astype(np.float32))
 
     @F.arrow_udf("array<float>")
     def project(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for profile in batches:
-            yield from (from_matrix(rows @ shared.value) for rows in _root_shares(profile, len(shared.value)))
+            yield from (from_matrix(rows @ shared.value) for rows in _unit_rows(profile, len(shared.value)))
 
     return profiles.select("word", "occurrences", project("profile").alias("embedding"))
 
 
-def context_profiles(sentence_rows: DataFrame, settings: VectorSettings) -> DataFrame:
-    """Per frequent ``word``: its ``occurrences`` and its ``profile``, a list of (``context``, ``weight``).
+def context_weights(sentence_rows: DataFrame, window: int) -> DataFrame:
+    """The ``weight`` of each ``context`` of each word, both given as 64-bit hashes; the word's is ``key``.
 
-    Nearer words weigh more. The extra context numbered ``settings.contexts`` stands for the word's own place,
-    so its weight counts the occurrences and even a word that always stands alone has a profile. Both
-    aggregations combine on the map side, and no profile has more than ``contexts + 1`` entries.
+    Nearer words weigh more. A word that is alone in its sentence is its own context, so every word has one. Pairs
+    are summed on the map side and shuffled by pair, so a common word is no hot key.
     """
-    window, own_place = settings.window, settings.contexts
-    places_in_window = f"sequence(greatest(place - {window}, 0), least(place + {window}, size(contexts) - 1))"
+    places_in_window = f"sequence(greatest(place - {window}, 0), least(place + {window}, size(keys) - 1))"
     pairs = (
-        sentence_rows.selectExpr(
-            "words", f"transform(words, word -> int(pmod(xxhash64({settings.seed}, word), {own_place}))) AS contexts"
-        )
-        .selectExpr("contexts", "posexplode(words) AS (place, word)")
+        sentence_rows.selectExpr("transform(words, word -> xxhash64(word)) AS keys")
+        .selectExpr("keys", "posexplode(keys) AS (place, key)")
         .selectExpr("*", f"explode({places_in_window}) AS near")
-        .selectExpr(
-            "word",
-            f"IF(near = place, {own_place}, contexts[near]) AS context",
-            f"IF(near = place, 1, {window} + 1 - abs(near - place)) AS weight",
-        )
+        .where("near != place OR size(keys) = 1")
+        .selectExpr("key", "keys[near] AS context", f"{window} + 1 - abs(near - place) AS weight")
     )
-    return (
-        pairs.groupBy("word", "context")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("word")
-        .agg(
-            F.expr(f"sum(IF(context = {own_place}, weight, 0)) AS occurrences"),
-            F.collect_list(F.struct("context", "weight")).alias("profile"),
-        )
-        .where(F.col("occurrences") >= settings.min_count)
+    return pairs.groupBy("key", "context").agg(F.sum("weight").alias("weight"))
+
+
+def _projected_profiles(weights: DataFrame, counts: DataFrame, settings: VectorSettings) -> DataFrame:
+    """Per counted ``word``, its ``occurrences`` and ``profile``: the roots of its weights along their directions."""
+    part = settings.projection // _DIRECTION_ENTRIES
+    counts = counts.withColumn("key", F.xxhash64("word"))
+    entries = (
+        weights.join(broadcast_if_small(counts.select("key")), "key", "left_semi")
+        .withColumn("entry", F.explode(F.lit(list(range(_DIRECTION_ENTRIES)))))
+        .withColumn("draw", F.xxhash64("context", "entry", F.lit(settings.seed)))
+        .groupBy("key", F.expr(f"int(entry * {part} + pmod(draw, {part})) AS axis"))
+        .agg(F.expr("float(sum(IF(draw < 0, -1, 1) * sqrt(weight))) AS value"))
     )
+    profiles = entries.groupBy("key").agg(F.collect_list(F.struct("axis", "value")).alias("profile"))
+    return profiles.join(counts, "key").select("word", "occurrences", "profile")
 
 
-def _improve_basis(profiles: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """One pass of subspace iteration toward the profiles' main axes. Common words count for more."""
-    shared = share(basis.astype(np.float32))
+def _main_axes(profiles: DataFrame, settings: VectorSettings) -> np.ndarray:
+    """Subspace iteration on the profiles' second moments, which one pass adds up. Common words count for more."""
+    width = settings.projection
 
-    def pull(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(shared.value.shape)
+    def moments(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros((width, width))
         for batch in batches:
-            importance = np.sqrt(batch["occurrences"].to_numpy()).astype(np.float32)[:, None]
-            for step, rows in enumerate(_root_shares(batch["profile"], len(total))):
-                total += rows.T @ (importance[step * _WORDS_PER_PRODUCT :][: len(rows)] * (rows @ shared.value))
-        return total
-
-    pulled = sum_over_partitions(profiles.select("occurrences", "profile"), pull)
-    shared.unpersist()
-    if not pulled.size:
-        raise TrainingError("no word occurs often enough to get a vector")
-    return np.linalg.qr(pulled.reshape(basis.shape)).Q
+            importance = (batch["occurrences"].to_numpy() ** 0.25).astype(np.float32)[:, None]
+            for step, rows in enumerate(_unit_rows(batch["profile"], width)):
+                rows *= importance[step * _WORDS_PER_PRODUCT :][: len(rows)]
+                total += rows.T @ rows
+        return total[np.triu_indices(width)]
+
+    upper = np.zeros((width, width))
+    upper[np.triu_indices(width)] = sum_over_partitions(in_few_waves(profiles.drop("word"), 1), moments)
+    covariance = upper + np.triu(upper, 1).T
+    basis = np.random.default_rng(settings.seed).standard_normal((width, settings.size))
+    for _ in range(settings.epochs):
+        basis = np.linalg.qr(covariance @ basis).Q
+    return basis
 
 
-def _root_shares(profiles: pa.ListArray, width: int) -> Iterator[np.ndarray]:
-    """The square roots of the profiles' shares, as dense blocks of unit-length rows."""
+def _unit_rows(profiles: pa.ListArray, width: int) -> Iterator[np.ndarray]:
+    """The profiles as dense blocks of unit-length rows."""
     for start in range(0, len(profiles), _WORDS_PER_PRODUCT):
         block = profiles[start : start + _WORDS_PER_PRODUCT]
         rows = row_numbers(block)
-        contexts, weights = (field.to_numpy() for field in block.flatten().flatten())
+        axes, values = (field.to_numpy() for field in block.flatten().flatten())
         dense = np.zeros((len(block), width), np.float32)
-        dense[rows, contexts] = np.sqrt(weights / np.bincount(rows, weights)[rows])
+        dense[rows, axes] = values / np.sqrt(np.bincount(rows, values * values))[rows]
         yield dense
 
 
-def _skip_gram_vectors(sentence_rows: DataFrame, settings: VectorSettings) -> DataFrame:
-    sentence_rows = pin(sentence_rows.select("words"))
-    words = sentence_rows.select(F.explode("words").alias("word"))
-    counts = words.groupBy("word").agg(F.count("*").alias("occurrences"))
-    counts = pin(counts.where(F.col("occurrences") >= settings.min_count))
-    n_words = counts.count()
-    if not n_words:
-        raise TrainingError("no word occurs often enough to get a vector")
+def _skip_gram_vectors(sentence_rows: DataFrame, counts: DataFrame, n_words: int, settings: VectorSettings) -> DataFrame:
     if n_words * settings.size > MAX_SHARED_VALUES:
         raise SettingsError(f"{n_words:,} words are too many for {SKIP_GRAM}; use {CONTEXT_COUNTS}")
     model = Word2Vec(
