@@ -1,5 +1,6 @@
 """L2-penalised logistic and hinge-loss models, trained by MLlib."""
 
+import logging
 import math
 from dataclasses import dataclass
 from typing import Protocol
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError, TrainingError
 
+log = logging.getLogger(__name__)
+
 LOGISTIC, HINGE = "logistic", "hinge"
 
 _ESTIMATORS = {LOGISTIC: LogisticRegression, HINGE: LinearSVC}
 _BALLAST_VALUE = 1e20
-_SMALL_PENALTY, _MIN_TOLERANCE = 2e-5, 1e-9
 # Every partition returns a dense gradient in every iteration, so it should hold many more values than that.
 _ENTRIES_PER_FEATURE = 16
 _MIN_ENTRIES_PER_PARTITION = 500_000
@@ -44,11 +46,16 @@ class Features(Protocol):
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights over fitted features. A row's margin is their product plus the intercept."""
+    """Weights over fitted features. A row's margin is their product plus the intercept.
+
+    Right after a fit, ``iterations`` and ``converged`` tell how the solver ended.
+    """
 
     features: Features
     weights: np.ndarray
     intercept: float
+    iterations: int | None = None
+    converged: bool | None = None
 
 
 @dataclass(frozen=True)
@@ -57,6 +64,10 @@ class Learner:
 
     The penalty is ``penalty`` if that is given. Otherwise it is ``1 / (c * n)`` for n examples, which is the
     same as weighing the summed loss by ``c``.
+
+    One rule stops the solver at every size: it has converged when the objective's relative gain, or its gradient,
+    falls under ``tolerance``. A fit that uses up ``max_iter`` first has not, which is worth a warning unless the
+    learner is meant to ``stop_early``.
     """
 
     loss: str = LOGISTIC
@@ -64,6 +75,7 @@ class Learner:
     penalty: float | None = None
     max_iter: int = 4000
     tolerance: float = 1e-5
+    stop_early: bool = False
 
     def __post_init__(self) -> None:
         if self.loss not in _ESTIMATORS or not self.c > 0 or self.max_iter < 1:
@@ -82,11 +94,14 @@ class Learner:
             standardization=False,
             regParam=penalty,
             maxIter=self.max_iter,
-            # The weights are off by at most the gradient over the penalty, which shrinks as examples grow.
-            tol=max(self.tolerance * min(1.0, penalty / _SMALL_PENALTY), _MIN_TOLERANCE),
+            tol=self.tolerance,
             aggregationDepth=max(2, math.ceil(math.log(partitions, 32))),
         ).fit(rows.coalesce(partitions))
-        return LinearModel(features, model.coefficients.toArray(), model.intercept)
+        iterations = (model.summary() if self.loss == HINGE else model.summary).totalIterations
+        converged = iterations < self.max_iter
+        if not (converged or self.stop_early):
+            log.warning("a fit on %d examples has not converged after %d iterations", n_examples, iterations)
+        return LinearModel(features, model.coefficients.toArray(), model.intercept, iterations, converged)
 
 
 def require_both_classes(examples: DataFrame, training_sets: list[Column] | None = None) -> list[int]:
