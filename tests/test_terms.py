@@ -14,8 +14,9 @@ from tests.comparing import rows_of
 from textvane.errors import SettingsError, TrainingError
 from textvane.execution import small_table
 from textvane.functions.arrays import slices_by_size
+from textvane.functions import term_matrix
 from textvane.functions.ngrams import BLOCKS, CHAR, CHARS_3_5, WORD, WORDS_1_2, Ngrams
-from textvane.functions.term_matrix import count_terms
+from textvane.functions.term_matrix import TermLookup, count_terms
 from textvane.operators.term_features import FittedTerms, fit_term_features
 from textvane.operators.terms import term_counts
 from textvane.operators.vocabulary import CLASS_RATIO, TFIDF, TermBlock, Vocabularies
@@ -125,3 +126,10 @@ def test_bad_rules_are_refused():
             Ngrams(*arguments)
     with pytest.raises(SettingsError):
         TermBlock(WORDS_1_2, max_terms=0)
+
+
+def test_a_lookup_is_exact_even_where_hashes_collide(monkeypatch):
+    known, asked = pa.array(["a", "bb", "cc", "ddd"]), pa.array(["cc", "x", "ddd", "yy", "a", "zzzz", "bb"])
+    assert TermLookup(known).places(asked).tolist() == [2, -1, 3, -1, 0, -1, 1]
+    monkeypatch.setattr(term_matrix, "_hashes", lambda terms: [len(term) for term in terms.to_pylist()])
+    assert TermLookup(known).places(asked).tolist() == [2, -1, 3, -1, 0, -1, 1]

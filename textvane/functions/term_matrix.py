@@ -8,6 +8,7 @@ times cheaper than making a string, and then a row, of every occurrence.
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -24,13 +25,40 @@ class TermMatrix(NamedTuple):
     counts: np.ndarray
 
 
-def count_terms(clean: pa.Array, rule: Ngrams, known: pa.Array | None = None) -> TermMatrix:
+class TermLookup:
+    """The places of distinct terms. Building it costs a pass over them, so a task keeps one for all its batches.
+
+    Terms are found by a 64-bit hash and then compared, which is exact and takes a few bytes for each.
+    """
+
+    def __init__(self, terms: pa.Array) -> None:
+        self.terms = terms
+        hashes = pd.Index(_hashes(terms))
+        clashing = hashes.duplicated(keep=False)
+        self._places, self._hashes = np.append(np.flatnonzero(~clashing), -1), hashes[~clashing]
+        self._clashing = np.flatnonzero(clashing)
+
+    def places(self, terms: pa.Array) -> np.ndarray:
+        """The place of each term, or -1 for an unknown one."""
+        places = self._places[self._hashes.get_indexer(_hashes(terms))]
+        found = np.flatnonzero(places >= 0)
+        places[found[pc.not_equal(self.terms.take(places[found]), terms.take(found)).to_numpy(False)]] = -1
+        for place in self._clashing:
+            places[pc.equal(terms, self.terms[place]).to_numpy(False)] = place
+        return places
+
+
+def _hashes(terms: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(terms.to_numpy(False), categorize=False)
+
+
+def count_terms(clean: pa.Array, rule: Ngrams, known: TermLookup | None = None) -> TermMatrix:
     """Count the terms of each text, or only the ``known`` ones. Entries are sorted by row, then column."""
     split = pc.split_pattern(clean, " ")
     find = _word_terms if rule.block == WORD else _character_terms
     terms, rows, columns = find(split.flatten().cast(pa.string()), row_numbers(split), rule)
     if known is not None:
-        terms, columns = known, pc.index_in(terms, value_set=known).fill_null(-1).to_numpy()[columns]
+        terms, columns = known.terms, known.places(terms)[columns]
     cells, counts = np.unique(((rows << 32) | columns)[columns >= 0], return_counts=True)
     return TermMatrix(terms, cells >> 32, cells.astype(np.int32), counts.astype(np.int32))
 

@@ -20,7 +20,7 @@ from textvane.errors import SettingsError
 from textvane.execution import share
 from textvane.functions.arrays import row_numbers, slices_by_size, to_lists
 from textvane.functions.ngrams import WORD, Ngrams
-from textvane.functions.term_matrix import count_terms
+from textvane.functions.term_matrix import TermLookup, count_terms
 from textvane.operators.linear import LinearModel
 from textvane.operators.vocabulary import TFIDF, TermBlock, Vocabularies
 
@@ -56,7 +56,7 @@ class TermSpace:
         """
         rules, dictionaries, n_words = self.rules, self._dictionaries, self.n_words
         is_counted = "term_counts" in texts.columns
-        shared = share([(m.features.factors, m.features.weighting, m.weights) for m in models.values()])
+        shared = share([model.features.by_term(model.weights) for model in models.values()])
 
         @F.arrow_udf("array<struct<n_known: long, dot: double>>")
         def term_products(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -90,12 +90,13 @@ class TermFeatures:
         weighing, size = self._weighing, self.size
 
         @F.arrow_udf(VectorUDT())
-        def term_vector(counted: pa.Array) -> pa.Array:
-            rows, ids, values = _weigh(counted, *weighing.value)
-            n, indices = len(counted), _feature_indices(weighing.value[0])[ids]
-            fields = [np.zeros(n, np.int8), np.full(n, size, np.int32)]
-            fields += [to_lists(rows, indices, n), to_lists(rows, values, n)]
-            return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
+        def term_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            feature_of_term = np.cumsum(~np.isnan(weighing.value[0]), dtype=np.int32) - 1
+            for counted in batches:
+                (rows, ids, values), n = _weigh(counted, *weighing.value), len(counted)
+                fields = [np.zeros(n, np.int8), np.full(n, size, np.int32)]
+                fields += [to_lists(rows, feature_of_term[ids], n), to_lists(rows, values, n)]
+                yield pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
 
         return term_vector("term_counts")
 
@@ -112,6 +113,12 @@ class TermFeatures:
         schema = f"line_no {dict(texts.dtypes)['line_no']}, block string, term string, value double"
         return self.space.counted(texts).select("line_no", "term_counts").mapInArrow(list_features, schema)
 
+    def by_term(self, weights: np.ndarray) -> tuple[np.ndarray, str, np.ndarray]:
+        """A model over these features as its factors, weighting and weights, with a place for every term id."""
+        spread = np.zeros(len(self.factors))
+        spread[self.kept] = weights
+        return self.factors, self.weighting, spread
+
     def n_entries(self, n_examples: int) -> int:
         """How many values the vectors of the training examples hold together."""
         return int(self.df[self.kept].sum())
@@ -168,15 +175,16 @@ def fit_term_features(examples: DataFrame, blocks: Sequence[TermBlock], allow_em
 def _count_batches(
     batches: Iterator[pa.Array], rules: Sequence[Ngrams], dictionaries: Sequence[pa.Array]
 ) -> Iterator[pa.StructArray]:
-    return (_count_blocks(clean[part], rules, dictionaries) for clean in batches for part in slices_by_size(clean))
+    lookups = [TermLookup(terms) for terms in dictionaries]
+    return (_count_blocks(clean[part], rules, lookups) for clean in batches for part in slices_by_size(clean))
 
 
-def _count_blocks(clean: pa.Array, rules: Sequence[Ngrams], dictionaries: Sequence[pa.Array]) -> pa.StructArray:
+def _count_blocks(clean: pa.Array, rules: Sequence[Ngrams], lookups: Sequence[TermLookup]) -> pa.StructArray:
     blocks, first_id = [], 0
-    for rule, known in zip(rules, dictionaries, strict=True):
+    for rule, known in zip(rules, lookups, strict=True):
         _, rows, columns, counts = count_terms(clean, rule, known)
         blocks.append((rows, columns + first_id, counts))
-        first_id += len(known)
+        first_id += len(known.terms)
     rows, ids, counts = (np.concatenate(parts) for parts in zip(*blocks, strict=True))
     by_row = np.argsort(rows, kind="stable")
     lists = [to_lists(rows[by_row], values[by_row], len(clean)) for values in (ids, counts)]
@@ -205,11 +213,6 @@ def _products(counted: pa.StructArray, models: Sequence[tuple], n_words: int) ->
     for place, (factors, weighting, weights) in enumerate(models):
         rows, ids, values = _weigh(counted, factors, weighting, n_words)
         n_known[:, place] = np.bincount(rows, minlength=len(counted))
-        dots[:, place] = np.bincount(rows, values * weights[_feature_indices(factors)[ids]], len(counted))
+        dots[:, place] = np.bincount(rows, values * weights[ids], len(counted))
     entries = pa.StructArray.from_arrays([n_known.ravel(), dots.ravel()], ["n_known", "dot"])
     return pa.ListArray.from_arrays(np.arange(len(counted) + 1, dtype=np.int32) * len(models), entries)
-
-
-def _feature_indices(factors: np.ndarray) -> np.ndarray:
-    """For each term id that is kept, its place among the kept ones."""
-    return np.cumsum(~np.isnan(factors), dtype=np.int32) - 1

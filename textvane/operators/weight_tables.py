@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textvane.execution import broadcast_if_small
 from textvane.functions.ngrams import Ngrams, widest
 from textvane.functions.scores import sigmoid
 from textvane.operators.dense_features import DENSE, DenseFeatures
@@ -21,6 +22,7 @@ from textvane.operators.vocabulary import TFIDF
 
 BIAS = "bias"
 MAX_SHARED_WEIGHTS = 5_000_000
+COMMON_TERMS = 100_000
 
 
 def to_weight_table(models: Mapping[str, LinearModel]) -> pa.Table:
@@ -62,7 +64,8 @@ class StoredTermModels:
     """Scores texts with the term models of a weight table of any size.
 
     Up to ``max_shared_rows``, the weights are sent to the tasks and scoring needs no shuffle. A larger table
-    is joined to the texts' terms instead.
+    is joined to the texts' terms instead. Even then the weights of the ``common_terms`` that most texts hold are
+    sent to the tasks, so the terms that would be hot keys never enter the shuffle join.
     """
 
     def __init__(
@@ -71,8 +74,9 @@ class StoredTermModels:
         weightings: Mapping[str, str],
         rules: Sequence[Ngrams],
         max_shared_rows: int = MAX_SHARED_WEIGHTS,
+        common_terms: int = COMMON_TERMS,
     ) -> None:
-        self.weightings, self.rules = dict(weightings), rules
+        self.weightings, self.rules, self._common_terms = dict(weightings), rules, common_terms
         self._weights = weights.where(F.col("model_name").isin(list(weightings)))
         self._space = None
         if self._weights.count() <= max_shared_rows:
@@ -98,10 +102,16 @@ class StoredTermModels:
         sums = self._weights.where(F.col("block") == BIAS).groupBy("model_name").sum("weight")
         return {name: intercept for name, intercept in sums.collect()}
 
+    def _with_weights(self, counts: DataFrame) -> DataFrame:
+        key = ["block", "term"]
+        commonest = counts.groupBy(*key).count().orderBy(F.desc("count"), *key).limit(self._common_terms)
+        common = broadcast_if_small(commonest.select(*key))
+        shared = counts.join(broadcast_if_small(self._weights.join(common, key, "left_semi")), key)
+        return shared.unionByName(counts.join(common, key, "left_anti").join(self._weights.hint("merge"), key))
+
     def _joined(self, texts: DataFrame) -> DataFrame:
-        counts = term_counts(texts.select("line_no", "clean"), self.rules)
         per_block = (
-            counts.join(self._weights.hint("merge"), ["block", "term"])
+            self._with_weights(term_counts(texts.select("line_no", "clean"), widest(self.rules)))
             .withColumn("raw", F.expr("(1 + ln(tf)) * factor"))
             .groupBy("line_no", "model_name", "block")
             .agg(

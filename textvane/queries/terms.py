@@ -74,12 +74,12 @@ def fold_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples' unit-length word TF-IDF features, one row per known term."""
-    return _fitted(spark, data_dir, [WORD_TFIDF]).long_table(clean_examples(spark, data_dir)).drop("block")
+    return _own_features(spark, data_dir, [WORD_TFIDF]).drop("block")
 
 
 def nb_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples' class-ratio features, one row per known term."""
-    return _fitted(spark, data_dir, RATIO_BLOCKS).long_table(clean_examples(spark, data_dir))
+    return _own_features(spark, data_dir, RATIO_BLOCKS)
 
 
 def tfidf_union_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +110,8 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted(spark: SparkSession, data_dir: str, blocks: Sequence[TermBlock]) -> TermFeatures:
     return fit_term_features(clean_examples(spark, data_dir), blocks, allow_empty=True)
+
+
+def _own_features(spark: SparkSession, data_dir: str, blocks: Sequence[TermBlock]) -> DataFrame:
+    examples = pin_columns(clean_examples(spark, data_dir))
+    return fit_term_features(examples, blocks, allow_empty=True).long_table(examples)

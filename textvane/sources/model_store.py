@@ -53,7 +53,9 @@ def load_classifier(spark: SparkSession, path: str) -> Classifier:
     folder = _saved_folder(spark, path)
     manifest = json.loads((folder / "classifier.json").read_bytes())
     rules = [Ngrams(*rule) for rule in manifest["rules"]]
-    weights = collect_bounded(saved_weights(spark, path), MAX_SPACE_TERMS, f"the model at {path}")
+    # Training limits the distinct terms, and each base may have a weight for all of them and an intercept.
+    max_rows = len(manifest["weightings"]) * (MAX_SPACE_TERMS + 1)
+    weights = collect_bounded(saved_weights(spark, path), max_rows, f"the model at {path}")
     space, bases = from_weight_table(weights, manifest["weightings"], rules)
     stored_vectors = folder / "word_vectors"
     vectors = WordVectors(spark.read.parquet(stored_vectors.path)) if stored_vectors.exists() else None
