@@ -1,10 +1,11 @@
 """ROC AUC per group: exactly as a rank statistic (Hanley and McNeil, 1982), or from quantile sketches."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textvane.functions.scores import is_finite, is_label
@@ -36,23 +37,40 @@ def roc_auc(
         F.count_if(usable & (F.col(label) == 1)).alias("n_pos"),
         F.count_if(usable & (F.col(label) == 0)).alias("n_neg"),
     )
-    within_range = Window.partitionBy(*groups, "_range").orderBy("_score").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = ties.repartitionByRange(*groups, "_score").sortWithinPartitions(*groups, "_score")
+    runs = ordered.select(*groups, "n_pos", "n_neg")
     ranges = (
-        ties.repartitionByRange(*groups, "_score")
-        .withColumn("_range", F.spark_partition_id())
-        .withColumn("_up_to_here", F.sum("n_neg").over(within_range))
-        .groupBy(*groups, "_range")
-        .agg(
-            F.sum("n_pos").alias("n_pos"),
-            F.sum("n_neg").alias("n_neg"),
-            F.expr(f"sum(cast(n_pos AS {_PAIRS}) * (2 * _up_to_here - n_neg)) AS half_wins"),
-        )
+        runs.mapInArrow(_half_wins, runs.withColumn("half_wins", F.lit(None).cast(_PAIRS)).schema)
+        .groupBy(*groups, F.spark_partition_id().alias("_range"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_pos", "n_neg", "half_wins")))
     )
     totals = ranges.groupBy(*groups).agg(F.expr(_MERGE_RANGES).alias("_total")).select(*groups, "_total.*")
     auc = F.expr("try_divide(double(half_wins), 2D * n_pos * n_neg)")
     return totals.withColumn("auc", auc).drop("half_wins")
 
 
+def _half_wins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up each group's run of a sorted partition. A positive scores 2 per negative before it, and 1 per tie."""
+    last_group, negatives_so_far = None, 0
+    for batch in batches:
+        keys, n_pos, n_neg = batch.columns[:-2], batch["n_pos"].to_numpy(), batch["n_neg"].to_numpy()
+        begins = np.arange(len(batch)) == 0
+        for key in keys:
+            begins[1:] |= np.diff(key.dictionary_encode(null_encoding="encode").indices.to_numpy()) != 0
+        starts = np.flatnonzero(begins)
+        below = np.cumsum(n_neg) - n_neg
+        bases = below[starts]
+        bases[0] -= negatives_so_far * ([key[0].as_py() for key in keys] == last_group)
+        below -= bases[np.cumsum(begins) - 1]
+        last_group, negatives_so_far = [key[-1].as_py() for key in keys], below[-1] + n_neg[-1]
+
+        points = 2 * below + n_neg
+        exact = np.int64 if int(n_pos.sum()) * int(points.max()) < 2**63 else object
+        wins = [Decimal(int(total)) for total in np.add.reduceat(n_pos.astype(exact) * points.astype(exact), starts)]
+        sums = [np.add.reduceat(n_pos, starts), np.add.reduceat(n_neg, starts), pa.array(wins, pa.decimal128(38))]
+        yield pa.record_batch([*(key.take(starts) for key in keys), *sums], [*batch.schema.names, "half_wins"])
+
+
 def overall_auc(scores: DataFrame, score: str = "p") -> float | None:
     """The exact AUC of all rows as a number, or None without both classes."""
     return roc_auc(scores, score=score).first()["auc"]

@@ -51,7 +51,8 @@ class AlphaSearch:
 
 def with_labels(scores: DataFrame, labeled: DataFrame) -> DataFrame:
     """Long scores, each once however often it was delivered, with their line's ``sentiment`` if it has one."""
-    return scores.distinct().join(labeled.select("line_no", "sentiment"), "line_no", "left")
+    # One partitioning by line serves both the removal of copies and the join.
+    return scores.repartition("line_no").distinct().join(labeled.select("line_no", "sentiment"), "line_no", "left")
 
 
 def with_given_folds(examples: DataFrame, scores: DataFrame) -> DataFrame:
