@@ -1,8 +1,12 @@
-"""Cutting encoded reviews into padded batches for a neural model."""
+"""Cutting encoded reviews into padded batches for a neural model.
+
+Only line numbers are sorted; the ids are joined to their places afterwards. So the encoded rows are read twice, and
+should be stored by column.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError
@@ -16,9 +20,10 @@ def training_batches(
     """Every row once per ``epoch``, shuffled anew each time, and otherwise like :func:`scoring_batches`."""
     if epochs < 1:
         raise SettingsError(f"there must be at least one epoch, not {epochs}")
-    repeated = encoded.select(F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), "*")
+    repeated = encoded.select(F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), "line_no")
     repeated = repeated.withColumn("_key", shuffle_key(seed, F.col("epoch")))
-    return _padded_batches(repeated, ["_key", "line_no"], ["epoch"], batch_size, pad_id).drop("_key")
+    places = with_position(repeated, ["_key", "line_no"], ["epoch"])
+    return _padded_batches(encoded, places, ["epoch"], batch_size, pad_id)
 
 
 def scoring_batches(encoded: DataFrame, batch_size: int = 32, pad_id: int = 0) -> DataFrame:
@@ -26,17 +31,16 @@ def scoring_batches(encoded: DataFrame, batch_size: int = 32, pad_id: int = 0) -
 
     ``input_ids`` is padded to the longest row of its batch, and ``attention_mask`` marks the real ids.
     """
-    return _padded_batches(encoded, ["line_no"], [], batch_size, pad_id)
+    return _padded_batches(encoded, with_position(encoded.select("line_no"), ["line_no"]), [], batch_size, pad_id)
 
 
 def _padded_batches(
-    rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str], batch_size: int, pad_id: int
+    encoded: DataFrame, places: DataFrame, groups: Sequence[str], batch_size: int, pad_id: int
 ) -> DataFrame:
     if batch_size < 1:
         raise SettingsError(f"a batch must hold at least one row, not {batch_size}")
-    placed = with_position(rows, order, groups).select(
-        *rows.columns, F.expr(f"position div {batch_size} AS batch_no"), F.expr(f"int(position % {batch_size}) AS slot")
-    )
+    place = F.expr(f"position div {batch_size} AS batch_no"), F.expr(f"int(position % {batch_size}) AS slot")
+    placed = encoded.join(places, "line_no").select(*groups, *encoded.columns, *place)
     # Ranges of batches serve the window, and leave the rows in batch order for a writer.
     batch = [*groups, "batch_no"]
     ordered = placed.repartitionByRange(*batch).sortWithinPartitions(*batch, "slot")

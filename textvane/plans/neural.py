@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvane.errors import InputError, SettingsError
-from textvane.execution import concurrently, pin
+from textvane.execution import concurrently, pin, pin_columns
 from textvane.operators.auc import roc_auc
 from textvane.operators.batching import training_batches
 from textvane.operators.corpus import LABELED, bad_labels, examples_of
@@ -60,7 +60,7 @@ def classify_neural(
 
     def predict() -> tuple[DataFrame, str]:
         predictions = pin(scored(corpus.test).select("line_no", "id", F.col("p").alias("sentiment")))
-        return predictions, write_predictions(predictions, output or f"{artifacts}/predictions", job.single_file)
+        return predictions, write_predictions(predictions, output or f"{artifacts}/predictions.csv", job.single_file)
 
     def report_validation() -> None:
         if job.validate and job.valid_ratio:
@@ -98,7 +98,7 @@ def export_batches(
     encoder = load_encoder(spark, tokenizer, max_length)
     examples = encoder.encoded(examples_of(reviews)).drop("id", "truncated")
     encoded, _ = concurrently(
-        spark, [partial(pin, examples), partial(set_aside, bad_labels(reviews), quarantine, "bad_labels")]
+        spark, [partial(pin_columns, examples), partial(set_aside, bad_labels(reviews), quarantine, "bad_labels")]
     )
     batches = training_batches(encoded, epochs, batch_size, seed, encoder.pad_id)
     return spark.read.schema(batches.schema).parquet(publish_table(batches, output, partition_by="epoch"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textvane.execution import pin, scratch_folder
+from textvane.execution import pin_columns, scratch_folder
 from textvane.functions.scores import positive_probability
 from textvane.operators.batching import scoring_batches
 from textvane.operators.corpus import LABELED, TEST, UNLABELED
@@ -33,7 +33,7 @@ def export_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def pad_scoring_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test reviews in file order, as padded batches of 32 with attention masks."""
     encoded = load_encoder(spark).encoded(reviews(spark, data_dir, TEST)).select("line_no", "input_ids", "n_tokens")
-    return scoring_batches(pin(encoded)).select("line_no", "batch_no", "slot", "input_ids", "attention_mask")
+    return scoring_batches(pin_columns(encoded)).select("line_no", "batch_no", "slot", "input_ids", "attention_mask")
 
 
 def score_neural(spark: SparkSession, data_dir: str) -> DataFrame:
