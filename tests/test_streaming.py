@@ -12,10 +12,13 @@ from tests.comparing import assert_matches_sql, rows_of, sql_rows
 from textvane.execution import small_table
 from textvane.queries import evaluation_sql, neural_sql, streams, streams_sql
 from textvane.queries.inputs import saved_linear_models, stored_reviews
-from textvane.sources.growing_tables import UpsertTable
+from textvane.sources.filesystem import Location
+from textvane.sources.growing_tables import AppendTable, UpsertTable
+from textvane.sources.versions import Versions
 from textvane.streaming.jobs import Pace
 from textvane.streaming.reviews import WordCountTable, score_arriving_reviews, track_class_ratios
 from textvane.streaming.scores import (
+    PREDICTION_SCHEMA,
     blend_arriving_scores,
     blended_lines,
     keep_latest_predictions,
@@ -99,6 +102,34 @@ def test_lines_that_cannot_be_blended_are_reported(spark, tmp_path):
     assert rows_of(unblended_lines(table)) == [(2, "id_mismatch"), (3, "no_partner")]
 
 
+def test_a_blend_keeps_one_store_off_the_heap_and_logs_a_late_copy_no_more(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    for rows in ([("a", 1, "x", 0.0)], [("b", 1, "x", 1.0)], [("a", 1, "x", 0.0), ("b", 1, "x", 1.0)]):
+        small_table(spark, rows, PREDICTION_SCHEMA).write.mode("append").parquet(f"{tmp_path}/in")
+        job = blend_arriving_scores(spark, f"{tmp_path}/in", f"{tmp_path}/job", {"a": 3, "b": 1})
+        table = job.result()
+    assert rows_of(table) == [(1, "x", None, "no_partner"), (1, "x", 0.25, "ok")]
+    (store,) = job.queries[0].lastProgress.stateOperators
+    assert any(name.startswith("rocksdb") for name in store.customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_write_looks_at_few_of_the_earlier_ones(spark, tmp_path, monkeypatch):
+    versions, listed, children = Versions(spark, str(tmp_path)), [], Location.children
+    for number in range(70):
+        with versions.publish(f"batch-{number}"):
+            pass
+
+    def counting(location):
+        listed.extend(children(location))
+        return children(location)
+
+    monkeypatch.setattr(Location, "children", counting)
+    table = AppendTable(spark, str(tmp_path), "id long")
+    assert table.write(spark.range(1), "70") and not table.write(spark.range(1), "3")
+    assert len(listed) < 20
+
+
 def test_the_newest_call_wins_in_any_arrival_order(spark, awkward_dir, run_with_a_crash):
     job, table = run_with_a_crash("neural_logits", lambda *paths: keep_latest_predictions(spark, *paths, FILE_BY_FILE))
     assert_matches_sql(table, awkward_dir, streams_sql.STREAM_LATEST_PREDICTIONS)

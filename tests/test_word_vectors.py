@@ -19,7 +19,7 @@ from textvane.operators.word_vectors import (
     CONTEXT_COUNTS,
     SKIP_GRAM,
     VectorSettings,
-    context_profiles,
+    context_weights,
     learn_word_vectors,
 )
 from textvane.plans.settings import JobSettings
@@ -28,7 +28,7 @@ from textvane.queries import inputs, text_sql, vectors, vectors_sql
 from textvane.sources.tables import read_table
 from textvane.sources.vector_store import fetch_word_vectors
 
-SMALL = VectorSettings(size=4, epochs=1, contexts=64)
+SMALL = VectorSettings(size=4, epochs=1, projection=63)
 
 
 def cosines(rows):
@@ -60,9 +60,25 @@ def test_words_in_like_contexts_get_like_vectors(spark, small_dir):
 
 def test_contexts_weigh_less_with_distance_and_end_with_the_sentence(spark):
     sentences = sentence_rows(spark, ["a b c d", "a b", "alone", "alone", "once"]).repartition(3)
-    profiles = context_profiles(sentences, VectorSettings(window=2)).collect()
-    weights = {row.word: (row.occurrences, sorted(weight for _, weight in row.profile)) for row in profiles}
-    assert weights == {"a": (2, [1, 2, 4]), "b": (2, [1, 2, 2, 4]), "alone": (2, [2])}
+    names = dict(sentences.selectExpr("explode(words) AS word").selectExpr("xxhash64(word)", "word").collect())
+    weights = {(names[key], names[other]): weight for key, other, weight in context_weights(sentences, 2).collect()}
+    assert {pair: weight for pair, weight in weights.items() if pair[0] in ("a", "b", "alone")} == {
+        ("a", "b"): 4, ("a", "c"): 1, ("b", "a"): 4, ("b", "c"): 2, ("b", "d"): 1, ("alone", "alone"): 6
+    }
+
+
+def test_groups_with_tens_of_thousands_of_context_words_each_stay_apart(spark):
+    sentences = spark.range(4 * 30_000).selectExpr(
+        "array('left' || id % 4, 'context' || id, 'right' || id % 4) AS words"
+    )
+
+    def learned(partitions):
+        table = learn_word_vectors(sentences.repartition(partitions), VectorSettings(size=8, window=1))
+        return np.array([embedding for _, _, embedding in rows_of(table)])
+
+    same_group = cosines(np.tile(np.eye(4), (2, 1)))
+    np.testing.assert_allclose(cosines(learned(8)), same_group, atol=0.12)
+    np.testing.assert_allclose(cosines(learned(3)), cosines(learned(8)), atol=1e-4)
 
 
 @pytest.mark.parametrize("method", [CONTEXT_COUNTS, SKIP_GRAM])
@@ -100,7 +116,7 @@ def test_the_store_reuses_only_finished_entries_for_the_same_text_and_settings(s
         return fetch_word_vectors(rows, settings, str(tmp_path)).reused
 
     assert not reused(reviews)
-    (marker,) = Path(tmp_path).glob("*/_published/0*")
+    (marker,) = Path(tmp_path).glob("*/_published/0*/0*")
     marker.unlink()
     assert not reused(reviews)
     assert reused(reviews.orderBy("review").repartition(3))

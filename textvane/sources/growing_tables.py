@@ -23,7 +23,7 @@ class AppendTable:
 
     def has(self, batch: str) -> bool:
         """Whether the batch of that name has been written."""
-        return any(version.label == f"batch-{batch}" for version in self._versions.published())
+        return self._versions.has(f"batch-{batch}")
 
     def write(self, rows: DataFrame, batch: str) -> bool:
         """Add a batch, unless one of that name is already in. Returns whether it was added."""
@@ -35,7 +35,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now."""
-        return self._read([version.path for version in self._versions.published()])
+        return self._read([version.path for version in self._versions.newest_first()])
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -76,6 +76,9 @@ class UpsertTable(AppendTable):
 
     def _live_folders(self) -> list[str]:
         """The last snapshot, if any, and the batches after it."""
-        versions = self._versions.published()
-        start = max((place for place, version in enumerate(versions) if version.label == _SNAPSHOT), default=0)
-        return [version.path for version in versions[start:]]
+        folders = []
+        for version in self._versions.newest_first():
+            folders.insert(0, version.path)
+            if version.label == _SNAPSHOT:
+                break
+        return folders

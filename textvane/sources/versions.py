@@ -3,9 +3,12 @@
 Every write goes to a new numbered folder below the output's path and counts only once a marker for it
 exists. Readers take the newest marked folder. So a rerun replaces the earlier output in one step, a stopped
 run leaves the earlier output intact, and a mistyped path can destroy nothing.
+
+Markers are numbered without gaps, so the newest is found by bisection, and none but a full read lists them all.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textvane.sources.filesystem import Location
 
-_MARKERS = "_published"
+_MARKERS, _CLAIMS = "_published", "_labels"
 
 
 class Version(NamedTuple):
@@ -31,26 +34,44 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.root = Location(spark, str(path))
 
-    def published(self) -> list[Version]:
-        """All finished writes, oldest first."""
-        if self.root.is_file():
-            return []
-        markers = (name.partition("_") for name in (self.root / _MARKERS).children())
-        return [Version((self.root / folder).path, unquote(label)) for folder, _, label in markers]
+    def newest_first(self) -> Iterator[Version]:
+        """The finished writes, looked up only as far as they are asked for."""
+        return map(self._version, range(self._count(), 0, -1))
 
     def latest(self) -> str | None:
         """The folder of the newest finished write, if there is one."""
-        versions = self.published()
-        return versions[-1].path if versions else None
+        return next((version.path for version in self.newest_first()), None)
+
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
+        claimed = (self._version(int(number)) for number in self._claims(label).children())
+        return any(version and version.label == label for version in claimed)
 
     @contextmanager
     def publish(self, label: str = "") -> Iterator[str]:
         """Yield a new folder to write to, and mark it as finished if the block ends without an error."""
-        markers = self.root / _MARKERS
-        number = max((int(name.partition("-")[0]) for name in markers.children()), default=0) + 1
-        folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        number = f"{self._count() + 1:08d}"
+        folder = f"{number}-{uuid.uuid4().hex[:8]}"
         yield (self.root / folder).path
-        (markers / f"{folder}_{quote(label, safe='')}").write_text("")
+        if label and not (self._claims(label) / number).exists():
+            (self._claims(label) / number).write_text("")
+        (self.root / _MARKERS / number / f"{folder}_{quote(label, safe='')}").write_text("")
+
+    def _claims(self, label: str) -> Location:
+        """Where the numbers are noted under which a write with this label was about to finish."""
+        return self.root / _CLAIMS / quote(label, safe="")
+
+    def _version(self, number: int) -> Version | None:
+        markers = (name.partition("_") for name in (self.root / _MARKERS / f"{number:08d}").children())
+        return next((Version((self.root / folder).path, unquote(label)) for folder, _, label in markers), None)
+
+    def _count(self) -> int:
+        if self.root.is_file():
+            return 0
+        beyond = 1
+        while self._version(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self._version(number))
 
 
 def current_path(spark: SparkSession, path: str) -> str:

@@ -1,10 +1,13 @@
 """Starting and finishing streaming jobs.
 
 A job keeps its checkpoints, its result table and its quarantine together in one folder. Starting it again
-with the same folder resumes it, and no row is lost or counted twice.
+with the same folder resumes it, and no row is lost or counted twice. State lives in RocksDB, off the heap,
+unless the session names another store.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from textvane.sources.growing_tables import AppendTable, UpsertTable
 from textvane.sources.tables import stream_table
 
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+_START_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -74,4 +86,19 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger)
-        self.queries.append(writer.start())
+        with _state_defaults(self.spark):
+            self.queries.append(writer.start())
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the defaults need to hold only that long."""
+    with _START_LOCK:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError
-from textvane.functions.scores import is_finite, positive_probability
+from textvane.functions.scores import added, is_finite, nan_to_null, positive_probability
 from textvane.operators.alignment import ID_MISMATCH, OK, REFUSALS
 from textvane.operators.auc import approximate_auc
 from textvane.operators.corpus import examples_of
+from textvane.sources.versions import publish_table
 from textvane.streaming.jobs import Pace, StreamJob
 
 PREDICTION_SCHEMA = "file_name string, line_no long, id string, sentiment double"
@@ -29,30 +30,28 @@ def blend_arriving_scores(
     """Append each line's weighted mean as soon as all files in ``weights`` have delivered that line.
 
     The table logs every change of a line's ``status``; read it with :func:`blended_lines` and
-    :func:`unblended_lines`. One aggregation by line serves any number of files, and a score that is
-    delivered again counts once.
+    :func:`unblended_lines`. The only state is one aggregation by line, which keeps each file's first delivery. So a
+    score that is delivered again changes nothing and is not logged.
     """
     total = sum(weights.values())
     if not total or not math.isfinite(total):
         raise SettingsError(REFUSALS["bad_weights"])
-    shares = F.create_map(*(F.lit(part) for name, weight in weights.items() for part in (name, weight / total)))
 
     job = StreamJob(spark, folder, pace, "line_no long, id string, sentiment double, status string")
     scores = job.read(source, PREDICTION_SCHEMA).where(F.col("file_name").isin(list(weights)))
-    lines = (
-        scores.dropDuplicates(["file_name", "line_no"])
-        .withColumn("share", shares[F.col("file_name")])
-        .groupBy("line_no")
-        .agg(
-            F.expr("min(id) AS id"),
-            F.expr("nanvl(sum(share * coalesce(sentiment, double('nan'))), NULL) AS sentiment"),
-            F.expr(
-                f"""CASE WHEN min(id) != max(id) THEN '{ID_MISMATCH}'
-                WHEN count(*) < {len(weights)} THEN '{NO_PARTNER}' ELSE '{OK}' END AS status"""
-            ),
-        )
+    # In a stream, the current time is that of the micro-batch, also when the batch is replayed.
+    scores = scores.withColumn("delivery", F.struct(F.current_timestamp().alias("arrived"), "id", "sentiment"))
+    first_deliveries = (F.min(F.when(F.col("file_name") == name, F.col("delivery"))) for name in weights)
+    lines, files = scores.groupBy("line_no").agg(F.array(*first_deliveries).alias("files")), F.col("files")
+    changed = lines.where(F.array_contains(files["arrived"], F.current_timestamp()))
+    status = (
+        F.when(F.array_min(files["id"]) != F.array_max(files["id"]), ID_MISMATCH)
+        .when(F.exists(files, F.isnull), NO_PARTNER)
+        .otherwise(OK)
     )
-    return job.write(lines.withColumn("sentiment", F.expr(f"IF(status = '{OK}', sentiment, NULL)")))
+    mean = added(weight / total * files[place]["sentiment"] for place, weight in enumerate(weights.values()))
+    blend = {"id": F.array_min(files["id"]), "sentiment": F.when(status == OK, nan_to_null(mean)), "status": status}
+    return job.write(changed.withColumns(blend).drop("files"))
 
 
 def blended_lines(table: DataFrame) -> DataFrame:
@@ -90,11 +89,12 @@ def track_model_auc(
 ) -> StreamJob:
     """Keep exact class counts and a close estimate of the AUC for each model and fold.
 
-    A score that is delivered again counts once. Beyond the keys seen so far, the state is two quantile
-    sketches per model and fold, so a micro-batch never reads earlier scores.
+    A score that is delivered again counts once. Beyond the keys of the usable scores so far, the state is two
+    quantile sketches per model and fold. A micro-batch reads no earlier scores, and only a narrow copy of the labels.
     """
     schema = "model_name string, fold int, n_pos long, n_neg long, auc double"
     job = StreamJob(spark, folder, pace, schema, keys=("model_name", "fold"))
-    scores = job.read(source, HELD_OUT_SCHEMA).where(is_finite(F.col("p"))).dropDuplicates(["line_no", "model_name"])
-    with_labels = scores.join(examples_of(labeled).select("line_no", "sentiment"), "line_no")
-    return job.write(approximate_auc(with_labels, ["model_name", "fold"]))
+    labels = examples_of(labeled).select("line_no", F.col("sentiment").cast("byte")).sortWithinPartitions("line_no")
+    labels = spark.read.schema(labels.schema).parquet(publish_table(labels, f"{folder}/labels"))
+    usable = job.read(source, HELD_OUT_SCHEMA).where(is_finite(F.col("p"))).join(labels, "line_no")
+    return job.write(approximate_auc(usable.dropDuplicates(["line_no", "model_name"]), ["model_name", "fold"]))
