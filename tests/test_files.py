@@ -9,12 +9,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import rows_of, sql_rows
 from textvane.cli import main
 from textvane.errors import InputError
 from textvane.execution import small_table
 from textvane.plans.blend import blend_files
 from textvane.plans.classify import classify_delivery
+from textvane.queries import blends, blends_sql
 from textvane.sources.lines import read_lines
 from textvane.sources.predictions import (
     read_prediction_folder,
@@ -49,11 +50,11 @@ def two_files(write):
     return [first, write("b.csv", ["id,sentiment,note", "r1,0.2", "", '"r2",0.9,x', "r3,0.3", "r4,0.0"], "\r\n")]
 
 
-def written_rows(spark, path):
-    """The data rows of an output, read piece by piece without Spark."""
+def written_rows(*files):
+    """The data rows of ordinary files, read without Spark or the library."""
     rows = []
-    for piece in sorted(Path(current_path(spark, str(path))).glob("*.csv")):
-        with piece.open(newline="") as file:
+    for name in files:
+        with open(name, newline="", encoding="utf-8") as file:
             header, *data = csv.reader(file)
         assert header == ["id", "sentiment"]
         rows += [(id_, float(score) if score else None) for id_, score in data]
@@ -115,6 +116,31 @@ def test_optional_inputs_may_be_absent_or_without_text(spark, tmp_path, write):
     assert rows_of(corpus.labeled)[0] == (2, "0_1", 0, "A dull film")
 
 
+def test_a_parquet_table_is_read_whatever_its_name(spark, tmp_path):
+    table = small_table(spark, [(1, "a", 1, "good")], "line_no long, id string, sentiment int, review string")
+    table.write.partitionBy("sentiment").parquet(f"{tmp_path}/reviews")
+    corpus = load_corpus(spark, *[f"{tmp_path}/reviews"] * 3)
+    assert [rows_of(part.select("line_no", "review")) for part in corpus.parts().values()] == [[(1, "good")]] * 3
+
+
+@pytest.mark.parametrize("content", [b"", b"ORC\x00\x01\xff\n", b'{"review": "good"}\n', b"id,review\n1,good\n"])
+def test_an_optional_input_that_cannot_be_read_is_an_error(spark, tmp_path, write, content):
+    (tmp_path / "extra").write_bytes(content)
+    with pytest.raises(InputError, match="neither a Parquet table nor"):
+        load_corpus(spark, write("l.tsv", TRAINING_LINES), unlabeled=str(tmp_path / "extra"))
+
+
+def test_every_delivered_file_is_read_or_quarantined(spark, tmp_path, write):
+    for name in ("a.csv", "_b.csv", ".hidden"):
+        write(f"in/{name}", ["id,sentiment", f"{name},1"])
+    for name in ("empty.csv", "_SUCCESS"):
+        write(f"in/{name}", [])
+    found = read_prediction_folder(spark, str(tmp_path / "in"), str(tmp_path))
+    assert rows_of(found) == [("_b.csv", 2, "_b.csv", 1), ("a.csv", 2, "a.csv", 1)]
+    assert quarantined(spark, tmp_path / "prediction_lines") == [("empty.csv", 1, "refused_file")]
+    assert read_lines(spark, str(tmp_path / "in" / "_b.csv"), "named").count() == 2
+
+
 def test_a_faulty_review_file_is_an_error_without_a_quarantine(spark, write):
     with pytest.raises(InputError, match="lacks .* id"):
         read_reviews(spark, write("no_id.tsv", ["review", "text"]), "test")
@@ -130,25 +156,55 @@ def test_labels_of_other_types_are_not_bent_into_valid_ones(spark):
     assert rows_of(reviews.select("line_no", "sentiment")) == [(1, 1), (2, None), (3, None)]
 
 
-def test_pieces_are_in_order_and_a_second_write_replaces_the_first(spark, tmp_path, many_partitions):
+def scattered(spark, n):
+    return spark.range(n).selectExpr(f"(id * 7) % {n} AS line_no", "string(line_no) AS id", "line_no / 499 AS sentiment")
+
+
+def test_a_shorter_second_write_leaves_one_ordinary_file_with_only_its_rows(spark, tmp_path, many_partitions):
     output = tmp_path / "new" / "folder" / "out.csv"
-    predictions = spark.range(500).selectExpr(
-        "(id * 7) % 500 AS line_no", "string(line_no) AS id", "line_no / 499 AS sentiment"
-    )
-    write_predictions(predictions.limit(3), str(output))
-    folder = write_predictions(predictions, str(output))
-    assert len(list(Path(folder).glob("*.csv"))) > 1
-    assert written_rows(spark, output) == [(str(n), n / 499) for n in range(500)]
+    for n in (500, 3, 0):
+        assert write_predictions(scattered(spark, n), str(output)) == str(output)
+        assert written_rows(output) == [(str(line), line / 499) for line in range(n)]
+        assert spark.read.csv(str(output), header=True).count() == n and list(output.parent.iterdir()) == [output]
+
+
+def test_a_folder_is_refused_as_the_file_and_left_alone(spark, tmp_path, write):
+    kept = Path(write("out.csv/notes.txt", ["mine"]))
+    with pytest.raises(InputError, match="is a folder"):
+        write_predictions(scattered(spark, 3), str(kept.parent))
+    with pytest.raises(InputError, match="is a folder"):
+        write_prediction_files(scattered(spark, 3).selectExpr("*", "'out.csv' AS file_name"), str(tmp_path))
+    assert list(kept.parent.iterdir()) == [kept] and kept.read_text() == "mine\n"
+
+
+def test_pieces_are_in_order_and_a_second_write_replaces_the_first(spark, tmp_path, many_partitions):
+    write_predictions(scattered(spark, 3), str(tmp_path), single_file=False)
+    folder = write_predictions(scattered(spark, 500), str(tmp_path), single_file=False)
+    pieces = sorted(Path(folder).glob("*.csv"))
+    assert len(pieces) > 1 and folder == current_path(spark, str(tmp_path))
+    assert written_rows(*pieces) == [(str(n), n / 499) for n in range(500)]
 
 
-def test_single_files_on_request_and_null_ids_stay_null(spark, tmp_path, many_partitions):
-    rows = [(name, n, id_, n / 3) for name in ("a.csv", "b.csv") for n, id_ in enumerate([None, "", "x", "y"], 1)]
+@pytest.mark.parametrize("single_file", [True, False])
+def test_any_name_and_id_come_back_and_null_ids_stay_null(spark, tmp_path, many_partitions, single_file):
+    names, ids = ("", ".a", "_b.csv", "c/d.csv", "e f+%.csv"), [None, "", 'x\n\n"y\r\n', "y"]
+    rows = [(name, n, id_, n / 3) for name in names[not single_file :] for n, id_ in enumerate(ids, 1)]
     predictions = small_table(spark, rows, "file_name string, line_no long, id string, sentiment double")
-    folder = write_prediction_files(predictions, str(tmp_path), single_file=True)
-    assert len(list(Path(folder).glob("*/*.csv"))) == 2
+    write_prediction_files(predictions, str(tmp_path), single_file)
     assert rows_of(read_written_predictions(spark, str(tmp_path))) == rows
 
 
+def test_published_files_hold_nothing_of_their_drafts(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(blends, "scratch_folder", lambda *_: str(tmp_path))
+    records = rows_of(blends.publish_prediction_files(spark, awkward_dir))
+    expected = sql_rows(awkward_dir, f"FROM ({blends_sql.WRITE_PREDICTIONS}) WHERE '/' NOT IN file_name ORDER BY 1, 2")
+    files = sorted(tmp_path.iterdir())
+    assert written_rows(*files) == [row[2:] for row in expected]
+    assert [(path, row_no, *fields) for path, row_no, _, *fields in records if row_no] == expected
+    assert {row[1:] for row in records if row[1] == 0} == {(0, "id,sentiment", None, None)}
+    assert "".join(f"{row[2]}\n" for row in records).encode() == b"".join(file.read_bytes() for file in files)
+
+
 @pytest.mark.parametrize(
     ("method", "expected"),
     [
@@ -160,7 +216,7 @@ def test_single_files_on_request_and_null_ids_stay_null(spark, tmp_path, many_pa
 def test_files_are_blended_into_a_file(spark, tmp_path, two_files, method, expected):
     blend = blend_files(spark, two_files, str(tmp_path / "out.csv"), method, [3, 1])
     assert blend.shares == [0.75, 0.25]
-    assert written_rows(spark, tmp_path / "out.csv") == [
+    assert written_rows(tmp_path / "out.csv") == [
         (f"r{n}", pytest.approx(p, abs=1e-6)) for n, p in enumerate(expected, 1)
     ]
 
@@ -188,7 +244,7 @@ def test_a_delivery_is_classified_in_file_order(spark, tmp_path, write):
     write("in/test_2.tsv", TEST_LINES)
     write("in/test_10.tsv", ["review\tid", "great\tfirst"])
     result = classify_delivery(spark, str(tmp_path / "in"), artifacts=str(tmp_path / "job"), mode="tfidf_word")
-    decisions = [(id_, p > 0.5) for id_, p in written_rows(spark, result.output)]
+    decisions = [(id_, p > 0.5) for id_, p in written_rows(result.output)]
     assert decisions == [("first", True), ("b", True), ("a", False)]
     assert (result.report.value("bad_labels"), result.report.value("holdout_auc", "tfidf_word")) == (1, 1)
 
@@ -204,9 +260,9 @@ def test_the_commands_train_predict_and_blend(spark, tmp_path, write):
     for command in (
         f"classify --labeled {labeled} --test {test} --artifacts {tmp_path} --output {tmp_path}/1.csv "
         "--mode nbsvm_char --nb-characters 2-3 --no-use-unlabeled",
-        f"predict --model {tmp_path}/models/nbsvm_char --test {test} --output {tmp_path}/2.csv --single-file",
+        f"predict --model {tmp_path}/models/nbsvm_char --test {test} --output {tmp_path}/2.csv",
         f"blend --inputs {tmp_path}/1.csv {tmp_path}/2.csv --weights 2 1 --method rank_mean --output {tmp_path}/3.csv",
     ):
         assert main(command.split()) == 0
-    assert written_rows(spark, tmp_path / "3.csv") == [("b", 1.0), ("a", 0.0)]
+    assert written_rows(tmp_path / "3.csv") == [("b", 1.0), ("a", 0.0)]
     assert main(f"classify --labeled {labeled} --artifacts {tmp_path} --mode stack".split()) == 1

@@ -14,7 +14,7 @@ from textvane.operators.alignment import MEAN, OK, REFUSALS, check_requests
 from textvane.operators.blending import blend_by_line
 from textvane.operators.ordering import with_position
 from textvane.sources.lines import REFUSED_FILE, read_lines
-from textvane.sources.predictions import parse_prediction_lines, write_prediction_files, write_predictions
+from textvane.sources.predictions import check_output, parse_prediction_lines, write_prediction_files, write_predictions
 from textvane.sources.versions import publish_table
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def blend_files(
     output: str,
     method: str = MEAN,
     weights: Sequence[float] | None = None,
-    single_file: bool = False,
+    single_file: bool = True,
 ) -> Blend:
     """Blend prediction files that list the same ids in the same order, and write the result.
 
@@ -45,7 +45,8 @@ def blend_files(
     paths = [str(path) for path in inputs]
     if not paths:
         raise InputError(REFUSALS["no_inputs"])
-    predictions = _read_inputs(spark, list(dict.fromkeys(paths)))
+    check_output(spark, output, single_file)
+    predictions = read_prediction_inputs(spark, list(dict.fromkeys(paths)))
     request = small_table(
         spark,
         [(0, method, paths, weights and list(weights))],
@@ -69,7 +70,7 @@ def review_requests(requests: DataFrame, predictions: DataFrame, report: str) ->
 
 
 def serve_requests(
-    requests: DataFrame, predictions: DataFrame, method: str, output: str, report: str, single_file: bool = False
+    requests: DataFrame, predictions: DataFrame, method: str, output: str, report: str, single_file: bool = True
 ) -> DataFrame:
     """Serve all acceptable requests of one method together, and write ``request_<id>.csv`` for each.
 
@@ -81,7 +82,7 @@ def serve_requests(
     return blended
 
 
-def _read_inputs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_prediction_inputs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The predictions in files that are named by their paths. Any fault in a file is an error."""
     files = concurrently(spark, [partial(read_lines, spark, path, path) for path in paths])
     parsed = parse_prediction_lines(reduce(DataFrame.unionByName, files))

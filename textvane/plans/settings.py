@@ -18,9 +18,8 @@ STACK = "stack"
 MODES = (*SINGLE_MODES, *PAIR_MODES, STACK)
 DEFAULT_STACK = ("tfidf_both_c2", "tfidf_both_c8", "tfidf_word13", "tfidf_char36", "nbsvm_both")
 
-# The penalty of the models that stop early, and the iterations of those with a hinge loss.
+# The penalty of the models that stop early.
 LIGHT_PENALTY = 1e-5
-HINGE_ITERATIONS = 30
 
 
 @dataclass(frozen=True)
@@ -38,8 +37,8 @@ class JobSettings:
     ``mode`` is one base model, a pair of them mixed by ``alpha`` (the first one's weight), or a ``stack`` of
     ``stack_models``. ``cv_folds`` above 1 adds cross-validation to a single model, moves the search for a
     pair's weight from the holdout to out-of-fold scores, and is required for a stack. Class-ratio models stop
-    after ``nb_max_iter`` iterations unless ``nb_converge`` has them trained to the end with ``nb_c``.
-    ``own_presets`` adds base models under new names, or replaces built-in ones.
+    after ``nb_max_iter`` iterations unless ``nb_converge`` has them trained to the end with ``nb_c``, and hinge-loss
+    models after ``svm_max_iter``. ``own_presets`` adds base models under new names, or replaces built-in ones.
     """
 
     mode: str = WORD_VECTORS
@@ -57,12 +56,13 @@ class JobSettings:
     nb_max_iter: int = 20
     nb_converge: bool = False
     nb_c: float = 4.0
+    svm_max_iter: int = 30
     vectors: VectorSettings = VectorSettings()
     use_unlabeled: bool = True
     max_train_rows: int = 0
     max_test_rows: int = 0
     max_unlabeled_rows: int = 0
-    single_file: bool = False
+    single_file: bool = True
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -89,8 +89,8 @@ class JobSettings:
     def all_presets(self, tfidf_c: float = 4.0) -> dict[str, Preset]:
         """Every built-in base model, by name."""
         logistic = Learner(c=tfidf_c)
-        hinge = Learner(HINGE, penalty=LIGHT_PENALTY, max_iter=HINGE_ITERATIONS)
-        on_ratios = Learner(penalty=LIGHT_PENALTY, max_iter=self.nb_max_iter)
+        hinge = Learner(HINGE, penalty=LIGHT_PENALTY, max_iter=self.svm_max_iter, stop_early=True)
+        on_ratios = Learner(penalty=LIGHT_PENALTY, max_iter=self.nb_max_iter, stop_early=True)
         if self.nb_converge:
             # These features are not scaled to unit length, so an error in the weights counts for more.
             on_ratios = Learner(c=self.nb_c, tolerance=1e-6)
@@ -130,4 +130,4 @@ class NeuralSettings:
     seed: int = DEFAULT_SEED
     max_train_rows: int = 0
     max_test_rows: int = 0
-    single_file: bool = False
+    single_file: bool = True

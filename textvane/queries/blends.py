@@ -1,12 +1,13 @@
 """Checking, ranking, blending and writing the prediction files in ``submission_rows``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textvane.execution import scratch_folder
 from textvane.operators import blending
 from textvane.operators.alignment import LOGIT_MEAN, MEAN, OK, RANK_MEAN, check_requests, compare_files
 from textvane.plans.blend import review_requests, serve_requests
-from textvane.sources.predictions import read_written_predictions, write_prediction_files
+from textvane.sources.predictions import is_plain_name, read_records, read_written_predictions, write_prediction_files
 from textvane.sources.tables import read_table
 
 
@@ -61,6 +62,15 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_written_predictions(spark, output)
 
 
+def publish_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each prediction table as one file, over a longer draft of it, and show every record that is stored."""
+    predictions = read_table(spark, data_dir, "submission_rows").where(is_plain_name(F.col("file_name")))
+    folder = scratch_folder(spark, "published")
+    for content in (predictions.union(predictions), predictions):
+        write_prediction_files(content, folder)
+    return read_records(spark, folder).withColumnRenamed("file_name", "path")
+
+
 def _serve(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
     folder = scratch_folder(spark, "blends")
     return serve_requests(*_requests_and_predictions(spark, data_dir), method, f"{folder}/output", f"{folder}/report")

@@ -1,13 +1,17 @@
 """The few direct file operations that Spark's readers and writers lack, through Hadoop's file systems."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 2**20
+
 
 def hadoop_path(spark: SparkSession, name: str) -> tuple:
     """Hadoop's file system and path objects for a path or URI."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -48,15 +52,33 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def read_bytes(self) -> bytes:
-        """The content of a small file."""
+    def entries(self) -> Iterator[tuple[str, int | None]]:
+        """Each name in a folder with the size of that file, or None if it is a folder itself."""
+        system, path = self._resolve()
+        for status in system.listStatus(path):
+            yield status.getPath().getName(), status.getLen() if status.isFile() else None
+
+    def first_data_file(self) -> "Location | None":
+        """This file, or some file below this folder that is not empty, hidden or a writer's bookkeeping."""
+        if self.is_file():
+            return self
+        names = (name for name, size in self.entries() if size != 0 and not name.startswith((".", "_")))
+        return next(filter(None, ((self / name).first_data_file() for name in names)), None)
+
+    def read_bytes(self, limit: int | None = None) -> bytes:
+        """The content of a small file, or at most ``limit`` bytes from the start of any."""
         system, path = self._resolve()
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        """Create the folder, and any missing ones above it."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+
     def write_text(self, text: str) -> None:
         """Create a small file, and any missing folders. An existing file is an error."""
         system, path = self._resolve()
@@ -66,5 +88,25 @@ class Location:
         finally:
             stream.close()
 
+    def write_joined(self, start: bytes, parts: Iterable["Location"]) -> None:
+        """Write some bytes and then those of other files as this one file, over any earlier content.
+
+        Missing folders are created. The bytes pass through a fixed buffer, and no checksum file is left beside them.
+        """
+        system, path = self._resolve()
+        while is_instance_of(self.spark.sparkContext._gateway, system, "org.apache.hadoop.fs.FilterFileSystem"):
+            system = system.getRawFileSystem()
+        target = system.create(path, True)
+        try:
+            target.write(start)
+            for part_system, part_path in map(Location._resolve, parts):
+                source = part_system.open(part_path)
+                try:
+                    self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
+                finally:
+                    source.close()
+        finally:
+            target.close()
+
     def _resolve(self):
         return hadoop_path(self.spark, self.path)

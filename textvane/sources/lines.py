@@ -5,12 +5,14 @@ order. Large files are read in parallel splits; only each split's line count is
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textvane.errors import InputError
-from textvane.execution import broadcast_if_small, pin_columns
+from textvane.execution import Scratch, broadcast_if_small, pin_columns, small_table
 from textvane.sources.filesystem import Location
 from textvane.sources.tables import spread
 from textvane.sources.versions import current_path
@@ -19,6 +21,7 @@ ACCEPTED, BLANK, HEADER, REFUSED_FILE = "accepted", "blank", "header", "refused_
 
 # These rows hold paths or header lines, so fewer of them fit than of bare keys.
 _MAX_BROADCAST_FILES = 200_000
+_LINE_SCHEMA = "piece string, line string, file_name string, file_line long, is_header boolean"
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,40 @@ def read_lines(spark: SparkSession, path: str, file_name: str | None = None) ->
 
     Returns ``file_name``, ``file_line`` (the header being 1), ``is_header``, ``header`` and ``line``.
     """
-    path = existing_path(spark, path)
-    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = number_rows(scanned, [_without_return("value").alias("line")], path, file_name)
+    lines = raw_lines(spark, path, file_name).withColumn("line", _without_return("line"))
     return _with_headers(lines, "piece").drop("piece")
 
 
+def raw_lines(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
+    """Like :func:`read_lines`, with each line's ``piece`` in place of its header, and carriage returns kept.
+
+    Every file counts, except those in a folder that are hidden by a leading dot, and ``_SUCCESS``. A file without a
+    byte has one empty line. Spark's readers skip names that start with ``_``, so those files are read from copies.
+    """
+    source = Location(spark, existing_path(spark, path))
+    if source.is_file():
+        entries = [(source.children()[0], source.size(), source)]
+    elif file_name is None:
+        listed = source.entries()
+        entries = [(name, size, source / name) for name, size in listed if name != "_SUCCESS" and name[0] != "."]
+    else:
+        entries = []
+    parts = [_number_lines(spark, source.path, file_name)]
+    if skipped := [(name, file) for name, size, file in entries if size and name.startswith(("_", "."))]:
+        copies = Location(spark, Scratch(spark, "delivered").new_path())
+        for name, file in skipped:
+            (copies / escaped_name(name) / f"copy{name}").write_joined(b"", [file])
+        parts.append(_number_lines(spark, copies.path, file_name))
+    if empty := [(file.path, "", file_name or name, 1, True) for name, size, file in entries if size == 0]:
+        parts.append(small_table(spark, empty, _LINE_SCHEMA))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def escaped_name(file_name: str) -> str:
+    """A name that is safe in any folder, and that the readers here turn back into ``file_name``."""
+    return f"file_name={quote(file_name, safe='')}"
+
+
 def stored_lines(table: DataFrame) -> DataFrame:
     """The same for files that are kept as rows of ``file_name``, ``line_no`` and ``raw_line``.
 
@@ -94,16 +125,16 @@ def existing_path(spark: SparkSession, path: str) -> str:
     return current_path(spark, path)
 
 
-def number_rows(scanned: DataFrame, columns: list[Column | str], path: str, file_name: str | None = None) -> DataFrame:
-    """Add ``file_name``, ``piece``, ``file_line`` and ``is_header`` to columns of a scan of the files at ``path``."""
-    rows = scanned.select(
-        *columns,
+def _number_lines(spark: SparkSession, path: str, file_name: str | None) -> DataFrame:
+    """The lines that Spark's reader finds at ``path``, with the columns of ``_LINE_SCHEMA``."""
+    rows = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("piece"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
     )
     rows = pin_columns(spread(rows, path, ["_row"]))
-    name = _file_name(Location(rows.sparkSession, path), file_name)
+    name = _file_name(Location(spark, path), file_name)
     in_file_order = Window.partitionBy("file_name").orderBy(F.length("piece"), "piece", "_split")
     splits = (
         rows.groupBy("piece", "_split")

@@ -1,11 +1,23 @@
-"""Prediction files: CSV with the header ``id,sentiment`` and one line per review, in input order."""
+"""Prediction files: CSV with the header ``id,sentiment`` and one line per review, in input order.
 
-from pyspark.sql import DataFrame, SparkSession
+Predictions are sorted and formatted in parallel, as pieces. By default the pieces' bytes are then joined into one
+ordinary file at exactly the named path, over any earlier file there. An output too large for one file stays in
+pieces, as a new version below its path.
+"""
+
+from functools import partial
+from urllib.parse import unquote as unescape
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from textvane.errors import InputError
+from textvane.execution import Scratch, concurrently, pin_columns
 from textvane.functions.scores import nan_to_null
 from textvane.functions.text import unquote
-from textvane.sources.lines import ParsedLines, existing_path, number_rows, read_lines
+from textvane.operators.ordering import with_position
+from textvane.sources.filesystem import Location
+from textvane.sources.lines import ParsedLines, escaped_name, raw_lines, read_lines
 from textvane.sources.quarantine import set_aside
 from textvane.sources.versions import Versions
 
@@ -18,8 +30,7 @@ _HEADER = rf'\A(id|"id"),(sentiment|"sentiment"){_REST}'
 _DATA_LINE = rf'\A({_FIELD})(?:\z|,("?) *+(?:({_NUMBER})|(?i:nan))? *+\2{_REST})'
 
 _CSV = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# With a null marker other than empty text, the reader tells a quoted empty id from a missing one.
-_EXACT_READ = {"multiLine": True, "recursiveFileLookup": True, "nullValue": "\0"}
+_HEADER_LINE = b"id,sentiment\n"
 _LINES_PER_PIECE = 10_000_000
 
 
@@ -44,40 +55,109 @@ def read_prediction_folder(spark: SparkSession, folder: str, quarantine: str) ->
     return parsed.accepted()
 
 
-def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``id`` and ``sentiment`` in ``line_no`` order as the new version of ``path``; returns its folder.
+def check_output(spark: SparkSession, path: str, single_file: bool = True) -> None:
+    """Refuse a folder where one file is to be written, and a file where pieces are. Jobs ask before they work."""
+    target = Location(spark, str(path))
+    if target.exists() and target.is_file() != single_file:
+        raise InputError(f"{path} is a {'folder' if single_file else 'file'}, so the predictions cannot go there")
 
-    The file is written in parallel as pieces, unless a ``single_file`` is asked for. Scores keep every digit,
-    and a missing one is an empty field. Pin predictions that are costly to compute: sorting reads them twice.
-    """
-    return _write_sorted(predictions, path, [], single_file)
 
+def write_predictions(predictions: DataFrame, path: str, single_file: bool = True) -> str:
+    """Write ``id`` and ``sentiment`` in ``line_no`` order; returns the file, or the folder of its pieces.
 
-def write_prediction_files(predictions: DataFrame, path: str, single_file: bool = False) -> str:
-    """Like :func:`write_predictions`, with one file for each ``file_name``, all in a single pass."""
-    return _write_sorted(predictions, path, ["file_name"], single_file)
+    Scores keep every digit, and a missing one is an empty field. Pin predictions that are costly to compute: sorting
+    reads them twice.
+    """
+    spark = predictions.sparkSession
+    check_output(spark, path, single_file)
+    if not single_file:
+        return _publish_pieces(predictions, path, [])
+    with Scratch(spark, "pieces") as scratch:
+        pieces = Location(spark, scratch.new_path())
+        _piece_writer(predictions, []).csv(pieces.path)
+        _join_pieces(pieces, Location(spark, str(path)))
+    return str(path)
 
 
-def read_written_predictions(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
-    """Read back exactly what the writers wrote, even ids that are empty or hold line breaks.
+def write_prediction_files(predictions: DataFrame, folder: str, single_file: bool = True) -> str:
+    """Like :func:`write_predictions`, with one file in a folder for each ``file_name``, all from a single sort.
 
-    Returns ``file_name``, ``row_no`` from 1, ``id`` and ``sentiment``. The output of :func:`write_predictions`
-    has no name of its own, so it needs a ``file_name``.
+    Other files in the folder are left alone. A name that fails :func:`is_plain_name` is stored in escaped form.
+    """
+    spark = predictions.sparkSession
+    check_output(spark, folder, single_file=False)
+    if not single_file:
+        return _publish_pieces(predictions, folder, ["file_name"])
+    # The leading mark also keeps an empty name apart from a null one.
+    marked = F.concat(F.when(is_plain_name(F.col("file_name")), "+").otherwise("-"), "file_name")
+    with Scratch(spark, "pieces") as scratch:
+        staged, joins = Location(spark, scratch.new_path()), []
+        _piece_writer(predictions.withColumn("marked", marked), ["marked"]).csv(staged.path)
+        for entry in staged.children():
+            if name := unescape(entry.partition("=")[2]):
+                target = Location(spark, str(folder)) / (name[1:] if name[0] == "+" else escaped_name(name[1:]))
+                check_output(spark, target.path)
+                joins.append(partial(_join_pieces, staged / entry, target))
+        Location(spark, str(folder)).make_folder()
+        concurrently(spark, joins)
+    return str(folder)
+
+
+def is_plain_name(file_name: Column) -> Column:
+    """Whether a name is that of a visible file directly in a folder: not empty, no slash and no leading dot."""
+    return file_name.rlike(r"\A[^./][^/]*\z")
+
+
+def read_records(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
+    """Every record of written prediction files as it is stored, even where ids are empty or hold line breaks.
+
+    Returns ``file_name``, ``row_no`` (the header being 0), the ``record``, and its ``id`` and ``sentiment``, which
+    are null for a header. ``file_name`` names the file if ``path`` is one. Large files are read in parallel splits.
     """
-    path = existing_path(spark, path)
-    scanned = spark.read.options(**_CSV, **_EXACT_READ).csv(path, "id string, sentiment string")
-    rows = number_rows(scanned, ["id", "sentiment"], path, file_name).where("NOT is_header")
-    return rows.selectExpr("file_name", "file_line - 1 AS row_no", "id", "double(sentiment) AS sentiment")
+    records = _join_quoted_lines(raw_lines(spark, path, file_name))
+    id_field = F.regexp_extract("line", rf"\A{_FIELD}", 0)
+    id_ = F.when(id_field != "", F.replace(unquote(id_field), F.lit('""'), F.lit('"')))
+    fields = {"id": id_, "sentiment": F.substring_index("line", ",", -1).try_cast("double")}
+    return records.select(
+        "file_name",
+        (F.col("file_line") - 1).alias("row_no"),
+        F.col("line").alias("record"),
+        *(F.when(F.col("file_line") > 1, value).alias(name) for name, value in fields.items()),
+    )
 
 
-def _write_sorted(predictions: DataFrame, path: str, files: list[str], single_file: bool) -> str:
+def read_written_predictions(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
+    """The data rows of :func:`read_records`: ``file_name``, ``row_no`` from 1, ``id`` and ``sentiment``."""
+    return read_records(spark, path, file_name).where("row_no > 0").drop("record")
+
+
+def _piece_writer(predictions: DataFrame, files: list[str]) -> DataFrameWriter:
     rows = predictions.select(*files, "line_no", "id", nan_to_null(F.col("sentiment")).alias("sentiment"))
-    if single_file:
-        pieces = rows.repartition(*files) if files else rows.repartition(1)
-    else:
-        # Files are taken in hash order, so that many small ones with like names do not all fall to one task.
-        pieces = rows.repartitionByRange(*map(F.xxhash64, files), "line_no")
-    writer = pieces.sortWithinPartitions(*files, "line_no").drop("line_no").write.partitionBy(*files)
-    with Versions(rows.sparkSession, path).publish() as folder:
-        writer.options(**_CSV, header=True, maxRecordsPerFile=0 if single_file else _LINES_PER_PIECE).csv(folder)
+    # Files are taken in hash order, so that many small ones with like names do not all fall to one task.
+    pieces = rows.repartitionByRange(*map(F.xxhash64, files), "line_no").sortWithinPartitions(*files, "line_no")
+    return pieces.drop("line_no").write.partitionBy(*files).options(**_CSV, maxRecordsPerFile=_LINES_PER_PIECE)
+
+
+def _publish_pieces(predictions: DataFrame, path: str, files: list[str]) -> str:
+    with Versions(predictions.sparkSession, path).publish() as folder:
+        _piece_writer(predictions, files).csv(folder, header=True)
     return folder
+
+
+def _join_pieces(pieces: Location, target: Location) -> None:
+    names = sorted((name for name in pieces.children() if name.startswith("part-")), key=len)
+    target.write_joined(_HEADER_LINE, (pieces / name for name in names))
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Make one line of each record that spans several. The lines that open and close it have an odd number of quotes."""
+    key = ["file_name", "file_line"]
+    ends = pin_columns(lines.where(F.regexp_count("line", F.lit('"')) % 2 == 1).select(*key))
+    if ends.isEmpty():
+        return lines
+    spans = with_position(ends, ["file_line"], ["file_name"]).groupBy("file_name", F.expr("position div 2"))
+    spans = spans.agg(F.min("file_line").alias("first"), F.max("file_line").alias("last"))
+    inside = spans.select("file_name", "first", F.explode(F.sequence("first", "last")).alias("file_line"))
+    records = lines.join(inside, key, "left").groupBy("file_name", F.coalesce("first", "file_line").alias("first"))
+    records = records.agg(F.expr(r"array_join(sort_array(collect_set(struct(file_line, line))).line, '\n') AS line"))
+    return with_position(records, ["first"], ["file_name"]).withColumn("file_line", F.col("position") + 1)

@@ -1,6 +1,7 @@
 """Loading reviews from Parquet tables and from tab-separated files."""
 
 import logging
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,13 @@ from textvane.sources.tables import read_texts, require_columns
 
 log = logging.getLogger(__name__)
 
-# A DataFrame, or the path of a tab-separated file or of a table whose name ends in ".parquet".
+# A DataFrame, or the path of a tab-separated file or of a Parquet table, which is told by its content.
 Source = DataFrame | str
 
+_PARQUET_MAGIC = b"PAR1"
+# A first line that is empty, binary, JSON, or has other separators around its column names.
+_NOT_A_HEADER = re.compile(r'\A\Z|[\x00-\x08\ufffd]|\A[{\[]|[,;|]"?review\b|\breview"?[,;|]')
+
 
 def parse_review_lines(lines: DataFrame, role: str | None = None) -> ParsedLines:
     """Split lines at every tab, with quoting off, and find ``id``, ``sentiment`` and ``review`` by the header.
@@ -63,7 +68,8 @@ def read_reviews(spark: SparkSession, source: Source, role: str, quarantine: str
     what = f"the {role} input"
     if not isinstance(source, DataFrame):
         path = existing_path(spark, source)
-        if not str(source).rstrip("/").endswith(".parquet"):
+        sample = Location(spark, path).first_data_file()
+        if sample is None or sample.read_bytes(len(_PARQUET_MAGIC)) != _PARQUET_MAGIC:
             return _read_review_file(spark, path, role, quarantine)
         source = read_texts(spark, path, "line_no")
     require_columns(source, ["line_no", *REQUIRED_COLUMNS[role]], what)
@@ -71,7 +77,10 @@ def read_reviews(spark: SparkSession, source: Source, role: str, quarantine: str
 
 
 def read_extra_text(spark: SparkSession, source: Source | None, quarantine: str | None = None) -> DataFrame | None:
-    """An input that only adds text for word vectors. It is skipped if it is absent or has no reviews."""
+    """An input that only adds text for word vectors.
+
+    It is skipped if it is absent or has no review column. One that is there but cannot be read is an error.
+    """
     if _is_absent(spark, source):
         return None
     try:
@@ -118,8 +127,10 @@ def load_delivery(spark: SparkSession, folder: str, quarantine: str) -> Corpus:
 def _read_review_file(spark: SparkSession, path: str, role: str, quarantine: str | None) -> DataFrame:
     parsed = parse_review_lines(read_lines(spark, path, file_name=path), role)
     header = parsed.lines.where("is_header").orderBy("header_ok").select("header").first()
-    missing = [name for name in REQUIRED_COLUMNS[role] if not header or name not in header[0].split("\t")]
-    if missing:
+    header = header[0] if header else ""
+    if missing := [name for name in REQUIRED_COLUMNS[role] if name not in header.split("\t")]:
+        if _NOT_A_HEADER.search(header):
+            raise InputError(f"{path} is neither a Parquet table nor tab-separated text with a header")
         raise MissingColumnsError(path, missing)
     if quarantine:
         set_aside(parsed.rejected(), quarantine, f"{role}_lines")
