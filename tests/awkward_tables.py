@@ -102,7 +102,7 @@ def write_empty_tables(source: str, target: Path) -> str:
     """Write a copy in which only the saved models and the blend requests have rows."""
     for path in Path(source).glob("*.parquet"):
         table = pq.read_table(path)
-        is_fixed = path.stem in ("word_vectors", "linear_weights", "encoder_weights", "blend_requests")
+        is_fixed = path.stem in ("word_vectors", "blend_requests") or path.stem.endswith("_weights")
         pq.write_table(table if is_fixed else table[:0], target / path.name)
     return str(target)
 

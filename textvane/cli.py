@@ -13,9 +13,10 @@ from textvane.functions.ngrams import Ngrams
 from textvane.operators.alignment import MEAN, METHODS
 from textvane.operators.word_vectors import VectorSettings
 from textvane.plans.blend import blend_files
-from textvane.plans.classify import classify, predict_saved
+from textvane.plans.classify import classify, predict_saved, validate
 from textvane.plans.neural import classify_neural
 from textvane.plans.settings import MODES, JobSettings, NeuralSettings
+from textvane.plans.stacking import predict_stack, stack_files
 
 log = logging.getLogger("textvane")
 
@@ -27,13 +28,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         job = options.pop("job")
-        if job is classify:
+        if job in (classify, validate):
             options["vectors"] = _take_settings(options, VectorSettings, "vector_")
+        elif job is stack_files:
+            options["files"] = dict(options["files"])
         result = job(SparkSession.builder.appName("textvane").getOrCreate(), **options)
     except (InputError, SettingsError, TrainingError) as error:
         log.error("error: %s", error)
         return 1
-    if result.output:
+    if job is validate:
+        result.drop("grid_auc").show(result.count(), truncate=False)
+    elif result.output:
         log.info("wrote %s", result.output)
     return 0
 
@@ -50,9 +55,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     training = command("classify", classify, ["labeled", "artifacts"], ["test", "unlabeled", "output"])
-    training.epilog = f"Modes: {', '.join(MODES)}. Bases of a stack: {', '.join(JobSettings().all_presets())}."
-    _add_settings(training, JobSettings)
-    _add_settings(training, VectorSettings, "vector_")
+    for fitting in (training, command("validate", validate, ["labeled", "artifacts"], ["test", "unlabeled"])):
+        fitting.epilog = f"Modes: {', '.join(MODES)}. Bases of a stack: {', '.join(JobSettings().all_presets())}."
+        _add_settings(fitting, JobSettings)
+        _add_settings(fitting, VectorSettings, "vector_")
 
     neural = command("neural", classify_neural, ["labeled", "test", "model", "artifacts"], ["tokenizer", "output"])
     _add_settings(neural, NeuralSettings)
@@ -62,8 +68,10 @@ def _parser() -> argparse.ArgumentParser:
     blending.add_argument("--inputs", nargs="+", required=True, metavar="PATH")
     blending.add_argument("--weights", nargs="*", type=float)
     blending.add_argument("--method", choices=METHODS, default=MEAN)
-    for writing in (scoring, blending):
-        writing.add_argument("--single-file", action="store_true")
+    stacking = command("stack", stack_files, ["labels", "scores", "artifacts", "output"])
+    stacking.add_argument("--files", nargs="+", required=True, type=_base_and_file, metavar="BASE=PATH")
+    for writing in (scoring, blending, stacking, command("predict-stack", predict_stack, ["stack", "test", "output"])):
+        writing.add_argument("--single-file", action=argparse.BooleanOptionalAction, default=True)
     return parser
 
 
@@ -85,6 +93,11 @@ def _add_settings(parser: argparse.ArgumentParser, settings: type, prefix: str =
         parser.add_argument(flag, default=default, help=f"default: {default}", **reading)
 
 
+def _base_and_file(argument: str) -> tuple[str, str]:
+    base, path = argument.split("=", 1)
+    return base, path
+
+
 def _ngram_range(block: str, span: str) -> Ngrams:
     return Ngrams(block, *map(int, span.split("-")))
 

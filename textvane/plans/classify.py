@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvane.errors import TrainingError
-from textvane.execution import concurrently, pin, pin_columns
+from textvane.execution import concurrently, pin, pin_columns, small_table
 from textvane.operators.auc import roc_auc
 from textvane.operators.classifier import Classifier
 from textvane.operators.corpus import TEST, Corpus, bad_labels, cleaned, conform_reviews, examples_of
@@ -18,9 +18,9 @@ from textvane.operators.pooling import WordVectors
 from textvane.operators.splits import stratified_folds, stratified_holdout
 from textvane.plans.results import JobResult, Report
 from textvane.plans.settings import PAIR_MODES, SINGLE_MODES, STACK, WORD_VECTORS, JobSettings, Preset
-from textvane.plans.training import prepare_examples, train_bases
+from textvane.plans.training import Training, prepare_examples, train_bases
 from textvane.sources.model_store import load_classifier, save_classifier
-from textvane.sources.predictions import write_predictions
+from textvane.sources.predictions import check_output, write_predictions
 from textvane.sources.reviews import Source, load_corpus, load_delivery, read_reviews
 from textvane.sources.tables import require_columns
 from textvane.sources.vector_store import fetch_word_vectors
@@ -30,6 +30,11 @@ HOLDOUT = 0
 # Reports name an ensemble's final score, and the plain mean of a stack's bases, like models.
 COMBINED, MEAN_OF_BASES = "combined", "mean"
 
+_VALIDATION_SCHEMA = (
+    "scope string, model_name string, fold int, n_pos long, n_neg long, auc double, "
+    "mean_auc double, std_auc double, alpha double, grid_auc array<double>"
+)
+
 
 def classify(
     spark: SparkSession,
@@ -48,9 +53,38 @@ def classify(
     ends once the model is saved.
     """
     job = JobSettings(**settings)
-    extra_text = unlabeled if job.use_unlabeled and WORD_VECTORS in job.bases() else None
-    corpus = load_corpus(spark, labeled, test, extra_text, f"{artifacts}/quarantine")
-    return classify_corpus(corpus, job, artifacts, output)
+    return classify_corpus(_load(spark, labeled, test, unlabeled, job, artifacts), job, artifacts, output)
+
+
+def validate(
+    spark: SparkSession,
+    labeled: Source,
+    test: Source | None = None,
+    unlabeled: Source | None = None,
+    *,
+    artifacts: str,
+    **settings,
+) -> DataFrame:
+    """Validate a mode as the classification job does, without refitting or predicting, and return the figures.
+
+    Each base model and each combined score has a row per ``scope``: ``holdout``, ``fold`` and ``pooled``, as far as
+    the settings ask for them. A row has the class counts and exact ``auc``, the mean and population deviation of the
+    model's fold AUCs and, for a pair of models, the mixing weight ``alpha`` and the AUCs of its search.
+    """
+    job, report = JobSettings(**settings), Report()
+    training, combiner = _train(_load(spark, labeled, test, unlabeled, job, artifacts), job, artifacts, report, False)
+    aucs = _report_validation(training.scores, combiner, report)
+    report.save(spark, f"{artifacts}/reports/{job.mode}")
+
+    scopes = [("holdout" if fold == HOLDOUT else "fold", fold) for fold in training.fold_models]
+    scopes += [("pooled", 0)] * any(fold != HOLDOUT for fold in training.fold_models)
+    search = report.value("alpha", COMBINED), report.values("grid_auc", COMBINED) or None
+    rows = []
+    for model in _validated_scores(combiner):
+        spread = report.value("cv_auc", model), report.value("cv_auc_deviation", model)
+        for scope, fold in scopes:
+            rows.append((scope, model, fold, *aucs.get((scope, model, fold), (0, 0, None)), *spread, *search))
+    return small_table(spark, rows, _VALIDATION_SCHEMA)
 
 
 def classify_delivery(
@@ -66,30 +100,16 @@ def classify_corpus(corpus: Corpus, settings: JobSettings, artifacts: str, outpu
 
     The predictions have ``line_no``, ``id``, each base model's score under its name, and ``sentiment``.
     """
-    spark, report, presets = corpus.labeled.sparkSession, Report(), settings.bases()
-    corpus = corpus if settings.use_unlabeled else replace(corpus, unlabeled=None)
-    corpus = corpus.head(settings.max_train_rows, settings.max_test_rows, settings.max_unlabeled_rows)
-
-    def split_examples() -> tuple[DataFrame, dict[int, Column]]:
-        examples, n_bad_labels = prepare_examples(corpus.labeled, f"{artifacts}/quarantine")
-        report.add("bad_labels", n_bad_labels)
-        return examples, _validation_folds(examples, settings)
-
-    def word_vectors() -> WordVectors | None:
-        if WORD_VECTORS not in presets:
-            return None
-        return WordVectors(fetch_word_vectors(corpus.stacked(), settings.vectors, f"{artifacts}/word_vectors").table)
-
-    (examples, folds), vectors = concurrently(spark, [split_examples, word_vectors])
-    training = train_bases(examples, presets, folds, vectors)
-    combiner = _fit_combiner(training.scores, list(presets), settings, report)
+    spark, report, output = corpus.labeled.sparkSession, Report(), output or f"{artifacts}/predictions.csv"
+    check_output(spark, output, settings.single_file)
+    training, combiner = _train(corpus, settings, artifacts, report)
     classifier = Classifier(training.inputs, training.models, combiner)
 
     model_path = f"{artifacts}/models/{settings.mode}"
     (predictions, written), *_ = concurrently(
         spark,
         [
-            partial(_predict, classifier, corpus.test, output or f"{artifacts}/predictions", settings.single_file),
+            partial(_predict, classifier, _limited(corpus, settings).test, output, settings.single_file),
             partial(_report_validation, training.scores, combiner, report),
             partial(save_classifier, spark, classifier, model_path),
         ],
@@ -98,7 +118,7 @@ def classify_corpus(corpus: Corpus, settings: JobSettings, artifacts: str, outpu
     return JobResult(classifier, report, model_path, predictions, written)
 
 
-def predict_saved(spark: SparkSession, model: str, test: Source, output: str, single_file: bool = False) -> JobResult:
+def predict_saved(spark: SparkSession, model: str, test: Source, output: str, single_file: bool = True) -> JobResult:
     """Write the predictions of a saved classifier, without any training."""
     classifier = load_classifier(spark, model)
     predictions, written = _predict(classifier, read_reviews(spark, test, TEST), output, single_file)
@@ -114,6 +134,42 @@ def label_rest(rows: DataFrame, id_column: str, text_column: str, label_column:
     return classifier.score(bad_labels(reviews)).select(F.col("line_no").alias(id_column), "p")
 
 
+def _load(
+    spark: SparkSession, labeled: Source, test: Source | None, unlabeled: Source | None, job: JobSettings, artifacts: str
+) -> Corpus:
+    extra_text = unlabeled if job.use_unlabeled and WORD_VECTORS in job.bases() else None
+    return load_corpus(spark, labeled, test, extra_text, f"{artifacts}/quarantine")
+
+
+def _limited(corpus: Corpus, settings: JobSettings) -> Corpus:
+    corpus = corpus if settings.use_unlabeled else replace(corpus, unlabeled=None)
+    return corpus.head(settings.max_train_rows, settings.max_test_rows, settings.max_unlabeled_rows)
+
+
+def _train(
+    corpus: Corpus, settings: JobSettings, artifacts: str, report: Report, refit: bool = True
+) -> tuple[Training, Combiner]:
+    spark, presets, corpus = corpus.labeled.sparkSession, settings.bases(), _limited(corpus, settings)
+
+    def split_examples() -> tuple[DataFrame, dict[int, Column]]:
+        examples, n_bad_labels = prepare_examples(corpus.labeled, f"{artifacts}/quarantine")
+        report.add("bad_labels", n_bad_labels)
+        return examples, _validation_folds(examples, settings)
+
+    def word_vectors() -> WordVectors | None:
+        if WORD_VECTORS not in presets:
+            return None
+        return WordVectors(fetch_word_vectors(corpus.stacked(), settings.vectors, f"{artifacts}/word_vectors").table)
+
+    (examples, folds), vectors = concurrently(spark, [split_examples, word_vectors])
+    training = train_bases(examples, presets, folds, vectors, refit)
+    for fold, models in [*training.fold_models.items(), (None, training.models)]:
+        for name, model in models.items():
+            report.add("iterations", model.iterations, name, fold)
+            report.add("converged", model.converged, name, fold)
+    return training, _fit_combiner(training.scores, list(presets), settings, report)
+
+
 def _validation_folds(examples: DataFrame, settings: JobSettings) -> dict[int, Column]:
     """What to hold out. A stack needs no holdout, and a pair uses folds only to search its weight."""
     folds = {}
@@ -148,31 +204,39 @@ def _fit_combiner(scores: DataFrame, names: Sequence[str], settings: JobSettings
 
 def report_meta_model(meta_model: Combiner, report: Report) -> None:
     """Record a stack's weights and intercept."""
-    for name, weight in meta_model.weights.items():
-        report.add("meta_weight", weight, name)
+    report.add_all("meta_weight", meta_model.weights)
     report.add("meta_intercept", meta_model.intercept, COMBINED)
 
 
-def _report_validation(scores: DataFrame, combiner: Combiner, report: Report) -> None:
+def _validated_scores(combiner: Combiner) -> dict[str, Column]:
+    scores = {name: F.col(name) for name in combiner.weights}
+    if len(scores) > 1 or combiner.logistic:
+        scores[COMBINED] = combiner.score()
+    if combiner.logistic:
+        scores[MEAN_OF_BASES] = mean_score(list(combiner.weights))
+    return scores
+
+
+def _report_validation(scores: DataFrame, combiner: Combiner, report: Report) -> dict[tuple, tuple]:
     """Record every model's AUC on the holdout, on each fold and on all folds together, from one pass.
 
-    Where the combined score was tuned on these same rows, its AUC is in-sample.
+    Where the combined score was tuned on these same rows, its AUC is in-sample. Returns the class counts and the
+    AUC by scope, model and fold.
     """
-    names = list(combiner.weights)
-    derived = {COMBINED: combiner.score()} if len(names) > 1 or combiner.logistic else {}
-    if combiner.logistic:
-        derived[MEAN_OF_BASES] = mean_score(names)
-    long_scores = scores.withColumns(derived).unpivot(["fold", "sentiment"], [*names, *derived], "model", "p")
-    metrics = f"""inline(IF(fold = {HOLDOUT},
-        array(struct('holdout_auc' AS metric, int(NULL) AS part)),
-        array(struct('fold_auc' AS metric, fold AS part), struct('pooled_auc' AS metric, int(NULL) AS part))))"""
-    aucs = roc_auc(long_scores.selectExpr("model", "sentiment", "p", metrics), ["metric", "model", "part"])
-    for row in sorted(aucs.collect()):
-        report.add(row.metric, row.auc, row.model, row.part)
-    for model in [*names, *derived]:
+    models = _validated_scores(combiner)
+    long_scores = scores.withColumns(models).unpivot(["fold", "sentiment"], list(models), "model", "p")
+    scopes = f"""inline(IF(fold = {HOLDOUT},
+        array(struct('holdout' AS scope, 0 AS part)),
+        array(struct('fold' AS scope, fold AS part), struct('pooled' AS scope, 0 AS part))))"""
+    in_scopes = long_scores.selectExpr("model", "sentiment", "p", scopes)
+    aucs = sorted(roc_auc(in_scopes, ["scope", "model", "part"]).collect())
+    for row in aucs:
+        report.add(f"{row.scope}_auc", row.auc, row.model, row.part or None)
+    for model in models:
         if per_fold := [auc for auc in report.values("fold_auc", model) if auc is not None]:
             report.add("cv_auc", statistics.fmean(per_fold), model)
             report.add("cv_auc_deviation", statistics.pstdev(per_fold), model)
+    return {row[:3]: row[3:] for row in aucs}
 
 
 def _predict(

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -34,6 +35,12 @@ class Report:
         self.metrics.append(Metric(name, model, part, None if value is None else float(value)))
         log.info("%s = %s", " ".join(str(word) for word in (model, name, part) if word is not None), value)
 
+    def add_all(self, name: str, values: Mapping[str, float]) -> "Report":
+        """Record a number for each model or input."""
+        for model, value in values.items():
+            self.add(name, value, model)
+        return self
+
     def values(self, name: str, model: str | None = None) -> list[float | None]:
         """All values of a metric, in the order in which they were added."""
         return [metric.value for metric in self.metrics if (metric.name, metric.model) == (name, model)]
@@ -55,7 +62,7 @@ class Report:
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's model and report. With a test input, also the ``predictions`` and the folder of their file."""
+    """A job's model and report. With a test input, also the ``predictions`` and where they were written."""
 
     model: Any
     report: Report

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textvane.execution import pin, small_table
+from textvane.execution import pin, scratch_folder, small_table
 from textvane.functions.scores import mix
 from textvane.operators import auc, ensembles
 from textvane.operators.alignment import METHODS
@@ -61,10 +61,12 @@ def level1_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_meta_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a stack's meta-model on the complete rows, and show its scores and in-sample AUC."""
+    """Fit a stack's meta-model on the complete rows, save its weights as a report, and show its scores and AUC."""
     matrix = pin(_matrix(spark, data_dir).dropna())
     meta_model = ensembles.fit_meta_model(matrix, BASE_MODELS)
-    report_meta_model(meta_model, Report())
+    report = Report()
+    report_meta_model(meta_model, report)
+    report.save(spark, scratch_folder(spark, "report"))
     scores = matrix.select("line_no", "sentiment", meta_model.score().alias("p"))
     return scores.withColumn("auc", F.lit(auc.overall_auc(scores)))
 

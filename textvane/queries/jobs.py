@@ -1,6 +1,6 @@
 """Whole jobs, from the review tables to a saved model and a written prediction file.
 
-Each returns the test predictions, with the job's main figures repeated on every row.
+Most return the test predictions, with the job's main figures repeated on every row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from textvane.execution import scratch_folder
 from textvane.operators.corpus import LABELED, TEST, UNLABELED
 from textvane.operators.weight_tables import BIAS
-from textvane.plans.classify import COMBINED, classify
+from textvane.plans.classify import COMBINED, classify, validate
 from textvane.plans.neural import classify_neural
 from textvane.plans.recipe import blend_linear_and_neural
 from textvane.plans.results import JobResult
-from textvane.plans.settings import WORD_VECTORS
-from textvane.queries.inputs import reviews_path
+from textvane.plans.settings import DEFAULT_STACK, WORD_VECTORS
+from textvane.plans.stacking import predict_stack, stack_files
+from textvane.queries.inputs import BASE_MODELS, reviews_path
 from textvane.sources.model_store import saved_weights
 from textvane.sources.tables import table_path
 
+# The result column of each base of the default stack, and the test prediction file of each outside model.
+_STACK_COLUMNS = dict(zip(DEFAULT_STACK, ("p_c2", "p_c8", "p_word13", "p_char36", "p_nbsvm"), strict=True))
+_BASE_FILES = dict(zip(BASE_MODELS, ("run_03.csv", "run_02.csv", "run_04.csv", "run_07.csv", "run_06.csv"), strict=True))
+
 
 def submit_tfidf_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logistic model on word TF-IDF."""
@@ -86,7 +91,7 @@ def submit_blend_searched(spark: SparkSession, data_dir: str) -> DataFrame:
 def submit_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five default base models under a meta-model that is fitted on five folds."""
     result = _run(spark, data_dir, mode="stack", cv_folds=5)
-    predictions = _with_bases(result, "p_c2", "p_c8", "p_word13", "p_char36", "p_nbsvm")
+    predictions = _with_bases(result, *_STACK_COLUMNS.values())
     return predictions.withColumn("meta_auc", _figure(result, "pooled_auc", COMBINED))
 
 
@@ -97,6 +102,35 @@ def submit_stack_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.withColumn("meta_auc", _figure(result, "pooled_auc", COMBINED))
 
 
+def predict_saved_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the test reviews with the stack in ``stack_weights``, without training."""
+    stack, output = table_path(data_dir, "stack_weights"), f"{scratch_folder(spark, 'job')}/stack.csv"
+    predictions = predict_stack(spark, stack, reviews_path(data_dir, TEST), output).predictions
+    return predictions.withColumnsRenamed(_STACK_COLUMNS).select("line_no", "id", *_STACK_COLUMNS.values(), "sentiment")
+
+
+def stack_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack five outside models' prediction files by a meta-model of their out-of-fold scores."""
+    folder = scratch_folder(spark, "job")
+    result = stack_files(
+        spark,
+        reviews_path(data_dir, LABELED),
+        table_path(data_dir, "heldout_scores"),
+        _BASE_FILES,
+        rows=table_path(data_dir, "submission_rows"),
+        artifacts=folder,
+        output=f"{folder}/stack.csv",
+    )
+    return result.predictions.select("*", _figure(result, "meta_auc", COMBINED))
+
+
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout, per-fold and pooled AUC of the TF-IDF model, the class-ratio model and their best mix."""
+    settings = {"mode": "blend_tfidf_nbsvm", "search_alpha": True, "cv_folds": 5}
+    figures = validate(spark, reviews_path(data_dir, LABELED), artifacts=scratch_folder(spark, "job"), **settings)
+    return figures.replace({"tfidf_both": "tfidf", "nbsvm_both": "nbsvm", COMBINED: "mix"}, subset=["model_name"])
+
+
 def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the word TF-IDF model without a test table, and read its weights back."""
     result = classify(spark, reviews_path(data_dir, LABELED), artifacts=scratch_folder(spark, "job"), mode="tfidf_word")

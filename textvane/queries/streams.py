@@ -1,11 +1,10 @@
-"""The streaming jobs, run on the tables until they have caught up."""
-
-import logging
+"""The streaming jobs, run on the tables until they have caught up. What they set aside is counted in reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from textvane.execution import scratch_folder
 from textvane.operators.corpus import LABELED, TEST, UNLABELED
+from textvane.plans.results import Report
 from textvane.queries.inputs import reviews, reviews_path, saved_linear_models, stored_reviews
 from textvane.sources.tables import table_path
 from textvane.streaming.reviews import WordCountTable, score_arriving_reviews, track_class_ratios
@@ -17,8 +16,6 @@ from textvane.streaming.scores import (
     unblended_lines,
 )
 
-log = logging.getLogger(__name__)
-
 
 def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test reviews as they arrive with both saved linear models."""
@@ -29,8 +26,9 @@ def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_nb_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the class ratios of word terms current as the labeled reviews arrive."""
     job = track_class_ratios(spark, reviews_path(data_dir, LABELED), scratch_folder(spark, "stream"))
-    ratios = job.result()
-    log.info("set aside %d row(s) with a bad label", job.quarantined().count())
+    ratios, report = job.result(), Report()
+    report.add("bad_labels", job.quarantined().count())
+    report.save(spark, scratch_folder(spark, "report"))
     return ratios
 
 
@@ -38,7 +36,8 @@ def stream_blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend two prediction files three to one, each line as soon as both scores are in."""
     source, weights = table_path(data_dir, "submission_rows"), {"run_03.csv": 3.0, "run_07.csv": 1.0}
     lines = blend_arriving_scores(spark, source, scratch_folder(spark, "stream"), weights).result()
-    log.info("lines that are not blended: %s", dict(unblended_lines(lines).groupBy("status").count().collect()))
+    unblended = dict(unblended_lines(lines).groupBy("status").count().collect())
+    Report().add_all("unblended_lines", unblended).save(spark, scratch_folder(spark, "report"))
     return blended_lines(lines)
 
 

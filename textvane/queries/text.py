@@ -1,19 +1,16 @@
 """From HTML to text, words and sentences."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textvane.execution import pin
+from textvane.execution import scratch_folder
 from textvane.functions import text
 from textvane.operators.corpus import cleaned
 from textvane.operators.word_vectors import split_sentences
+from textvane.plans.results import Report
 from textvane.queries.inputs import all_text, labeled_and_test
 from textvane.sources.tables import read_texts, table_path
 
-log = logging.getLogger(__name__)
-
 
 def plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labeled and test review without markup, as neural models read it."""
@@ -39,7 +36,8 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentences of all reviews as lists of words, which is what word vectors learn from."""
-    sentences = pin(split_sentences(all_text(spark, data_dir).select("corpus", "line_no", "review")))
-    log.info("the corpus has %d sentences", sentences.count())
+    """The sentences of all reviews as lists of words, which word vectors learn from. A report holds their number."""
+    sentences, report = split_sentences(all_text(spark, data_dir).select("corpus", "line_no", "review")), Report()
+    report.add("sentences", sentences.count())
+    report.save(spark, scratch_folder(spark, "report"))
     return sentences
