@@ -6,13 +6,42 @@ import numpy as np
 
 from tests import brute_force
 from tests.comparing import sql_rows
-from textvane.operators.linear import HINGE
+from textvane.functions.ngrams import Ngrams
+from textvane.operators.linear import HINGE, Learner
 from textvane.operators.vocabulary import TermBlock
-from textvane.plans.settings import JobSettings, Preset
+from textvane.plans.settings import Preset
 from textvane.queries.text_sql import LABELED_AND_TEST_WORDS
 
-PRESETS = JobSettings().all_presets()
-STAND_ALONE = JobSettings().all_presets(tfidf_c=1.0)
+
+def described(loss, weighting, words=None, characters=None, **strength) -> Preset:
+    """A preset from its documented values, which are spelled out here so that they do not come from the library."""
+    rules = (Ngrams(block, *lengths) for block, lengths in (("word", words), ("char", characters)) if lengths)
+    return Preset(Learner(loss, **strength), tuple(TermBlock(rule, weighting, 200_000, 2, 0.95) for rule in rules))
+
+
+PRESETS = {
+    "tfidf_word": described("logistic", "tfidf", (1, 2), c=4),
+    "tfidf_char": described("logistic", "tfidf", None, (3, 5), c=4),
+    "tfidf_both": described("logistic", "tfidf", (1, 2), (3, 5), c=4),
+    "tfidf_word13": described("logistic", "tfidf", (1, 3), c=4),
+    "tfidf_char36": described("logistic", "tfidf", None, (3, 6), c=4),
+    "tfidf_both_c2": described("logistic", "tfidf", (1, 2), (3, 5), c=2),
+    "tfidf_both_c8": described("logistic", "tfidf", (1, 2), (3, 5), c=8),
+    "svm_word": described("hinge", "tfidf", (1, 2), penalty=1e-5),
+    "svm_char": described("hinge", "tfidf", None, (3, 6), penalty=1e-5),
+    "svm_both": described("hinge", "tfidf", (1, 2), (3, 6), penalty=1e-5),
+    "nbsvm_word": described("logistic", "nb", (1, 2), penalty=1e-5),
+    "nbsvm_char": described("logistic", "nb", None, (3, 4), penalty=1e-5),
+    "nbsvm_both": described("logistic", "nb", (1, 2), (3, 4), penalty=1e-5),
+    "w2v": described("logistic", None, c=1),
+}
+STAND_ALONE = {
+    "tfidf_word": described("logistic", "tfidf", (1, 2), c=1),
+    "tfidf_char": described("logistic", "tfidf", None, (3, 5), c=1),
+    "tfidf_both": described("logistic", "tfidf", (1, 2), (3, 5), c=1),
+}
+CONVERGED_RATIOS = described("logistic", "nb", (1, 2), (3, 4), c=4)
+DEFAULT_STACK = ("tfidf_both_c2", "tfidf_both_c8", "tfidf_word13", "tfidf_char36", "nbsvm_both")
 
 
 class ExactModels:
@@ -35,6 +64,13 @@ class ExactModels:
         """The held-out examples' scores after a fit on the others."""
         return scores(preset, self.texts[~held_out], self.labels[~held_out], self.texts[held_out])
 
+    def out_of_fold_scores(self, preset: Preset, folds: np.ndarray) -> np.ndarray:
+        """Every example's score after a fit without its fold."""
+        pooled = np.zeros(len(folds))
+        for fold in np.unique(folds):
+            pooled[folds == fold] = self.held_out_scores(preset, folds == fold)
+        return pooled
+
 
 exact_models = cache(ExactModels)
 

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 
 from textvane.errors import InputError
 from textvane.execution import (
+    Scratch,
     broadcast_if_small,
     cached,
     collect_bounded,
@@ -22,6 +23,7 @@ from textvane.functions.ngrams import WORDS_1_2
 from textvane.functions.term_matrix import count_terms
 from textvane.operators.array_sums import sum_over_partitions
 from textvane.queries import blends, corpus, evaluation, models, neural, terms, text, vectors
+from textvane.sources.filesystem import Location
 from textvane.sources.versions import Versions
 
 
@@ -76,6 +78,27 @@ def test_ranking_needs_no_single_partition_and_reads_no_text(spark, tiny_dir, pl
     assert not any(part in plan for part in ("SinglePartition", "CartesianProduct", "NestedLoop", "review:string"))
 
 
+def test_scores_pass_three_large_exchanges_on_their_way_to_an_auc(spark, tiny_dir, capsys, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    evaluation.roc_auc(spark, tiny_dir).explain()
+    below_the_summaries = capsys.readouterr().out.partition("MapInArrow")[2]
+    of_scores, _, of_labels = below_the_summaries.partition("FileScan")
+    assert (of_scores.count("Exchange"), of_labels.count("Exchange")) == (3, 1)
+
+
+def test_sentences_come_straight_from_the_tables(spark, wide_dir, plan_of):
+    sentences = text.sentence_corpus(spark, wide_dir)
+    assert "ExistingRDD" not in plan_of(sentences) and all(wide_dir in name for name in sentences.inputFiles())
+
+
+def test_a_scratch_folder_goes_with_its_block_and_nothing_else_does(spark):
+    lasting = pin_columns(spark.range(3))
+    with pytest.raises(ZeroDivisionError), Scratch(spark, "test") as scratch:
+        piece = Location(spark, scratch.pin(spark.range(3)).inputFiles()[0])
+        assert piece.exists() and 1 / 0
+    assert not piece.exists() and lasting.count() == 3
+
+
 def test_the_choice_of_models_reaches_the_scan(spark, tiny_dir, plan_of):
     assert "PushedFilters: [In(model_name, [base_a,base_b])]" in plan_of(evaluation.blend_pair(spark, tiny_dir))
 

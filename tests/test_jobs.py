@@ -8,12 +8,13 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import assert_same_tables, column_by, rows_of, single_value, sql_rows
-from tests.exact_models import PRESETS, STAND_ALONE, assert_near_exact, exact_models
+from tests.exact_models import CONVERGED_RATIOS, DEFAULT_STACK, PRESETS, STAND_ALONE, assert_near_exact, exact_models
 from textvane.errors import InputError, SettingsError
 from textvane.operators.ensembles import ALPHAS
 from textvane.operators.word_vectors import VectorSettings
-from textvane.plans.classify import COMBINED, MEAN_OF_BASES, classify, predict_saved
-from textvane.plans.settings import DEFAULT_STACK, JobSettings
+from textvane.plans.classify import COMBINED, MEAN_OF_BASES, classify, predict_saved, validate
+from textvane.plans.settings import JobSettings
+from textvane.plans.training import train_bases
 from textvane.queries import corpus, jobs
 from textvane.queries.inputs import reviews_path, stored_reviews
 from textvane.sources.versions import current_path
@@ -31,6 +32,40 @@ def holdout_of(spark, data_dir):
     return column_by(corpus.stratified_holdout(spark, data_dir), "line_no", "split") == "valid"
 
 
+def folds_of(spark, data_dir):
+    return column_by(corpus.stratified_folds(spark, data_dir), "line_no", "fold")
+
+
+@pytest.fixture
+def held_out_scores(monkeypatch):
+    """Gives the labels and the base models' held-out scores of the job that has just run, in line order."""
+    trainings = []
+
+    def recording(*arguments):
+        trainings.append(train_bases(*arguments))
+        return trainings[-1]
+
+    def recorded(*bases):
+        return [column_by(trainings[-1].scores, "line_no", name) for name in ("sentiment", *bases)]
+
+    monkeypatch.setattr("textvane.plans.classify.train_bases", recording)
+    return recorded
+
+
+def test_every_preset_has_its_documented_objective_and_terms():
+    def essence(presets):
+        return {
+            name: (preset.learner.loss, preset.learner.c, preset.learner.penalty, preset.blocks)
+            for name, preset in presets.items()
+        }
+
+    assert essence(JobSettings().all_presets()) == essence(PRESETS)
+    for mode in ("w2v", "tfidf_word", "tfidf_char", "tfidf_both", "nbsvm_word", "nbsvm_char", "nbsvm_both"):
+        assert essence(JobSettings(mode=mode).bases()) == essence({mode: (PRESETS | STAND_ALONE)[mode]})
+    assert essence(JobSettings(nb_converge=True).presets("nbsvm_both")) == essence({"nbsvm_both": CONVERGED_RATIOS})
+    assert tuple(JobSettings(mode="stack", cv_folds=5).bases()) == DEFAULT_STACK
+
+
 def assert_stacked(columns, names):
     design = np.column_stack([*(columns[name] for name in names), np.ones(len(columns["sentiment"]))])
     log_odds = np.log(columns["sentiment"] / (1 - columns["sentiment"]))
@@ -51,7 +86,7 @@ def assert_searched(columns, second):
         (jobs.submit_nbsvm_word, PRESETS["nbsvm_word"]),
         (jobs.submit_nbsvm_char, PRESETS["nbsvm_char"]),
         (jobs.submit_nbsvm_both, PRESETS["nbsvm_both"]),
-        (jobs.submit_nbsvm_converged, JobSettings(nb_converge=True).all_presets()["nbsvm_both"]),
+        (jobs.submit_nbsvm_converged, CONVERGED_RATIOS),
     ],
 )
 def test_single_models(spark, awkward_dir, query, preset):
@@ -66,7 +101,7 @@ def test_the_baseline_also_cross_validates(spark, tiny_dir):
     exact, preset = exact_models(tiny_dir), STAND_ALONE["tfidf_both"]
     columns = columns_of(jobs.submit_tfidf_both(spark, tiny_dir), tiny_dir)
     assert_near_exact(preset, columns["sentiment"], exact.test_scores(preset))
-    folds = column_by(corpus.stratified_folds(spark, tiny_dir), "line_no", "fold")
+    folds = folds_of(spark, tiny_dir)
     aucs = [
         brute_force.pair_auc(exact.labels[folds == k], exact.held_out_scores(preset, folds == k)) for k in range(1, 6)
     ]
@@ -74,15 +109,19 @@ def test_the_baseline_also_cross_validates(spark, tiny_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "second"), [(jobs.submit_ensemble, "p_vectors"), (jobs.submit_blend_tfidf_nbsvm, "p_nbsvm")]
+    ("query", "base", "second"),
+    [(jobs.submit_ensemble, "w2v", "p_vectors"), (jobs.submit_blend_tfidf_nbsvm, "nbsvm_both", "p_nbsvm")],
 )
-def test_pairs_are_mixed_half_and_half(spark, awkward_dir, query, second):
+def test_pairs_are_mixed_half_and_half(spark, awkward_dir, held_out_scores, query, base, second):
     columns = columns_of(query(spark, awkward_dir), awkward_dir)
     assert_near_exact(
         PRESETS["tfidf_both"], columns["p_tfidf"], exact_models(awkward_dir).test_scores(PRESETS["tfidf_both"])
     )
     np.testing.assert_allclose(columns["sentiment"], (columns["p_tfidf"] + columns[second]) / 2)
-    assert 0 <= columns["holdout_auc"][0] <= 1
+    labels, first, other = held_out_scores("tfidf_both", base)
+    exact = exact_models(awkward_dir).held_out_scores(PRESETS["tfidf_both"], holdout_of(spark, awkward_dir))
+    assert_near_exact(PRESETS["tfidf_both"], first, exact)
+    np.testing.assert_allclose(columns["holdout_auc"], brute_force.pair_auc(labels, (first + other) / 2))
 
 
 def test_a_weight_is_searched_on_the_holdout(spark, tiny_dir):
@@ -94,21 +133,66 @@ def test_a_weight_is_searched_on_the_holdout(spark, tiny_dir):
 
 
 def test_a_weight_is_searched_out_of_fold(spark, tiny_dir):
-    exact, folds = exact_models(tiny_dir), column_by(corpus.stratified_folds(spark, tiny_dir), "line_no", "fold")
+    exact, folds = exact_models(tiny_dir), folds_of(spark, tiny_dir)
     columns = columns_of(jobs.submit_ensemble_searched(spark, tiny_dir), tiny_dir)
     assert_searched(columns, "p_vectors")
-    pooled = np.zeros(len(folds))
-    for fold in range(1, 6):
-        pooled[folds == fold] = exact.held_out_scores(PRESETS["tfidf_both"], folds == fold)
+    pooled = exact.out_of_fold_scores(PRESETS["tfidf_both"], folds)
     assert columns["grid_auc"][0][-1] == pytest.approx(brute_force.pair_auc(exact.labels, pooled), abs=0.002)
 
 
-def test_the_default_stack(spark, tiny_dir):
+def test_the_default_stack(spark, tiny_dir, held_out_scores):
     columns = columns_of(jobs.submit_stack(spark, tiny_dir), tiny_dir)
     names = ["p_c2", "p_c8", "p_word13", "p_char36", "p_nbsvm"]
     for name, base in zip(names, DEFAULT_STACK, strict=True):
         assert_near_exact(PRESETS[base], columns[name], exact_models(tiny_dir).test_scores(PRESETS[base]))
     assert_stacked(columns, names)
+    labels, *per_base = held_out_scores(*DEFAULT_STACK)
+    exact = exact_models(tiny_dir).out_of_fold_scores(PRESETS["tfidf_both_c8"], folds_of(spark, tiny_dir))
+    assert_near_exact(PRESETS["tfidf_both_c8"], per_base[1], exact)
+    weights, intercept = brute_force.logistic_minimiser(np.column_stack(per_base), labels, 1.0)
+    np.testing.assert_allclose(columns["meta_auc"], brute_force.pair_auc(labels, weights @ per_base), atol=5e-4)
+    stacked = brute_force.sigmoid(weights @ [columns[name] for name in names] + intercept)
+    np.testing.assert_allclose(columns["sentiment"], stacked, rtol=1e-4)
+
+
+def test_the_validation_report_has_every_figure_of_both_models_and_their_mix(spark, awkward_dir, held_out_scores):
+    rows = {row[:3]: row for row in jobs.validation_report(spark, awkward_dir).collect()}
+    labels, first, second, folds = held_out_scores("tfidf_both", "nbsvm_both", "fold")
+    exact = exact_models(awkward_dir).out_of_fold_scores(PRESETS["tfidf_both"], folds_of(spark, awkward_dir))
+    assert_near_exact(PRESETS["tfidf_both"], first[folds > 0], exact)
+
+    mixes = [step * 0.05 * first + (1 - step * 0.05) * second for step in range(21)]
+    grid = [brute_force.pair_auc(labels[folds > 0], mix[folds > 0]) for mix in mixes]
+    best = np.argmax(np.round(grid, 12))
+    scopes = {("fold", k): folds == k for k in range(1, 6)} | {("holdout", 0): folds == 0, ("pooled", 0): folds > 0}
+    assert len(rows) == 21
+    for model, scores in {"tfidf": first, "nbsvm": second, "mix": mixes[best]}.items():
+        aucs = [brute_force.pair_auc(labels[chosen], scores[chosen]) for chosen in scopes.values()]
+        for ((scope, fold), chosen), auc in zip(scopes.items(), aucs, strict=True):
+            *figures, grid_auc = rows[scope, model, fold][3:]
+            counts = labels[chosen].sum(), (1 - labels[chosen]).sum()
+            expected = [*counts, auc, np.mean(aucs[:5]), np.std(aucs[:5]), best * 0.05, *grid]
+            assert [*figures, *grid_auc] == pytest.approx(expected)
+
+
+def test_validating_alone_gives_the_figures_of_the_training_job(spark, tiny_dir, tmp_path):
+    options = {"artifacts": str(tmp_path), "mode": "tfidf_word", "cv_folds": 2}
+    report = classify(spark, reviews_path(tiny_dir, "labeled"), **options).report
+    figures = validate(spark, reviews_path(tiny_dir, "labeled"), **options)
+    reported = [auc for scope in ("fold", "holdout", "pooled") for auc in report.values(f"{scope}_auc", "tfidf_word")]
+    assert [row[5] for row in rows_of(figures)] == pytest.approx(reported)
+    assert (single_value(figures, "alpha"), report.values("converged", "tfidf_word")) == (None, [1] * 4)
+
+
+def test_a_rerun_reuses_the_stored_word_vectors(spark, tiny_dir, tmp_path, monkeypatch):
+    def run():
+        paths = (reviews_path(tiny_dir, role) for role in ("labeled", "test", "unlabeled"))
+        job = classify(spark, *paths, artifacts=str(tmp_path), vectors=VectorSettings(size=8), holdout_ratio=0)
+        return job.predictions.toArrow()
+
+    first = run()
+    monkeypatch.setattr("textvane.sources.vector_store.learn_word_vectors", None)
+    assert_same_tables(run(), first)
 
 
 def test_a_stack_of_unlike_bases(spark, small_dir):
@@ -141,10 +225,9 @@ def test_a_job_leaves_a_model_that_scores_alike_and_files_in_input_order(spark,
     labeled, test = (reviews_path(awkward_dir, role) for role in ("labeled", "test"))
     bases = ("nbsvm_word", "tfidf_char", "w2v")
     options = {"mode": "stack", "cv_folds": 2, "stack_models": bases, "vectors": VectorSettings(size=8, epochs=1)}
-    result = classify(spark, labeled, test, artifacts=str(tmp_path), single_file=True, **options)
+    result = classify(spark, labeled, test, artifacts=str(tmp_path), **options)
 
-    (piece,) = Path(result.output).glob("*.csv")
-    with piece.open(newline="") as file:
+    with Path(tmp_path, "predictions.csv").open(newline="") as file:
         header, *lines = csv.reader(file)
     assert header == ["id", "sentiment"]
     expected = [

@@ -12,6 +12,7 @@ from tests.exact_models import PRESETS, STAND_ALONE, assert_near_exact, exact_mo
 from textvane.errors import SettingsError, TrainingError
 from textvane.execution import small_table
 from textvane.operators.weight_tables import StoredTermModels
+from textvane.plans.settings import JobSettings
 from textvane.plans.training import train_bases
 from textvane.queries import evaluation, evaluation_sql, inputs, models, text_sql, vectors_sql
 from textvane.sources.tables import read_table
@@ -40,6 +41,15 @@ def test_a_sparse_model_converges_within_fifteen_iterations(spark, small_dir):
     np.testing.assert_allclose(column_by(training.scores, "line_no", "p"), expected, atol=1e-4)
 
 
+def test_a_fit_tells_whether_it_converged(spark, tiny_dir, caplog):
+    hurried = replace(WORD_MODEL, learner=replace(WORD_MODEL.learner, max_iter=2))
+    presets = {"whole": WORD_MODEL, "hurried": hurried} | JobSettings(svm_max_iter=3).presets("svm_word")
+    whole, cut_short, hinge = train_bases(inputs.clean_examples(spark, tiny_dir), presets).models.values()
+    assert whole.converged and 2 < whole.iterations < 100
+    assert [(model.converged, model.iterations) for model in (cut_short, hinge)] == [(False, 2), (False, 3)]
+    assert caplog.text.count("has not converged") == 1
+
+
 def test_cross_validation_refits_everything_in_each_fold(spark, awkward_dir):
     exact = exact_models(awkward_dir)
     lines, labels, folds, p, fold_auc, mean_auc, std_auc = np.array(
@@ -110,11 +120,13 @@ def test_documents_without_a_label_are_scored(spark, tiny_dir):
     assert_near_exact(WORD_MODEL, p, scores(WORD_MODEL, texts, np.array(labels), others))
 
 
-def test_a_weight_table_too_large_to_share_gives_the_same_scores(spark, awkward_dir):
+@pytest.mark.parametrize("common_terms", [0, 500])
+def test_a_weight_table_too_large_to_share_gives_the_same_scores_on_skewed_text(spark, awkward_dir, common_terms):
     shared = inputs.saved_linear_models(spark, awkward_dir)
     weights = read_table(spark, awkward_dir, "linear_weights")
-    joined = StoredTermModels(weights, shared.weightings, shared.rules, max_shared_rows=0)
-    texts = inputs.clean_examples(spark, awkward_dir)
+    joined = StoredTermModels(weights, shared.weightings, shared.rules, max_shared_rows=0, common_terms=common_terms)
+    copies = spark.range(10**6, 10**6 + 500).selectExpr("id AS line_no", "1 AS sentiment", "'the film' AS clean")
+    texts = inputs.clean_examples(spark, awkward_dir).unionByName(copies)
     assert_same_tables(*(scorer.score(texts).toArrow().flatten() for scorer in (joined, shared)))
 
 
