@@ -72,7 +72,7 @@ def test_own_families_can_be_learned_without_a_corpus(spark):
 
 
 def test_the_query_finds_the_licence_lines_of_the_corpus(spark, small_dir):
-    marks = {"MIT Lic": "MIT", "Apache": "Apache", "GNU General": "GPL", "BY-NC": "CC-BY-NC", "All rights": "proprietary"}
+    marks = {"MIT Lic": "MIT", "Apache": "Apache", "GNU Gen": "GPL", "BY-NC": "CC-BY-NC", "All rights": "proprietary"}
     expected = {
         doc_id: next((family for mark, family in marks.items() if mark in text), "unknown")
         for doc_id, text in stored(small_dir, "documents", "text").items()

@@ -45,6 +45,10 @@ def rejoined(pieces):
     return Counter((doc_id, value) for (doc_id, _), value in ids.items())
 
 
+def a_few(elements):
+    return st.lists(elements, min_size=1, max_size=4)
+
+
 def tokens_by_source(pieces):
     sequences = defaultdict(Counter)
     for piece in pieces:
@@ -52,7 +56,7 @@ def tokens_by_source(pieces):
     return [sequences[number] for number in range(len(sequences))]
 
 
-@given(st.lists(st.tuples(st.lists(st.integers(1, 40), min_size=1, max_size=4), st.integers(1, 100)), min_size=1, max_size=4))
+@given(a_few(st.tuples(a_few(st.integers(1, 40)), st.integers(1, 100))))
 @settings(deadline=None)
 def test_any_stretch_is_placed_where_a_single_loop_with_deficits_puts_it(queues):
     totals, quanta = np.array([sum(sizes) for sizes, _ in queues]), np.array([eighths / 8 for _, eighths in queues])

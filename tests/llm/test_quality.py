@@ -70,8 +70,8 @@ def test_the_ngram_model_rejects_new_junk_and_counts_odd_rows(spark, training):
 
 def test_the_rules_keep_held_out_good_documents_with_calibrated_probabilities(spark, small_dir):
     rows, texts = by_id(queries.quality_rules(spark, small_dir)), stored(small_dir, "documents", "text")
-    assert {key: row[1:6] for key, row in rows.items()} == {key: brute_force.quality_counts(texts[key]) for key in texts}
-    judged = [(rows[doc_id], label) for doc_id, label in unseen_labels(small_dir).items() if not rows[doc_id].base_failed]
+    assert rows.keys() == texts.keys() and all(rows[key][1:6] == brute_force.quality_counts(texts[key]) for key in rows)
+    judged = [(rows[key], label) for key, label in unseen_labels(small_dir).items() if not rows[key].base_failed]
     assert all(row.kept == label for row, label in judged) and not all(label for _, label in judged)
     assert np.mean([(row.probability - label) ** 2 for row, label in judged]) < 0.02
 

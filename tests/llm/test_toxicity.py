@@ -102,10 +102,11 @@ def test_whole_texts_are_read_and_odd_rows_are_scored(spark, model):
     assert kept.columns == docs.columns and kept.count() == len(rows) - 2
 
 
-def test_without_two_classes_all_texts_score_the_base_rate(spark):
+def test_without_two_classes_or_a_word_all_texts_score_the_base_rate(spark):
     docs, empty = documents(spark, ["a", None]), documents(spark, [])
-    assert rows_of(score_toxicity(docs, fit_toxicity(docs, labels_table(spark, [0, 0])))) == [(0, 0.25, 0), (1, 0.25, 0)]
-    assert rows_of(score_toxicity(docs, fit_toxicity(docs, labels_table(spark, [0, 1])))) == [(0, 0.5, 0), (1, 0.5, 0)]
+    for labels, rate in (([0, 0], 0.25), ([0, 1], 0.5)):
+        model = fit_toxicity(docs, labels_table(spark, labels))
+        assert rows_of(score_toxicity(docs, model)) == [(0, rate, 0), (1, rate, 0)]
     assert score_toxicity(empty, fit_toxicity(empty, labels_table(spark, []))).collect() == []
 
 

@@ -97,7 +97,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
 }
 
 # What often stands before a notice of any family.
-PREAMBLES = ("Copyright (c) the authors.", "Copyright the authors. All rights reserved.", "This program", "This file is")
+PREAMBLES = ("Copyright (c) the authors.", "Copyright the authors. All rights reserved.", "This program", "This file")
 
 # Sentences that sound like a notice but grant none of the licences above.
 NEAR_MISSES = (

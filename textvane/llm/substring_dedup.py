@@ -108,7 +108,8 @@ class _Post:
 
     def send(self, group_size: int, texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut texts into super-k-mers and make parcels for groups of buckets."""
-        return self._parcels((self._cut(docs["doc_id"].to_numpy(), words) for docs, words in _sliced(texts)), group_size)
+        runs = (self._cut(docs["doc_id"].to_numpy(), words) for docs, words in _sliced(texts))
+        return self._parcels(runs, group_size)
 
     def forward(self, group_size: int, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort parcels into new ones for smaller groups."""

@@ -208,10 +208,10 @@ def _labelled_sentences(
         return sentences.where(F.col("label") == label).withColumn("word", F.explode("words")).join(table, "word")
 
     toxic = holding(1, blame).withColumn("best", F.max("strength").over(Window.partitionBy("doc_id")))
-    toxic = toxic.where(F.col("strength") >= _SHARE_OF_DOCUMENT_BEST * F.col("best")).orderBy("draw", "word").limit(share)
+    toxic = toxic.where(F.col("strength") >= _SHARE_OF_DOCUMENT_BEST * F.col("best"))
     disguised = F.overlay("word", F.lit("_"), (2 + F.pmod("draw", F.length("word"))).cast("int"), F.lit(0))
     versions = F.array("words", F.array_append(F.array_remove("words", F.col("word")), disguised))
-    toxic = toxic.select("draw", "label", F.explode(versions).alias("words"))
+    toxic = toxic.orderBy("draw", "word").limit(share).select("draw", "label", F.explode(versions).alias("words"))
     one_each = F.min_by(F.struct("draw", "label", "words"), "draw").alias("sentence")
     hard = holding(0, lookalikes).groupBy("word", "strength").agg(one_each).orderBy(F.desc("strength"), "word")
     plain = sentences.where("label = 0").orderBy("draw").limit(share).select(*toxic.columns)
