@@ -157,7 +157,8 @@ def test_labels_of_other_types_are_not_bent_into_valid_ones(spark):
 
 
 def scattered(spark, n):
-    return spark.range(n).selectExpr(f"(id * 7) % {n} AS line_no", "string(line_no) AS id", "line_no / 499 AS sentiment")
+    lines = spark.range(n).selectExpr(f"(id * 7) % {n} AS line_no")
+    return lines.selectExpr("line_no", "string(line_no) AS id", "line_no / 499 AS sentiment")
 
 
 def test_a_shorter_second_write_leaves_one_ordinary_file_with_only_its_rows(spark, tmp_path, many_partitions):

@@ -43,7 +43,8 @@ def test_outside_models_are_stacked_by_the_exact_meta_model(spark, small_dir):
         expected.append((*line, pytest.approx(brute_force.sigmoid(margin), rel=1e-4) if np.isfinite(margin) else None))
     result = jobs.stack_prediction_files(spark, small_dir)
     assert rows_of(result.drop("meta_auc")) == expected
-    assert single_value(result, "meta_auc") == pytest.approx(brute_force.pair_auc(matrix[:, 1], matrix[:, 2:7] @ weights))
+    in_sample_auc = brute_force.pair_auc(matrix[:, 1], matrix[:, 2:7] @ weights)
+    assert single_value(result, "meta_auc") == pytest.approx(in_sample_auc)
 
 
 def test_lines_on_which_a_file_departs_get_no_score_and_the_file_is_named(spark, held_out, tmp_path):

@@ -152,7 +152,7 @@ def test_compare_blend_methods(spark, scores):
         ("scores", evaluation, "stack_meta_model", {"meta_weight": 0.136, "meta_intercept": 0.0}),
     ],
 )
-def test_counts_and_weights_are_saved_as_reports(spark, request, monkeypatch, tmp_path, folder, module, query, expected):
+def test_counts_and_weights_are_saved(spark, request, monkeypatch, tmp_path, folder, module, query, expected):
     monkeypatch.setattr(module, "scratch_folder", lambda _, purpose: f"{tmp_path}/{purpose}")
     getattr(module, query)(spark, request.getfixturevalue(folder))
     report = spark.read.json(current_path(spark, f"{tmp_path}/report"))

@@ -30,7 +30,7 @@ _FOLDER_LOCK = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder for as long as it runs.
     """
     context = spark.sparkContext
     with _FOLDER_LOCK:
@@ -39,6 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
             if not _LOCAL_MASTER.fullmatch(context.master):
                 raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="textvane-")
+            system, own_folder = hadoop_path(spark, folder)
+            system.deleteOnExit(own_folder)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError, TrainingError
-from textvane.execution import Scratch, broadcast_if_small, in_few_waves, pin, pin_columns, share
+from textvane.execution import Scratch, broadcast_if_small, in_few_waves, pin_columns, share
 from textvane.functions.arrays import from_matrix, row_numbers
 from textvane.functions.text import sentences
 from textvane.operators.array_sums import sum_over_partitions
@@ -154,7 +154,9 @@ def _unit_rows(profiles: pa.ListArray, width: int) -> Iterator[np.ndarray]:
         yield dense
 
 
-def _skip_gram_vectors(sentence_rows: DataFrame, counts: DataFrame, n_words: int, settings: VectorSettings) -> DataFrame:
+def _skip_gram_vectors(
+    sentence_rows: DataFrame, counts: DataFrame, n_words: int, settings: VectorSettings
+) -> DataFrame:
     if n_words * settings.size > MAX_SHARED_VALUES:
         raise SettingsError(f"{n_words:,} words are too many for {SKIP_GRAM}; use {CONTEXT_COUNTS}")
     model = Word2Vec(

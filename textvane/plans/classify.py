@@ -135,7 +135,12 @@ def label_rest(rows: DataFrame, id_column: str, text_column: str, label_column:
 
 
 def _load(
-    spark: SparkSession, labeled: Source, test: Source | None, unlabeled: Source | None, job: JobSettings, artifacts: str
+    spark: SparkSession,
+    labeled: Source,
+    test: Source | None,
+    unlabeled: Source | None,
+    job: JobSettings,
+    artifacts: str,
 ) -> Corpus:
     extra_text = unlabeled if job.use_unlabeled and WORD_VECTORS in job.bases() else None
     return load_corpus(spark, labeled, test, extra_text, f"{artifacts}/quarantine")

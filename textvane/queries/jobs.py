@@ -21,7 +21,7 @@ from textvane.sources.tables import table_path
 
 # The result column of each base of the default stack, and the test prediction file of each outside model.
 _STACK_COLUMNS = dict(zip(DEFAULT_STACK, ("p_c2", "p_c8", "p_word13", "p_char36", "p_nbsvm"), strict=True))
-_BASE_FILES = dict(zip(BASE_MODELS, ("run_03.csv", "run_02.csv", "run_04.csv", "run_07.csv", "run_06.csv"), strict=True))
+_BASE_FILES = {base: f"run_{number:02d}.csv" for base, number in zip(BASE_MODELS, (3, 2, 4, 7, 6), strict=True)}
 
 
 def submit_tfidf_word(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ def _join_pieces(pieces: Location, target: Location) -> None:
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Make one line of each record that spans several. The lines that open and close it have an odd number of quotes."""
+    """Make one line of each record that spans several. Its first and last line have an odd number of quotes."""
     key = ["file_name", "file_line"]
     ends = pin_columns(lines.where(F.regexp_count("line", F.lit('"')) % 2 == 1).select(*key))
     if ends.isEmpty():
