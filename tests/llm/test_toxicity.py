@@ -118,3 +118,8 @@ def test_held_out_documents_are_told_apart(spark, small_dir):
     unseen = [doc_id for doc_id in labels if held_out[doc_id]]
     assert brute_force.auc([rows[doc_id].score for doc_id in unseen], [labels[doc_id] for doc_id in unseen]) > 0.85
     assert np.mean([rows[doc_id].predicted == labels[doc_id] for doc_id in unseen]) > 0.93
+
+
+def test_a_text_without_spaces_is_read_as_many_short_words():
+    found = split_sentences(pa.array(["short", "漢" * 24 * 1000 + "nitwit"]))
+    assert set(found.vocabulary.take(found.words).to_pylist()) == {"short", "漢" * 24, "nitwit"}

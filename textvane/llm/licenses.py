@@ -38,7 +38,7 @@ _PLAIN_BYTES = np.array(
 _CALIBRATION_STRIDE = 4
 # A paragraph of the corpus stands for the unknown class only if it holds less of every template than this.
 _BACKGROUND_SIMILARITY = 0.4
-_BACKGROUND_PER_DOCUMENT = 4
+_BACKGROUND_PER_DOCUMENT, _BACKGROUND_CHARACTERS = 4, 4_000
 _PARAGRAPHS_AT_ONCE = 2**10
 _EXCERPT_WORDS = 16
 
@@ -198,10 +198,11 @@ def _excerpts(notice: str) -> list[str]:
 
 
 def _background(docs: DataFrame, templates: Templates, max_docs: int) -> list[str]:
-    """A few paragraphs for each of some documents, chosen by hashes, without those that resemble a template."""
+    """A bounded sample of ordinary-sized paragraphs, chosen by hashes, without those that resemble a template."""
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_docs)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     paragraphs = texts.select(F.explode(over_texts(split_paragraphs, "array<string>")).alias("text"))
+    paragraphs = paragraphs.where(F.length("text") <= _BACKGROUND_CHARACTERS)
     sample = paragraphs.orderBy(F.xxhash64("text")).limit(_BACKGROUND_PER_DOCUMENT * max_docs)
     sample = sample.toArrow()["text"].combine_chunks()
     return decoded(sample.filter(templates.similarities(sample).max(axis=1) < _BACKGROUND_SIMILARITY))

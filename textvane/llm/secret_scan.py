@@ -6,6 +6,7 @@ belongs to few is a credential. Everything here is built from Spark's own functi
 """
 
 import codecs
+import string
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -40,7 +41,7 @@ DETECTORS = (
     ),
     Detector("access", r"AKIA[A-Z0-9]{16,}", base=True),
     Detector("hex", r"[0-9a-f]{24,}", base=True),
-    Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s+([A-Za-z0-9+/=\r\n]*[A-Za-z0-9+/=])", 1, 32),
+    Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s++([A-Za-z0-9+/=\r\n]*[A-Za-z0-9+/=])", 1, 32),
     Detector("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 1, 8),
     Detector("bearer", r"Bearer ([A-Za-z0-9+/_.=~-]+)", 1, 16),
     Detector("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
@@ -49,6 +50,7 @@ DETECTORS = (
 )
 BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.base)
 
+_VISIBLE_ASCII = string.ascii_letters + string.digits + string.punctuation
 _PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|changeme|placeholder|your[_-]|redacted|x{6}|1234567"
 
 
@@ -152,9 +154,9 @@ def _matches(rank: int, detector: Detector, ownership: Ownership) -> Column:
 def _looks_live(value: Column, min_entropy: float) -> Column:
     def add_bits(bits: Column, character: Column) -> Column:
         share = 1 - F.length(F.replace(value, character)) / F.length(value)
-        return bits - share * F.log2(share)
+        return bits - F.when(share > 0, share * F.log2(share)).otherwise(0.0)
 
-    entropy = F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add_bits)
+    entropy = F.aggregate(F.split(F.lit(_VISIBLE_ASCII), ""), F.lit(0.0), add_bits)
     return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(_PLACEHOLDER_WORDS) & (entropy >= min_entropy)
 
 

@@ -7,9 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from textvane.llm.arrays import changes, ranges
-from textvane.llm.words import binary_values, decoded, flat_bytes, split_words
+from textvane.llm.words import Words, binary_values, decoded, flat_bytes, split_words
 
 MAX_SENTENCE_WORDS = 32
+MAX_WORD_BYTES = 96
 
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _MIN_SPELLED_LETTERS = 3
@@ -30,12 +31,12 @@ class Sentences:
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Cut texts after each word that ends in ``.``, ``!`` or ``?``, and long sentences into several.
+    """Cut texts after each word that ends in ``.``, ``!`` or ``?``, and long sentences and overlong words into several.
 
     Words are lower-cased and keep only letters and digits, so "I.d-i*o.t" is "idiot". A run of three or more single
     letters is read as the word that it spells.
     """
-    raw = split_words(texts)
+    raw = _short_words(texts)
     numbers, distinct = raw.numbered()
     rows, plain = raw.rows(), _plain(distinct)
     lengths = pc.utf8_length(plain).to_numpy()[numbers]
@@ -58,6 +59,15 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(rows[begins], entries >> 32, entries & (2**32 - 1), encoded.dictionary)
 
 
+def _short_words(texts: pa.Array) -> Words:
+    words = split_words(texts)
+    unbroken = np.isin(np.arange(len(texts)), words.rows()[np.diff(words.offsets) > MAX_WORD_BYTES + 1])
+    if not unbroken.any():
+        return words
+    broken = pc.replace_substring_regex(texts.filter(unbroken), rf"(\S{{{MAX_WORD_BYTES // 4}}})", r"\1 ")
+    return split_words(pc.replace_with_mask(texts, unbroken, broken))
+
+
 def _plain(words: pa.Array) -> pa.Array:
     data, offsets = flat_bytes(words)
     kept = ~_IS_ASCII_MARK[data]
