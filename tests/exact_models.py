@@ -27,12 +27,12 @@ PRESETS = {
     "tfidf_char36": described("logistic", "tfidf", None, (3, 6), c=4),
     "tfidf_both_c2": described("logistic", "tfidf", (1, 2), (3, 5), c=2),
     "tfidf_both_c8": described("logistic", "tfidf", (1, 2), (3, 5), c=8),
-    "svm_word": described("hinge", "tfidf", (1, 2), penalty=1e-5),
-    "svm_char": described("hinge", "tfidf", None, (3, 6), penalty=1e-5),
-    "svm_both": described("hinge", "tfidf", (1, 2), (3, 6), penalty=1e-5),
-    "nbsvm_word": described("logistic", "nb", (1, 2), penalty=1e-5),
-    "nbsvm_char": described("logistic", "nb", None, (3, 4), penalty=1e-5),
-    "nbsvm_both": described("logistic", "nb", (1, 2), (3, 4), penalty=1e-5),
+    "svm_word": described("hinge", "tfidf", (1, 2), penalty=1e-5, max_iter=30, stop_early=True),
+    "svm_char": described("hinge", "tfidf", None, (3, 6), penalty=1e-5, max_iter=30, stop_early=True),
+    "svm_both": described("hinge", "tfidf", (1, 2), (3, 6), penalty=1e-5, max_iter=30, stop_early=True),
+    "nbsvm_word": described("logistic", "nb", (1, 2), penalty=1e-5, max_iter=20, stop_early=True),
+    "nbsvm_char": described("logistic", "nb", None, (3, 4), penalty=1e-5, max_iter=20, stop_early=True),
+    "nbsvm_both": described("logistic", "nb", (1, 2), (3, 4), penalty=1e-5, max_iter=20, stop_early=True),
     "w2v": described("logistic", None, c=1),
 }
 STAND_ALONE = {
