@@ -29,8 +29,8 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "two words",
-    "  padded\t\ttext with no-break and wide spaces \n",
-    "ÉCOLE école İstanbul ß 😀😀 漢字 ﻿mark nul\x00byte <|endoftext|> é ́",
+    "  padded\t\ttext with\u00a0no-break and\u2003wide spaces \n",
+    "ÉCOLE école İstanbul ß 😀😀 漢字 \ufeffmark nul\x00byte <|endoftext|> e\u0301 \u0301",
     "#*$%&|<> !!! ... ?",
     "line\nline\n\n\n \n \nline\r\nline",
     "echo " * 500,

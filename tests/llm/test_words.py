@@ -14,7 +14,7 @@ from textvane.llm.learning import fit_calibration, labelled_sample
 from textvane.llm.text_statistics import count_text, describe
 from textvane.llm.words import split_words
 
-TEXTS = st.lists(st.text("ab é😀#|\t\n\r\x0b\x0c\x1c \x00", max_size=40), max_size=6)
+TEXTS = st.lists(st.text("ab é😀#|\t\n\r\x0b\x0c\x1c\u00a0\x00", max_size=40), max_size=6)
 
 
 @given(TEXTS)
