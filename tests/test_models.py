@@ -1,5 +1,6 @@
 """Single models and their validation, against exact minimisers."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -121,13 +122,16 @@ def test_documents_without_a_label_are_scored(spark, tiny_dir):
 
 
 @pytest.mark.parametrize("common_terms", [0, 500])
-def test_a_weight_table_too_large_to_share_gives_the_same_scores_on_skewed_text(spark, awkward_dir, common_terms):
+def test_weights_too_many_to_share_give_the_same_scores_on_skewed_text(spark, awkward_dir, capsys, common_terms):
     shared = inputs.saved_linear_models(spark, awkward_dir)
     weights = read_table(spark, awkward_dir, "linear_weights")
     joined = StoredTermModels(weights, shared.weightings, shared.rules, max_shared_rows=0, common_terms=common_terms)
     copies = spark.range(10**6, 10**6 + 500).selectExpr("id AS line_no", "1 AS sentiment", "'the film' AS clean")
     texts = inputs.clean_examples(spark, awkward_dir).unionByName(copies)
     assert_same_tables(*(scorer.score(texts).toArrow().flatten() for scorer in (joined, shared)))
+    joined.score(texts).explain()
+    into_the_shuffle = capsys.readouterr().out.partition("SortMergeJoin [block")[2]
+    assert not common_terms or re.search("BroadcastHashJoin .* LeftAnti", into_the_shuffle)
 
 
 def test_training_fails_clearly(spark):
