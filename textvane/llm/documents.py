@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -12,6 +12,17 @@ from textvane.functions.arrays import slices_by_size
 
 SLICE_BYTES = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session has its own limit.
+
+    By default a batch is 10,000 whole documents, which lie off the heap several times over in every task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
+
 
 def over_texts(
     function: Callable[[pa.Array], pa.Array], returns: str | DataType, slice_bytes: int = SLICE_BYTES
@@ -19,14 +30,18 @@ def over_texts(
     """Apply a function with one result per text to the column ``text``, where null counts as empty.
 
     The function gets about ``slice_bytes`` of whole texts at a time, so its memory follows that figure or the
-    longest text, not the size of Spark's batches.
+    longest text, not the size of a partition.
     """
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             texts = batch.fill_null("")
-            yield pa.concat_arrays([function(texts[part]) for part in slices_by_size(texts, slice_bytes)])
+            yield from (function(texts[part]) for part in slices_by_size(texts, slice_bytes))
+        # The worker lives on, and would otherwise hold its peak memory through all later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return on_slices(F.col("text").cast("string"))
 

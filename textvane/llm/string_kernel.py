@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from textvane.llm.arrays import changes, ranges, window_hashes, window_starts
 from textvane.llm.words import code_points
 
-_WORD_BITS, _GAP_BITS, _CODE_POINT_BITS = 11, 4, 21
+_WORD_BITS, _GAP_BITS, _CODE_POINT_BITS = 9, 4, 21
 _WORDS_AT_ONCE = 2**_WORD_BITS
 _LEAST_EIGENVALUE = 1e-6
 

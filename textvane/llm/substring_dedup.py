@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from textvane.errors import SettingsError
 from textvane.functions.arrays import row_numbers, slices_by_size
 from textvane.llm.arrays import changes, window_hashes
-from textvane.llm.documents import one_row_per_id
+from textvane.llm.documents import one_row_per_id, use_small_batches
 from textvane.llm.super_kmers import Runs, Windows
 from textvane.llm.words import Words, binary_values, split_words
 
@@ -48,6 +48,7 @@ def remove_repeated_passages(
     """
     if not (1 <= window and 1 <= phrase and bucket_bytes >= 1 and fan_out >= 2):
         raise SettingsError("window, phrase and bucket size must be positive, and the fan-out at least 2")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = one_row_per_id(texts, "doc_id", "text")
     spans = _repeated_spans(texts, Windows(window, min(phrase, window)), bucket_bytes, fan_out)

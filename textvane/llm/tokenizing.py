@@ -54,7 +54,7 @@ class TokenEncoder:
             ended = np.insert(data.view(id_type), offsets[1:] // id_type.itemsize, end_id)
             return binary_values(ended, offsets + id_type.itemsize * np.arange(len(offsets)))
 
-        return over_texts(encode, "binary", 4 * SLICE_BYTES if by_word else SLICE_BYTES)
+        return over_texts(encode, "binary", 2 * SLICE_BYTES if by_word else SLICE_BYTES)
 
     def _cuts_alike(self, text: str, parts: list[str]) -> bool:
         """Whether the parts, each on its own, give the text's ids and reach the vocabulary in the same pieces."""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from textvane.execution import Scratch, cached, small_table
 from textvane.functions.arrays import from_matrix, row_numbers, to_lists, to_matrix
 from textvane.llm.arrays import changes
-from textvane.llm.documents import SLICE_BYTES, over_texts
+from textvane.llm.documents import over_texts
 from textvane.llm.learning import Calibration, Sample, fit_calibration, for_solver, labelled_sample
 from textvane.llm.sentences import split_sentences
 from textvane.llm.string_kernel import SubsequenceKernel
@@ -30,7 +30,7 @@ from textvane.llm.string_kernel import SubsequenceKernel
 THRESHOLD = 0.7
 
 _MAX_SUSPECTS = 20_000
-_MAX_REMEMBERED_WORDS = 2**19
+_MAX_REMEMBERED_WORDS = 2**18
 _EXPLAINING_STEPS = 40
 # Every word is taken to occur in this many more clean documents, which keeps chance words from explaining much.
 _PRIOR_DOCUMENTS = 2.0
@@ -87,9 +87,7 @@ class ToxicityModel:
         machine, calibration, remembered = self.machine, self.calibration, {}
         if machine is None:
             return F.lit(self.base_rate)
-        return over_texts(
-            lambda texts: pa.array(calibration(machine.evidence(texts, remembered))), "double", 4 * SLICE_BYTES
-        )
+        return over_texts(lambda texts: pa.array(calibration(machine.evidence(texts, remembered))), "double")
 
 
 def fit_toxicity(
