@@ -32,6 +32,8 @@ THRESHOLD = 0.7
 _MAX_SUSPECTS = 20_000
 _MAX_REMEMBERED_WORDS = 2**18
 _EXPLAINING_STEPS = 40
+# Rounding hides the last bits, which depend on how sentences are batched, from the solver.
+_FEATURE_DECIMALS = 5
 # Every word is taken to occur in this many more clean documents, which keeps chance words from explaining much.
 _PRIOR_DOCUMENTS = 2.0
 # A word marks a sentence if it is at least this share as telling as the best word of all, and of its document.
@@ -115,9 +117,9 @@ def fit_toxicity(
         if not blame:
             return ToxicityModel(sample.base_rate())
         markers = list(blame)[: max(1, n_landmarks // 2)]
-        lookalikes = _lookalikes(usage, markers, set(blame))
+        lookalikes = _lookalikes(usage, markers, set(blame), max(n_landmarks, max_sentences // 4))
         kernel = SubsequenceKernel([*markers, *islice(lookalikes, n_landmarks - len(markers))])
-        examples = _labelled_sentences(sentences, blame, lookalikes, max_sentences)
+        examples = scratch.pin(_described(_labelled_sentences(sentences, blame, lookalikes, max_sentences), kernel))
         machine = _fit_machine(examples, kernel, c, max_iter)
         return ToxicityModel(sample.base_rate(), machine, _calibrate(machine, sample))
 
@@ -178,7 +180,7 @@ def _blame(usage: DataFrame) -> dict[str, float]:
     return dict(zip(suspects["word"].take(order).to_pylist(), chances[order].tolist()))
 
 
-def _lookalikes(usage: DataFrame, markers: list[str], blamed: set[str]) -> dict[str, float]:
+def _lookalikes(usage: DataFrame, markers: list[str], blamed: set[str], limit: int) -> dict[str, float]:
     """Words of clean documents, by their kernel value with the nearest marker. The boundary runs between the two."""
     kernel = SubsequenceKernel(markers)
 
@@ -187,7 +189,7 @@ def _lookalikes(usage: DataFrame, markers: list[str], blamed: set[str]) -> dict[
 
     clean = usage.where("n_clean > 0").select(F.col("word").alias("text"))
     ranked = clean.withColumn("likeness", F.round(over_texts(nearest, "double"), 9)).orderBy(F.desc("likeness"), "text")
-    return {word: likeness for word, likeness in ranked.limit(_MAX_SUSPECTS).collect() if word not in blamed}
+    return {word: likeness for word, likeness in ranked.limit(limit).collect() if word not in blamed}
 
 
 def _labelled_sentences(
@@ -216,7 +218,8 @@ def _labelled_sentences(
     return toxic.union(hard.limit(share).select("sentence.*")).union(plain)
 
 
-def _fit_machine(examples: DataFrame, kernel: SubsequenceKernel, c: float, max_iter: int) -> SentenceMachine:
+def _described(examples: DataFrame, kernel: SubsequenceKernel) -> DataFrame:
+    """Add each sentence's Nyström ``features``, which are the sum of its words'."""
     to_features = kernel.nystroem_map()
 
     def features(texts: pa.Array) -> pa.Array:
@@ -227,14 +230,18 @@ def _fit_machine(examples: DataFrame, kernel: SubsequenceKernel, c: float, max_i
             firsts = np.flatnonzero(changes(rows[done : done + len(block)]))
             sums[rows[done + firsts]] += np.add.reduceat(block, firsts)
             done += len(block)
-        return from_matrix(sums @ to_features)
+        return from_matrix((sums @ to_features).round(_FEATURE_DECIMALS).astype(np.float32))
 
     texts = examples.select("draw", "label", F.array_join("words", " ").alias("text"))
-    described = texts.withColumn("features", array_to_vector(over_texts(features, "array<double>")))
-    with cached(for_solver(described, "draw", "text").select("label", "features")) as vectors:
+    texts = texts.repartition(examples.sparkSession.sparkContext.defaultParallelism, "draw")
+    return texts.withColumn("features", array_to_vector(over_texts(features, "array<float>")))
+
+
+def _fit_machine(examples: DataFrame, kernel: SubsequenceKernel, c: float, max_iter: int) -> SentenceMachine:
+    with cached(for_solver(examples, "draw", "text").select("label", "features")) as vectors:
         solver = LinearSVC(regParam=1 / (c * vectors.count()), standardization=False, maxIter=max_iter, tol=1e-4)
         model = solver.fit(vectors)
-    return SentenceMachine(kernel, to_features @ model.coefficients.toArray(), model.intercept)
+    return SentenceMachine(kernel, kernel.nystroem_map() @ model.coefficients.toArray(), model.intercept)
 
 
 def _calibrate(machine: SentenceMachine, sample: Sample) -> Calibration:
