@@ -142,3 +142,12 @@ def test_estimates_of_texts_without_terms(spark):
     texts = small_table(spark, [("",)], "clean string")
     assert frequent_terms(texts, WORDS_1_2).isEmpty()
     assert rows_of(vocabulary_sizes(texts, [CHARS_3_4])) == [("char", 3, 0, 0), ("char", 4, 0, 0)]
+
+
+def test_negatives_are_carried_from_batch_to_batch_within_their_group(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    random = np.random.default_rng(3)
+    groups = {name: (random.integers(0, 2, 60), random.integers(0, 40, 60) / 40) for name in (None, "a", "b")}
+    rows = [(name, int(label), p) for name, scored in groups.items() for label, p in zip(*scored, strict=True)]
+    aucs = roc_auc(small_table(spark, rows, "model string, sentiment int, p double"), ["model"])
+    assert dict(aucs.select("model", "auc").collect()) == pytest.approx({k: pair_auc(*v) for k, v in groups.items()})
