@@ -125,3 +125,12 @@ def test_the_query_mirrors_the_corpus_in_every_sequence(spark, tiny_dir):
     assert 4 * totals.total() == sum(map(len, ids.values()))
     for tokens in sequences[1:-1]:
         assert all(abs(tokens[source] - 4096 * total / totals.total()) < 8 for source, total in totals.items())
+
+
+def test_an_id_on_most_rows_has_all_its_copies_numbered(spark, many_partitions):
+    rows = [(None, "no id")] * 300 + [(7, "seven"), (7, "sept")] * 200 + [(8, "eight")] * 2
+    pieces = pack_documents(documents(spark, rows, ["a", "b", "c"]), tokenizer_path(), Packing(length=64)).collect()
+    assert_gapless(pieces, 64)
+    doc_ids, texts = zip(*rows)
+    assert rejoined(pieces) == Counter(zip(doc_ids, encoded(texts, tokenizer_path())))
+    assert {piece.copy for piece in pieces if piece.doc_id == 7} == set(range(400))

@@ -25,6 +25,8 @@ from textvane.llm.words import binary_values, flat_bytes
 from textvane.operators.ordering import with_position
 
 _ID_TYPE = np.dtype("<u4")
+# The rows of an id that is repeated more often than this are numbered across several tasks.
+_MAX_COPIES_PER_TASK = 256
 _CARRIED = ("doc_id", "source", "copy", "doc_tokens")
 
 
@@ -124,10 +126,9 @@ def _queue_offsets(queued: DataFrame, seed: int) -> DataFrame:
     Rows are ordered by a hash, whose leading bits cut the queues into about the square root of as many even segments.
     Sums run within each segment and over the segments' totals.
     """
-    segment_bits = max(12, (queued.count().bit_length() + 1) // 2)
-    copies = with_position(queued, ["source", "digest", "row"], ["doc_id"]).withColumnRenamed("position", "copy")
+    segment_bits = max(9, (queued.count().bit_length() + 1) // 2)
     draw = F.xxhash64("doc_id", "copy", F.lit(seed))
-    rows = copies.withColumns({"draw": draw, "segment": F.shiftright(draw, 64 - segment_bits)})
+    rows = _with_copy(queued).withColumns({"draw": draw, "segment": F.shiftright(draw, 64 - segment_bits)})
 
     totals = rows.groupBy("queue", "segment").agg(F.sum("doc_tokens").alias("tokens"))
     earlier_segments = F.sum("tokens").over(Window.partitionBy("queue").orderBy("segment")) - F.col("tokens")
@@ -137,6 +138,19 @@ def _queue_offsets(queued: DataFrame, seed: int) -> DataFrame:
     return rows.join(bases, ["queue", "segment"]).select("row", "queue", "copy", offset.alias("queue_offset"))
 
 
+def _with_copy(rows: DataFrame) -> DataFrame:
+    """Number the rows of each id from 0. Only equal rows, which are interchangeable, are ordered by chance."""
+    order = ["source", "digest", "row"]
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order)).cast("long") - 1
+    repeats = rows.groupBy(F.col("doc_id").alias("hot_id")).count()
+    hot = broadcast_if_small(repeats.where(F.col("count") > _MAX_COPIES_PER_TASK).select("hot_id"))
+    if hot.isEmpty():
+        return rows.withColumn("copy", copy)
+    is_hot = F.col("doc_id").eqNullSafe(F.col("hot_id"))
+    many = with_position(rows.join(hot, is_hot, "left_semi"), order, ["doc_id"]).select(*rows.columns, "position")
+    return rows.join(hot, is_hot, "left_anti").withColumn("copy", copy).union(many)
+
+
 def _pieces(docs: pa.RecordBatch, schedule: RoundRobin, length: int, stored_type: np.dtype) -> pa.RecordBatch:
     stretches = (docs[name].to_numpy() for name in ("queue", "queue_offset", "doc_tokens"))
     rows, starts, lengths, positions = schedule.place(*stretches)
