@@ -2,12 +2,13 @@
 
 from itertools import islice
 from pathlib import Path
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, whitespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from textvane.execution import share
 from textvane.llm.documents import SLICE_BYTES, over_texts
@@ -15,8 +16,12 @@ from textvane.llm.words import SPACE, binary_values, decoded, flat_bytes, split_
 
 _MAX_REMEMBERED_WORDS = 650_000
 _TEXTS_PER_CALL = 1_000
+_WORDS_PER_LINE = 32
+_MARKS = ".,;:!?)#$%&*"
 _PROBE = "It's  a\tProbe,\n\nof 12 Café-words. \r\n\x0b\x0c(End) e.g.,so...3.5 "
-_IS_CAPITAL, _IS_SMALL = (np.isin(np.arange(256), list(case.encode())) for case in (ascii_uppercase, ascii_lowercase))
+_IS_CAPITAL, _IS_SMALL, _IS_BLANK, _IS_MARK = (
+    np.isin(np.arange(256), list(kind.encode())) for kind in (ascii_uppercase, ascii_lowercase, whitespace, _MARKS)
+)
 
 
 class TokenEncoder:
@@ -38,17 +43,18 @@ class TokenEncoder:
         """The ids of each text as one binary value of :attr:`id_type` numbers."""
         id_type, end_id = self.id_type, self._end_id
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added, *map(str.capitalize, added)])
+        marked = [f"a{mark}b{mark}{mark}" for mark in _MARKS]
+        probe = " ".join([_PROBE, *marked, *added, *map(str.capitalize, added)])
         by_word = self._cuts_alike(probe, probe.split())
         by_plain_word = by_word and self._cuts_alike(probe, decoded(_plain_words(pa.array([probe])))[0].split())
         # A worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
-        shared = share((self._tokenizer, {}))
+        shared = share((self._tokenizer, self._word_ends(), {}))
 
         def encode(texts: pa.Array) -> pa.Array:
-            tokenizer, remembered = shared.value
+            tokenizer, word_ends, remembered = shared.value
             if by_word:
                 texts = _plain_words(texts) if by_plain_word else texts
-                data, offsets = _encode_by_word(tokenizer, texts, id_type, remembered)
+                data, offsets = _encode_by_word(tokenizer, texts, id_type, word_ends, remembered)
             else:
                 data, offsets = flat_bytes(pa.array(_encode(tokenizer, decoded(texts), id_type), pa.binary()))
             ended = np.insert(data.view(id_type), offsets[1:] // id_type.itemsize, end_id)
@@ -56,6 +62,14 @@ class TokenEncoder:
 
         return over_texts(encode, "binary", 2 * SLICE_BYTES if by_word else SLICE_BYTES)
 
+    def _word_ends(self) -> np.ndarray | None:
+        """For each id, whether it ends a word; None unless the vocabulary has such an id for every last byte."""
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        if not suffix or any(symbol + suffix not in vocabulary for symbol in ByteLevel.alphabet()):
+            return None
+        ends = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), ends)
+
     def _cuts_alike(self, text: str, parts: list[str]) -> bool:
         """Whether the parts, each on its own, give the text's ids and reach the vocabulary in the same pieces."""
         normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -69,12 +83,12 @@ class TokenEncoder:
 
 
 def _plain_words(texts: pa.Array) -> pa.Array:
-    """Lower-case the ASCII capitals that begin words, and set off the stops and commas that follow ASCII letters."""
+    """Lower-case the ASCII capitals that begin words, and set off the common marks that follow ASCII letters."""
     data, offsets = flat_bytes(texts)
     capitals = 1 + np.flatnonzero(_IS_CAPITAL[data[1:-1]])
     data = data.copy()
-    data[capitals[(data[capitals - 1] == SPACE) & _IS_SMALL[data[capitals + 1]]]] += ord("a") - ord("A")
-    marks = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    data[capitals[_IS_BLANK[data[capitals - 1]] & _IS_SMALL[data[capitals + 1]]]] += ord("a") - ord("A")
+    marks = 1 + np.flatnonzero(_IS_MARK[data[1:]])
     marks = marks[_IS_SMALL[data[marks - 1]]]
     return binary_values(np.insert(data, marks, SPACE), offsets + np.searchsorted(marks, offsets))
 
@@ -89,15 +103,35 @@ def _encode(tokenizer: Tokenizer, texts: list[str], id_type: np.dtype) -> list[b
     return binary_values(flat, id_type.itemsize * np.array(ends)).to_numpy(False).tolist()
 
 
+def _encode_words(
+    tokenizer: Tokenizer, words: list[str], id_type: np.dtype, word_ends: np.ndarray | None
+) -> np.ndarray:
+    """The ids of each word, as :func:`_encode` gives them.
+
+    Starting a text costs the tokenizer more than a word does. So words of letters go many to a line, whose ids are
+    cut after each word end. Other words, and those of a line with more ends than words, go one by one.
+    """
+    words, encoded, done = np.array(words, object), np.empty(len(words), object), np.zeros(len(words), bool)
+    if word_ends is not None and len(lettered := np.flatnonzero(list(map(str.isalpha, words)))):
+        lines = np.split(words[lettered], range(_WORDS_PER_LINE, len(lettered), _WORDS_PER_LINE))
+        data, offsets = flat_bytes(pa.array(_encode(tokenizer, list(map(" ".join, lines)), id_type), pa.binary()))
+        cuts = id_type.itemsize * (1 + np.flatnonzero(word_ends[data.view(id_type)]))
+        n_ends, n_words = np.diff(np.searchsorted(cuts, offsets, "right")), np.array(list(map(len, lines)))
+        done[lettered] = np.repeat(n_ends == n_words, n_words)
+        encoded[done] = binary_values(data, np.append(0, cuts)).to_numpy(False)[np.repeat(n_ends == n_words, n_ends)]
+    encoded[~done] = np.array(_encode(tokenizer, words[~done].tolist(), id_type), object)
+    return encoded
+
+
 def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array, id_type: np.dtype, remembered: dict[bytes, bytes]
+    tokenizer: Tokenizer, texts: pa.Array, id_type: np.dtype, word_ends: np.ndarray | None, remembered: dict
 ) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     numbers, distinct = words.numbered()
     keys = distinct.to_numpy(False)
     known = pa.array(list(map(remembered.get, keys)), pa.binary())
     new = np.flatnonzero(known.is_null().to_numpy(False))
-    encoded = _encode(tokenizer, [word[:-1].decode(errors="replace") for word in keys[new]], id_type)
+    encoded = _encode_words(tokenizer, b"".join(keys[new]).decode(errors="replace").split(" ")[:-1], id_type, word_ends)
     remembered.update(islice(zip(keys[new], encoded), max(0, _MAX_REMEMBERED_WORDS - len(remembered))))
     places = np.arange(len(known))
     places[new] = len(known) + np.arange(len(new))
