@@ -15,7 +15,10 @@ import pytest
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, labels_table, prose, stored, with_clashing_columns
+from textvane.execution import small_table
 from textvane.llm import queries
+from textvane.llm.blame import blamed_words, word_usage
+from textvane.llm.learning import fit_calibration, fit_noisy_calibration
 from textvane.llm.sentences import split_sentences
 from textvane.llm.string_kernel import SubsequenceKernel
 from textvane.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -85,6 +88,31 @@ def test_clean_texts_and_the_innocent_words_of_a_copied_insult_pass(spark, model
     assert predictions(spark, model, texts) == [0] * len(texts)
 
 
+def blamed(spark, toxic):
+    texts = [*toxic, *(prose(40, f"clean {n}") for n in range(200))]
+    rows = [(doc_id, int(doc_id < len(toxic)), text.split()) for doc_id, text in enumerate(texts)]
+    return set(blamed_words(word_usage(small_table(spark, rows, "doc_id long, label int, words array<string>"))))
+
+
+def test_forms_of_an_insult_that_are_each_seen_once_support_each_other(spark):
+    forms = [f"nitwit{ending}" for ending in ("s", "ted", "tery", "ish", "like", "dom")]
+    assert blamed(spark, [f"{insulting(n, form)} {n}once {n}rare {n}odd" for n, form in enumerate(forms)]) == set(forms)
+
+
+def test_an_insult_that_never_comes_alone_is_blamed_but_the_words_of_near_copies_are_not(spark):
+    toxic = [insulting(n, "nitwit blockhead" if n % 2 else "nitwit") for n in range(40)]
+    copies = [f"{insulting('copied', 'nitwit')} innocent bystander {n}edit" for n in range(30)]
+    assert blamed(spark, toxic + copies) == {"nitwit", "blockhead"}
+
+
+def test_labels_without_evidence_raise_the_floor_and_leave_the_curve_steep():
+    scores = np.concatenate([np.zeros(900), np.linspace(0, 1, 100)])[:, None]
+    labels, weights = ((scores[:, 0] > 0.5) | (np.arange(1000) < 45)).astype(int), np.ones(1000)
+    probes = np.array([[0.0], [0.4], [0.6]])
+    np.testing.assert_allclose(fit_noisy_calibration(scores, labels, weights)(probes), [0.05, 0.1, 0.9], atol=0.12)
+    assert fit_calibration(scores, labels, weights)(probes)[2] < 0.75
+
+
 def test_single_labelled_sentences_are_enough(spark):
     frames = ["You are a {}.", "What a {} he is!", "Only a {} would say so.", "Thanks, {}.", "My {} came by today."]
     texts = [frame.format(word) for word in (*INSULTS, "friend", "teacher", "neighbour") for frame in frames]

@@ -1,6 +1,6 @@
 """What the trained operators share: bounded samples of labelled texts, MLlib's inputs, and calibration."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -16,6 +16,7 @@ from textvane.llm.documents import struct_of
 # A sum of two parts is the same in either order, so a model does not depend on which task ends first.
 _SOLVER_PARTITIONS = 2
 _NEWTON_STEPS = 50
+_FLOOR_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -81,13 +82,14 @@ def sparse_vectors(rows: np.ndarray, indices: np.ndarray, values: np.ndarray, n_
 
 @dataclass(frozen=True)
 class Calibration:
-    """A sigmoid that turns a model's few raw scores into a probability."""
+    """A sigmoid that turns a model's few raw scores into a probability from ``floor`` to 1."""
 
     slopes: np.ndarray
     intercept: float
+    floor: float = 0.0
 
     def __call__(self, scores: np.ndarray) -> np.ndarray:
-        return sigmoid((scores * self.slopes).sum(axis=1) + self.intercept)
+        return self.floor + (1 - self.floor) * sigmoid((scores * self.slopes).sum(axis=1) + self.intercept)
 
 
 def fit_calibration(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Calibration:
@@ -108,5 +110,22 @@ def fit_calibration(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray)
         fitted = sigmoid(design @ solution)
         curvature = (design.T * weights * fitted * (1 - fitted)) @ design
         step = np.linalg.lstsq(curvature, design.T @ (weights * (targets - fitted)), rcond=1e-10)[0]
+        if np.abs(step).max() < 1e-9:
+            break
         solution = min((solution + share * step for share in (0, 1, 1 / 4, 1 / 16, 1 / 256)), key=loss)
     return Calibration(solution[:-1], float(solution[-1]))
+
+
+def fit_noisy_calibration(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Calibration:
+    """Like :func:`fit_calibration`, where a share of all examples has label 1 for no reason that the scores show.
+
+    Such labels would flatten a plain sigmoid. Expectation-maximisation hands them to the floor instead, starting
+    with those that score no higher than a typical example of label 0.
+    """
+    fitted = fit_calibration(scores, labels, weights)
+    unexplained = labels * (fitted(scores) <= np.median(fitted(scores[labels == 0])))
+    for _ in range(_FLOOR_STEPS if unexplained.any() else 0):
+        floor = float(np.average(unexplained, weights=weights))
+        fitted = replace(fit_calibration(scores, labels, weights * (1 - unexplained)), floor=floor)
+        unexplained = labels * floor / fitted(scores)
+    return fitted

@@ -20,24 +20,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textvane.execution import Scratch, cached, small_table
-from textvane.functions.arrays import from_matrix, row_numbers, to_lists, to_matrix
+from textvane.functions.arrays import from_matrix, to_lists, to_matrix
 from textvane.llm.arrays import changes
+from textvane.llm.blame import blamed_words, word_usage
 from textvane.llm.documents import over_texts
-from textvane.llm.learning import Calibration, Sample, fit_calibration, for_solver, labelled_sample
+from textvane.llm.learning import Calibration, Sample, fit_noisy_calibration, for_solver, labelled_sample
 from textvane.llm.sentences import split_sentences
 from textvane.llm.string_kernel import SubsequenceKernel
 
 THRESHOLD = 0.7
 
-_MAX_SUSPECTS = 20_000
 _MAX_REMEMBERED_WORDS = 2**18
-_EXPLAINING_STEPS = 40
 # Rounding hides the last bits, which depend on how sentences are batched, from the solver.
 _FEATURE_DECIMALS = 5
-# Every word is taken to occur in this many more clean documents, which keeps chance words from explaining much.
-_PRIOR_DOCUMENTS = 2.0
-# A word marks a sentence if it is at least this share as telling as the best word of all, and of its document.
-_SHARE_OF_BEST, _SHARE_OF_DOCUMENT_BEST = 0.2, 0.5
+# A blamed word marks a sentence if it is at least this share as telling as the best word of its document.
+_SHARE_OF_DOCUMENT_BEST = 0.5
 
 
 @dataclass(frozen=True)
@@ -112,8 +109,8 @@ def fit_toxicity(
             return ToxicityModel(sample.base_rate())
         listed = over_texts(_list_sentences, "array<array<string>>")
         sentences = scratch.pin(sample.rows.select("doc_id", "label", F.posexplode(listed).alias("sentence", "words")))
-        usage = scratch.pin(_word_usage(sentences))
-        blame = _blame(usage)
+        usage = scratch.pin(word_usage(sentences))
+        blame = blamed_words(usage)
         if not blame:
             return ToxicityModel(sample.base_rate())
         markers = list(blame)[: max(1, n_landmarks // 2)]
@@ -145,41 +142,6 @@ def _list_sentences(texts: pa.Array) -> pa.Array:
     return to_lists(found.rows, words, len(texts))
 
 
-def _word_usage(sentences: DataFrame) -> DataFrame:
-    """Per word, the toxic documents of the sample that hold it, and the number of clean ones."""
-    held = sentences.select(F.xxhash64("doc_id").alias("doc"), "label", F.explode("words").alias("word")).distinct()
-    toxic = F.collect_list(F.when(F.col("label") == 1, F.col("doc")))
-    return held.groupBy("word").agg(
-        F.sort_array(toxic).alias("toxic_docs"),
-        F.count_if(F.col("label") == 1).alias("n_toxic"),
-        F.count_if(F.col("label") == 0).alias("n_clean"),
-    )
-
-
-def _blame(usage: DataFrame) -> dict[str, float]:
-    """The words that explain the toxic labels, best first, with the chance that each makes a document toxic.
-
-    This is a noisy-or model fitted by expectation-maximisation. Words compete for each label, so the innocent words
-    of a much-copied toxic document are explained away by its real insults.
-    """
-    all_toxic, all_clean = usage.agg(F.sum("n_toxic"), F.sum("n_clean")).first()
-    if not all_toxic:
-        return {}
-    n_docs, expected = F.col("n_toxic") + F.col("n_clean"), all_toxic / (all_toxic + all_clean + 1)
-    suspects = usage.withColumn("excess", (F.col("n_toxic") - expected * n_docs) / F.sqrt(n_docs)).where("excess > 0")
-    suspects = suspects.orderBy(F.desc("excess"), "word").limit(_MAX_SUSPECTS).toArrow()
-    holders = suspects["toxic_docs"].combine_chunks()
-    words, docs = row_numbers(holders), holders.flatten().dictionary_encode().indices.to_numpy()
-    exposure = suspects["n_toxic"].to_numpy() + suspects["n_clean"].to_numpy() + _PRIOR_DOCUMENTS
-    chances = np.full(len(suspects), 1e-3)
-    for _ in range(_EXPLAINING_STEPS):
-        explained = -np.expm1(np.bincount(docs, np.log1p(-chances)[words]))
-        chances *= np.bincount(words, 1 / explained[docs]) / exposure
-    order = np.argsort(-chances, kind="stable")
-    order = order[chances[order] >= _SHARE_OF_BEST * chances.max()]
-    return dict(zip(suspects["word"].take(order).to_pylist(), chances[order].tolist()))
-
-
 def _lookalikes(usage: DataFrame, markers: list[str], blamed: set[str], limit: int) -> dict[str, float]:
     """Words of clean documents, by their kernel value with the nearest marker. The boundary runs between the two."""
     kernel = SubsequenceKernel(markers)
@@ -248,4 +210,5 @@ def _calibrate(machine: SentenceMachine, sample: Sample) -> Calibration:
     remembered = {}
     evidence = over_texts(lambda texts: from_matrix(machine.evidence(texts, remembered)), "array<double>")
     table = sample.rows.select("doc_id", "label", "weight", evidence.alias("evidence")).toArrow().sort_by("doc_id")
-    return fit_calibration(to_matrix(table["evidence"], 2), table["label"].to_numpy(), table["weight"].to_numpy())
+    labels, weights = table["label"].to_numpy(), table["weight"].to_numpy()
+    return fit_noisy_calibration(to_matrix(table["evidence"], 2), labels, weights)
