@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -67,6 +68,21 @@ def test_contexts_weigh_less_with_distance_and_end_with_the_sentence(spark):
     }
 
 
+@pytest.mark.parametrize("window", [1, 4])
+def test_context_weights_equal_a_loop_over_both_sides_of_every_word(spark, window):
+    draw = np.random.default_rng(window)
+    texts = [" ".join(draw.choice(list("abcde"), length % 9)) for length in range(60)]
+    expected = Counter()
+    for words in map(str.split, texts):
+        for (place, word), (near, other) in product(enumerate(words), repeat=2):
+            if 0 < abs(near - place) <= window or len(words) == 1:
+                expected[word, other] += window + 1 - abs(near - place)
+    sentences = sentence_rows(spark, texts)
+    names = dict(sentences.selectExpr("explode(words) AS word").selectExpr("xxhash64(word)", "word").collect())
+    found = context_weights(sentences, window).collect()
+    assert sorted(((names[key], names[other]), weight) for key, other, weight in found) == sorted(expected.items())
+
+
 def test_groups_with_tens_of_thousands_of_context_words_each_stay_apart(spark):
     sentences = spark.range(4 * 30_000).selectExpr(
         "array('left' || id % 4, 'context' || id, 'right' || id % 4) AS words"

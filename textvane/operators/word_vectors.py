@@ -92,18 +92,29 @@ def learn_word_vectors(sentence_rows: DataFrame, settings: VectorSettings) -> Da
 def context_weights(sentence_rows: DataFrame, window: int) -> DataFrame:
     """The ``weight`` of each ``context`` of each word, both given as 64-bit hashes; the word's is ``key``.
 
-    Nearer words weigh more. A word that is alone in its sentence is its own context, so every word has one. Pairs
-    are summed on the map side and shuffled by pair, so a common word is no hot key.
+    Nearer words weigh more. A word that is alone in its sentence is its own context, so every word has one. Weights
+    are symmetric, so a pair is counted in one order only and mirrored afterwards. Pairs are summed on the map side and
+    shuffled by pair, so a common word is no hot key.
     """
-    places_in_window = f"sequence(greatest(place - {window}, 0), least(place + {window}, size(keys) - 1))"
+    later_places = f"sequence(least(place + 1, size(keys) - 1), least(place + {window}, size(keys) - 1))"
     pairs = (
         sentence_rows.selectExpr("transform(words, word -> xxhash64(word)) AS keys")
         .selectExpr("keys", "posexplode(keys) AS (place, key)")
-        .selectExpr("*", f"explode({places_in_window}) AS near")
-        .where("near != place OR size(keys) = 1")
-        .selectExpr("key", "keys[near] AS context", f"{window} + 1 - abs(near - place) AS weight")
+        .where("place < size(keys) - 1 OR place = 0")
+        .selectExpr("*", f"explode({later_places}) AS near")
+        .selectExpr(
+            "least(key, keys[near]) AS low",
+            "greatest(key, keys[near]) AS high",
+            f"({window} + 1 - (near - place)) * IF(key = keys[near] AND near > place, 2, 1) AS weight",
+        )
+    )
+    return (
+        pairs.groupBy("low", "high")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("mirrored", F.explode(F.lit([False, True])))
+        .where("NOT mirrored OR low != high")
+        .selectExpr("IF(mirrored, high, low) AS key", "IF(mirrored, low, high) AS context", "weight")
     )
-    return pairs.groupBy("key", "context").agg(F.sum("weight").alias("weight"))
 
 
 def _projected_profiles(weights: DataFrame, counts: DataFrame, settings: VectorSettings) -> DataFrame:
