@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_settings(neural, NeuralSettings)
 
     scoring = command("predict", predict_saved, ["model", "test", "output"])
-    blending = command("blend", blend_files, ["output"])
+    blending = command("blend", blend_files, ["output"], ["quarantine"])
     blending.add_argument("--inputs", nargs="+", required=True, metavar="PATH")
     blending.add_argument("--weights", nargs="*", type=float)
     blending.add_argument("--method", choices=METHODS, default=MEAN)

@@ -46,9 +46,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A path that nothing has used before, in the shared folder unless a ``parent`` is given."""
+    return f"{(parent or shared_folder(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -66,13 +66,13 @@ def pin_columns(rows: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """A new folder of its own in the shared folder, for intermediate data.
+    """A new folder of its own for intermediate data, in the shared folder unless a ``parent`` is given.
 
     Used as a context manager, it is removed when the block ends; otherwise when the application does.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._folder = scratch_folder(spark, purpose)
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
+        self._folder = scratch_folder(spark, purpose, parent)
         self._system, self._path = hadoop_path(spark, self._folder)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)

@@ -1,7 +1,8 @@
 """Conversions between Arrow columns and NumPy arrays, for work on a whole batch inside a task."""
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -34,3 +35,20 @@ def slices_by_size(texts: pa.Array, size: int = 2**20) -> Iterator[slice]:
     run_of_text = np.cumsum(pc.binary_length(texts).to_numpy()) // size
     starts = np.flatnonzero(np.diff(run_of_text)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *starts, len(texts)]))
+
+
+def grouped_batches(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[Any, Iterator[pa.RecordBatch]]]:
+    """Each value of a column by which the batches are sorted, with a stream of the batches' parts that hold it."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch[key]).run_ends.to_pylist()
+            yield from (batch[start:stop] for start, stop in pairwise([0, *ends]))
+
+    return groupby(parts(), lambda part: part[key][0].as_py())
+
+
+def lines_as_bytes(lines: pa.Array) -> bytes:
+    """String or binary values, each followed by a line feed."""
+    as_one_list = pa.ListArray.from_arrays([0, len(lines)], lines.cast(pa.binary()))
+    return pc.binary_join(as_one_list, b"\n")[0].as_py() + b"\n"

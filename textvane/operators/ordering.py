@@ -1,6 +1,6 @@
-"""Exact positions in a sort order, without ever putting a whole table or group into one task."""
+"""Exact positions and running totals in a sort order, without ever putting a whole table or group into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,3 +33,26 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], groups: Sequen
     return numbered.join(broadcast_if_small(shifts), ["_group", "_range"]).select(
         *rows.columns, (F.col("_row") + F.col("_shift")).alias("position"), "group_size"
     )
+
+
+def with_running(
+    rows: DataFrame,
+    totals: Mapping[str, Callable[[str], Column]],
+    place: str,
+    groups: Sequence[str],
+    block_size: int = 2**16,
+) -> DataFrame:
+    """Replace columns by their running totals within each group, each by an aggregate such as a sum or a maximum.
+
+    ``place`` is a whole number from 0 that tells a group's rows apart. Windows run within blocks of places, and each
+    block is led by one extra row with the totals of the earlier ones. The rows are read twice.
+    """
+    blocks = rows.withColumn("_block", F.expr(f"{place} div {block_size}"))
+    per_block = blocks.groupBy(*groups, "_block").agg(*(total(name).alias(name) for name, total in totals.items()))
+    earlier = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    leaders = per_block.withColumns({name: total(name).over(earlier) for name, total in totals.items()})
+    so_far = Window.partitionBy(*groups, "_block").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+    running = blocks.unionByName(leaders, allowMissingColumns=True).withColumns(
+        {name: total(name).over(so_far) for name, total in totals.items()}
+    )
+    return running.where(F.col(place).isNotNull()).drop("_block")

@@ -2,26 +2,29 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvane.errors import InputError
-from textvane.execution import concurrently, pin, small_table
+from textvane.execution import pin, small_table
 from textvane.operators.alignment import MEAN, OK, REFUSALS, check_requests
 from textvane.operators.blending import blend_by_line
-from textvane.operators.ordering import with_position
-from textvane.sources.lines import REFUSED_FILE, read_lines
-from textvane.sources.predictions import check_output, parse_prediction_lines, write_prediction_files, write_predictions
+from textvane.operators.ordering import with_running
+from textvane.sources.lines import REFUSED_FILE
+from textvane.sources.predictions import check_output, parse_prediction_files, write_prediction_files, write_predictions
+from textvane.sources.quarantine import set_aside
 from textvane.sources.versions import publish_table
 
 log = logging.getLogger(__name__)
 
 
 class Blend(NamedTuple):
-    """A finished blend. ``line_no`` counts each file's data rows from 1, in ``inputs`` as in ``predictions``."""
+    """A finished blend. ``line_no`` counts each file's data rows from 1, in ``inputs`` as in ``predictions``.
+
+    ``inputs`` also has the ``file_line`` on which each row starts.
+    """
 
     predictions: DataFrame
     inputs: DataFrame
@@ -36,17 +39,19 @@ def blend_files(
     method: str = MEAN,
     weights: Sequence[float] | None = None,
     single_file: bool = True,
+    quarantine: str | None = None,
 ) -> Blend:
     """Blend prediction files that list the same ids in the same order, and write the result.
 
     Weights default to equal, may be negative, and are divided by their sum. A request that cannot be served
-    raises an error that names the offending input.
+    raises an error that names the offending input. Any of the files may be compressed, and quoted ids may span
+    lines. Faulty lines go to ``quarantine``; without one they are an error.
     """
     paths = [str(path) for path in inputs]
     if not paths:
         raise InputError(REFUSALS["no_inputs"])
     check_output(spark, output, single_file)
-    predictions = read_prediction_inputs(spark, list(dict.fromkeys(paths)))
+    predictions = read_prediction_inputs(spark, list(dict.fromkeys(paths)), quarantine)
     request = small_table(
         spark,
         [(0, method, paths, weights and list(weights))],
@@ -82,18 +87,22 @@ def serve_requests(
     return blended
 
 
-def read_prediction_inputs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The predictions in files that are named by their paths. Any fault in a file is an error."""
-    files = concurrently(spark, [partial(read_lines, spark, path, path) for path in paths])
-    parsed = parse_prediction_lines(reduce(DataFrame.unionByName, files))
+def read_prediction_inputs(spark: SparkSession, paths: Sequence[str], quarantine: str | None = None) -> DataFrame:
+    """The predictions in files that are named by their paths.
+
+    A wrong header is an error, and so is a faulty line unless there is a ``quarantine`` for it.
+    """
+    parsed = parse_prediction_files(spark, paths)
     audit = parsed.audit().collect()
-    if any(file.n_rejected or not file.header_ok for file in audit):
-        fault = parsed.rejected().orderBy("file_name", "file_line").first()
+    if quarantine:
+        set_aside(parsed.rejected(), quarantine, "prediction_lines")
+    if any(not file.header_ok or (file.n_rejected and not quarantine) for file in audit):
+        fault = parsed.rejected().orderBy(F.col("reason") != REFUSED_FILE, "file_name", "file_line").first()
         reason = "the header must start with id,sentiment" if fault.reason == REFUSED_FILE else fault.reason
         raise InputError(f"{fault.file_name}, line {fault.file_line}: {reason}")
 
     rows = parsed.accepted().withColumn("line_no", F.col("file_line") - 1)
-    if any(file.n_blank for file in audit):
-        # Blank lines are not rows, so they must not shift one file against another.
-        rows = with_position(rows, ["file_line"], ["file_name"]).withColumn("line_no", F.col("position") + 1)
-    return pin(rows.select("file_name", "line_no", "id", "sentiment"))
+    if rows.groupBy("file_name").agg(F.expr("max(line_no) > count(*) AS has_gaps")).where("has_gaps").count():
+        # Blank, faulty and continued lines are not rows, so they must not shift one file against another.
+        rows = with_running(rows.withColumn("line_no", F.lit(1)), {"line_no": F.sum}, "file_line", ["file_name"])
+    return pin(rows.select("file_name", "line_no", "id", "sentiment", "file_line"))

@@ -1,15 +1,27 @@
 """Checking, ranking, blending and writing the prediction files in ``submission_rows``."""
 
+import logging
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textvane.execution import scratch_folder
+from textvane.errors import InputError
+from textvane.execution import concurrently, scratch_folder, small_table
 from textvane.operators import blending
 from textvane.operators.alignment import LOGIT_MEAN, MEAN, OK, RANK_MEAN, check_requests, compare_files
-from textvane.plans.blend import review_requests, serve_requests
-from textvane.sources.predictions import is_plain_name, read_records, read_written_predictions, write_prediction_files
+from textvane.plans.blend import blend_files, review_requests, serve_requests
+from textvane.sources.filesystem import Location
+from textvane.sources.lines import is_plain_name
+from textvane.sources.predictions import read_records, read_written_predictions, write_prediction_files
 from textvane.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+_COMPRESSED_RUNS = {"run_01.csv": "a.csv.bz2", "run_03.csv": "b.csv.xz", "run_07.csv": "c.csv"}
+# The inputs and weights of each output, in the order in which they are made.
+_COMPRESSED_BLENDS = {"mix.csv.gz": {"a.csv.bz2": 1, "b.csv.xz": 3}, "final.csv.zip": {"mix.csv.gz": 1, "c.csv": 1}}
+
 
 def check_blend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each blend request can be served, and if so with which shares."""
@@ -56,10 +68,10 @@ def approx_rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each prediction table as a CSV file, and show what reading the files gives back."""
+    """Write each prediction table as a plain CSV file, and show what reading the files gives back."""
     output = scratch_folder(spark, "predictions")
-    write_prediction_files(read_table(spark, data_dir, "submission_rows"), output)
-    return read_written_predictions(spark, output)
+    write_prediction_files(read_table(spark, data_dir, "submission_rows"), output, compress=False)
+    return read_written_predictions(spark, output, unpack=False)
 
 
 def publish_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +79,33 @@ def publish_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = read_table(spark, data_dir, "submission_rows").where(is_plain_name(F.col("file_name")))
     folder = scratch_folder(spark, "published")
     for content in (predictions.union(predictions), predictions):
-        write_prediction_files(content, folder)
-    return read_records(spark, folder).withColumnRenamed("file_name", "path")
+        write_prediction_files(content, folder, compress=False)
+    return read_records(spark, folder, unpack=False).withColumnRenamed("file_name", "path")
+
+
+def blend_compressed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store three runs as bzip2, xz and plain files, blend two into gzip, and blend that and the third into zip.
+
+    Shows the rows of all five files as they are read back, with each file's first two bytes. A blend that is refused
+    leaves no file.
+    """
+    folder = Location(spark, scratch_folder(spark, "compressed"))
+    runs = read_table(spark, data_dir, "submission_rows").where(F.col("file_name").isin(*_COMPRESSED_RUNS))
+    write_prediction_files(runs.replace(_COMPRESSED_RUNS, subset=["file_name"]), folder.path)
+    for output, inputs in _COMPRESSED_BLENDS.items():
+        try:
+            paths = [(folder / name).path for name in inputs]
+            blend_files(spark, paths, (folder / output).path, MEAN, list(inputs.values()))
+        except InputError as refusal:
+            log.warning("%s is not written: %s", output, refusal)
+
+    def read_back(name: str) -> DataFrame:
+        rows = read_written_predictions(spark, (folder / name).path, name).fillna("", "id")
+        return rows.withColumn("magic", F.lit((folder / name).read_bytes(2).hex()))
+
+    no_rows = small_table(spark, [], "file_name string, row_no long, id string, sentiment double, magic string")
+    files = concurrently(spark, [partial(read_back, name) for name in folder.children()])
+    return reduce(DataFrame.union, files, no_rows)
 
 
 def _serve(spark: SparkSession, data_dir: str, method: str) -> DataFrame:

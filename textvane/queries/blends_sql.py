@@ -102,3 +102,23 @@ WRITE_PREDICTIONS = f"""
 SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS row_no, id, {_SCORE} AS sentiment
 FROM submission_rows
 """
+
+
+def _blend_by_row(first: str, second: str, share: float) -> str:
+    return f"""(
+    SELECT row_no, a.id, nullif({share} * a.sentiment + {1 - share} * b.sentiment, 'nan'::DOUBLE) AS sentiment
+    FROM {first} a FULL JOIN {second} b USING (row_no) QUALIFY bool_and(a.id IS NOT DISTINCT FROM b.id) OVER ())"""
+
+
+def _stored_run(name: str) -> str:
+    return f"(SELECT row_no, id, sentiment FROM ({WRITE_PREDICTIONS}) WHERE file_name = '{name}')"
+
+
+BLEND_COMPRESSED_FILES = f"""
+WITH mix AS {_blend_by_row(_stored_run("run_01.csv"), _stored_run("run_03.csv"), 0.25)}
+SELECT 'a.csv.bz2' AS file_name, *, '425a' AS magic FROM {_stored_run("run_01.csv")}
+UNION ALL SELECT 'b.csv.xz', *, 'fd37' FROM {_stored_run("run_03.csv")}
+UNION ALL SELECT 'c.csv', *, '6964' FROM {_stored_run("run_07.csv")}
+UNION ALL SELECT 'mix.csv.gz', *, '1f8b' FROM mix
+UNION ALL SELECT 'final.csv.zip', *, '504b' FROM {_blend_by_row("mix", _stored_run("run_07.csv"), 0.5)}
+"""

@@ -1,13 +1,11 @@
 """The few direct file operations that Spark's readers and writers lack, through Hadoop's file systems."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 2**20
-
 
 def hadoop_path(spark: SparkSession, name: str) -> tuple:
     """Hadoop's file system and path objects for a path or URI."""
@@ -35,6 +33,21 @@ class Location:
         system, path = self._resolve()
         return system.isFile(path)
 
+    def is_folder(self) -> bool:
+        """Whether it is a folder rather than a file or nothing."""
+        system, path = self._resolve()
+        return system.isDirectory(path)
+
+    def uri(self) -> str:
+        """The absolute address, with its scheme and in escaped form."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toString()
+
+    def split(self) -> tuple[str, str]:
+        """The folder that holds it, and its name there."""
+        system, path = self._resolve()
+        return system.makeQualified(path).getParent().toString(), path.getName()
+
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""
         system, path = self._resolve()
@@ -67,7 +80,7 @@ class Location:
 
     def read_bytes(self, limit: int | None = None) -> bytes:
         """The content of a small file, or at most ``limit`` bytes from the start of any."""
-        system, path = self._resolve()
+        system, path = self._resolve_without_checksums()
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
@@ -88,25 +101,26 @@ class Location:
         finally:
             stream.close()
 
-    def write_joined(self, start: bytes, parts: Iterable["Location"]) -> None:
-        """Write some bytes and then those of other files as this one file, over any earlier content.
+    def move_over(self, target: "Location") -> None:
+        """Give this file another name on its file system, where it takes the place of any earlier file.
 
-        Missing folders are created. The bytes pass through a fixed buffer, and no checksum file is left beside them.
+        That is one atomic step on local disks and HDFS. No checksum file follows it.
         """
-        system, path = self._resolve()
-        while is_instance_of(self.spark.sparkContext._gateway, system, "org.apache.hadoop.fs.FilterFileSystem"):
-            system = system.getRawFileSystem()
-        target = system.create(path, True)
-        try:
-            target.write(start)
-            for part_system, part_path in map(Location._resolve, parts):
-                source = part_system.open(part_path)
-                try:
-                    self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
-        finally:
-            target.close()
+        (system, path), (_, new_path) = self._resolve_without_checksums(), target._resolve()
+        if system.getUri().getScheme() != "file":
+            jvm, gateway = self.spark._jvm, self.spark.sparkContext._gateway
+            choice = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = gateway.new_array(choice, 1)
+            options[0] = choice.OVERWRITE
+            jvm.org.apache.hadoop.fs.FileUtil.rename(system, path, new_path, options)
+        elif not system.rename(path, new_path):
+            raise OSError(f"{self.path} could not be renamed to {target.path}")
 
     def _resolve(self):
         return hadoop_path(self.spark, self.path)
+
+    def _resolve_without_checksums(self):
+        system, path = self._resolve()
+        while is_instance_of(self.spark.sparkContext._gateway, system, "org.apache.hadoop.fs.FilterFileSystem"):
+            system = system.getRawFileSystem()
+        return system, path

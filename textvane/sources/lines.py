@@ -1,13 +1,14 @@
 """Text files as numbered lines that carry their file's header.
 
 A *file* is a plain file or a folder of pieces that each start with the header and whose names give their
-order. Large files are read in parallel splits; only each split's line count is needed to number them.
+order. Large files are read in parallel splits; only each split's line count is needed to number them. A file
+whose name ends in .gz, .bz2, .xz or .zip is unpacked on the way.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import quote
 
+from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +16,13 @@ from textvane.errors import InputError
 from textvane.execution import Scratch, broadcast_if_small, pin_columns, small_table
 from textvane.sources.filesystem import Location
 from textvane.sources.tables import spread
+from textvane.sources.text_scans import aliased_name, needs_alias, scan_lines
 from textvane.sources.versions import current_path
 
 ACCEPTED, BLANK, HEADER, REFUSED_FILE = "accepted", "blank", "header", "refused_file"
 
 # These rows hold paths or header lines, so fewer of them fit than of bare keys.
-_MAX_BROADCAST_FILES = 200_000
+MAX_BROADCAST_FILES = 200_000
 _LINE_SCHEMA = "piece string, line string, file_name string, file_line long, is_header boolean"
 
 
@@ -69,33 +71,44 @@ def read_lines(spark: SparkSession, path: str, file_name: str | None = None) ->
 
     Returns ``file_name``, ``file_line`` (the header being 1), ``is_header``, ``header`` and ``line``.
     """
-    lines = raw_lines(spark, path, file_name).withColumn("line", _without_return("line"))
-    return _with_headers(lines, "piece").drop("piece")
+    return with_headers(raw_lines(spark, path, file_name))
 
 
-def raw_lines(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
+def with_headers(raw: DataFrame) -> DataFrame:
+    """Turn the result of :func:`raw_lines` into that of :func:`read_lines`."""
+    return _with_headers(raw.withColumn("line", without_return("line")), ["file_name", "piece"]).drop("piece")
+
+
+def raw_lines(spark: SparkSession, path: str, file_name: str | None = None, unpack: bool = True) -> DataFrame:
     """Like :func:`read_lines`, with each line's ``piece`` in place of its header, and carriage returns kept.
 
-    Every file counts, except those in a folder that are hidden by a leading dot, and ``_SUCCESS``. A file without a
-    byte has one empty line. Spark's readers skip names that start with ``_``, so those files are read from copies.
+    Every file counts, except those in a folder that are hidden by a leading dot, and an empty ``_SUCCESS``. A file
+    without a byte has one empty line. Unless ``unpack``, files are plain text whatever their names say.
     """
     source = Location(spark, existing_path(spark, path))
     if source.is_file():
-        entries = [(source.children()[0], source.size(), source)]
+        _, name = source.split()
+        entries, file_name = [(name, source.size(), source)], file_name or name
     elif file_name is None:
-        listed = source.entries()
-        entries = [(name, size, source / name) for name, size in listed if name != "_SUCCESS" and name[0] != "."]
+        listed = (entry for entry in source.entries() if entry != ("_SUCCESS", 0))
+        entries = [(name, size, source / name) for name, size in listed if name[0] != "."]
     else:
         entries = []
-    parts = [_number_lines(spark, source.path, file_name)]
-    if skipped := [(name, file) for name, size, file in entries if size and name.startswith(("_", "."))]:
-        copies = Location(spark, Scratch(spark, "delivered").new_path())
-        for name, file in skipped:
-            (copies / escaped_name(name) / f"copy{name}").write_joined(b"", [file])
-        parts.append(_number_lines(spark, copies.path, file_name))
+    aliased = {name: file for name, size, file in entries if size is not None and needs_alias(name, unpack)}
+    paths = [file.path for name, _, file in entries if name not in aliased] if aliased else [source.path]
+    try:
+        scanned = pin_columns(spread(scan_lines(spark, paths, aliased, unpack), source.path, ["_row"]))
+    except PythonException as error:
+        raise InputError(f"{path} cannot be unpacked: {str(error).strip().rpartition(': ')[2]}") from error
+    lines = _number_lines(scanned, _file_name(source, file_name))
     if empty := [(file.path, "", file_name or name, 1, True) for name, size, file in entries if size == 0]:
-        parts.append(small_table(spark, empty, _LINE_SCHEMA))
-    return reduce(DataFrame.unionByName, parts)
+        return lines.unionByName(small_table(spark, empty, _LINE_SCHEMA))
+    return lines
+
+
+def is_plain_name(file_name: Column) -> Column:
+    """Whether a name is that of a visible file directly in a folder: not empty, no slash and no leading dot."""
+    return file_name.rlike(r"\A[^./][^/]*\z")
 
 
 def escaped_name(file_name: str) -> str:
@@ -109,13 +122,13 @@ def stored_lines(table: DataFrame) -> DataFrame:
     ``file_line`` is the stored ``line_no``, gaps and all.
     """
     starts = table.groupBy("file_name").agg(F.min("line_no").alias("first"))
-    lines = table.join(broadcast_if_small(starts, _MAX_BROADCAST_FILES), "file_name").select(
+    lines = table.join(broadcast_if_small(starts, MAX_BROADCAST_FILES), "file_name").select(
         "file_name",
         F.col("line_no").alias("file_line"),
         (F.col("line_no") == F.col("first")).alias("is_header"),
-        _without_return("raw_line").alias("line"),
+        without_return("raw_line").alias("line"),
     )
-    return _with_headers(lines, "file_name")
+    return _with_headers(lines, ["file_name"])
 
 
 def existing_path(spark: SparkSession, path: str) -> str:
@@ -125,16 +138,13 @@ def existing_path(spark: SparkSession, path: str) -> str:
     return current_path(spark, path)
 
 
-def _number_lines(spark: SparkSession, path: str, file_name: str | None) -> DataFrame:
-    """The lines that Spark's reader finds at ``path``, with the columns of ``_LINE_SCHEMA``."""
-    rows = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("piece"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    rows = pin_columns(spread(rows, path, ["_row"]))
-    name = _file_name(Location(spark, path), file_name)
+def without_return(line: str) -> Column:
+    """The named column without a carriage return at its end."""
+    return F.expr(f"IF(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})")
+
+
+def _number_lines(rows: DataFrame, name: Column) -> DataFrame:
+    """The lines of a stored scan, with the columns of ``_LINE_SCHEMA``."""
     in_file_order = Window.partitionBy("file_name").orderBy(F.length("piece"), "piece", "_split")
     splits = (
         rows.groupBy("piece", "_split")
@@ -147,7 +157,7 @@ def _number_lines(spark: SparkSession, path: str, file_name: str | None) -> Data
         "is_header": F.expr("_row < _first"),
     }
     return (
-        rows.join(broadcast_if_small(splits, _MAX_BROADCAST_FILES), ["piece", "_split"])
+        rows.join(broadcast_if_small(splits, MAX_BROADCAST_FILES), ["piece", "_split"])
         .withColumns(numbers)
         .drop("_split", "_row", "_first", "_length", "_before")
     )
@@ -160,18 +170,16 @@ def _file_name(folder: Location, given: str | None) -> Column:
         return F.when(F.col("piece").isNotNull(), given)
 
     def unescaped(name: Column) -> Column:
-        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        return F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
     names = F.split(F.regexp_replace("piece", "^[^/]*:(//[^/]*)?", ""), "/")
-    name = unescaped(names[folder.depth() + 1])
-    partition_value = unescaped(F.regexp_replace(name, "^file_name=", ""))
-    return F.when(name.startswith("file_name="), partition_value).otherwise(name)
-
+    name = F.coalesce(aliased_name(F.col("piece")), unescaped(F.get(names, folder.depth() + 1)))
+    value = unescaped(F.regexp_replace(name, "^file_name=", ""))
+    # A folder of pieces always has an escaped name, and a file only if it could not have its own.
+    is_escaped = name.startswith("file_name=") & ((F.size(names) > folder.depth() + 2) | ~is_plain_name(value))
+    return F.when(is_escaped, value).otherwise(name)
 
-def _with_headers(lines: DataFrame, key: str) -> DataFrame:
-    headers = lines.where("is_header").select(key, F.col("line").alias("header"))
-    return lines.join(broadcast_if_small(headers, _MAX_BROADCAST_FILES), key)
 
-
-def _without_return(line: str) -> Column:
-    return F.expr(f"IF(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})")
+def _with_headers(lines: DataFrame, key: list[str]) -> DataFrame:
+    headers = lines.where("is_header").select(*key, F.col("line").alias("header"))
+    return lines.join(broadcast_if_small(headers, MAX_BROADCAST_FILES), key)

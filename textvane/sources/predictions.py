@@ -1,36 +1,31 @@
 """Prediction files: CSV with the header ``id,sentiment`` and one line per review, in input order.
 
-Predictions are sorted and formatted in parallel, as pieces. By default the pieces' bytes are then joined into one
-ordinary file at exactly the named path, over any earlier file there. An output too large for one file stays in
-pieces, as a new version below its path.
+By default an output is one ordinary file at exactly the named path, which executors write and which replaces any
+earlier file there. A name that ends in .gz, .bz2, .xz or .zip gets that compression. An output too large for one
+file stays in plain pieces, as a new version below its path.
 """
 
-from functools import partial
-from urllib.parse import unquote as unescape
+from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvane.errors import InputError
-from textvane.execution import Scratch, concurrently, pin_columns
+from textvane.execution import concurrently
 from textvane.functions.scores import nan_to_null
 from textvane.functions.text import unquote
-from textvane.operators.ordering import with_position
+from textvane.operators.ordering import with_running
 from textvane.sources.filesystem import Location
-from textvane.sources.lines import ParsedLines, escaped_name, raw_lines, read_lines
+from textvane.sources.lines import ParsedLines, escaped_name, is_plain_name, raw_lines, read_lines, with_headers
 from textvane.sources.quarantine import set_aside
+from textvane.sources.records import DATA_RECORD, FIELD, HEADER_RECORD, MORE_FIELDS, join_records
+from textvane.sources.single_files import write_single_files
 from textvane.sources.versions import Versions
 
-# A field is either wholly in double quotes, with inner quotes doubled, or free of quotes and commas.
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_REST = rf"(?:,{_FIELD})*+\z"
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_HEADER = rf'\A(id|"id"),(sentiment|"sentiment"){_REST}'
-# Captures the id field, the score's quote if any, and the score if it is a number.
-_DATA_LINE = rf'\A({_FIELD})(?:\z|,("?) *+(?:({_NUMBER})|(?i:nan))? *+\2{_REST})'
+HEADER_LINE = "id,sentiment"
 
 _CSV = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_HEADER_LINE = b"id,sentiment\n"
 _LINES_PER_PIECE = 10_000_000
 
 
@@ -41,11 +36,20 @@ def parse_prediction_lines(lines: DataFrame) -> ParsedLines:
     is broken or its score is not a decimal number. Absent, empty and NaN scores are null, as is an empty id.
     """
     line = F.col("line")
-    id_field = F.regexp_extract(line, rf"\A{_FIELD}", 0)
+    id_field = F.regexp_extract(line, rf"\A{FIELD}", 0)
     id_ = F.when(~id_field.isin("", '""'), F.replace(unquote(id_field), F.lit('""'), F.lit('"')))
-    fault = F.when(line.rlike(rf"\A{_FIELD}{_REST}"), "bad_score").otherwise("broken_quoting")
-    fields = {"id": id_, "sentiment": F.regexp_extract(line, _DATA_LINE, 3).try_cast("double")}
-    return ParsedLines.of(lines, F.col("header").rlike(_HEADER), F.when(~line.rlike(_DATA_LINE), fault), fields)
+    fault = F.when(line.rlike(rf"\A{FIELD}{MORE_FIELDS}"), "bad_score").otherwise("broken_quoting")
+    fields = {"id": id_, "sentiment": F.regexp_extract(line, DATA_RECORD, 3).try_cast("double")}
+    return ParsedLines.of(lines, F.col("header").rlike(HEADER_RECORD), F.when(~line.rlike(DATA_RECORD), fault), fields)
+
+
+def parse_prediction_files(spark: SparkSession, paths: Sequence[str]) -> ParsedLines:
+    """The same for whole records of the files at these paths, whose quoted fields may span lines.
+
+    Each file is named by its path, and ``file_line`` is the line on which a record starts.
+    """
+    files = concurrently(spark, [partial(raw_lines, spark, path, path) for path in paths])
+    return parse_prediction_lines(with_headers(join_records(reduce(DataFrame.unionByName, files))))
 
 
 def read_prediction_folder(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
@@ -72,92 +76,78 @@ def write_predictions(predictions: DataFrame, path: str, single_file: bool = Tru
     check_output(spark, path, single_file)
     if not single_file:
         return _publish_pieces(predictions, path, [])
-    with Scratch(spark, "pieces") as scratch:
-        pieces = Location(spark, scratch.new_path())
-        _piece_writer(predictions, []).csv(pieces.path)
-        _join_pieces(pieces, Location(spark, str(path)))
+    folder, name = Location(spark, str(path)).split()
+    lines = predictions.withColumns({"file_name": F.lit(name), "line": prediction_line()})
+    write_single_files(lines, folder, {name: name}, HEADER_LINE)
     return str(path)
 
 
-def write_prediction_files(predictions: DataFrame, folder: str, single_file: bool = True) -> str:
+def write_prediction_files(predictions: DataFrame, folder: str, single_file: bool = True, compress: bool = True) -> str:
     """Like :func:`write_predictions`, with one file in a folder for each ``file_name``, all from a single sort.
 
     Other files in the folder are left alone. A name that fails :func:`is_plain_name` is stored in escaped form.
+    Unless ``compress``, every file is plain text whatever its name says.
     """
     spark = predictions.sparkSession
     check_output(spark, folder, single_file=False)
     if not single_file:
         return _publish_pieces(predictions, folder, ["file_name"])
-    # The leading mark also keeps an empty name apart from a null one.
-    marked = F.concat(F.when(is_plain_name(F.col("file_name")), "+").otherwise("-"), "file_name")
-    with Scratch(spark, "pieces") as scratch:
-        staged, joins = Location(spark, scratch.new_path()), []
-        _piece_writer(predictions.withColumn("marked", marked), ["marked"]).csv(staged.path)
-        for entry in staged.children():
-            if name := unescape(entry.partition("=")[2]):
-                target = Location(spark, str(folder)) / (name[1:] if name[0] == "+" else escaped_name(name[1:]))
-                check_output(spark, target.path)
-                joins.append(partial(_join_pieces, staged / entry, target))
-        Location(spark, str(folder)).make_folder()
-        concurrently(spark, joins)
+    lines = predictions.where("file_name IS NOT NULL").withColumn("line", prediction_line())
+    names = lines.select("file_name").distinct().withColumn("is_plain", is_plain_name(F.col("file_name")))
+    stored_names = {name: name if is_plain else escaped_name(name) for name, is_plain in names.collect()}
+    write_single_files(lines, str(folder), stored_names, HEADER_LINE, compress)
     return str(folder)
 
 
-def is_plain_name(file_name: Column) -> Column:
-    """Whether a name is that of a visible file directly in a folder: not empty, no slash and no leading dot."""
-    return file_name.rlike(r"\A[^./][^/]*\z")
+def prediction_line() -> Column:
+    """A row's ``id`` and ``sentiment`` as a CSV record. Quotes tell an empty id from a null one."""
+    id_ = F.col("id").cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(id_, F.lit('"'), F.lit('""')), F.lit('"'))
+    fields = F.when(id_.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(id_), _score_text()
+    return F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields))
 
 
-def read_records(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
+def read_records(spark: SparkSession, path: str, file_name: str | None = None, unpack: bool = True) -> DataFrame:
     """Every record of written prediction files as it is stored, even where ids are empty or hold line breaks.
 
     Returns ``file_name``, ``row_no`` (the header being 0), the ``record``, and its ``id`` and ``sentiment``, which
     are null for a header. ``file_name`` names the file if ``path`` is one. Large files are read in parallel splits.
     """
-    records = _join_quoted_lines(raw_lines(spark, path, file_name))
-    id_field = F.regexp_extract("line", rf"\A{_FIELD}", 0)
+    lines = raw_lines(spark, path, file_name, unpack)
+    records = join_records(lines)
+    if records is lines:
+        records = records.withColumn("row_no", F.col("file_line") - 1)
+    else:
+        counted = records.withColumn("row_no", (~F.col("is_header")).cast("long"))
+        records = with_running(counted, {"row_no": F.sum}, "file_line", ["file_name"])
+    id_field = F.regexp_extract("line", rf"\A{FIELD}", 0)
     id_ = F.when(id_field != "", F.replace(unquote(id_field), F.lit('""'), F.lit('"')))
     fields = {"id": id_, "sentiment": F.substring_index("line", ",", -1).try_cast("double")}
     return records.select(
         "file_name",
-        (F.col("file_line") - 1).alias("row_no"),
+        "row_no",
         F.col("line").alias("record"),
-        *(F.when(F.col("file_line") > 1, value).alias(name) for name, value in fields.items()),
+        *(F.when(~F.col("is_header"), value).alias(name) for name, value in fields.items()),
     )
 
 
-def read_written_predictions(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
+def read_written_predictions(
+    spark: SparkSession, path: str, file_name: str | None = None, unpack: bool = True
+) -> DataFrame:
     """The data rows of :func:`read_records`: ``file_name``, ``row_no`` from 1, ``id`` and ``sentiment``."""
-    return read_records(spark, path, file_name).where("row_no > 0").drop("record")
+    return read_records(spark, path, file_name, unpack).where("row_no > 0").drop("record")
 
 
-def _piece_writer(predictions: DataFrame, files: list[str]) -> DataFrameWriter:
-    rows = predictions.select(*files, "line_no", "id", nan_to_null(F.col("sentiment")).alias("sentiment"))
-    # Files are taken in hash order, so that many small ones with like names do not all fall to one task.
-    pieces = rows.repartitionByRange(*map(F.xxhash64, files), "line_no").sortWithinPartitions(*files, "line_no")
-    return pieces.drop("line_no").write.partitionBy(*files).options(**_CSV, maxRecordsPerFile=_LINES_PER_PIECE)
+def _score_text() -> Column:
+    """Infinity is spelled as a decimal number that overflows, so that readers of decimal numbers get it back."""
+    return F.replace(nan_to_null(F.col("sentiment")).cast("string"), F.lit("Infinity"), F.lit("1E999"))
 
 
 def _publish_pieces(predictions: DataFrame, path: str, files: list[str]) -> str:
+    rows = predictions.select(*files, "line_no", "id", _score_text().alias("sentiment"))
+    # Files are taken in hash order, so that many small ones with like names do not all fall to one task.
+    pieces = rows.repartitionByRange(*map(F.xxhash64, files), "line_no").sortWithinPartitions(*files, "line_no")
+    writer = pieces.drop("line_no").write.partitionBy(*files).options(**_CSV, maxRecordsPerFile=_LINES_PER_PIECE)
     with Versions(predictions.sparkSession, path).publish() as folder:
-        _piece_writer(predictions, files).csv(folder, header=True)
+        writer.csv(folder, header=True)
     return folder
-
-
-def _join_pieces(pieces: Location, target: Location) -> None:
-    names = sorted((name for name in pieces.children() if name.startswith("part-")), key=len)
-    target.write_joined(_HEADER_LINE, (pieces / name for name in names))
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Make one line of each record that spans several. Its first and last line have an odd number of quotes."""
-    key = ["file_name", "file_line"]
-    ends = pin_columns(lines.where(F.regexp_count("line", F.lit('"')) % 2 == 1).select(*key))
-    if ends.isEmpty():
-        return lines
-    spans = with_position(ends, ["file_line"], ["file_name"]).groupBy("file_name", F.expr("position div 2"))
-    spans = spans.agg(F.min("file_line").alias("first"), F.max("file_line").alias("last"))
-    inside = spans.select("file_name", "first", F.explode(F.sequence("first", "last")).alias("file_line"))
-    records = lines.join(inside, key, "left").groupBy("file_name", F.coalesce("first", "file_line").alias("first"))
-    records = records.agg(F.expr(r"array_join(sort_array(collect_set(struct(file_line, line))).line, '\n') AS line"))
-    return with_position(records, ["first"], ["file_name"]).withColumn("file_line", F.col("position") + 1)
