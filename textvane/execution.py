@@ -72,8 +72,8 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
-        self._folder = scratch_folder(spark, purpose, parent)
-        self._system, self._path = hadoop_path(spark, self._folder)
+        self.folder = scratch_folder(spark, purpose, parent)
+        self._system, self._path = hadoop_path(spark, self.folder)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
@@ -81,12 +81,16 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Remove the folder now."""
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
 
     def new_path(self) -> str:
         """An unused path in this folder."""
-        return f"{self._folder}/{uuid.uuid4().hex}"
+        return f"{self.folder}/{uuid.uuid4().hex}"
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once into a Parquet table in this folder, and read them from there."""
@@ -95,6 +99,21 @@ class Scratch:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class LatestTable:
+    """The state of an iteration, of which only the newest version is kept in a scratch folder."""
+
+    def __init__(self, scratch: Scratch) -> None:
+        self._parent, self._current = scratch.folder, None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the rows, which may be computed from the previous version, and then remove that version."""
+        previous, self._current = self._current, Scratch(rows.sparkSession, "version", self._parent)
+        stored = self._current.pin(rows)
+        if previous:
+            previous.close()
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in executor storage for the length of a block. Lost partitions are recomputed."""

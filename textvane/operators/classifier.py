@@ -12,29 +12,35 @@ from textvane.operators.dense_features import DENSE
 from textvane.operators.ensembles import Combiner
 from textvane.operators.linear import LinearModel
 from textvane.operators.pooling import WordVectors
+from textvane.operators.supplied import SuppliedModel
 from textvane.operators.term_features import TermSpace
+from textvane.operators.term_tables import TableModel
+
+BaseModel = LinearModel | TableModel | SuppliedModel
 
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """What a set of base models reads from a text: its term counts, its mean word vector, or both."""
+    """What a set of base models reads from a text: its term counts, its mean word vector, or both.
+
+    ``keeps_text`` is for vocabularies that are tables, which have no shared space to count in.
+    """
 
     space: TermSpace | None = None
     vectors: WordVectors | None = None
+    keeps_text: bool = False
 
     def prepare(self, texts: DataFrame) -> DataFrame:
         """Replace ``clean`` by those inputs."""
-        if self.vectors:
-            texts = self.vectors.pooled(texts).drop("n_known")
+        texts = self._pooled(texts)
         if self.space:
             texts = self.space.counted(texts)
-        return texts.drop("clean")
+        return texts if self.keeps_text else texts.drop("clean")
 
     def margins(self, texts: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
         """Replace ``clean``, or the prepared inputs, by each model's margin, which is positive toward class 1."""
         on_terms = {name: model for name, model in models.items() if model.features.weighting != DENSE}
-        if self.vectors and "features" not in texts.columns:
-            texts = self.vectors.pooled(texts).drop("n_known")
+        texts = self._pooled(texts)
         if on_terms:
             texts = self.space.matched(texts, on_terms)
         margins = {
@@ -44,9 +50,20 @@ class ModelInputs:
         carried = [name for name in texts.columns if name not in ("clean", "term_counts", "features", *models)]
         return texts.withColumns(margins).select(*carried, *models)
 
-    def scores(self, texts: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
-        """The sigmoids of those margins: probabilities of class 1 or, for a hinge loss, scores like them."""
-        return self.margins(texts, models).withColumns({name: sigmoid(F.col(name)) for name in models})
+    def scores(self, texts: DataFrame, models: Mapping[str, BaseModel]) -> DataFrame:
+        """Like :meth:`margins`, with each model's probability of class 1, or a score from 0 to 1 in place of one."""
+        linear = {name: model for name, model in models.items() if isinstance(model, LinearModel)}
+        texts = self._pooled(texts)
+        for name, model in models.items():
+            if name not in linear:
+                texts = model.with_score(texts, name)
+        scored = self.margins(texts, linear).withColumns({name: sigmoid(F.col(name)) for name in linear})
+        return scored.select(*(name for name in scored.columns if name not in models), *models)
+
+    def _pooled(self, texts: DataFrame) -> DataFrame:
+        if self.vectors is None or "features" in texts.columns:
+            return texts
+        return self.vectors.pooled(texts).drop("n_known")
 
 
 @dataclass(frozen=True)
@@ -54,7 +71,7 @@ class Classifier:
     """Everything that scoring needs, without any training data."""
 
     inputs: ModelInputs
-    bases: Mapping[str, LinearModel]
+    bases: Mapping[str, BaseModel]
     combiner: Combiner
 
     def score(self, reviews: DataFrame) -> DataFrame:

@@ -50,6 +50,11 @@ class DenseFeatures:
         """The array as it is."""
         return cls(np.zeros(size), np.eye(size))
 
+    @classmethod
+    def standardised(cls, scaling: Scaling) -> "DenseFeatures":
+        """The array centred and scaled, along its own axes."""
+        return cls(scaling.mean, np.diag(1 / scaling.deviation))
+
     @property
     def size(self) -> int:
         """The number of features."""
@@ -68,6 +73,10 @@ class DenseFeatures:
 
         return array_to_vector(change_axes("features"))
 
+    def with_vectors(self, texts: DataFrame, name: str) -> DataFrame:
+        """Add each row's features as an MLlib vector."""
+        return texts.withColumn(name, self.vectors())
+
     def dot(self, weights: np.ndarray) -> Column:
         """The product of a row's features with the weights."""
         direction = self.axes @ weights
@@ -105,13 +114,12 @@ def fit_scalings(examples: DataFrame, training_sets: Sequence[Column] | None = N
     return scalings
 
 
-def fit_dense_features(examples: DataFrame, training_sets: Sequence[Column] | None = None) -> list[DenseFeatures]:
-    """Standardised features for each training set, turned onto their principal axes.
+def fit_dense_features(examples: DataFrame, scalings: Sequence[Scaling]) -> list[DenseFeatures]:
+    """Standardised features for each scaling, turned onto the examples' principal axes.
 
     An L2 penalty does not notice a rotation, so the turn changes no score and leaks nothing. It removes the
     correlations that would cost the solver ten times as many passes.
     """
-    scalings = fit_scalings(examples, training_sets)
     mean, deviation = scalings[-1].mean, scalings[-1].deviation
 
     def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml import Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -26,13 +26,13 @@ _MIN_ENTRIES_PER_PARTITION = 500_000
 
 
 class Features(Protocol):
-    """Fitted features, as a linear model needs them."""
+    """Fitted features, as a learner needs them."""
 
     size: int
     weighting: str
 
-    def vectors(self) -> Column:
-        """A row's features as an MLlib vector."""
+    def with_vectors(self, texts: DataFrame, name: str) -> DataFrame:
+        """Add each row's features as an MLlib vector."""
 
     def n_entries(self, n_examples: int) -> int:
         """How many values the vectors of the training examples hold together."""
@@ -40,9 +40,6 @@ class Features(Protocol):
     def min_deviation(self, n_examples: int, penalty: float) -> float:
         """The least deviation that the solver should assume for a column; see :func:`_ballast`."""
 
-    def weight_table(self, weights: np.ndarray, intercept: float) -> tuple[pa.Table, float]:
-        """A model in its stored form: rows of block, term, factor and weight, and the intercept."""
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -83,25 +80,40 @@ class Learner:
 
     def fit(self, examples: DataFrame, n_examples: int, features: Features) -> LinearModel:
         """Train on examples that hold both classes and the input column of the features."""
-        penalty = self.penalty or 1.0 / (self.c * n_examples)
-        rows = examples.select(features.vectors().alias("features"), "sentiment", F.lit(1.0).alias("weight"))
-        rows = rows.union(_ballast(rows, features.size, n_examples, features.min_deviation(n_examples, penalty)))
-        per_partition = max(_ENTRIES_PER_FEATURE * features.size, _MIN_ENTRIES_PER_PARTITION)
-        partitions = max(2, math.ceil(features.n_entries(n_examples) / per_partition))
+        vectors = features.with_vectors(examples, "_vector").selectExpr("_vector AS features", "sentiment")
+        deviation = features.min_deviation(n_examples, self.penalty_for(n_examples))
+        model, *ending = self.solve(vectors, n_examples, features.size, features.n_entries(n_examples), deviation)
+        return LinearModel(features, model.coefficients.toArray(), model.intercept, *ending)
+
+    def solve(
+        self, vectors: DataFrame, n_examples: int, n_features: int, n_entries: float, deviation: float
+    ) -> tuple[Model, int, bool]:
+        """MLlib's model of rows of ``features`` and ``sentiment``, its iterations, and whether it has converged."""
+        rows = vectors.withColumn("weight", F.lit(1.0)).union(_ballast(vectors, n_features, n_examples, deviation))
+        per_partition = max(_ENTRIES_PER_FEATURE * n_features, _MIN_ENTRIES_PER_PARTITION)
+        partitions = max(2, math.ceil(n_entries / per_partition))
         model = _ESTIMATORS[self.loss](
             labelCol="sentiment",
             weightCol="weight",
             standardization=False,
-            regParam=penalty,
+            regParam=self.penalty_for(n_examples),
             maxIter=self.max_iter,
             tol=self.tolerance,
             aggregationDepth=max(2, math.ceil(math.log(partitions, 32))),
         ).fit(rows.coalesce(partitions))
         iterations = (model.summary() if self.loss == HINGE else model.summary).totalIterations
+        return model, iterations, self.has_converged(iterations, n_examples)
+
+    def penalty_for(self, n_examples: int) -> float:
+        """The factor of half the summed squared weights, beside the mean loss."""
+        return self.penalty or 1.0 / (self.c * n_examples)
+
+    def has_converged(self, iterations: int, n_examples: int) -> bool:
+        """Judge a finished fit, and warn of one that ran out of iterations unexpectedly."""
         converged = iterations < self.max_iter
         if not (converged or self.stop_early):
             log.warning("a fit on %d examples has not converged after %d iterations", n_examples, iterations)
-        return LinearModel(features, model.coefficients.toArray(), model.intercept, iterations, converged)
+        return converged
 
 
 def require_both_classes(examples: DataFrame, training_sets: list[Column] | None = None) -> list[int]:

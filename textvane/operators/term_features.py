@@ -2,7 +2,8 @@
 
 For vectors, each text is counted once against a :class:`TermSpace` that holds the terms of all vocabularies
 of a job. A :class:`TermFeatures` then only reweights those counts, so another fold or another model costs
-no further pass over the text. Vocabularies are capped, so they are sent to the tasks and no text is shuffled.
+no further pass over the text. The vocabularies are sent to the tasks, so no text is shuffled. Those that are too
+large for that stay tables; see :mod:`textvane.operators.term_tables`.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError
@@ -82,7 +83,7 @@ class TermFeatures:
 
     def __init__(self, space: TermSpace, weighting: str, factors: np.ndarray, df: np.ndarray | None = None) -> None:
         self.space, self.weighting, self.factors, self.df = space, weighting, factors, df
-        self.kept = ~np.isnan(factors)
+        self.rules, self.kept = space.rules, ~np.isnan(factors)
         self.size = int(self.kept.sum())
 
     def vectors(self) -> Column:
@@ -100,6 +101,18 @@ class TermFeatures:
 
         return term_vector("term_counts")
 
+    def with_vectors(self, texts: DataFrame, name: str) -> DataFrame:
+        """Add each text's sparse feature vector, counting its terms first if that is still to do."""
+        if "term_counts" in texts.columns:
+            return texts.withColumn(name, self.vectors())
+        return self.space.counted(texts).withColumn(name, self.vectors()).drop("term_counts")
+
+    def table(self) -> DataFrame:
+        """The vocabulary in its stored form: ``block``, ``term``, ``index``, ``factor`` and ``df``."""
+        kept = self.space.terms.filter(self.kept)
+        numbers = {"index": np.arange(self.size), "factor": self.factors[self.kept], "df": self.df[self.kept]}
+        return SparkSession.active().createDataFrame(pa.table({"block": kept["block"], "term": kept["term"]} | numbers))
+
     def long_table(self, texts: DataFrame) -> DataFrame:
         """One row per text and kept term in it: ``line_no``, ``block``, ``term`` and the feature's ``value``."""
         weighing, terms = self._weighing, share(self.space.terms.combine_chunks())
@@ -142,7 +155,10 @@ class TermFeatures:
 
 
 class FittedTerms:
-    """The features of any blocks and training set of a :class:`Vocabularies`, over one shared space."""
+    """The features of any blocks and training set of a :class:`Vocabularies`, over one shared space.
+
+    All their terms are fetched, so the caller first asks whether they ``fit_into`` a task.
+    """
 
     def __init__(self, vocabularies: Vocabularies) -> None:
         self._key_numbers = {key: number for number, key in enumerate(vocabularies.keys)}
@@ -153,9 +169,6 @@ class FittedTerms:
             columns[f"df_{set_no}"] = f"df_{set_no}"
         terms = vocabularies.counts.selectExpr("block", "term", *(f"{sql} AS {name}" for name, sql in columns.items()))
         terms = terms.where(" OR ".join(f"kept_{number}" for number in self._key_numbers.values()))
-        all_caps = sum(block.max_terms for _, block in vocabularies.keys)
-        if all_caps > MAX_SPACE_TERMS and terms.count() > MAX_SPACE_TERMS:
-            raise SettingsError(f"the vocabularies hold more than {MAX_SPACE_TERMS:,} terms; lower their caps")
         self._terms = terms.toArrow().sort_by(TERM_ORDER)
         self.space = TermSpace(vocabularies.rules, self._terms)
 
@@ -168,8 +181,11 @@ class FittedTerms:
 
 
 def fit_term_features(examples: DataFrame, blocks: Sequence[TermBlock], allow_empty: bool = False) -> TermFeatures:
-    """Fit the blocks on all examples."""
-    return FittedTerms(Vocabularies(examples, blocks, allow_empty=allow_empty)).features(blocks)
+    """Fit blocks that are small enough to share on all examples."""
+    vocabularies = Vocabularies(examples, blocks, allow_empty=allow_empty)
+    if not vocabularies.fit_into(MAX_SPACE_TERMS):
+        raise SettingsError(f"the blocks hold more than {MAX_SPACE_TERMS:,} terms; cap them, or use a term table")
+    return FittedTerms(vocabularies).features(blocks)
 
 
 def _count_batches(

@@ -32,20 +32,25 @@ class TermBlock:
     """How one block of features is chosen and weighted.
 
     A term is eligible if at least ``min_df`` examples, and at most the share ``max_df`` of them, contain
-    it. The ``max_terms`` most frequent eligible terms are kept, ties in code-point order. ``tfidf`` blocks
-    measure frequency by occurrences; ``nb`` blocks, which only mark presence, by examples.
+    it. The ``max_terms`` most frequent eligible terms are kept, ties in code-point order, or all if that is
+    None. ``tfidf`` blocks measure frequency by occurrences; ``nb`` blocks, which only mark presence, by examples.
     """
 
     ngrams: Ngrams
     weighting: str = TFIDF
-    max_terms: int = MAX_TERMS
+    max_terms: int | None = MAX_TERMS
     min_df: int = 2
     max_df: float = 0.95
 
     def __post_init__(self) -> None:
-        if self.weighting not in (TFIDF, CLASS_RATIO) or self.max_terms < 1 or self.min_df < 1:
+        if self.weighting not in (TFIDF, CLASS_RATIO) or self.cap < 1 or self.min_df < 1:
             raise SettingsError(f"not a valid feature block: {self}")
 
+    @property
+    def cap(self) -> float:
+        """The most terms that the block can have."""
+        return math.inf if self.max_terms is None else self.max_terms
+
 
 def class_ratio(df_pos: str, df_neg: str) -> str:
     """SQL for the log ratio of a term's counts in the two classes. Class sizes are not divided out."""
@@ -95,6 +100,12 @@ class Vocabularies:
         lowest, last_term = self._last_kept[set_no, block]
         return f"{eligible} AND {self._frequency(set_no, block)} >= {lowest} + int(term > '{last_term}')"
 
+    def fit_into(self, max_terms: int) -> bool:
+        """Whether all vocabularies together have at most so many distinct terms."""
+        if sum(block.cap for _, block in self.keys) <= max_terms:
+            return True
+        return self.counts.where(" OR ".join(f"({self.keeps(*key)})" for key in self.keys)).count() <= max_terms
+
     def factor(self, set_no: int, weighting: str) -> str:
         """SQL for a term's smoothed idf, or the log of its smoothed class ratio (Wang and Manning, 2012)."""
         if weighting == TFIDF:
@@ -142,11 +153,11 @@ class Vocabularies:
         lowest_bands = []
         for key_no, (_, block) in enumerate(self.keys):
             running = zip(bands[key_no], accumulate(bands[key_no].values()), strict=True)
-            lowest_bands.append(next((band for band, count in running if count > block.max_terms), None))
+            lowest_bands.append(next((band for band, count in running if count > block.cap), None))
         if all(band is None for band in lowest_bands):
             return {}
         contenders = self._candidates().where(F.col("band") >= F.lit(lowest_bands)[F.col("key_no")])
         ranked = with_position(contenders, [F.desc("frequency"), "term"], ["key_no"])
-        caps = F.lit([block.max_terms for _, block in self.keys])
+        caps = F.lit([block.max_terms or 0 for _, block in self.keys])
         last = ranked.where(F.col("position") + 1 == caps[F.col("key_no")]).collect()
         return {self.keys[row.key_no]: (row.frequency, row.term) for row in last}

@@ -21,6 +21,7 @@ from textvane.operators.terms import term_counts
 from textvane.operators.vocabulary import TFIDF
 
 BIAS = "bias"
+WEIGHT_SCHEMA = "model_name string, block string, term string, factor double, weight double"
 MAX_SHARED_WEIGHTS = 5_000_000
 COMMON_TERMS = 100_000
 

@@ -1,7 +1,7 @@
 """The classification job: validate, refit on all examples, save the model and write the test predictions."""
 
 import statistics
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -14,11 +14,14 @@ from textvane.operators.auc import roc_auc
 from textvane.operators.classifier import Classifier
 from textvane.operators.corpus import TEST, Corpus, bad_labels, cleaned, conform_reviews, examples_of
 from textvane.operators.ensembles import ALPHAS, Combiner, fit_meta_model, mean_score, search_alpha
+from textvane.operators.linear import Learner
 from textvane.operators.pooling import WordVectors
 from textvane.operators.splits import stratified_folds, stratified_holdout
+from textvane.operators.supplied import Supplied
 from textvane.plans.results import JobResult, Report
-from textvane.plans.settings import PAIR_MODES, SINGLE_MODES, STACK, WORD_VECTORS, JobSettings, Preset
+from textvane.plans.settings import STACK, JobSettings, Preset
 from textvane.plans.training import Training, prepare_examples, train_bases
+from textvane.sources.lines import existing_path
 from textvane.sources.model_store import load_classifier, save_classifier
 from textvane.sources.predictions import check_output, write_predictions
 from textvane.sources.reviews import Source, load_corpus, load_delivery, read_reviews
@@ -56,6 +59,28 @@ def classify(
     return classify_corpus(_load(spark, labeled, test, unlabeled, job, artifacts), job, artifacts, output)
 
 
+def stack_learners(
+    spark: SparkSession,
+    labeled: Source,
+    test: Source | None,
+    learners: Mapping[str, Preset | Supplied] | Sequence[str | Preset | Supplied],
+    *,
+    artifacts: str,
+    cv_folds: int = 5,
+    **options,
+) -> JobResult:
+    """Stack the caller's own learners, alone or beside named presets, and write the test predictions.
+
+    Learners come by name, or in a list where the n-th is called ``base_n`` unless it is the name of a preset. Each is
+    scored by its probability, else its margin, else its prediction. ``options`` are those of :func:`classify`.
+    """
+    if not isinstance(learners, Mapping):
+        learners = {base if isinstance(base, str) else f"base_{n}": base for n, base in enumerate(learners, 1)}
+    own = {name: base for name, base in learners.items() if not isinstance(base, str)}
+    stack = {"mode": STACK, "cv_folds": cv_folds, "stack_models": tuple(learners), "own_presets": own}
+    return classify(spark, labeled, test, artifacts=artifacts, **stack, **options)
+
+
 def validate(
     spark: SparkSession,
     labeled: Source,
@@ -115,7 +140,7 @@ def classify_corpus(corpus: Corpus, settings: JobSettings, artifacts: str, outpu
         ],
     )
     report.save(spark, f"{artifacts}/reports/{settings.mode}")
-    return JobResult(classifier, report, model_path, predictions, written)
+    return JobResult(classifier, report, model_path, predictions, written, training.scores)
 
 
 def predict_saved(spark: SparkSession, model: str, test: Source, output: str, single_file: bool = True) -> JobResult:
@@ -142,10 +167,14 @@ def _load(
     job: JobSettings,
     artifacts: str,
 ) -> Corpus:
-    extra_text = unlabeled if job.use_unlabeled and WORD_VECTORS in job.bases() else None
+    extra_text = unlabeled if job.use_unlabeled and _pools_words(job) and not job.saved_vectors else None
     return load_corpus(spark, labeled, test, extra_text, f"{artifacts}/quarantine")
 
 
+def _pools_words(settings: JobSettings) -> bool:
+    return any(not preset.blocks for preset in settings.bases().values())
+
+
 def _limited(corpus: Corpus, settings: JobSettings) -> Corpus:
     corpus = corpus if settings.use_unlabeled else replace(corpus, unlabeled=None)
     return corpus.head(settings.max_train_rows, settings.max_test_rows, settings.max_unlabeled_rows)
@@ -162,16 +191,20 @@ def _train(
         return examples, _validation_folds(examples, settings)
 
     def word_vectors() -> WordVectors | None:
-        if WORD_VECTORS not in presets:
+        if not _pools_words(settings):
             return None
+        if settings.saved_vectors:
+            return WordVectors(spark.read.parquet(existing_path(spark, settings.saved_vectors)))
         return WordVectors(fetch_word_vectors(corpus.stacked(), settings.vectors, f"{artifacts}/word_vectors").table)
 
     (examples, folds), vectors = concurrently(spark, [split_examples, word_vectors])
-    training = train_bases(examples, presets, folds, vectors, refit)
+    limits = settings.max_shared_terms, settings.max_shared_weights
+    training = train_bases(examples, presets, folds, vectors, refit, *limits)
     for fold, models in [*training.fold_models.items(), (None, training.models)]:
         for name, model in models.items():
-            report.add("iterations", model.iterations, name, fold)
-            report.add("converged", model.converged, name, fold)
+            if isinstance(presets[name].learner, Learner):
+                report.add("iterations", model.iterations, name, fold)
+                report.add("converged", model.converged, name, fold)
     return training, _fit_combiner(training.scores, list(presets), settings, report)
 
 
@@ -180,19 +213,19 @@ def _validation_folds(examples: DataFrame, settings: JobSettings) -> dict[int, C
     folds = {}
     if settings.mode != STACK and settings.holdout_ratio:
         folds[HOLDOUT] = stratified_holdout(examples, settings.holdout_ratio, settings.seed)
-    if settings.cv_folds > 1 and (settings.mode not in PAIR_MODES or settings.search_alpha):
+    if settings.cv_folds > 1 and (not settings.is_pair or settings.search_alpha):
         fold = stratified_folds(examples, settings.cv_folds, settings.seed)
         folds |= {number: fold == number for number in range(1, settings.cv_folds + 1)}
     return folds
 
 
 def _fit_combiner(scores: DataFrame, names: Sequence[str], settings: JobSettings, report: Report) -> Combiner:
-    if settings.mode in SINGLE_MODES:
-        return Combiner({names[0]: 1.0})
     if settings.mode == STACK:
         meta_model = fit_meta_model(scores, names)
         report_meta_model(meta_model, report)
         return meta_model
+    if not settings.is_pair:
+        return Combiner({names[0]: 1.0})
 
     alpha = settings.alpha
     if settings.search_alpha:

@@ -62,10 +62,14 @@ class Report:
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's model and report. With a test input, also the ``predictions`` and where they were written."""
+    """A job's model and report. With a test input, also the ``predictions`` and where they were written.
+
+    ``validation`` has the scores that held-out examples got, with their ``fold``.
+    """
 
     model: Any
     report: Report
     model_path: str | None = None
     predictions: DataFrame | None = None
     output: str | None = None
+    validation: DataFrame | None = None

@@ -8,37 +8,56 @@ from textvane.functions.ngrams import CHARS_3_4, CHARS_3_5, CHARS_3_6, WORDS_1_2
 from textvane.operators.linear import HINGE, Learner
 from textvane.operators.splits import DEFAULT_SEED
 from textvane.operators.subwords import MAX_LENGTH
+from textvane.operators.supplied import Supplied, SuppliedLearner
+from textvane.operators.table_solver import MAX_SHARED_WEIGHTS
+from textvane.operators.term_features import MAX_SPACE_TERMS
 from textvane.operators.vocabulary import CLASS_RATIO, MAX_TERMS, TFIDF, TermBlock
 from textvane.operators.word_vectors import VectorSettings
 
 WORD_VECTORS = "w2v"
 SINGLE_MODES = (WORD_VECTORS, "tfidf_word", "tfidf_char", "tfidf_both", "nbsvm_word", "nbsvm_char", "nbsvm_both")
 PAIR_MODES = {"ensemble": ("tfidf_both", WORD_VECTORS), "blend_tfidf_nbsvm": ("tfidf_both", "nbsvm_both")}
-STACK = "stack"
-MODES = (*SINGLE_MODES, *PAIR_MODES, STACK)
+PAIR, STACK = "pair", "stack"
+MODES = (*SINGLE_MODES, *PAIR_MODES, PAIR, STACK)
 DEFAULT_STACK = ("tfidf_both_c2", "tfidf_both_c8", "tfidf_word13", "tfidf_char36", "nbsvm_both")
 
 # The penalty of the models that stop early.
 LIGHT_PENALTY = 1e-5
 
+# A base model's scores become a column of its name, beside these columns and reported scores.
+_TAKEN_NAMES = "line_no id sentiment review clean features term_counts indices vals fold p model combined mean".split()
+
 
 @dataclass(frozen=True)
 class Preset:
-    """A base model: a learner on blocks of terms or, without blocks, on averaged word vectors."""
+    """A base model: a learner on blocks of terms or, without blocks, on standardised mean word vectors.
+
+    The learner is a built-in linear one, any ``pyspark.ml`` estimator, or a function that makes one for each fit.
+    """
 
-    learner: Learner
+    learner: Learner | SuppliedLearner | Supplied
     blocks: tuple[TermBlock, ...] = ()
 
+    def __post_init__(self) -> None:
+        if not isinstance(self.learner, Learner | SuppliedLearner):
+            object.__setattr__(self, "learner", SuppliedLearner(self.learner))
+
 
 @dataclass(frozen=True)
 class JobSettings:
     """What the classification job trains and how it validates.
 
-    ``mode`` is one base model, a pair of them mixed by ``alpha`` (the first one's weight), or a ``stack`` of
-    ``stack_models``. ``cv_folds`` above 1 adds cross-validation to a single model, moves the search for a
-    pair's weight from the holdout to out-of-fold scores, and is required for a stack. Class-ratio models stop
-    after ``nb_max_iter`` iterations unless ``nb_converge`` has them trained to the end with ``nb_c``, and hinge-loss
-    models after ``svm_max_iter``. ``own_presets`` adds base models under new names, or replaces built-in ones.
+    ``mode`` is the name of one base model, a pair of them mixed by ``alpha`` (the first one's weight), or a ``stack``
+    of ``stack_models``. The mode ``pair`` mixes any two ``pair_models``. ``cv_folds`` above 1 adds cross-validation
+    to a single model, moves the search for a pair's weight from the holdout to out-of-fold scores, and is required
+    for a stack. Class-ratio models stop after ``nb_max_iter`` iterations unless ``nb_converge`` has them trained to
+    the end with ``nb_c``, and hinge-loss models after ``svm_max_iter``.
+
+    ``own_presets`` adds base models under new names, or replaces built-in ones. A bare estimator there learns from
+    word vectors: those of the table at ``saved_vectors``, or else ones that are learned from all text.
+
+    A feature cap of 0 or None keeps every eligible term. Vocabularies of over ``max_shared_terms`` stay tables, and so
+    do their weights during training if a model has over ``max_shared_weights``.
     """
 
     mode: str = WORD_VECTORS
@@ -48,9 +67,12 @@ class JobSettings:
     alpha: float = 0.5
     search_alpha: bool = False
     stack_models: tuple[str, ...] = DEFAULT_STACK
-    own_presets: Mapping[str, Preset] | None = None
-    tfidf_max_terms: int = MAX_TERMS
-    nb_max_terms: int = MAX_TERMS
+    pair_models: tuple[str, ...] = ()
+    own_presets: Mapping[str, Preset | Supplied] | None = None
+    tfidf_max_terms: int | None = MAX_TERMS
+    nb_max_terms: int | None = MAX_TERMS
+    max_shared_terms: int = MAX_SPACE_TERMS
+    max_shared_weights: int = MAX_SHARED_WEIGHTS
     nb_words: Ngrams = WORDS_1_2
     nb_characters: Ngrams = CHARS_3_4
     nb_max_iter: int = 20
@@ -58,6 +80,7 @@ class JobSettings:
     nb_c: float = 4.0
     svm_max_iter: int = 30
     vectors: VectorSettings = VectorSettings()
+    saved_vectors: str = ""
     use_unlabeled: bool = True
     max_train_rows: int = 0
     max_test_rows: int = 0
@@ -65,22 +88,36 @@ class JobSettings:
     single_file: bool = True
 
     def __post_init__(self) -> None:
-        if self.mode not in MODES:
-            raise SettingsError(f"unknown mode {self.mode!r}; choose one of {', '.join(MODES)}")
+        own_names = list(self.own_presets or {})
+        for name in own_names:
+            if not name.isidentifier() or name.lower() in (*_TAKEN_NAMES, *PAIR_MODES, PAIR, STACK) or name[0] == "_":
+                raise SettingsError(f"a base model cannot be called {name!r}")
+        if self.mode not in (*MODES, *self.all_presets(), *own_names):
+            raise SettingsError(f"unknown mode {self.mode!r}; choose a base model or one of {', '.join(MODES)}")
         if self.mode == STACK and self.cv_folds < 2:
             raise SettingsError("a stack needs at least two folds")
+        if self.is_pair and len(self.bases()) != 2:
+            raise SettingsError("a pair needs two different base models")
         if not self.bases():
             raise SettingsError("a stack needs at least one base model")
 
+    @property
+    def is_pair(self) -> bool:
+        """Whether the mode mixes two base models."""
+        return self.mode in (*PAIR_MODES, PAIR)
+
     def bases(self) -> dict[str, Preset]:
-        """The base models of the mode. A TF-IDF model has C=1 on its own, and C=4 as part of an ensemble."""
+        """The base models of the mode. The three plain TF-IDF models have C=1 on their own, and C=4 otherwise."""
         if self.mode in SINGLE_MODES:
             return self.presets(self.mode, tfidf_c=1.0)
-        return self.presets(*PAIR_MODES.get(self.mode, self.stack_models))
+        ensembles = PAIR_MODES | {PAIR: self.pair_models, STACK: self.stack_models}
+        return self.presets(*ensembles.get(self.mode, [self.mode]))
 
     def presets(self, *names: str, tfidf_c: float = 4.0) -> dict[str, Preset]:
         """The presets of these names."""
-        known = self.all_presets(tfidf_c) | dict(self.own_presets or {})
+        known = self.all_presets(tfidf_c)
+        for name, own in (self.own_presets or {}).items():
+            known[name] = own if isinstance(own, Preset) else Preset(own)
         for name in names:
             if name not in known:
                 raise SettingsError(f"unknown base model {name!r}; choose among {', '.join(known)}")
@@ -96,10 +133,10 @@ class JobSettings:
             on_ratios = Learner(c=self.nb_c, tolerance=1e-6)
 
         def tfidf(learner: Learner, *rules: Ngrams) -> Preset:
-            return Preset(learner, tuple(TermBlock(rule, TFIDF, self.tfidf_max_terms) for rule in rules))
+            return Preset(learner, tuple(TermBlock(rule, TFIDF, self.tfidf_max_terms or None) for rule in rules))
 
         def class_ratio(*rules: Ngrams) -> Preset:
-            return Preset(on_ratios, tuple(TermBlock(rule, CLASS_RATIO, self.nb_max_terms) for rule in rules))
+            return Preset(on_ratios, tuple(TermBlock(rule, CLASS_RATIO, self.nb_max_terms or None) for rule in rules))
 
         return {
             "tfidf_word": tfidf(logistic, WORDS_1_2),

@@ -2,12 +2,13 @@
 
 One pass counts the terms for the vocabularies of all splits, and one turns each text into term counts.
 All fits then run side by side on those counts. Nothing that a split holds out shapes its features or model.
+Vocabularies that are too large to send to the tasks give the same models, at the price of a join for every fit.
 """
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError
 from textvane.execution import ACTIONS_AT_ONCE, cached, concurrently, pin, pin_columns
-from textvane.operators.classifier import ModelInputs
+from textvane.operators.classifier import BaseModel, ModelInputs
 from textvane.operators.corpus import bad_labels, cleaned, examples_of
-from textvane.operators.dense_features import fit_dense_features
-from textvane.operators.linear import Features, LinearModel, require_both_classes
+from textvane.operators.dense_features import DenseFeatures, fit_dense_features, fit_scalings
+from textvane.operators.linear import Features, Learner, require_both_classes
 from textvane.operators.pooling import WordVectors
-from textvane.operators.term_features import FittedTerms
-from textvane.operators.vocabulary import TermBlock, Vocabularies
+from textvane.operators.table_solver import MAX_SHARED_WEIGHTS, fit_table_model
+from textvane.operators.term_features import MAX_SPACE_TERMS
+from textvane.operators.term_tables import TermTable, fit_terms
+from textvane.operators.vocabulary import Vocabularies
 from textvane.plans.settings import Preset
 from textvane.sources.quarantine import set_aside
 
@@ -37,8 +40,8 @@ class Training:
     """
 
     inputs: ModelInputs
-    models: dict[str, LinearModel]
-    fold_models: dict[int, dict[str, LinearModel]]
+    models: dict[str, BaseModel]
+    fold_models: dict[int, dict[str, BaseModel]]
     scores: DataFrame
 
 
@@ -63,6 +66,8 @@ def train_bases(
     folds: Mapping[int, Column] | None = None,
     vectors: WordVectors | None = None,
     refit: bool = True,
+    max_shared_terms: int = MAX_SPACE_TERMS,
+    max_shared_weights: int = MAX_SHARED_WEIGHTS,
 ) -> Training:
     """Fit each preset without each fold and, if ``refit``, on all of the prepared examples.
 
@@ -76,22 +81,32 @@ def train_bases(
     pools_words = any(not preset.blocks for preset in presets.values())
     if pools_words and vectors is None:
         raise SettingsError("a word-vector model needs word vectors")
-    terms = FittedTerms(Vocabularies(examples, blocks, training_sets)) if blocks else None
-    inputs = ModelInputs(terms.space if terms else None, vectors if pools_words else None)
+    terms = fit_terms(Vocabularies(examples, blocks, training_sets), max_shared_terms) if blocks else None
+    space = terms.space if terms else None
+    inputs = ModelInputs(space, vectors if pools_words else None, keeps_text=bool(terms) and space is None)
+    spark, tasks = examples.sparkSession, list(product(range(len(training_sets)), presets.values()))
+    choices = list({(preset.blocks, set_no): None for set_no, preset in tasks if preset.blocks})
+    sparse = dict(zip(choices, concurrently(spark, (partial(terms.features, *choice) for choice in choices))))
 
     with cached(inputs.prepare(examples)) as prepared:
-        dense = fit_dense_features(prepared, training_sets) if pools_words else None
-
-        @cache
-        def features(set_no: int, chosen: tuple[TermBlock, ...]) -> Features:
-            return terms.features(chosen, set_no) if chosen else dense[set_no]
-
-        def fit(set_no: int, preset: Preset) -> LinearModel:
-            rows = prepared.where(training_sets[set_no])
-            return preset.learner.fit(rows, sizes[set_no], features(set_no, preset.blocks))
-
-        fits = (partial(fit, *task) for task in product(range(len(training_sets)), presets.values()))
-        fitted = iter(concurrently(examples.sparkSession, fits, _fits_at_once(examples)))
+        scalings = fit_scalings(prepared, training_sets) if pools_words else None
+        turns_axes = any(isinstance(preset.learner, Learner) and not preset.blocks for preset in presets.values())
+        turned = fit_dense_features(prepared, scalings) if turns_axes else None
+
+        def features_of(set_no: int, preset: Preset) -> Features:
+            if preset.blocks:
+                return sparse[preset.blocks, set_no]
+            # A supplied learner, such as a tree, may well notice a turn of the axes.
+            is_own = isinstance(preset.learner, Learner)
+            return turned[set_no] if is_own else DenseFeatures.standardised(scalings[set_no])
+
+        def fit(set_no: int, preset: Preset) -> BaseModel:
+            rows, features = prepared.where(training_sets[set_no]), features_of(set_no, preset)
+            if isinstance(features, TermTable) and isinstance(preset.learner, Learner):
+                return fit_table_model(preset.learner, rows, sizes[set_no], features, max_shared_weights)
+            return preset.learner.fit(rows, sizes[set_no], features)
+
+        fitted = iter(concurrently(spark, (partial(fit, *task) for task in tasks), fits_at_once(examples)))
         models = [{name: next(fitted) for name in presets} for _ in training_sets]
         fold_models = dict(zip(folds, models, strict=False))
         scores = [
@@ -102,7 +117,7 @@ def train_bases(
     return Training(inputs, models[-1] if refit else {}, fold_models, held_out_scores)
 
 
-def _fits_at_once(examples: DataFrame) -> int:
+def fits_at_once(examples: DataFrame) -> int:
     """Each running fit caches its own vectors, so fewer run together the more of the cluster one of them fills."""
     waves = examples.rdd.getNumPartitions() / examples.sparkSession.sparkContext.defaultParallelism
     return math.ceil(ACTIONS_AT_ONCE / max(waves, 1))

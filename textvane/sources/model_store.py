@@ -3,20 +3,27 @@
 import json
 import os
 from dataclasses import asdict, astuple
+from functools import partial, reduce
 from pathlib import Path
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textvane.errors import InputError, SettingsError
-from textvane.execution import collect_bounded
+from textvane.execution import collect_bounded, concurrently, small_table
 from textvane.functions.ngrams import Ngrams
-from textvane.operators.classifier import Classifier, ModelInputs
+from textvane.operators.classifier import BaseModel, Classifier, ModelInputs
 from textvane.operators.ensembles import Combiner
+from textvane.operators.linear import LinearModel
 from textvane.operators.pooling import WordVectors
 from textvane.operators.sequence_models import AttentionModel, OnnxModel, SequenceModel
 from textvane.operators.subwords import MAX_LENGTH, SubwordEncoder
+from textvane.operators.supplied import SuppliedModel
 from textvane.operators.term_features import MAX_SPACE_TERMS
-from textvane.operators.weight_tables import from_weight_table, to_weight_table
+from textvane.operators.term_tables import TableModel
+from textvane.operators.weight_tables import BIAS, WEIGHT_SCHEMA, from_weight_table, to_weight_table
+from textvane.sources.feature_store import load_features, save_features
 from textvane.sources.filesystem import Location
 from textvane.sources.versions import Versions, current_path
 
@@ -33,17 +40,26 @@ SPECIAL_TOKENS = (
 
 
 def save_classifier(spark: SparkSession, classifier: Classifier, path: str) -> str:
-    """Save features, weights, word vectors and the combining rule as one unit; returns its folder."""
+    """Save features, weights, word vectors and the combining rule as one unit; returns its folder.
+
+    The linear bases that fit in a task share one weight table. Every other base has a folder of its own below
+    ``bases``, where a supplied one is in MLlib's format.
+    """
     space, vectors = classifier.inputs.space, classifier.inputs.vectors
-    manifest = {
-        "rules": [astuple(rule) for rule in space.rules] if space else [],
-        "weightings": {name: model.features.weighting for name, model in classifier.bases.items()},
-        "combiner": asdict(classifier.combiner),
-    }
+    linear = {name: model for name, model in classifier.bases.items() if isinstance(model, LinearModel)}
+    others = {name: model for name, model in classifier.bases.items() if name not in linear}
     with Versions(spark, path).publish() as folder:
-        spark.createDataFrame(to_weight_table(classifier.bases)).write.parquet(f"{folder}/weights")
+        weights = spark.createDataFrame(to_weight_table(linear)) if linear else small_table(spark, [], WEIGHT_SCHEMA)
+        writes = [partial(_save_base, spark, model, f"{folder}/bases/{name}") for name, model in others.items()]
+        writes.append(partial(weights.write.parquet, f"{folder}/weights"))
         if vectors:
-            vectors.table.write.parquet(f"{folder}/word_vectors")
+            writes.append(partial(vectors.table.write.parquet, f"{folder}/word_vectors"))
+        manifest = {
+            "rules": [astuple(rule) for rule in space.rules] if space else [],
+            "weightings": {name: model.features.weighting for name, model in linear.items()},
+            "bases": dict(zip(others, concurrently(spark, writes), strict=False)),
+            "combiner": asdict(classifier.combiner),
+        }
         (Location(spark, folder) / "classifier.json").write_text(json.dumps(manifest, indent=2))
     return folder
 
@@ -52,19 +68,28 @@ def load_classifier(spark: SparkSession, path: str) -> Classifier:
     """The classifier that was last saved at ``path``."""
     folder = _saved_folder(spark, path)
     manifest = json.loads((folder / "classifier.json").read_bytes())
-    rules = [Ngrams(*rule) for rule in manifest["rules"]]
-    # Training limits the distinct terms, and each base may have a weight for all of them and an intercept.
+    rules, combiner = [Ngrams(*rule) for rule in manifest["rules"]], Combiner(**manifest["combiner"])
+    # Training limits the shared terms, and each base may have a weight for all of them and an intercept.
     max_rows = len(manifest["weightings"]) * (MAX_SPACE_TERMS + 1)
-    weights = collect_bounded(saved_weights(spark, path), max_rows, f"the model at {path}")
+    weights = collect_bounded(spark.read.parquet((folder / "weights").path), max_rows, f"the model at {path}")
     space, bases = from_weight_table(weights, manifest["weightings"], rules)
+    bases |= {name: _load_base(folder / "bases" / name, facts) for name, facts in manifest.get("bases", {}).items()}
     stored_vectors = folder / "word_vectors"
     vectors = WordVectors(spark.read.parquet(stored_vectors.path)) if stored_vectors.exists() else None
-    return Classifier(ModelInputs(space if rules else None, vectors), bases, Combiner(**manifest["combiner"]))
+    inputs = ModelInputs(space if rules else None, vectors)
+    return Classifier(inputs, {name: bases[name] for name in combiner.weights}, combiner)
 
 
 def saved_weights(spark: SparkSession, path: str) -> DataFrame:
-    """The weight table of the model that was last saved at ``path``."""
-    return spark.read.parquet((_saved_folder(spark, path) / "weights").path)
+    """The weight table of the model that was last saved at ``path``, with its linear bases of every size."""
+    folder = _saved_folder(spark, path)
+    tables, manifest = [spark.read.parquet((folder / "weights").path)], folder / "classifier.json"
+    for name, facts in (json.loads(manifest.read_bytes()).get("bases", {}) if manifest.exists() else {}).items():
+        if "intercept" in facts:
+            terms = load_features(spark, (folder / "bases" / name).path).table()
+            tables.append(terms.select(F.lit(name), "block", "term", "factor", "weight"))
+            tables.append(small_table(spark, [(name, BIAS, "", 1.0, facts["intercept"])], WEIGHT_SCHEMA))
+    return reduce(DataFrame.union, tables)
 
 
 def save_sequence_model(spark: SparkSession, model: AttentionModel, encoder: SubwordEncoder, path: str) -> str:
@@ -104,6 +129,24 @@ def load_encoder(spark: SparkSession, path: str | None = None, max_length: int =
     raise InputError(f"{path} defines no known start and end tokens")
 
 
+def _save_base(spark: SparkSession, base: TableModel | SuppliedModel, folder: str) -> dict:
+    """Write a base into a folder of its own, and return what the manifest has to say about it."""
+    save_features(spark, base.features, folder)
+    if isinstance(base, TableModel):
+        return {"intercept": base.intercept}
+    # As the one stage of a pipeline, a model can be loaded without knowing its class.
+    PipelineModel([base.model]).write().session(spark).save(f"{folder}/model")
+    return {"features_column": base.features_column}
+
+
+def _load_base(folder: Location, facts: dict) -> BaseModel:
+    features = load_features(folder.spark, folder.path)
+    if "intercept" in facts:
+        return TableModel(features, **facts)
+    (model,) = PipelineModel.load((folder / "model").path).stages
+    return SuppliedModel(features, model, **facts)
+
+
 def _saved_folder(spark: SparkSession, path: str) -> Location:
     """The newest save at a path or, to go back to an earlier one, that save's own folder."""
     folder = Location(spark, current_path(spark, path))
