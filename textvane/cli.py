@@ -1,6 +1,7 @@
 """The jobs as commands. The cluster's own settings come from ``spark-submit`` or ``spark-defaults.conf``."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
@@ -17,6 +18,7 @@ from textvane.plans.classify import classify, predict_saved, validate
 from textvane.plans.neural import classify_neural
 from textvane.plans.settings import MODES, JobSettings, NeuralSettings
 from textvane.plans.stacking import predict_stack, stack_files
+from textvane.plans.tuning import DEFAULT_CANDIDATES, tune
 
 log = logging.getLogger("textvane")
 
@@ -70,7 +72,11 @@ def _parser() -> argparse.ArgumentParser:
     blending.add_argument("--method", choices=METHODS, default=MEAN)
     stacking = command("stack", stack_files, ["labels", "scores", "artifacts", "output"])
     stacking.add_argument("--files", nargs="+", required=True, type=_base_and_file, metavar="BASE=PATH")
-    for writing in (scoring, blending, stacking, command("predict-stack", predict_stack, ["stack", "test", "output"])):
+    stored_stack = command("predict-stack", predict_stack, ["stack", "test", "output"])
+    tuning = command("tune", tune, ["labeled", "artifacts"], ["test", "output"])
+    tuning.add_argument("--candidates", nargs="+", type=json.loads, default=DEFAULT_CANDIDATES, metavar="JSON")
+    tuning.add_argument("--cv-folds", type=int, default=5)
+    for writing in (scoring, blending, stacking, stored_stack, tuning):
         writing.add_argument("--single-file", action=argparse.BooleanOptionalAction, default=True)
     return parser
 
