@@ -3,19 +3,25 @@
 Most return the test predictions, with the job's main figures repeated on every row.
 """
 
+import math
+
+from pyspark.ml.classification import LinearSVC, RandomForestClassifier
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvane.execution import scratch_folder
-from textvane.operators.corpus import LABELED, TEST, UNLABELED
+from textvane.operators.corpus import LABELED, TEST, UNLABELED, cleaned
+from textvane.operators.supplied import TrainingSet
 from textvane.operators.weight_tables import BIAS
-from textvane.plans.classify import COMBINED, classify, validate
+from textvane.plans.classify import COMBINED, classify, stack_learners, validate
 from textvane.plans.neural import classify_neural
 from textvane.plans.recipe import blend_linear_and_neural
 from textvane.plans.results import JobResult
-from textvane.plans.settings import DEFAULT_STACK, WORD_VECTORS
+from textvane.plans.settings import DEFAULT_STACK, LIGHT_PENALTY, WORD_VECTORS
 from textvane.plans.stacking import predict_stack, stack_files
-from textvane.queries.inputs import BASE_MODELS, reviews_path
+from textvane.plans.tuning import tune
+from textvane.queries.inputs import BASE_MODELS, reviews, reviews_path
 from textvane.sources.model_store import saved_weights
 from textvane.sources.tables import table_path
 
@@ -102,6 +108,48 @@ def submit_stack_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.withColumn("meta_auc", _figure(result, "pooled_auc", COMBINED))
 
 
+def stack_supplied_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack a forest, a hinge-loss model and a ridge regression from MLlib on the means of saved word vectors.
+
+    They give a probability, a margin and a bare prediction. Examples show their out-of-fold scores.
+    """
+    learners = {
+        "p_forest": RandomForestClassifier(numTrees=100, maxDepth=6, minInstancesPerNode=5, maxBins=16, seed=42),
+        "p_hinge": LinearSVC(regParam=LIGHT_PENALTY, maxIter=30, standardization=False),
+        "p_ridge": _ridge_regression,
+    }
+    result = stack_learners(
+        spark,
+        reviews_path(data_dir, LABELED),
+        reviews_path(data_dir, TEST),
+        learners,
+        artifacts=scratch_folder(spark, "job"),
+        saved_vectors=table_path(data_dir, "word_vectors"),
+    )
+    scores = _examples_and_test(result.validation.withColumn("p", result.model.combiner.score()), result, *learners)
+    return scores.withColumn("meta_auc", _figure(result, "pooled_auc", COMBINED))
+
+
+def tune_and_export_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose between TF-IDF and class ratios and among three values of C, and score with the reloaded winner."""
+    paths = reviews_path(data_dir, LABELED), reviews_path(data_dir, TEST)
+    result = tune(spark, *paths, artifacts=scratch_folder(spark, "job"))
+    choice = {"mean_aucs": F.lit(result.report.values("mean_auc")), "best": _figure(result, "best").cast("int")}
+    return _examples_and_test(result.validation, result).withColumns(choice)
+
+
+def submit_full_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A logistic model on every eligible term of up to three words, with each test review's features.
+
+    The vocabulary stays a table at every size.
+    """
+    result = _run(spark, data_dir, mode="tfidf_word13", tfidf_max_terms=None, max_shared_terms=0, holdout_ratio=0)
+    features = result.model.bases["tfidf_word13"].features
+    rows = features.with_features(cleaned(reviews(spark, data_dir, TEST).select("line_no", "review")))
+    n_features = F.lit(features.size).cast("long").alias("n_features")
+    return result.predictions.join(rows, "line_no").select("line_no", "id", n_features, "indices", "vals", "sentiment")
+
+
 def predict_saved_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test reviews with the stack in ``stack_weights``, without training."""
     stack, output = table_path(data_dir, "stack_weights"), f"{scratch_folder(spark, 'job')}/stack.csv"
@@ -174,6 +222,23 @@ def _single(spark: SparkSession, data_dir: str, mode: str, *more_figures: str, *
     return result.predictions.select("line_no", "id", "sentiment", *figures)
 
 
+def _ridge_regression(examples: TrainingSet) -> LinearRegression:
+    """Minimises the summed squared errors plus the summed squared weights.
+
+    MLlib weighs its penalty against the mean error, and divides it by the deviation of the labels. A constant
+    dimension makes it solve the normal equations by iteration, which reads no data and can run to the end.
+    """
+    share = examples.n_positive / examples.n_examples
+    penalty = math.sqrt(share * (1 - share)) / examples.n_examples
+    return LinearRegression(regParam=penalty, standardization=False, solver="normal", maxIter=2000, tol=1e-13)
+
+
+def _examples_and_test(validation: DataFrame, result: JobResult, *bases: str) -> DataFrame:
+    """The out-of-fold scores of the examples and the final scores of the test reviews, as one table."""
+    test = result.predictions.selectExpr(f"'{TEST}'", "line_no", "int(NULL)", *bases, "sentiment")
+    return validation.selectExpr(f"'{LABELED}' AS corpus", "line_no", "fold", *bases, "p").union(test)
+
+
 def _with_bases(result: JobResult, *names: str) -> DataFrame:
     """The predictions, with these names for the base models' scores."""
     scores = (F.col(base).alias(name) for base, name in zip(result.model.bases, names, strict=True))
