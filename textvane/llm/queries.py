@@ -5,8 +5,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textvane.llm.graph_search import search_graph
 from textvane.llm.licenses import fit_licenses, scan_licenses
 from textvane.llm.mixing import Mixture, plan_mix
+from textvane.llm.neighbour_graph import build_graph
 from textvane.llm.packing import pack_documents
 from textvane.llm.quality_rules import apply_quality_rules, fit_ngram_quality
 from textvane.llm.quality_trees import fit_quality_trees, score_quality
@@ -120,6 +122,13 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10, scale=1024)
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others of largest cosine that a graph search finds, and its recall."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = search_graph(build_graph(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+    return found.hits.withColumn("sampled_recall", F.lit(found.recall))
+
+
 def _with_held_out(scored: DataFrame) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
