@@ -21,12 +21,20 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
 
 def test_the_extra_copy_is_drawn_with_the_fraction_as_its_probability(spark):
     docs = documents(spark, ["w"] * 6000, ["hot", "hot", "cold"])
-    plain = Mixture({"hot": 1, "cold": 5}, n_seeds=1)
+    plain = Mixture({"hot": 1, "cold": 5})
     copies = Counter(map(tuple, plan_mix(docs, plain).select("source", "copies").collect()))
     assert copies == pytest.approx({("hot", 0): 3000, ("hot", 1): 1000, ("cold", 2): 1000, ("cold", 3): 1000}, abs=100)
     assert rows_of(plan_mix(docs.repartition(7), plain)) == rows_of(plan_mix(docs, plain))
 
 
+def test_the_query_gives_long_and_short_documents_of_small_sources_the_same_chance(spark, tmp_path):
+    sources = [f"s{n // 4:04d}" for n in range(12_000)]
+    documents(spark, ["w " * 40, "w", "w", "w"] * 3000, sources).write.parquet(f"{tmp_path}/documents.parquet")
+    drawn = queries.source_mixing(spark, str(tmp_path)).where("rate != floor(rate)")
+    chances = drawn.groupBy("rate", "size").avg("copies").collect()
+    assert len(chances) == 4 and all(mean == pytest.approx(rate, abs=0.05) for rate, _, mean in chances)
+
+
 def test_the_mix_emits_odd_rows_as_planned(spark):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id"), (None, None)]
     docs = with_clashing_columns(documents(spark, rows, ["wordless", *["a", None, "b"] * 5]))
@@ -53,12 +61,14 @@ def test_an_empty_table_and_bad_weights(spark):
 
 def test_every_source_of_the_corpus_comes_near_its_target(spark, small_dir):
     texts, sources = (stored(small_dir, "documents", column) for column in ("text", "source"))
-    rows, sizes, taken = queries.source_mixing(spark, small_dir).collect(), Counter(), Counter()
+    rows, sizes, taken, variances = queries.source_mixing(spark, small_dir).collect(), Counter(), Counter(), Counter()
     for row in rows:
         assert row.size == len(brute_force.words_of(texts[row.doc_id]))
         assert row.taken in (row.size * math.floor(row.rate), row.size * math.ceil(row.rate)) and row.rate <= 2
         sizes[sources[row.doc_id]] += row.size
         taken[sources[row.doc_id]] += row.taken
+        variances[sources[row.doc_id]] += row.size**2 * (row.rate % 1) * (1 - row.rate % 1)
     targets = brute_force.mix_targets(sizes, (5, 2, 1), 1.5, 2)
     assert len(rows) == len(texts) and {row.source: row.target for row in rows} == pytest.approx(targets)
-    assert taken == pytest.approx(targets, rel=0.05)
+    for source, target in targets.items():
+        assert abs(taken[source] - target) <= 3.5 * math.sqrt(variances[source]) + 1e-6

@@ -24,21 +24,19 @@ class Mixture:
     ``weights`` maps sources to weights, where a missing source weighs nothing; or it is a pattern that repeats over
     the sources in code-point order, null last. What a capped source cannot take is shared among the others.
 
-    A few long documents can throw a small source far off its target. So each source tries ``n_seeds`` seeds, from
-    ``seed`` on, and keeps the draw that comes closest; of equal ones, the first.
+    Every document is drawn once, whatever its length, so a source meets its target in expectation.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_rate: float = 4.0
     seed: int = 42
-    n_seeds: int = 16
 
     def __post_init__(self) -> None:
         weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
         if not (weights and all(weight >= 0 for weight in weights) and sum(weights) > 0):
             raise SettingsError("weights may not be negative, and one must be positive")
-        if not (self.budget >= 0 and self.max_rate > 0 and self.n_seeds >= 1):
+        if not (self.budget >= 0 and self.max_rate > 0):
             raise SettingsError(f"not a valid mixture: {self}")
 
 
@@ -48,9 +46,10 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     The columns are doc_id, source, ``size`` (its words), its source's ``source_size``, ``target`` and ``rate``, and
     ``copies``. A null text has size 0 and is drawn like any other, but a source without words has rate 0. Null is a
     source of its own. Repeated rows all count and share their draw; a row without an id is drawn by its text.
+    Texts are counted whole, other columns are not read, and an empty table gives no rows.
     """
     sizes = pin_columns(_sizes(docs))
-    planned = _with_copies(sizes, _rates(sizes, mixture))
+    planned = _with_copies(sizes, _rates(sizes, mixture), mixture.seed)
     return planned.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
@@ -58,7 +57,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix itself: each row of ``docs``, with all its columns, as often as :func:`plan_mix` says."""
     with Scratch(docs.sparkSession, "mixing") as scratch:
         rates = _rates(scratch.pin(_sizes(docs)), mixture)
-    rows = _with_copies(docs.select("source", _draw_key(), F.struct("*").alias("row")), rates)
+    rows = _with_copies(docs.select("source", _draw_key(), F.struct("*").alias("row")), rates, mixture.seed)
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
@@ -71,34 +70,20 @@ def _sizes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", _draw_key(), size.alias("size"))
 
 
-def _copies(seed: Column) -> Column:
-    uniform = F.shiftrightunsigned(F.xxhash64("draw_key", seed.cast("long")), 11) / 2.0**53
-    return F.floor("rate") + (uniform < F.col("rate") - F.floor("rate")).cast("long")
-
-
-def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    return rows.join(rates, F.col("source").eqNullSafe(F.col("name")))
-
-
-def _with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    return _with_rates(rows, rates).withColumn("copies", _copies(F.col("seed")))
+def _with_copies(rows: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    uniform = F.shiftrightunsigned(F.xxhash64("draw_key", F.lit(seed).cast("long")), 11) / 2.0**53
+    copies = F.floor("rate") + (uniform < F.col("rate") - F.floor("rate")).cast("long")
+    return rows.join(rates, F.col("source").eqNullSafe(F.col("name"))).withColumn("copies", copies)
 
 
 def _rates(sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each source's ``name``, source_size, target, rate and seed, stored and ready to be joined."""
+    """Each source's ``name``, source_size, target and rate, stored and ready to be joined."""
     with Scratch(sizes.sparkSession, "sources") as scratch:
         totals = scratch.pin(sizes.groupBy(F.col("source").alias("name")).agg(F.sum("size").alias("source_size")))
         sources = scratch.pin(_weighted(totals, mixture.weights))
         target = F.least(mixture.max_rate * F.col("source_size"), _water_level(sources, mixture) * F.col("weight"))
         rate = F.least(F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)), F.lit(float(mixture.max_rate)))
-        rates = broadcast_if_small(sources.select("name", "source_size", target.alias("target"), rate.alias("rate")))
-    seeds = [F.lit(mixture.seed + attempt) for attempt in range(mixture.n_seeds)]
-    misses = [
-        F.struct(F.abs(F.sum(_copies(seed) * F.col("size")) - F.col("target")).alias("miss"), seed.alias("seed"))
-        for seed in seeds
-    ]
-    drawn = _with_rates(sizes, rates).groupBy(*rates.columns)
-    return broadcast_if_small(drawn.agg(F.array_min(F.array(*misses))["seed"].alias("seed")))
+        return broadcast_if_small(sources.select("name", "source_size", target.alias("target"), rate.alias("rate")))
 
 
 def _weighted(totals: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
