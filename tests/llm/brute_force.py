@@ -107,9 +107,9 @@ def top_k(vectors, query_ids, k):
     return rows
 
 
-def round_robin(totals, quanta, packets):
+def round_robin(totals, quanta, packets, deficits):
     """The queue of each token of the stream, from one loop that keeps a deficit per queue."""
-    left, deficits, stream = list(totals), [Fraction(0)] * len(totals), []
+    left, deficits, stream = list(totals), list(map(Fraction, deficits)), []
     while any(left):
         for queue, (quantum, packet) in enumerate(zip(quanta, packets)):
             deficits[queue] += Fraction(quantum)

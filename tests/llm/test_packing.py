@@ -61,7 +61,8 @@ def tokens_by_source(pieces):
 def test_any_stretch_is_placed_where_a_single_loop_with_deficits_puts_it(queues):
     totals, quanta = np.array([sum(sizes) for sizes, _ in queues]), np.array([eighths / 8 for _, eighths in queues])
     schedule = RoundRobin.of(totals, quanta, min_turn=3)
-    stream = np.array(brute_force.round_robin(totals.tolist(), quanta, schedule.packet.tolist()))
+    packets, deficits = schedule.packet.tolist(), schedule.head_start * schedule.packet
+    stream = np.array(brute_force.round_robin(totals.tolist(), quanta, packets, deficits))
     for queue, (sizes, _) in enumerate(queues):
         for offset, size in zip(np.cumsum(sizes) - sizes, sizes):
             _, starts, lengths, positions = schedule.place(np.array([queue]), np.array([offset]), np.array([size]))
@@ -94,10 +95,19 @@ def test_sequences_follow_given_shares_until_a_source_runs_dry(spark, many_parti
         assert np.abs(errors).max() < 3 and np.abs(np.cumsum(errors)).max() < 3
 
 
-def test_sources_beyond_the_queues_share_one_and_sequences_are_padded(spark):
+def test_the_smallest_of_300_sources_holds_its_share_in_every_sequence_until_it_runs_dry(spark):
+    docs = documents(spark, [prose(1500 + 100 * bool(n), n) for n in range(300)], [f"s{n}" for n in range(300)])
+    pieces = pack_documents(docs, tokenizer_path(), Packing(shares={"s0": 0.1})).drop("ids").collect()
+    assert_gapless(pieces, 4096)
+    held = np.trim_zeros([tokens["s0"] for tokens in tokens_by_source(pieces)], "b")
+    assert len(held) > 6 and held[:-1] == pytest.approx([4096 / 11] * (len(held) - 1), rel=0.1)
+
+
+def test_many_sources_are_packed_like_few_and_sequences_are_padded(spark, many_partitions):
     texts = [prose(10 + n, n) for n in range(30)]
     docs = documents(spark, texts, ["hot", "hot", *"abcdefg", None])
-    pieces = pack_documents(docs, tokenizer_path(), Packing(length=97, max_queues=2))
+    pieces = pack_documents(docs, tokenizer_path(), Packing(length=97, max_shared_queues=2))
+    assert rows_of(pieces) == rows_of(pack_documents(docs, tokenizer_path(), Packing(length=97)))
     assert rejoined(pieces.collect()) == Counter(enumerate(encoded(texts, tokenizer_path())))
     in_order = rows_of(pieces.select("sequence_id", "offset", "ids"))
     sequences = rows_of(assemble_sequences(pieces, 97, pad_id=7))

@@ -3,7 +3,8 @@
 Each source is a queue of its documents' tokens, in a seeded order. Deficit round-robin gives every queue its share
 of a sequence in each cycle, and the resulting stream is cut into full sequences; only the last can be short.
 A document's pieces follow from its offset in its queue alone. That offset is a distributed running sum over narrow
-rows, so a large source is never gathered and the tokens are shuffled once.
+rows, so a large source is never gathered and the tokens are shuffled once. With few sources, a task works out
+where each piece lies in the stream by itself. With many, that is one more running sum.
 """
 
 import math
@@ -16,13 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError
-from textvane.execution import broadcast_if_small, pin_columns, small_table
-from textvane.functions.arrays import slices_by_size
+from textvane.execution import broadcast_if_small, pin, pin_columns, small_table
+from textvane.functions.arrays import row_numbers, slices_by_size
 from textvane.llm.arrays import owners, ranges
 from textvane.llm.round_robin import RoundRobin
 from textvane.llm.tokenizing import TokenEncoder
 from textvane.llm.words import binary_values, flat_bytes
-from textvane.operators.ordering import with_position
+from textvane.operators.ordering import with_position, with_running
 
 _ID_TYPE = np.dtype("<u4")
 # The rows of an id that is repeated more often than this are numbered across several tasks.
@@ -36,19 +37,19 @@ class Packing:
 
     ``shares`` gives sources their target proportions. A source that is not named keeps its share of the corpus, and
     all shares are then scaled to add up to 1. When a source runs dry the others fill its place. One whose share of a
-    sequence is under ``min_turn`` tokens saves up for turns of that length. The ``max_queues`` largest sources have
-    queues of their own, and all others share one more.
+    sequence is under ``min_turn`` tokens saves up for turns of that length. Every source has its own queue.
+    Up to ``max_shared_queues`` are described to the tasks, which changes the plan and not the result.
     """
 
     length: int = 4096
     end_id: int = 2
     shares: Mapping[str | None, float] | None = None
     min_turn: int = 16
-    max_queues: int = 256
+    max_shared_queues: int = 256
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.length, self.min_turn, self.max_queues) < 1 or self.end_id < 0:
+        if min(self.length, self.min_turn) < 1 or self.end_id < 0:
             raise SettingsError(f"not a valid packing: {self}")
         if not all(0 < share < math.inf for share in (self.shares or {}).values()):
             raise SettingsError("every source is packed, so its share must be positive")
@@ -62,7 +63,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
 
     Every row is packed: a null or empty text as the end id alone, a null source as a source of its own. Rows that
     share an id, null included, are numbered by ``copy`` from 0 and lie apart in their queue. The result does not
-    depend on how the input is partitioned.
+    depend on how the input is partitioned. Texts of any length are packed whole, other columns are not read, and an
+    empty table gives no pieces.
     """
     encoder = TokenEncoder(tokenizer_path, packing.end_id)
     stored_type = encoder.id_type
@@ -76,9 +78,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
             }
         )
     )
-    queued, schedule = _queues(encoded.drop("ids"), packing)
-    placed = encoded.drop("digest").join(_queue_offsets(queued, packing.seed).hint("shuffle_hash"), "row")
-    length = packing.length
+    queues, schedule = _queues(encoded, packing)
+    queued = encoded.drop("ids").join(queues, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    stretches = _queue_offsets(queued, packing.seed)
+    places = stretches.select("row", "copy", "queue", "queue_offset") if schedule else _turns(stretches, packing)
+    placed, length = encoded.drop("digest").join(places.hint("shuffle_hash"), "row"), packing.length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,25 +107,49 @@ def assemble_sequences(pieces: DataFrame, length: int = 4096, pad_id: int = 0) -
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("boundaries"), padded.alias("ids"))
 
 
-def _queues(sizes: DataFrame, packing: Packing) -> tuple[DataFrame, RoundRobin]:
-    """Add each document's ``queue``, and set up the round-robin over the queues."""
-    per_source = sizes.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    largest = per_source.orderBy(F.desc("tokens"), "source").limit(packing.max_queues).collect()
-    totals = [tokens for _, tokens in largest]
-    if len(largest) == packing.max_queues and (rest := sizes.agg(F.sum("doc_tokens")).first()[0] - sum(totals)):
-        totals.append(rest)
-    shares = np.array(totals) / max(1, sum(totals))
-    for queue, (source, _) in enumerate(largest):
-        shares[queue] = (packing.shares or {}).get(source, shares[queue])
-    schedule = RoundRobin.of(np.array(totals, np.int64), packing.length * shares / shares.sum(), packing.min_turn)
+def _queues(sizes: DataFrame, packing: Packing) -> tuple[DataFrame, RoundRobin | None]:
+    """Each source's ``name``, ``queue``, ``queue_tokens`` and ``quantum``, and the round-robin if they are few."""
+    spark, given = sizes.sparkSession, packing.shares or {}
+    named = F.broadcast(small_table(spark, given.items(), "source string, share double"))
+    sources = sizes.groupBy(F.col("source").alias("name")).agg(F.sum("doc_tokens").alias("queue_tokens"))
+    sources = pin(sources.join(named, F.col("name").eqNullSafe(F.col("source")), "left"))
+    n_sources, n_tokens, n_unnamed, shares = sources.selectExpr(
+        "count(*)", "nvl(sum(queue_tokens), 1)", "nvl(sum(nvl2(share, 0, queue_tokens)), 1)", "collect_list(share)"
+    ).first()
+    share = F.coalesce("share", F.col("queue_tokens") / n_tokens) / math.fsum([*shares, n_unnamed / n_tokens])
+    sources = sources.select("name", "queue_tokens", (packing.length * share).alias("quantum"))
+    order = [F.desc("queue_tokens"), "name"]
+    if n_sources > packing.max_shared_queues:
+        return broadcast_if_small(with_position(sources, order).selectExpr(*sources.columns, "position AS queue")), None
+    few = sources.orderBy(*order).limit(n_sources).toArrow().append_column("queue", [np.arange(n_sources)])
+    schedule = RoundRobin.of(few["queue_tokens"].to_numpy(), few["quantum"].to_numpy(), packing.min_turn)
+    return F.broadcast(spark.createDataFrame(few)), schedule
+
+
+def _turns(stretches: DataFrame, packing: Packing) -> DataFrame:
+    """Per ``row`` and ``copy``, the ``turns`` that send it: the start, length and stream position of each part.
+
+    A queue's own figures say in which cycle it sends a part. A cycle holds about a sequence's worth of tokens.
+    """
+    min_turn, figures = packing.min_turn, ("queue_tokens", "quantum", "queue", "queue_offset", "doc_tokens")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals, quanta, queues, *extents = (batch[name].to_numpy() for name in figures)
+            rows, *parts = RoundRobin.of(totals, quanta, min_turn, queues).cut(np.arange(len(batch)), *extents)
+            yield pa.record_batch([*(batch[name].take(rows) for name in names[:4]), *parts], names)
 
-    numbers = small_table(sizes.sparkSession, enumerate(source for source, _ in largest), "queue long, name string")
-    queued = sizes.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("name")), "left")
-    return queued.drop("name").fillna(len(largest), ["queue"]), schedule
+    names = ["row", "copy", "queue", "queue_offset", "start", "length", "cycle"]
+    parts = pin_columns(stretches.select("row", "copy", *figures).mapInArrow(cut, " long, ".join(names) + " long"))
+    cycles = parts.groupBy("cycle").agg(F.sum("length").alias("end"))
+    ends = with_running(cycles, {"end": F.sum}, "cycle", [])
+    backwards = Window.partitionBy("cycle").orderBy(F.desc("queue"), F.desc("queue_offset"))
+    placed = parts.join(ends, "cycle").withColumn("position", F.col("end") - F.sum("length").over(backwards))
+    return placed.groupBy("row", "copy").agg(F.expr("sort_array(collect_list(struct(start, length, position))) turns"))
 
 
 def _queue_offsets(queued: DataFrame, seed: int) -> DataFrame:
-    """Per ``row``: its ``queue``, its ``copy`` and ``queue_offset``, the tokens before it in the queue.
+    """Add each row's ``copy`` and ``queue_offset``, the tokens before it in its queue.
 
     Rows are ordered by a hash, whose leading bits cut the queues into about the square root of as many even segments.
     Sums run within each segment and over the segments' totals.
@@ -135,7 +163,7 @@ def _queue_offsets(queued: DataFrame, seed: int) -> DataFrame:
     bases = broadcast_if_small(totals.select("queue", "segment", earlier_segments.alias("base")))
     in_order = Window.partitionBy("queue", "segment").orderBy("draw", "doc_id", "copy")
     offset = F.col("base") + F.sum("doc_tokens").over(in_order) - F.col("doc_tokens")
-    return rows.join(bases, ["queue", "segment"]).select("row", "queue", "copy", offset.alias("queue_offset"))
+    return rows.join(bases, ["queue", "segment"]).withColumn("queue_offset", offset)
 
 
 def _with_copy(rows: DataFrame) -> DataFrame:
@@ -151,9 +179,13 @@ def _with_copy(rows: DataFrame) -> DataFrame:
     return rows.join(hot, is_hot, "left_anti").withColumn("copy", copy).union(many)
 
 
-def _pieces(docs: pa.RecordBatch, schedule: RoundRobin, length: int, stored_type: np.dtype) -> pa.RecordBatch:
-    stretches = (docs[name].to_numpy() for name in ("queue", "queue_offset", "doc_tokens"))
-    rows, starts, lengths, positions = schedule.place(*stretches)
+def _pieces(docs: pa.RecordBatch, schedule: RoundRobin | None, length: int, stored_type: np.dtype) -> pa.RecordBatch:
+    if schedule:
+        stretches = (docs[name].to_numpy() for name in ("queue", "queue_offset", "doc_tokens"))
+        rows, starts, lengths, positions = schedule.place(*stretches)
+    else:
+        starts, lengths, positions = (field.to_numpy() for field in docs["turns"].flatten().flatten())
+        rows = row_numbers(docs["turns"])
     # A turn that runs over the end of a sequence is cut there.
     n_sequences = (positions + lengths - 1) // length - positions // length + 1
     turns, sequences = owners(n_sequences), ranges(positions // length, n_sequences)

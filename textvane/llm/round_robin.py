@@ -12,30 +12,46 @@ import numpy as np
 
 from textvane.llm.arrays import changes, owners, ranges
 
+# To sixteen binary places, so that its multiples are exact.
+_GOLDEN_SECTION = 40503 / 2**16
+
 
 @dataclass(frozen=True)
 class RoundRobin:
-    """Per queue: its tokens, the tokens in one of its packets, and the packets that it earns in a cycle."""
+    """Per queue: its tokens, the tokens in a packet, the packets that it earns in a cycle, and its ``head_start``."""
 
     totals: np.ndarray
     packet: np.ndarray
     earning: np.ndarray
+    head_start: np.ndarray
 
     @staticmethod
-    def of(totals: np.ndarray, quanta: np.ndarray, min_turn: int) -> "RoundRobin":
-        """Packets are single tokens, but a queue that earns under ``min_turn`` saves up for that many."""
+    def of(totals: np.ndarray, quanta: np.ndarray, min_turn: int, numbers: np.ndarray | None = None) -> "RoundRobin":
+        """Packets are single tokens, but a queue that earns under ``min_turn`` saves up for that many.
+
+        Such queues start with evenly spread parts of a packet, by their ``numbers``, or they would all send at once.
+        """
         packet = np.where(quanta < min_turn, min_turn, 1)
-        return RoundRobin(totals, packet, quanta / packet)
+        numbers = np.arange(len(totals)) if numbers is None else numbers
+        return RoundRobin(totals, packet, quanta / packet, (packet > 1) * (numbers * _GOLDEN_SECTION % 1))
 
     def sent(self, queues: np.ndarray | int, cycles: np.ndarray) -> np.ndarray:
         """The tokens that queues have sent after so many cycles."""
-        earned = np.floor(cycles * self.earning[queues]) * self.packet[queues]
+        earned = np.floor(cycles * self.earning[queues] + self.head_start[queues]) * self.packet[queues]
         return np.minimum(earned, self.totals[queues]).astype(np.int64)
 
     def place(self, queues: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Like :meth:`cut`, with each part's position in the stream in place of its cycle. It needs all queues."""
+        rows, starts, sizes, cycles = self.cut(queues, offsets, lengths)
+        queues, positions = queues[rows], offsets[rows] + starts
+        for other in range(len(self.totals)):
+            positions += np.where(queues == other, 0, self.sent(other, cycles + (other < queues)))
+        return rows, starts, sizes, positions
+
+    def cut(self, queues: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """Cut non-empty stretches of queues at the ends of turns.
 
-        Returns for each part its stretch, its start in there, its length and its position in the stream.
+        Returns for each part its stretch, its start in there, its length and the cycle in which it is sent.
         """
         # Looking at one token in every shortest turn, and at the last, finds all turns that a stretch takes part in.
         strides = (self.packet * np.maximum(1, self.earning.astype(np.int64)))[queues]
@@ -49,13 +65,11 @@ class RoundRobin:
         queues, offsets = queues[rows], offsets[rows]
         starts = np.maximum(offsets, self.sent(queues, cycles))
         ends = np.minimum(offsets + lengths[rows], self.sent(queues, cycles + 1))
-        positions = starts.copy()
-        for other in range(len(self.totals)):
-            positions += np.where(queues == other, 0, self.sent(other, cycles + (other < queues)))
-        return rows, starts - offsets, ends - starts, positions
+        return rows, starts - offsets, ends - starts, cycles
 
     def _cycle_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        cycles = np.ceil((tokens // self.packet[queues] + 1) / self.earning[queues]).astype(np.int64) - 1
+        to_earn = tokens // self.packet[queues] + 1 - self.head_start[queues]
+        cycles = np.ceil(to_earn / self.earning[queues]).astype(np.int64) - 1
         # The division may round the other way than the multiplication in sent() does.
         cycles += self.sent(queues, cycles + 1) <= tokens
         return cycles - (self.sent(queues, cycles) > tokens)
