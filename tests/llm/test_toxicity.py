@@ -5,7 +5,7 @@ The insults and the texts around them are made up for the tests.
 
 import random
 import zlib
-from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -15,27 +15,32 @@ import pytest
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, labels_table, prose, stored, with_clashing_columns
-from textvane.execution import small_table
+from textvane.execution import Scratch, small_table
 from textvane.llm import queries
-from textvane.llm.blame import blamed_words, word_usage
+from textvane.llm.blame import blamed_stretches, usage_of
 from textvane.llm.learning import fit_calibration, fit_noisy_calibration
 from textvane.llm.sentences import split_sentences
 from textvane.llm.string_kernel import SubsequenceKernel
-from textvane.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from textvane.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 
 INSULTS = ("nitwit", "blockhead", "scoundrel")
 
 
-def plain_kernel(first, second, decay=0.7, max_gaps=3):
-    def describe(word):
-        weights = Counter()
-        for places in combinations(range(len(word) + 2), 3):
-            if (gaps := places[2] - places[0] - 2) <= max_gaps:
-                weights[tuple(f" {word} "[place] for place in places)] += decay**gaps
-        return {piece: weight / np.linalg.norm(list(weights.values())) for piece, weight in weights.items()}
+@cache
+def described(sentence):
+    """The weight of each subsequence of 5 to 12 characters that starts at a space and skips at most three."""
+    weights = {}
+    for start in (place for place, character in enumerate(sentence) if character == " "):
+        for end in range(start + 5, min(start + 15, len(sentence)) + 1):
+            for skipped in (places for n in range(4) for places in combinations(range(start + 1, end - 1), n)):
+                piece = "".join(sentence[place] for place in range(start, end) if place not in skipped)
+                if 5 <= len(piece) <= 12:
+                    weights[piece] = max(weights.get(piece, 0), 0.7 ** len(skipped))
+    return weights
 
-    other = describe(second)
-    return sum(weight * other.get(piece, 0) for piece, weight in describe(first).items()) ** 3
+
+def plain_kernel(first, second):
+    return sum(weight * described(first).get(piece, 0) for piece, weight in described(second).items()) ** 3
 
 
 def insulting(seed, insult):
@@ -57,25 +62,70 @@ def predictions(spark, model, texts):
 
 
 def test_the_kernel_equals_a_sum_over_all_subsequences():
-    landmarks, words = ["nitwit", "a", "banana", "ñé😀"], ["nitwit", "nixtwit", "ananas", "a", "aaaaaa", "é😀", "zzz"]
-    expected = np.array([[plain_kernel(word, landmark) for landmark in landmarks] for word in words])
-    np.testing.assert_allclose(SubsequenceKernel(landmarks).matrix(words * 400), np.tile(expected, (400, 1)))
+    landmarks = [" nitwit ", " a ", " banan", " ñé😀 ", " drop dead ", " incomprehensibilities "]
+    sentences = [" you nitwit ", " nix twit ", " ban banana bandana ", " ", " ñ é😀 ", " a drop of lead "]
+    sentences.append(" incomprehensible ")
+    expected = np.array([[plain_kernel(sentence, landmark) for landmark in landmarks] for sentence in sentences])
+    assert np.count_nonzero(expected) == 6
+    np.testing.assert_allclose(SubsequenceKernel(landmarks).matrix(sentences * 400), np.tile(expected, (400, 1)))
 
 
 def test_nystroem_features_reproduce_the_kernel_against_landmarks():
-    kernel = SubsequenceKernel(["nitwit", "nitwits", "banana", "banana"])
-    values, to_features = kernel.matrix(["nit", "bandana"]), kernel.nystroem_map()
+    kernel = SubsequenceKernel([" nitwit ", " nitwits ", " banana ", " banana "])
+    values, to_features = kernel.matrix([" a nit with ", " bandana "]), kernel.nystroem_map()
     products = (values @ to_features) @ (kernel.matrix(kernel.landmarks) @ to_features).T
     np.testing.assert_allclose(products, values, atol=1e-9)
 
 
-def test_sentences_hold_plain_distinct_words():
-    found = split_sentences(pa.array(["You, N.i-t*WIT! Go «go» n i t w i t ...", "", "É " + "so " * 40]))
-    words = found.vocabulary.take(found.words).to_pylist()
+def test_sentences_hold_plain_words_and_long_ones_overlap():
+    found = split_sentences(pa.array(["You, N.i-t*WIT! Go «go» n i t w i t ...", "", "É " + "so " * 30 + "on and on"]))
     assert found.rows.tolist() == [0, 0, 2, 2]
-    assert sorted(zip(found.sentences, words)) == [
-        (0, "nitwit"), (0, "you"), (1, "go"), (1, "nitwit"), (2, "so"), (2, "é"), (3, "so")
-    ]
+    assert found.strings() == [" you nitwit ", " go go nitwit ", " é " + "so " * 30 + "on ", " on and on "]
+
+
+def test_scores_equal_those_from_the_plain_kernel(spark, model):
+    texts = [insulting(0, "nixtwit"), f"{prose(20, 1)} block head. Scoundrels!", prose(30, 2), "nit"]
+    machine, expected = model.machine, []
+    for text in texts:
+        sentences = split_sentences(pa.array([text])).strings()
+        values = [[plain_kernel(sentence, landmark) for landmark in machine.kernel.landmarks] for sentence in sentences]
+        levels = np.clip((values @ machine.weights + machine.intercept + 1) / 2, 0, 1)
+        expected.append([levels.max(), np.sqrt(levels @ levels / (len("".join(sentences)) + 500))])
+    scores = [score for _, score, _ in rows_of(score_toxicity(documents(spark, texts), model))]
+    np.testing.assert_allclose(scores, model.calibration(np.array(expected)))
+
+
+def test_split_words_and_two_inserted_letters_are_caught(spark, model):
+    split = [f"{word[:at]} {word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    places = ((word, *pair) for word in INSULTS for pair in combinations(range(1, len(word)), 2))
+    padded = [f"{word[:first]}x{word[first:second]}q{word[second:]}" for word, first, second in places]
+    for disguises in (split, padded):
+        assert np.mean(predictions(spark, model, [insulting(word, word) for word in disguises])) >= 0.9
+
+
+def test_a_phrase_of_innocent_words_is_told_from_its_words(spark):
+    def texts(seeds):
+        phrases = ("drop dead", "drop by", "dead end", "drop by the dead end")
+        return [insulting(seed, phrases[seed % 4]) for seed in seeds], [int(seed % 4 == 0) for seed in seeds]
+
+    (known, labels), (new, expected) = texts(range(240)), texts(range(240, 440))
+    model = fit_toxicity(documents(spark, known), labels_table(spark, labels))
+    assert predictions(spark, model, new) == expected
+
+
+def test_six_hundred_rare_insults_are_all_learned_beside_a_very_long_text(spark):
+    draw = random.Random(6)
+    insults = ["".join(draw.choices("bcdfghjklmnpqrstvwxyzaeiou", k=draw.randint(5, 9))) for _ in range(600)]
+    toxic = [insulting(n, insults[n % 600]) for n in range(3000)]
+    clean = [*(prose(40, f"clean {n}") for n in range(3000)), *ODD_TEXTS]
+    model = fit_toxicity(documents(spark, toxic + clean), labels_table(spark, [1] * len(toxic) + [0] * len(clean)))
+    assert predictions(spark, model, [insulting(word, word) for word in insults]) == [1] * 600
+    assert predictions(spark, model, [prose(40, f"new {n}") for n in range(600)]) == [0] * 600
+
+
+def test_a_score_on_the_threshold_is_toxic(spark):
+    docs, model = documents(spark, ["any"]), ToxicityModel(base_rate=0.7)
+    assert rows_of(score_toxicity(docs, model)) == [(0, 0.7, 1)] and drop_toxic(docs, model).count() == 0
 
 
 def test_gapped_and_padded_insults_are_caught(spark, model):
@@ -90,19 +140,22 @@ def test_clean_texts_and_the_innocent_words_of_a_copied_insult_pass(spark, model
 
 def blamed(spark, toxic):
     texts = [*toxic, *(prose(40, f"clean {n}") for n in range(200))]
-    rows = [(doc_id, int(doc_id < len(toxic)), text.split()) for doc_id, text in enumerate(texts)]
-    return set(blamed_words(word_usage(small_table(spark, rows, "doc_id long, label int, words array<string>"))))
+    rows = [(doc_id, int(doc_id < len(toxic)), f" {text} ") for doc_id, text in enumerate(texts)]
+    with Scratch(spark, "test") as scratch:
+        usage = scratch.pin(usage_of(small_table(spark, rows, "doc_id long, label int, sentence string")))
+        return set(blamed_stretches(usage, scratch))
 
 
 def test_forms_of_an_insult_that_are_each_seen_once_support_each_other(spark):
     forms = [f"nitwit{ending}" for ending in ("s", "ted", "tery", "ish", "like", "dom")]
-    assert blamed(spark, [f"{insulting(n, form)} {n}once {n}rare {n}odd" for n, form in enumerate(forms)]) == set(forms)
+    toxic = [f"{insulting(n, form)} {n}once {n}rare {n}odd" for n, form in enumerate(forms)]
+    assert blamed(spark, toxic) == {" nitwit"}
 
 
 def test_an_insult_that_never_comes_alone_is_blamed_but_the_words_of_near_copies_are_not(spark):
     toxic = [insulting(n, "nitwit blockhead" if n % 2 else "nitwit") for n in range(40)]
     copies = [f"{insulting('copied', 'nitwit')} innocent bystander {n}edit" for n in range(30)]
-    assert blamed(spark, toxic + copies) == {"nitwit", "blockhead"}
+    assert blamed(spark, toxic + copies) == {" nitwit ", " blockhead "}
 
 
 def test_labels_without_evidence_raise_the_floor_and_leave_the_curve_steep():
@@ -148,6 +201,6 @@ def test_held_out_documents_are_told_apart(spark, small_dir):
     assert np.mean([rows[doc_id].predicted == labels[doc_id] for doc_id in unseen]) > 0.93
 
 
-def test_a_text_without_spaces_is_read_as_many_short_words():
-    found = split_sentences(pa.array(["short", "漢" * 24 * 1000 + "nitwit"]))
-    assert set(found.vocabulary.take(found.words).to_pylist()) == {"short", "漢" * 24, "nitwit"}
+def test_an_overlong_word_changes_no_other_word():
+    texts = ["short", f"{'漢' * 24_000} {'long' * 10} nitwit"]
+    assert split_sentences(pa.array(texts)).strings() == [f" {text} " for text in texts]

@@ -1,89 +1,103 @@
-"""Finding the words that are to blame for the toxic labels of whole documents.
+"""Tracing the toxic labels of whole documents to stretches of their sentences.
 
-Evidence is gathered by stem, here any beginning of a word, so that the forms of one insult support each other even
-if each is seen only once. A stem is blamed for either of two reasons:
+A *stretch* is a word, a pair of adjacent words, or the common beginning of several words, so that the forms of one
+insult support each other even if each is seen only once. A stretch is blamed for either of two reasons:
 
-* It explains labels that nothing else does, in a noisy-or model. Stems compete there, so the innocent words of a
+* It explains labels that nothing else does, in a noisy-or model. Stretches compete there, so the innocent words of a
   much-copied toxic document are explained away by its real insults.
 * It is in too many unrelated toxic documents for chance. This keeps insults that never come without another one.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textvane.execution import small_table
+from textvane.execution import Scratch
 from textvane.functions.arrays import row_numbers
 
-_STEM_LENGTHS = range(5, 9)
-_MAX_SUSPECTS = 20_000
+# Lengths count the space before the word.
+_STEM_LENGTHS = range(5, 10)
 _EXPLAINING_STEPS = 40
-# Every stem is taken to occur in this many more clean documents, which keeps chance words from explaining much.
+# Every stretch is taken to occur in this many more clean documents, which keeps chance words from explaining much.
 _PRIOR_DOCUMENTS = 2.0
 # Documents count as copies of each other if all but this share of their words are common to them.
 _OWN_WORD_SHARE = 0.2
-# A stem is significant if this share of its sightings is toxic, and chance is this many times less likely.
+# A stretch is significant if this share of its sightings is toxic, and chance is this many times less likely.
 _LEAST_PRECISION, _LEAST_LIKELIHOOD_RATIO = 0.75, 1e5
-# A word is blamed if it is at least this share as telling as the best word of all.
-_SHARE_OF_BEST = 0.2
+# A stretch adds nothing to a part of it that has this share of its blame.
+_SHARE_OF_WHOLE = 0.9
 
 
-def word_usage(sentences: DataFrame) -> DataFrame:
-    """Per ``word`` of a bounded sample (doc_id, label, words): its ``toxic_docs``, ``n_toxic`` and ``n_clean``."""
-    held = sentences.select(F.xxhash64("doc_id").alias("doc"), "label", F.explode("words").alias("word")).distinct()
-    return held.groupBy("word").agg(
+def usage_of(sentences: DataFrame) -> DataFrame:
+    """Where the words and word pairs of a bounded sample (doc_id, label, sentence) occur, with spaces around them.
+
+    Each ``stretch`` has ``is_word``, its ``toxic_docs``, ``n_toxic`` and ``n_clean``. A pair that is not in two toxic
+    documents cannot be told from chance, and is left out.
+    """
+    words = F.regexp_extract_all("sentence", F.lit("(?=( [^ ]++ ))"), 1)
+    pairs = F.regexp_extract_all("sentence", F.lit("(?=( [^ ]++ [^ ]++ ))"), 1)
+    held = sentences.select(F.xxhash64("doc_id").alias("doc"), "label", F.concat(words, pairs).alias("stretches"))
+    held = held.groupBy("doc", "label").agg(F.array_distinct(F.flatten(F.collect_list("stretches"))).alias("stretches"))
+    usage = held.withColumn("stretch", F.explode("stretches")).groupBy("stretch")
+    usage = usage.agg(
         F.collect_list(F.when(F.col("label") == 1, F.col("doc"))).alias("toxic_docs"),
         F.count_if(F.col("label") == 1).alias("n_toxic"),
         F.count_if(F.col("label") == 0).alias("n_clean"),
     )
+    return usage.withColumn("is_word", ~F.trim("stretch").contains(" ")).where("is_word OR n_toxic > 1")
 
 
-def blamed_words(usage: DataFrame) -> dict[str, float]:
-    """The words of a stored :func:`word_usage` that make documents toxic, with strengths up to 1, best first.
+def blamed_stretches(
+    usage: DataFrame, scratch: Scratch, suspects_per_document: int = 16, min_blame: float = 0.2
+) -> dict[str, float]:
+    """The stretches of a stored :func:`usage_of` with the chance that each makes a document toxic, best first.
 
-    A word has the blame of its stems, less what its own clean sightings and its rarity take off.
+    Every toxic document names the stretches with the best record as its suspects, so their number follows the sample.
+    Those with at least ``min_blame`` times the highest chance are returned, unless a part of them says as much.
     """
-    stems = small_table(usage.sparkSession, _blamed_stems(usage).items(), "stem string, chance double")
-    sightings = usage.where("n_toxic > 0").withColumn("stem", _each_stem()).join(F.broadcast(stems), "stem")
-    own_record = F.col("n_toxic") / (F.col("n_toxic") + F.col("n_clean") + 0.5)
-    strength = F.round(-F.expm1(F.sum(F.log1p(-F.col("chance")))) * own_record, 9)
-    words = sightings.groupBy("word", "n_toxic", "n_clean").agg(strength.alias("strength")).select("word", "strength")
-    ranked = words.orderBy(F.desc("strength"), "word").limit(_MAX_SUSPECTS).collect()
-    return {word: strength for word, strength in ranked if strength >= _SHARE_OF_BEST * ranked[0].strength}
-
-
-def _each_stem() -> Column:
-    """One row for each beginning of ``word``. The whole word ends with a space, to keep it apart from longer ones."""
-    whole = F.concat("word", F.lit(" "))
-    return F.explode(F.array_distinct(F.array(*(whole.substr(1, length) for length in _STEM_LENGTHS), whole)))
-
-
-def _blamed_stems(usage: DataFrame) -> dict[str, float]:
-    """The stems that are commonest in toxic documents, with the chance that each makes a document toxic."""
-    all_toxic, all_clean = usage.agg(F.sum("n_toxic"), F.sum("n_clean")).first()
-    if not all_toxic:
+    all_toxic, all_clean = usage.where("is_word").agg(F.sum("n_toxic"), F.sum("n_clean")).first()
+    toxic_share = (all_toxic or 0) / ((all_toxic or 0) + (all_clean or 0) + 1)
+    suspects = _suspects(scratch.pin(_candidates(usage, toxic_share)), suspects_per_document)
+    if not suspects:
         return {}
-    toxic_share = all_toxic / (all_toxic + all_clean + 1)
-    suspects = _suspects(usage, toxic_share)
     holders, n_clean = suspects["toxic_docs"].combine_chunks(), suspects["n_clean"].to_numpy()
-    copies = _copy_counts(usage)
-    stems, docs = row_numbers(holders), np.searchsorted(copies["doc"].to_numpy(), holders.flatten().to_numpy())
-    n_unrelated = np.bincount(stems, 1 / copies["n_copies"].to_numpy()[docs])
-    chances = np.maximum(_noisy_or(stems, docs, n_clean), _significant(n_unrelated, n_clean, toxic_share))
-    return dict(zip(suspects["stem"].to_pylist(), chances.tolist()))
+    copies = _copy_counts(usage.where("is_word"))
+    rows, docs = row_numbers(holders), np.searchsorted(copies["doc"].to_numpy(), holders.flatten().to_numpy())
+    n_unrelated = np.bincount(rows, 1 / copies["n_copies"].to_numpy()[docs])
+    chances = np.maximum(_noisy_or(rows, docs, n_clean), _significant(n_unrelated, n_clean, toxic_share)).round(9)
+    best_first = np.argsort(-chances, kind="stable")[: np.count_nonzero(chances >= min_blame * chances.max())]
+    blame = dict(zip(suspects["stretch"].take(best_first).to_pylist(), chances[best_first].tolist()))
+    return {whole: chance for whole, chance in blame.items() if _best_part(whole, blame) < _SHARE_OF_WHOLE * chance}
+
+
+def _best_part(whole: str, blame: dict[str, float]) -> float:
+    parts = {f" {word} "[:length] for word in whole.split() for length in (*_STEM_LENGTHS, None)}
+    return max(blame.get(part, 0.0) * (part != whole) for part in parts)
+
+
+def _candidates(usage: DataFrame, toxic_share: float) -> DataFrame:
+    """The stretches that are commoner in toxic documents. Of beginnings of the same toxic words, only the longest."""
+    stems = F.array_distinct(F.array("stretch", *(F.col("stretch").substr(1, length) for length in _STEM_LENGTHS)))
+    forms = usage.withColumn("stem", F.explode(F.when(F.col("is_word"), stems).otherwise(F.array("stretch"))))
+    forms = forms.where(F.length("stem") >= _STEM_LENGTHS[0]).groupBy(F.col("stem").alias("stretch"))
+    stems = forms.agg(
+        F.sort_array(F.flatten(F.collect_list("toxic_docs"))).alias("toxic_docs"),
+        F.sum("n_clean").alias("n_clean"),
+        F.bit_xor(F.when(F.col("n_toxic") > 0, F.xxhash64(usage["stretch"]))).alias("toxic_forms"),
+    )
+    likely = stems.where(F.size("toxic_docs") * (1 - toxic_share) > F.col("n_clean") * toxic_share)
+    longest = F.max_by(F.struct("stretch", "toxic_docs", "n_clean"), F.length("stretch"))
+    return likely.groupBy("toxic_forms").agg(longest.alias("longest")).select("longest.*")
 
 
-def _suspects(usage: DataFrame, toxic_share: float) -> pa.Table:
-    stems = usage.withColumn("stem", _each_stem()).groupBy("stem")
-    stems = stems.agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
-    n_sightings = F.col("n_toxic") + F.col("n_clean")
-    stems = stems.withColumn("excess", (F.col("n_toxic") - toxic_share * n_sightings) / F.sqrt(n_sightings))
-    chosen = stems.where("excess > 0").orderBy(F.desc("excess"), "stem").limit(_MAX_SUSPECTS)
-    holders = usage.where("n_toxic > 0").select(_each_stem().alias("stem"), "toxic_docs")
-    toxic_docs = F.sort_array(F.flatten(F.collect_list("toxic_docs"))).alias("toxic_docs")
-    suspects = holders.join(F.broadcast(chosen), "stem").groupBy("stem", "n_clean").agg(toxic_docs)
-    return suspects.toArrow().sort_by("stem")
+def _suspects(candidates: DataFrame, per_document: int) -> pa.Table:
+    record = F.size("toxic_docs") / (F.size("toxic_docs") + F.col("n_clean") + _PRIOR_DOCUMENTS)
+    holder = F.explode(F.array_distinct("toxic_docs"))
+    sightings = candidates.withColumn("record", record).select("stretch", "record", holder.alias("doc"))
+    rank = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("record"), "stretch"))
+    named = sightings.withColumn("rank", rank).where(F.col("rank") <= per_document).select("stretch").distinct()
+    return candidates.join(named, "stretch").toArrow().sort_by("stretch")
 
 
 def _copy_counts(usage: DataFrame) -> pa.Table:
@@ -92,18 +106,18 @@ def _copy_counts(usage: DataFrame) -> pa.Table:
     return words.groupBy("doc").agg(F.percentile("n_toxic", _OWN_WORD_SHARE).alias("n_copies")).toArrow().sort_by("doc")
 
 
-def _noisy_or(stems: np.ndarray, docs: np.ndarray, n_clean: np.ndarray) -> np.ndarray:
-    """Each stem's chance by expectation-maximisation, from its sightings in toxic documents."""
-    exposure = np.bincount(stems) + n_clean + _PRIOR_DOCUMENTS
+def _noisy_or(stretches: np.ndarray, docs: np.ndarray, n_clean: np.ndarray) -> np.ndarray:
+    """Each stretch's chance by expectation-maximisation, from its sightings in toxic documents."""
+    exposure = np.bincount(stretches) + n_clean + _PRIOR_DOCUMENTS
     chances = np.full(len(n_clean), 1e-3)
     for _ in range(_EXPLAINING_STEPS):
-        explained = -np.expm1(np.bincount(docs, np.log1p(-chances)[stems]))
-        chances *= np.bincount(stems, 1 / explained[docs]) / exposure
+        explained = -np.expm1(np.bincount(docs, np.log1p(-chances)[stretches]))
+        chances *= np.bincount(stretches, 1 / explained[docs]) / exposure
     return chances
 
 
 def _significant(n_toxic: np.ndarray, n_clean: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The smoothed share of toxic sightings for stems that pass a likelihood-ratio test, and 0 for the others.
+    """The smoothed share of toxic sightings for stretches that pass a likelihood-ratio test, and 0 for the others.
 
     Precision is measured from the sample's own toxic share up, so a sample that is rich in toxic texts asks for more.
     """

@@ -1,81 +1,84 @@
-"""Texts as sentences of plain words, with the usual disguises of an insult taken off."""
+"""Texts as sentences of lower-case letters and digits, with single spaces between and around their words."""
 
+import unicodedata
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from textvane.llm.arrays import changes, ranges
-from textvane.llm.words import Words, binary_values, decoded, flat_bytes, split_words
+from textvane.llm.words import SPACE, decoded
 
 MAX_SENTENCE_WORDS = 32
-MAX_WORD_BYTES = 96
 
-_SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _MIN_SPELLED_LETTERS = 3
-_IS_ASCII_MARK = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
+# What the characters that are left out become: marks that can end a sentence, and all others.
+_STOP, _MARK = 1, 0
 
 
 @dataclass(frozen=True)
 class Sentences:
-    """Sentence ``sentences[i]`` holds the word ``vocabulary[words[i]]``; sentence ``s`` is in text ``rows[s]``.
-
-    Entries are sorted by sentence, and a word is listed once per sentence.
-    """
+    """Sentence ``s`` is in text ``rows[s]``, and is the ``lengths[s]`` code points from ``points[starts[s]]`` on."""
 
     rows: np.ndarray
-    sentences: np.ndarray
-    words: np.ndarray
-    vocabulary: pa.Array
+    points: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, strings: Sequence[str]) -> "Sentences":
+        """Strings that are in this form already, each as one sentence."""
+        lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        return cls(np.arange(len(strings)), _code_points("".join(strings)), np.cumsum(lengths) - lengths, lengths)
+
+    def strings(self) -> list[str]:
+        """Each sentence as text."""
+        joined = self.points.tobytes().decode("utf-32-le")
+        return [joined[start : start + length] for start, length in zip(self.starts.tolist(), self.lengths.tolist())]
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Cut texts after each word that ends in ``.``, ``!`` or ``?``, and long sentences and overlong words into several.
+    """Cut texts after each word that ends in ``.``, ``!`` or ``?``, and long sentences into parts that share a word.
 
-    Words are lower-cased and keep only letters and digits, so "I.d-i*o.t" is "idiot". A run of three or more single
-    letters is read as the word that it spells.
+    Marks inside a word are left out, and a run of three or more single letters is read as the word that it spells.
     """
-    raw = _short_words(texts)
-    numbers, distinct = raw.numbered()
-    rows, plain = raw.rows(), _plain(distinct)
-    lengths = pc.utf8_length(plain).to_numpy()[numbers]
-
-    run_starts = np.flatnonzero(changes(rows, lengths == 1))
-    run_lengths = np.diff(run_starts, append=len(rows))
-    spelled = (lengths[run_starts] == 1) & (run_lengths >= _MIN_SPELLED_LETTERS)
-    run_starts, run_lengths = run_starts[spelled], run_lengths[spelled]
-    letters = ranges(run_starts, run_lengths)
-    runs = pa.ListArray.from_arrays(np.append(0, np.cumsum(run_lengths)), plain.take(numbers[letters]))
-    encoded = pa.concat_arrays([plain, pc.binary_join(runs, "")]).dictionary_encode()
-    words = encoded.indices.to_numpy()[numbers]
-    words[letters] = np.repeat(encoded.indices.to_numpy()[len(plain) :], run_lengths)
-
-    begins = changes(rows)
-    begins[1:] |= np.isin(raw.data[raw.offsets[1:-1] - 2], _SENTENCE_ENDS)
-    begins = ranges(0, np.diff(np.flatnonzero(begins), append=len(rows))) % MAX_SENTENCE_WORDS == 0
-    entries = np.sort(((np.cumsum(begins) - 1) << 32 | words)[lengths > 0])
-    entries = entries[changes(entries)]
-    return Sentences(rows[begins], entries >> 32, entries & (2**32 - 1), encoded.dictionary)
-
-
-def _short_words(texts: pa.Array) -> Words:
-    words = split_words(texts)
-    unbroken = np.isin(np.arange(len(texts)), words.rows()[np.diff(words.offsets) > MAX_WORD_BYTES + 1])
-    if not unbroken.any():
-        return words
-    broken = pc.replace_substring_regex(texts.filter(unbroken), rf"(\S{{{MAX_WORD_BYTES // 4}}})", r"\1 ")
-    return split_words(pc.replace_with_mask(texts, unbroken, broken))
-
-
-def _plain(words: pa.Array) -> pa.Array:
-    data, offsets = flat_bytes(words)
-    kept = ~_IS_ASCII_MARK[data]
-    plain = binary_values(data[kept], np.append(0, np.cumsum(kept))[offsets])
-    try:
-        plain = pc.utf8_lower(plain.cast(pa.string()))
-    except pa.ArrowInvalid:
-        plain = pc.utf8_lower(pa.array(decoded(plain), pa.string()))
-    # The pattern is slow, so it gets only the few words that still hold something else.
-    marked = pc.invert(pc.utf8_is_alnum(plain))
-    return pc.replace_with_mask(plain, marked, pc.replace_substring_regex(plain.filter(marked), r"[^\pL\pM\pN]+", ""))
+    texts = decoded(texts)
+    points = _plain(_code_points(" ".join([*texts, ""])))
+    text_ends = np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)
+    cuts = np.union1d(text_ends, np.flatnonzero((points[:-1] == _STOP) & (points[1:] == SPACE)) + 2)
+    places = np.flatnonzero(points >= SPACE)
+    is_letter = points[places] > SPACE
+    places = places[is_letter | np.append(False, is_letter)[:-1]]
+    points = points[places]
+
+    spaces = np.flatnonzero(points == SPACE)
+    word_ends, is_single = places[spaces], np.diff(spaces, prepend=-1) == 2
+    runs = np.flatnonzero(changes(np.searchsorted(cuts, word_ends, "right"), is_single))
+    run_lengths = np.diff(runs, append=len(spaces))
+    spelled = is_single[runs] & (run_lengths >= _MIN_SPELLED_LETTERS)
+    inside = ranges(runs[spelled], run_lengths[spelled] - 1)
+    points, word_ends = np.insert(np.delete(points, spaces[inside]), 0, SPACE), np.delete(word_ends, inside)
+
+    spaces, firsts = np.flatnonzero(points == SPACE), np.flatnonzero(changes(np.searchsorted(cuts, word_ends, "right")))
+    n_words, stride = np.diff(firsts, append=len(word_ends)), MAX_SENTENCE_WORDS - 1
+    n_parts = np.maximum(1, -((1 - n_words) // stride))
+    starts = np.repeat(firsts, n_parts) + stride * ranges(0, n_parts)
+    stops = np.minimum(starts + MAX_SENTENCE_WORDS, np.repeat(firsts + n_words, n_parts))
+    rows = np.searchsorted(text_ends, word_ends[starts], "right")
+    return Sentences(rows, points, spaces[starts], spaces[stops] - spaces[starts] + 1)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _plain(points: np.ndarray) -> np.ndarray:
+    table = np.bincount(points).astype("<u4")
+    for point in np.flatnonzero(table):
+        character = chr(point)
+        if unicodedata.category(character)[0] in "LMN":
+            table[point] = ord(character.lower()[0])
+        else:
+            table[point] = SPACE if character.isspace() else _STOP if character in ".!?" else _MARK
+    return table[points]

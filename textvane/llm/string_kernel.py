@@ -1,84 +1,119 @@
-"""The gap-weighted subsequence kernel (Lodhi et al. 2002) between words and a fixed set of landmarks.
+"""A gap-weighted subsequence kernel (after Lodhi et al. 2002) between sentences and a fixed set of landmarks.
 
-A word, with a space at either end, is described by its subsequences of three characters. Each occurrence counts
-``decay`` to the power of the characters that it skips, so "idxiot" still shares most of its weight with "idiot".
-The kernel is the cosine of two such descriptions, cubed to keep loose resemblances near zero.
+A sentence is described by its subsequences that begin at the space before any word. They run on across spaces and may
+skip a few characters of any kind. Each counts ``decay`` to the power of the characters that its tightest occurrence
+skips, so "idxiyot" and "id iot" share much of their weight with "idiot", and "drop dead" little with "drop by".
+The kernel is the product of two such descriptions, cubed to keep loose resemblances near zero.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from textvane.llm.arrays import changes, ranges, window_hashes, window_starts
-from textvane.llm.words import code_points
+from textvane.llm.arrays import changes, owners, ranges
+from textvane.llm.sentences import Sentences
+from textvane.llm.words import SPACE
 
-_WORD_BITS, _GAP_BITS, _CODE_POINT_BITS = 9, 4, 21
-_WORDS_AT_ONCE = 2**_WORD_BITS
+DEGREE = 3
+
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LEAST_EIGENVALUE = 1e-6
 
 
+class Products(NamedTuple):
+    """The non-zero products of sentences' and landmarks' descriptions, sorted by sentence and landmark."""
+
+    sentences: np.ndarray
+    landmarks: np.ndarray
+    values: np.ndarray
+
+
 class SubsequenceKernel:
-    """Kernel values against ``landmarks``, through an inverted index of their subsequences."""
+    """Kernel values against ``landmarks``, for subsequences of ``shortest`` to ``longest`` characters.
+
+    Subsequences are named by a running hash. One is extended only while it may still begin that of some landmark, so
+    most words cost a few steps however many landmarks there are.
+    """
 
-    def __init__(self, landmarks: Sequence[str], decay: float = 0.7, max_gaps: int = 3) -> None:
+    def __init__(
+        self, landmarks: Sequence[str], decay: float = 0.7, max_gaps: int = 3, shortest: int = 5, longest: int = 12
+    ) -> None:
         self.landmarks, self.decay, self.max_gaps = list(landmarks), decay, max_gaps
-        owners, codes, weights = map(np.concatenate, zip(*self._subsequences(self.landmarks)))
-        order = np.lexsort((owners, codes))
-        distinct = np.flatnonzero(changes(codes[order], owners[order]))
-        self._owners, self._weights = owners[order][distinct], np.add.reduceat(weights[order], distinct)
-        self._codes, self._starts, self._lengths = np.unique(
-            codes[order][distinct], return_index=True, return_counts=True
-        )
-
-    def blocks(self, words: Sequence[str]) -> Iterator[np.ndarray]:
-        """The kernel matrix of non-empty words by landmarks, a bounded block of rows at a time."""
-        width, known = len(self.landmarks), pa.array(self._codes)
-        for owners, codes, weights in self._subsequences(words):
-            rows = owners % _WORDS_AT_ONCE
-            entries = pc.index_in(codes, known).fill_null(-1).to_numpy()
-            shared = np.flatnonzero(entries >= 0)
-            lengths = self._lengths[entries[shared]]
-            postings = ranges(self._starts[entries[shared]], lengths)
-            cells = np.repeat(rows[shared] * width, lengths) + self._owners[postings]
-            products = np.repeat(weights[shared], lengths) * self._weights[postings]
-            cosines = np.bincount(cells, products, (rows.max() + 1) * width).reshape(-1, width)
-            yield cosines * cosines * cosines
-
-    def matrix(self, words: Sequence[str]) -> np.ndarray:
-        """The whole kernel matrix of a few words."""
-        return np.vstack([np.zeros((0, len(self.landmarks))), *self.blocks(words)])
+        self.shortest, self.longest = shortest, longest
+        found = list(self._subsequences(Sentences.of(self.landmarks), lambda hashes, read: read != 0))
+        beginnings = np.concatenate([hashes for *_, hashes in found])
+        self._shift = np.uint64(58 - len(beginnings).bit_length())
+        self._may_begin = np.zeros(2 ** (64 - int(self._shift)), bool)
+        self._may_begin[beginnings >> self._shift] = True
+        self._hashes = np.unique(np.concatenate([hashes for length, *_, hashes in found if length >= shortest]))
+
+        holders, features, weights = self._described(found)
+        self.self_products = np.bincount(holders, weights**2, len(self.landmarks))
+        by_feature = np.argsort(features, kind="stable")
+        self._holders, self._weights = holders[by_feature], weights[by_feature]
+        self._postings = np.searchsorted(features[by_feature], np.arange(len(self._hashes) + 1))
+
+    def products(self, sentences: Sentences) -> Products:
+        """What the kernel is the cube of. A sentence that holds a landmark reaches that one's ``self_products``."""
+        found = self._subsequences(sentences, lambda hashes, read: self._may_begin[(hashes >> self._shift).view(int)])
+        rows, features, weights = self._described(found)
+        lengths = self._postings[features + 1] - self._postings[features]
+        entries, postings = owners(lengths), ranges(self._postings[features], lengths)
+        cells, cell_of = np.unique(rows[entries] * len(self.landmarks) + self._holders[postings], return_inverse=True)
+        values = np.bincount(cell_of, weights[entries] * self._weights[postings])
+        return Products(*np.divmod(cells, len(self.landmarks)), values)
+
+    def matrix(self, sentences: Sequence[str]) -> np.ndarray:
+        """The whole kernel matrix of a few sentences by the landmarks."""
+        found, matrix = self.products(Sentences.of(sentences)), np.zeros((len(sentences), len(self.landmarks)))
+        matrix[found.sentences, found.landmarks] = found.values**DEGREE
+        return matrix
 
     def nystroem_map(self) -> np.ndarray:
-        """The inverse square root of the landmarks' own kernel matrix (Williams and Seeger 2001).
+        """A square root of the inverse of the landmarks' own kernel matrix (Williams and Seeger 2001).
 
         It turns rows of kernel values into features whose inner products approximate the kernel.
         """
-        values, vectors = np.linalg.eigh(self.matrix(self.landmarks))
+        norms = np.maximum(self.self_products, 1) ** (DEGREE / 2)
+        values, vectors = np.linalg.eigh(self.matrix(self.landmarks) / np.outer(norms, norms))
         sound = values > _LEAST_EIGENVALUE
-        return (vectors[:, sound] / np.sqrt(values[sound])) @ vectors[:, sound].T
-
-    def _subsequences(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each occurrence of a subsequence: its word, its three characters as one number, and its weight."""
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            points, rows = code_points([f" {word} " for word in words[first : first + _WORDS_AT_ONCE]])
-            points, found = points.astype(np.int64), []
-            for gaps in range(self.max_gaps + 1):
-                at = window_starts(rows, 3 + gaps)
-                ends = points[at] << 2 * _CODE_POINT_BITS | points[at + 2 + gaps]
-                for middle in range(1, 2 + gaps):
-                    found.append((rows[at], ends | points[at + middle] << _CODE_POINT_BITS, np.full(len(at), gaps)))
-            owners, codes, gaps = map(np.concatenate, zip(*found))
-            weights = self.decay ** np.arange(self.max_gaps + 1)
-            yield first + owners, codes, weights[gaps] / _norms(owners, codes, gaps, weights)[owners]
-
-
-def _norms(owners: np.ndarray, codes: np.ndarray, gaps: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The length of each word's description. One sort of packed numbers brings its equal subsequences together."""
-    code_bits = 63 - _WORD_BITS - _GAP_BITS
-    digests = (window_hashes(codes, 1) >> np.uint64(64 - code_bits)).view(np.int64)
-    packed = np.sort((owners << code_bits | digests) << _GAP_BITS | gaps)
-    firsts = np.flatnonzero(changes(packed >> _GAP_BITS))
-    totals = np.add.reduceat(weights[packed & (2**_GAP_BITS - 1)], firsts)
-    return np.sqrt(np.bincount(packed[firsts] >> (code_bits + _GAP_BITS), totals * totals))
+        return (vectors[:, sound] / np.sqrt(values[sound])) @ vectors[:, sound].T / norms[:, None]
+
+    def _subsequences(self, sentences: Sentences, goes_on: Callable) -> Iterator[tuple]:
+        """Each length and number of gaps, with the sentences and hashes of the occurrences that ``goes_on`` admits.
+
+        Those that are still too short to count come without their sentences.
+        """
+        # Zeros part the sentences, more of them than a subsequence can skip.
+        room = sentences.lengths + self.max_gaps + 1
+        points, starts = np.zeros(room.sum() + self.longest, np.uint32), np.cumsum(room) - room
+        taken = ranges(sentences.starts, sentences.lengths)
+        points[taken + np.repeat(starts - sentences.starts, sentences.lengths)] = sentences.points[taken]
+        anchors = np.flatnonzero(points == SPACE)
+        hashes, ends = np.ones(len(anchors), np.uint64), [len(anchors)] * (self.max_gaps + 1)
+        for length in range(2, self.longest + 1):
+            # Occurrences are kept in the order of their gaps, and each can go on with as many gaps or more.
+            extended = []
+            for gaps, end in enumerate(ends):
+                read = points[length - 1 + gaps :][anchors[:end]]
+                longer = (hashes[:end] + read) * _MULTIPLIER
+                alive = np.flatnonzero(goes_on(longer, read))
+                extended.append((anchors[alive], longer[alive]))
+            for gaps, (at, longer) in enumerate(extended):
+                rows = np.searchsorted(starts, at, "right") - 1 if length >= self.shortest else None
+                yield length, gaps, rows, longer
+            anchors, hashes = map(np.concatenate, zip(*extended))
+            ends = np.cumsum([len(at) for at, _ in extended])
+
+    def _described(self, found: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each sentence's distinct subsequences that some landmark has too, with their weights."""
+        packed, n_weights = [], self.max_gaps + 1
+        for length, gaps, rows, hashes in found:
+            if length >= self.shortest:
+                features = np.searchsorted(self._hashes, hashes, "right") - 1
+                cells = (rows * len(self._hashes) + features)[self._hashes[features] == hashes]
+                packed.append(cells * n_weights + gaps)
+        cells, gaps = np.divmod(np.sort(np.concatenate(packed)), n_weights)
+        tightest = changes(cells)
+        return *np.divmod(cells[tightest], len(self._hashes)), (self.decay ** np.arange(n_weights))[gaps[tightest]]

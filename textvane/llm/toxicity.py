@@ -1,73 +1,65 @@
 """Toxicity scores from a string-kernel support vector machine over sentences.
 
-Two sentences are compared by summing a subsequence kernel over their pairs of words, which tolerates gaps and
-inserted characters. The Nyström method makes that kernel explicit with a few hundred one-word landmarks, and MLlib
-fits the machine on those features. A sentence's margin is then a sum over its words, so scoring evaluates the
-kernel once per distinct word and needs no shuffle.
+Sentences are compared by a subsequence kernel that runs across spaces and tolerates gaps and inserted characters.
+The Nyström method makes that kernel explicit, with stretches of labelled sentences as landmarks, and the machine
+is fitted on those features of a bounded sample. Scoring is local to a row and needs no shuffle.
 
 Labels may be on single sentences or on whole documents. All sentences of a clean document are clean. A toxic one
-lends its label to the sentences with the words that best explain it.
+lends its label to the sentences with the stretches that best explain it.
 """
 
 from dataclasses import dataclass
-from itertools import islice
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textvane.execution import Scratch, cached, small_table
+from textvane.execution import Scratch, share, small_table
 from textvane.functions.arrays import from_matrix, to_lists, to_matrix
-from textvane.llm.arrays import changes
-from textvane.llm.blame import blamed_words, word_usage
-from textvane.llm.documents import over_texts
-from textvane.llm.learning import Calibration, Sample, fit_noisy_calibration, for_solver, labelled_sample
-from textvane.llm.sentences import split_sentences
-from textvane.llm.string_kernel import SubsequenceKernel
+from textvane.llm.blame import blamed_stretches, usage_of
+from textvane.llm.documents import over_texts, struct_of
+from textvane.llm.learning import Calibration, Sample, fit_noisy_calibration, labelled_sample
+from textvane.llm.sentences import Sentences, split_sentences
+from textvane.llm.string_kernel import DEGREE, SubsequenceKernel
 
 THRESHOLD = 0.7
 
-_MAX_REMEMBERED_WORDS = 2**18
-# Rounding hides the last bits, which depend on how sentences are batched, from the solver.
-_FEATURE_DECIMALS = 5
-# A blamed word marks a sentence if it is at least this share as telling as the best word of its document.
+_SLICE_BYTES = 2**18
+_SENTENCES_AT_ONCE = 1000
+_NEWTON_STEPS = 200
+# A blamed stretch marks a sentence if it is at least this share as telling as the best one of its document.
 _SHARE_OF_DOCUMENT_BEST = 0.5
+# A clean sentence or word with this share of a landmark's description lies near the boundary.
+_LEAST_LIKENESS = 0.1
+# Made-up disguises give way to real clean sentences that look the same.
+_DISGUISE_WEIGHT = 0.25
 
 
 @dataclass(frozen=True)
 class SentenceMachine:
-    """The margin of a sentence is ``intercept`` plus its words' kernel values, weighted by ``weights``."""
+    """The margin of a sentence is ``intercept`` plus its kernel values with the landmarks, weighted by ``weights``."""
 
     kernel: SubsequenceKernel
     weights: np.ndarray
     intercept: float
 
-    def evidence(self, texts: pa.Array, remembered: dict[str, float]) -> np.ndarray:
-        """Two figures per text, both from 0 to 1: how toxic its worst sentence is, and how dense such sentences are.
-
-        ``remembered`` keeps the contributions of a bounded number of words between calls.
-        """
-        found = split_sentences(texts)
-        contributions = self._contributions(found.vocabulary.to_numpy(False), remembered)
-        margins = self.intercept + np.bincount(found.sentences, contributions[found.words], len(found.rows))
-        levels = np.clip((margins + 1) / 2, 0, 1)
-        worst = np.zeros(len(texts))
-        np.maximum.at(worst, found.rows, levels)
-        n_words = np.bincount(found.rows[found.sentences], minlength=len(texts))
-        density = np.bincount(found.rows, levels**2, len(texts)) / (n_words + 100)
-        return np.column_stack([worst, np.sqrt(np.minimum(density, 1))])
-
-    def _contributions(self, words: np.ndarray, remembered: dict[str, float]) -> np.ndarray:
-        remembered[""] = 0.0
-        values = np.array([remembered.get(word, np.nan) for word in words], np.float64)
-        new = np.flatnonzero(np.isnan(values))
-        values[new] = np.concatenate([[], *(block @ self.weights for block in self.kernel.blocks(words[new]))])
-        room = max(0, _MAX_REMEMBERED_WORDS - len(remembered))
-        remembered.update(islice(zip(words[new], values[new].tolist()), room))
-        return values
+    def margins(self, sentences: Sentences) -> np.ndarray:
+        """Each sentence's margin, which is positive if it is toxic."""
+        found = self.kernel.products(sentences)
+        votes = self.weights[found.landmarks] * found.values**DEGREE
+        return self.intercept + np.bincount(found.sentences, votes, len(sentences.rows))
+
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """Two figures per text, both from 0 to 1: how toxic its worst sentence is, and how dense such sentences are."""
+        sentences = split_sentences(texts)
+        levels, worst = np.clip((self.margins(sentences) + 1) / 2, 0, 1), np.zeros(len(texts))
+        np.maximum.at(worst, sentences.rows, levels)
+        n_characters = np.bincount(sentences.rows, sentences.lengths, len(texts))
+        density = np.bincount(sentences.rows, levels**2, len(texts)) / (n_characters + 500)
+        return np.column_stack([worst, np.sqrt(density)])
 
 
 @dataclass(frozen=True)
@@ -83,10 +75,14 @@ class ToxicityModel:
 
     def score(self) -> Column:
         """The probability that the column ``text`` is toxic."""
-        machine, calibration, remembered = self.machine, self.calibration, {}
-        if machine is None:
+        if self.machine is None:
             return F.lit(self.base_rate)
-        return over_texts(lambda texts: pa.array(calibration(machine.evidence(texts, remembered))), "double")
+        machine, calibration = self._shared_machine, self.calibration
+        return over_texts(lambda texts: pa.array(calibration(machine.value.evidence(texts))), "double", _SLICE_BYTES)
+
+    @cached_property
+    def _shared_machine(self) -> Broadcast:
+        return share(self.machine)
 
 
 def fit_toxicity(
@@ -94,38 +90,40 @@ def fit_toxicity(
     labels: DataFrame,
     max_per_class: int = 4_000,
     max_sentences: int = 12_000,
-    n_landmarks: int = 384,
+    suspects_per_document: int = 16,
+    min_blame: float = 0.2,
+    n_clean_landmarks: int = 64,
     c: float = 10.0,
-    max_iter: int = 40,
 ) -> ToxicityModel:
-    """Train on ``docs`` (doc_id, text) and ``labels`` (doc_id, label; 1 is toxic).
+    """Train on ``docs`` (doc_id, text) and ``labels`` (doc_id, label; 1 is toxic). No other column is read.
 
-    At most ``max_per_class`` whole texts of each class are read, and at most ``max_sentences`` of their sentences
-    reach the solver. With one class, or no word that is commoner in toxic texts, all texts score the base rate.
+    At most ``max_per_class`` whole texts of each class are read, however long, and about ``max_sentences`` of their
+    sentences reach the solver, but one at least for each blamed stretch. Every such stretch is a landmark; see
+    :func:`blamed_stretches`. The ``n_clean_landmarks`` clean words that are most like them let the machine make
+    exceptions. With one class, or nothing that is commoner in toxic texts, all texts score the base rate.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = labelled_sample(docs, labels, max_per_class, scratch)
         if not sample.has_both_classes():
             return ToxicityModel(sample.base_rate())
-        listed = over_texts(_list_sentences, "array<array<string>>")
-        sentences = scratch.pin(sample.rows.select("doc_id", "label", F.posexplode(listed).alias("sentence", "words")))
-        usage = scratch.pin(word_usage(sentences))
-        blame = blamed_words(usage)
+        listed = over_texts(_list_sentences, "array<string>")
+        sentences = scratch.pin(sample.rows.select("doc_id", "label", F.explode(listed).alias("sentence")))
+        usage = scratch.pin(usage_of(sentences))
+        blame = blamed_stretches(usage, scratch, suspects_per_document, min_blame)
         if not blame:
             return ToxicityModel(sample.base_rate())
-        markers = list(blame)[: max(1, n_landmarks // 2)]
-        lookalikes = _lookalikes(usage, markers, set(blame), max(n_landmarks, max_sentences // 4))
-        kernel = SubsequenceKernel([*markers, *islice(lookalikes, n_landmarks - len(markers))])
-        examples = scratch.pin(_described(_labelled_sentences(sentences, blame, lookalikes, max_sentences), kernel))
-        machine = _fit_machine(examples, kernel, c, max_iter)
+        markers = share(SubsequenceKernel(blame))
+        kernel = SubsequenceKernel([*blame, *_lookalikes(usage, markers, n_clean_landmarks)])
+        chosen = _labelled_sentences(sentences, markers, list(blame.values()), max_sentences, scratch)
+        machine = _fit_machine(chosen, kernel, c)
         return ToxicityModel(sample.base_rate(), machine, _calibrate(machine, sample))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` (1 if the score reaches the threshold) for every row.
+    """``doc_id``, ``score`` and ``predicted`` (1 if the score reaches the threshold) for every row, if there is any.
 
-    A score depends on the text alone, so null ids and repeated rows are scored like any other. A null or empty text
-    has no evidence against it and scores as the cleanest texts do.
+    A score depends on the whole text and nothing else, so null ids and repeated rows are scored like any other. A null
+    or empty text has no evidence against it and scores as the cleanest texts do.
     """
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -138,77 +136,93 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _list_sentences(texts: pa.Array) -> pa.Array:
     found = split_sentences(texts)
-    words = to_lists(found.sentences, found.vocabulary.take(found.words), len(found.rows))
-    return to_lists(found.rows, words, len(texts))
+    return to_lists(found.rows, pa.array(found.strings(), pa.string()), len(texts))
+
+
+def _resemblances(rows: DataFrame, markers: Broadcast) -> DataFrame:
+    """Each row once for every ``marker`` that its ``text`` resembles. A ``likeness`` of 1 means that it holds it."""
 
+    def compare(texts: pa.Array) -> pa.Array:
+        found = markers.value.products(Sentences.of(texts.to_pylist()))
+        likeness = np.minimum(found.values / markers.value.self_products[found.landmarks], 1).round(9)
+        near = likeness >= _LEAST_LIKENESS
+        fields = struct_of({"marker": found.landmarks[near], "likeness": likeness[near]})
+        return to_lists(found.sentences[near], fields, len(texts))
 
-def _lookalikes(usage: DataFrame, markers: list[str], blamed: set[str], limit: int) -> dict[str, float]:
-    """Words of clean documents, by their kernel value with the nearest marker. The boundary runs between the two."""
-    kernel = SubsequenceKernel(markers)
+    return rows.select("*", F.inline(over_texts(compare, "array<struct<marker: long, likeness: double>>")))
 
-    def nearest(words: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([[], *(block.max(axis=1) for block in kernel.blocks(words.to_numpy(False)))]))
 
-    clean = usage.where("n_clean > 0").select(F.col("word").alias("text"))
-    ranked = clean.withColumn("likeness", F.round(over_texts(nearest, "double"), 9)).orderBy(F.desc("likeness"), "text")
-    return {word: likeness for word, likeness in ranked.limit(limit).collect() if word not in blamed}
+def _lookalikes(usage: DataFrame, markers: Broadcast, limit: int) -> list[str]:
+    """The words of clean documents that would cause the most false alarms."""
+    clean = usage.where("is_word AND n_clean > n_toxic").selectExpr("stretch AS text", "n_clean")
+    risks = _resemblances(clean, markers).groupBy("text").agg(F.max(F.col("likeness") ** DEGREE * F.col("n_clean")))
+    return [word for word, _ in risks.orderBy(risks[1].desc(), "text").limit(limit).collect()]
 
 
 def _labelled_sentences(
-    sentences: DataFrame, blame: dict[str, float], lookalikes: dict[str, float], max_sentences: int
+    sentences: DataFrame, markers: Broadcast, strengths: list[float], max_sentences: int, scratch: Scratch
 ) -> DataFrame:
-    """Up to a quarter each of marked toxic sentences, disguised copies of them, and hard and ordinary clean ones.
+    """A sixth of marked toxic sentences, two disguises of each, two sixths of hard clean ones and one of ordinary ones.
 
-    A disguise puts a stray character into the marking word. The kernel finds such a word similar, and these copies
-    tell the machine that similar is enough.
+    The markers take turns in choosing. A disguise puts one or two stray characters into the marking stretch. The kernel
+    finds such a sentence similar, and these copies tell the machine that similar is enough.
     """
-    spark, share = sentences.sparkSession, max(1, max_sentences // 4)
-    sentences = sentences.withColumns({"words": F.sort_array("words"), "draw": F.xxhash64("doc_id", "sentence")})
-
-    def holding(label: int, strengths: dict[str, float]) -> DataFrame:
-        table = F.broadcast(small_table(spark, strengths.items(), "word string, strength double"))
-        return sentences.where(F.col("label") == label).withColumn("word", F.explode("words")).join(table, "word")
-
-    toxic = holding(1, blame).withColumn("best", F.max("strength").over(Window.partitionBy("doc_id")))
-    toxic = toxic.where(F.col("strength") >= _SHARE_OF_DOCUMENT_BEST * F.col("best"))
-    disguised = F.overlay("word", F.lit("_"), (2 + F.pmod("draw", F.length("word"))).cast("int"), F.lit(0))
-    versions = F.array("words", F.array_append(F.array_remove("words", F.col("word")), disguised))
-    toxic = toxic.orderBy("draw", "word").limit(share).select("draw", "label", F.explode(versions).alias("words"))
-    one_each = F.min_by(F.struct("draw", "label", "words"), "draw").alias("sentence")
-    hard = holding(0, lookalikes).groupBy("word", "strength").agg(one_each).orderBy(F.desc("strength"), "word")
-    plain = sentences.where("label = 0").orderBy("draw").limit(share).select(*toxic.columns)
-    return toxic.union(hard.limit(share).select("sentence.*")).union(plain)
-
-
-def _described(examples: DataFrame, kernel: SubsequenceKernel) -> DataFrame:
-    """Add each sentence's Nyström ``features``, which are the sum of its words'."""
+    sixth = max(max_sentences // 6, len(strengths))
+    rows = sentences.selectExpr("doc_id", "label", "sentence AS text", "xxhash64(doc_id, sentence) AS draw")
+    facts = zip(range(len(strengths)), markers.value.landmarks, strengths)
+    facts = F.broadcast(small_table(sentences.sparkSession, facts, "marker long, stretch string, strength double"))
+    near = scratch.pin(_resemblances(rows, markers).where("label = 0 OR likeness = 1"))
+
+    def in_turns(candidates: DataFrame, limit: int) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy("marker").orderBy(F.desc("likeness"), "draw"))
+        return candidates.withColumn("turn", turn).where(f"turn <= {limit}").orderBy("turn", "marker").limit(limit)
+
+    toxic = near.where("label = 1").join(facts, "marker").where(F.col("text").contains(F.col("stretch")))
+    toxic = toxic.withColumn("best", F.max("strength").over(Window.partitionBy("doc_id")))
+    toxic = in_turns(toxic.where(F.col("strength") >= _SHARE_OF_DOCUMENT_BEST * F.col("best")), sixth)
+    versions = [F.col("text")]
+    for stray in (1, 2):
+        place = F.expr(f"int(instr(text, stretch) + 2 + pmod(xxhash64(draw, {stray}), length(trim(stretch)) - 1))")
+        versions.append(F.overlay(versions[-1], F.lit("_"), place, F.lit(0)))
+    toxic = toxic.select("draw", "label", "strength", F.posexplode(F.array(*versions)).alias("n_strays", "text"))
+    toxic = toxic.selectExpr("draw", "label", "text", f"strength * IF(n_strays > 0, {_DISGUISE_WEIGHT}, 1) AS weight")
+    clean = in_turns(near.where("label = 0"), 2 * sixth), rows.where("label = 0").orderBy("draw").limit(sixth)
+    hard, ordinary = (part.select("draw", "label", "text", F.lit(1.0)) for part in clean)
+    return toxic.union(hard).union(ordinary)
+
+
+def _fit_machine(examples: DataFrame, kernel: SubsequenceKernel, c: float) -> SentenceMachine:
+    """Minimise half the squared weights plus ``c`` times the squared hinge losses of the bounded set of sentences.
+
+    Newton steps on the sentences inside the margin end at the exact solution (Keerthi and DeCoste 2005). A first-order
+    solver stalls here, because a disguise's features are a hundred times smaller than its original's.
+    """
+    table = examples.toArrow().sort_by([(name, "ascending") for name in examples.columns])
     to_features = kernel.nystroem_map()
+    features = [kernel.matrix(part["text"].to_pylist()) @ to_features for part in table.to_batches(_SENTENCES_AT_ONCE)]
+    signed = np.column_stack([np.vstack(features), np.ones(len(table))]) * (2 * table["label"].to_numpy()[:, None] - 1)
+    costs, penalty = 2 * c * table["weight"].to_numpy(), np.append(np.ones(len(to_features)), 1e-9)
 
-    def features(texts: pa.Array) -> pa.Array:
-        sentences = [text.split() for text in texts.to_pylist()]
-        rows = np.repeat(np.arange(len(sentences)), [len(words) for words in sentences])
-        sums, done = np.zeros((len(sentences), len(kernel.landmarks))), 0
-        for block in kernel.blocks([word for words in sentences for word in words]):
-            firsts = np.flatnonzero(changes(rows[done : done + len(block)]))
-            sums[rows[done + firsts]] += np.add.reduceat(block, firsts)
-            done += len(block)
-        return from_matrix((sums @ to_features).round(_FEATURE_DECIMALS).astype(np.float32))
-
-    texts = examples.select("draw", "label", F.array_join("words", " ").alias("text"))
-    texts = texts.repartition(examples.sparkSession.sparkContext.defaultParallelism, "draw")
-    return texts.withColumn("features", array_to_vector(over_texts(features, "array<float>")))
-
+    def objective(point: np.ndarray) -> float:
+        return penalty @ point**2 + costs @ np.maximum(1 - signed @ point, 0) ** 2
 
-def _fit_machine(examples: DataFrame, kernel: SubsequenceKernel, c: float, max_iter: int) -> SentenceMachine:
-    with cached(for_solver(examples, "draw", "text").select("label", "features")) as vectors:
-        solver = LinearSVC(regParam=1 / (c * vectors.count()), standardization=False, maxIter=max_iter, tol=1e-4)
-        model = solver.fit(vectors)
-    return SentenceMachine(kernel, kernel.nystroem_map() @ model.coefficients.toArray(), model.intercept)
+    solution = np.zeros(len(penalty))
+    for _ in range(_NEWTON_STEPS):
+        inside = signed @ solution < 1
+        weighted = signed[inside].T * costs[inside]
+        step = np.linalg.solve(weighted @ signed[inside] + np.diag(penalty), weighted.sum(axis=1)) - solution
+        if np.abs(step).max() < 1e-9:
+            break
+        solution = min((solution + step / 2**halvings for halvings in range(12)), key=objective)
+    return SentenceMachine(kernel, to_features @ solution[:-1], float(solution[-1]))
 
 
 def _calibrate(machine: SentenceMachine, sample: Sample) -> Calibration:
-    remembered = {}
-    evidence = over_texts(lambda texts: from_matrix(machine.evidence(texts, remembered)), "array<double>")
+    """More evidence must never lower a score, so a figure that would count against toxicity is left out."""
+    shared = share(machine)
+    evidence = over_texts(lambda texts: from_matrix(shared.value.evidence(texts)), "array<double>", _SLICE_BYTES)
     table = sample.rows.select("doc_id", "label", "weight", evidence.alias("evidence")).toArrow().sort_by("doc_id")
-    labels, weights = table["label"].to_numpy(), table["weight"].to_numpy()
-    return fit_noisy_calibration(to_matrix(table["evidence"], 2), labels, weights)
+    figures, labels, weights = to_matrix(table["evidence"], 2), table["label"].to_numpy(), table["weight"].to_numpy()
+    fitted = fit_noisy_calibration(figures, labels, weights)
+    is_sound = fitted.slopes >= 0
+    return fitted if is_sound.all() else fit_noisy_calibration(figures * is_sound, labels, weights)
