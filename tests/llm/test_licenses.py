@@ -3,12 +3,20 @@
 The notices and the texts around them are made up for the tests.
 """
 
+import random
+from dataclasses import replace
+from itertools import product
+from pathlib import Path
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored, with_clashing_columns
 from textvane.llm import queries
+from textvane.llm.learning import Calibration
+from textvane.llm.license_templates import Templates
 from textvane.llm.licenses import fit_licenses, scan_licenses, split_paragraphs
 
 NEW_WORDINGS = {
@@ -23,6 +31,10 @@ NEW_WORDINGS = {
     "Slides licensed under CC BY-NC-SA 4.0.": "CC-BY-NC",
     "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided": "BSD",
     "© 2024 Acme Ltd. ALL RIGHTS RESERVED": "proprietary",
+    "License: MIT": "MIT",
+    "This code is not licensed under the MIT License.": "unknown",
+    "It is no longer distributed under the Apache License, Version 2.0.": "unknown",
+    "Many people prefer the GNU General Public License, version 3.": "unknown",
     "Licensed under the Frobnicator License.": "unknown",
     "The Apache helicopter was shown to the general public.": "unknown",
     "She lost her license, and all her rights to the reserved seat.": "unknown",
@@ -31,7 +43,7 @@ NEW_WORDINGS = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    corpus = [prose(40, n) for n in range(50)] + ["Released under the MIT License."] * 50 + ODD_TEXTS[:-1]
+    corpus = [prose(40, n) for n in range(50)] + ["Released under the MIT License."] * 50 + ODD_TEXTS
     return fit_licenses(with_clashing_columns(documents(spark, corpus)))
 
 
@@ -46,6 +58,52 @@ def test_new_wordings_get_their_family_or_stay_unknown(spark, model):
     assert {wording: family for wording, (_, family) in zip(NEW_WORDINGS, found)} == NEW_WORDINGS
 
 
+def test_whole_licence_texts_get_their_own_family(spark, model):
+    families = {"GPL": "GPL", "LGPL": "LGPL", "Apache": "Apache", "MPL": "MPL", "BSD": "BSD", "CC0": "public-domain"}
+    if not (files := sorted(Path("/usr/share/common-licenses").glob("*"))):
+        pytest.skip("this system has no folder of licence texts")
+    found = by_id(scan_licenses(documents(spark, [file.read_text() for file in files]), model))
+    expected = {file.name: families.get(file.name.split("-")[0], "unknown") for file in files}
+    assert {file.name: found[place].license for place, file in enumerate(files)} == expected
+
+
+def test_dual_licences_list_both_and_evidence_adds_up_over_a_document(spark, model):
+    gpl, mit = "Released under the GNU General Public License, version 2.\n", "Released under the MIT License.\n"
+    texts = [
+        "SPDX-License-Identifier: MIT OR Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 or the MIT License, at your option.",
+        mit + gpl + gpl,
+        mit + gpl,
+        gpl + mit,
+    ]
+    found = [row[2] for row in rows_of(scan_licenses(documents(spark, texts), model))]
+    assert [set(families) for families in found[:2]] == [{"MIT", "Apache"}] * 2 and found[2] == ["GPL", "MIT"]
+    undecided = replace(model, calibration=Calibration(np.zeros(1), 0.0))
+    assert [row[1] for row in rows_of(scan_licenses(documents(spark, texts[3:]), undecided))] == ["MIT", "GPL"]
+
+
+def test_features_and_similarities_equal_brute_force():
+    templates = Templates({"one": ["a b ... c", "d e a"], "two": ["a b c ... e d"]})
+    # The units of each template with their weights. Both families have "a b", so it counts a quarter in "a b c".
+    units = [[[("a b", 1 / 3), ("c", 2 / 3)], [("d e", 0.5), ("e a", 0.5)]], [[("a b", 1 / 15), ("b c", 4 / 15)]]]
+    units[1][0].append(("e d", 2 / 3))
+    draw = random.Random(0)
+    texts = [draw.choices("abcdex", [1, 1, 1, 1, 1, n % 5], k=draw.randrange(30)) for n in range(300)]
+
+    def best(words, template):
+        spots = [[None, *(at for at in range(len(words)) if " ".join(words[at:]).startswith(u))] for u, _ in template]
+        placings = ([(at, share) for at, (_, share) in zip(row, template) if at is not None] for row in product(*spots))
+        in_order = (used for used in placings if all(0 < b[0] - a[0] <= 12 for a, b in zip(used, used[1:])))
+        return max(sum(share for _, share in used) for used in in_order)
+
+    paragraphs = pa.array(map(" ".join, texts))
+    expected = [max(best(words, template) for template in family) for words in texts for family in units]
+    np.testing.assert_allclose(templates.similarities(paragraphs, *np.indices((300, 2)).reshape(2, -1)), expected)
+    known = {*"abcde", "a b", "b c", "d e", "e a", "c e", "e d"}
+    n_held = [len(known & {*words, *map(" ".join, zip(words, words[1:]))}) for words in texts]
+    assert np.bincount(templates.features(paragraphs)[0], minlength=300).tolist() == n_held
+
+
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
     docs = documents(spark, ["All rights reserved.\nCode: GNU Affero General Public License"])
     (lenient,), (strict,) = (scan_licenses(docs, model, min_similarity=least).collect() for least in (0.5, 1.0))
@@ -61,7 +119,8 @@ def test_whole_texts_are_read_and_odd_rows_are_unknown(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, at_the_end), (3, "one")]
     scanned = scan_licenses(with_clashing_columns(documents(spark, rows)), model).collect()
     assert len(scanned) == len(rows)
-    assert [(row.doc_id, row.license) for row in scanned if row[1:] != ("unknown", None, None, [])] == [(None, "ISC")]
+    without_notice = ("unknown", [], None, None, [])
+    assert [(row.doc_id, row.license) for row in scanned if row[1:] != without_notice] == [(None, "ISC")]
 
 
 def test_own_families_can_be_learned_without_a_corpus(spark):

@@ -1,6 +1,10 @@
-"""The wording that the licence classifier learns from and that its predictions are compared with."""
+"""The wording that the licence classifier learns from and that its predictions are compared with.
+
+A template is one phrase, or several in order with `` ... `` between them, where a few other words may stand.
+"""
 
 PROPRIETARY = "proprietary"
+GAP = " ... "
 
 # Usual ways of naming each family of public licences.
 _NAMES = {
@@ -15,7 +19,7 @@ _NAMES = {
         "the terms of the GNU General Public License",
         "the GNU GPL",
     ),
-    "LGPL": ("the GNU Lesser General Public License", "the GNU Lesser General Public License, version 3", "the LGPL"),
+    "LGPL": ("the GNU Lesser General Public License", "the GNU Library General Public License", "the LGPL"),
     "AGPL": ("the GNU Affero General Public License", "the GNU Affero General Public License, version 3", "the AGPL"),
     "CC-BY": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -31,7 +35,8 @@ _NAMES = {
 }
 _LEADS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under", "Available under")
 
-# SPDX identifiers of each family.
+# The fields that hold an SPDX identifier, and the identifiers of each family.
+_FIELDS = ("SPDX-License-Identifier:", "License:")
 _IDENTIFIERS = {
     "MIT": ("MIT",),
     "Apache": ("Apache-2.0",),
@@ -50,8 +55,7 @@ _IDENTIFIERS = {
 
 # Opening words of the licences' own texts and standard headers.
 _GNU_HEADER = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
-    "as published by the Free Software Foundation"
+    "is free software; you can redistribute it and/or modify it under the terms of ... the GNU {}General Public License"
 )
 _OPENINGS = {
     "MIT": (
@@ -72,7 +76,7 @@ _OPENINGS = {
     ),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     "GPL": (_GNU_HEADER.format(""),),
-    "LGPL": (_GNU_HEADER.format("Lesser "),),
+    "LGPL": (_GNU_HEADER.format("Lesser "), _GNU_HEADER.format("Library ")),
     "AGPL": (_GNU_HEADER.format("Affero "),),
     "public-domain": (
         "This is free and unencumbered software released into the public domain",
@@ -80,11 +84,31 @@ _OPENINGS = {
     ),
 }
 
+# The titles of the licences' own texts.
+_TITLES = {
+    "Apache": ("Apache License ... Version 2.0, January 2004",),
+    "MPL": ("Mozilla Public License Version 2.0", "Mozilla Public License Version 1.1"),
+    "GPL": (
+        "GNU General Public License ... February 1989",
+        "GNU General Public License ... June 1991",
+        "GNU General Public License ... 29 June 2007",
+    ),
+    "LGPL": (
+        "GNU Library General Public License ... June 1991",
+        "GNU Lesser General Public License ... February 1999",
+        "GNU Lesser General Public License ... 29 June 2007",
+    ),
+    "AGPL": ("GNU Affero General Public License ... 19 November 2007",),
+    "public-domain": ("CC0 1.0 Universal",),
+}
+
 NOTICES: dict[str, tuple[str, ...]] = {
     family: (
-        *(f"{lead} {name}" for lead in _LEADS for name in names),
-        *(f"SPDX-License-Identifier: {identifier}" for identifier in _IDENTIFIERS[family]),
+        *(lead + GAP + name for lead in _LEADS for name in names),
+        *(field + GAP + identifier for field in _FIELDS for identifier in _IDENTIFIERS[family]),
+        *(_FIELDS[-1] + GAP + name.removeprefix("the ").removeprefix("a ") for name in names),
         *_OPENINGS.get(family, ()),
+        *_TITLES.get(family, ()),
     )
     for family, names in _NAMES.items()
 } | {
@@ -99,11 +123,25 @@ NOTICES: dict[str, tuple[str, ...]] = {
 # What often stands before a notice of any family.
 PREAMBLES = ("Copyright (c) the authors.", "Copyright the authors. All rights reserved.", "This program", "This file")
 
+# What turns a grant into its opposite, and frames that only speak of a licence.
+NEGATIONS = ("not", "never", "no longer", "isn't", "cannot be", "not be")
+MENTIONS = (
+    "such as {}",
+    "is compatible with {}",
+    "You should have received a copy of {}",
+    "use {} instead",
+    "See {} for more details",
+    "Other software is covered by {}",
+    "Unlike {}, it is short",
+)
+
 # Sentences that sound like a notice but grant none of the licences above.
 NEAR_MISSES = (
     *(f"{lead} the {name} License, version 2.0" for lead in _LEADS for name in ("Vendor", "Vendor Public")),
     *(f"{lead} {what}" for lead in _LEADS for what in ("the terms of a separate agreement", "a commercial license")),
-    "SPDX-License-Identifier: LicenseRef-Vendor",
+    *(f"{field} LicenseRef-Vendor" for field in _FIELDS),
+    "GNU Free Documentation License Version 1.3",
+    "Permission is granted to copy, distribute and/or modify it under the terms of the GNU Free Documentation License",
     "You need a license to drive on a public road",
     "The general public may use the building free of charge",
     "They studied at MIT and later ran an Apache server on BSD",

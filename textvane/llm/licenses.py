@@ -2,10 +2,11 @@
 
 A paragraph is described by which words and word pairs of the known notices it holds. Multinomial logistic
 regression, fitted by MLlib, assigns it a family or ``unknown``, and held-back examples calibrate the unknown class.
-A prediction is confirmed if the paragraph also contains most of one of that family's templates.
+Several families may share a paragraph. Each is confirmed if most of one of its templates stands there in word order,
+and a document's licence is the family with the most confirmed evidence.
 
-The families are learned from the templates, varied and set among paragraphs of the corpus. The unknown class is
-learned from such paragraphs, from near misses and from scrambled templates.
+The families are learned from the templates, varied, paired and set among paragraphs of the corpus. The unknown class
+is learned from such paragraphs, from near misses, and from negated, merely mentioned and scrambled templates.
 """
 
 import random
@@ -22,69 +23,21 @@ from pyspark.sql import functions as F
 
 from textvane.execution import cached, small_table
 from textvane.functions.arrays import row_numbers, to_lists
-from textvane.llm.arrays import changes, window_starts
+from textvane.llm.arrays import changes
 from textvane.llm.documents import over_texts, struct_of
 from textvane.llm.learning import Calibration, fit_calibration, for_solver, sparse_vectors
-from textvane.llm.license_notices import NEAR_MISSES, NOTICES, PREAMBLES, PROPRIETARY
-from textvane.llm.words import SPACE, decoded, split_words
+from textvane.llm.license_notices import GAP, MENTIONS, NEAR_MISSES, NEGATIONS, NOTICES, PREAMBLES, PROPRIETARY
+from textvane.llm.license_templates import Templates
+from textvane.llm.words import decoded
 
 UNKNOWN = "unknown"
 
 _NOTICE_FIELDS = "paragraph int, family string, probability double, similarity double, confirmed boolean"
-# Lower-cases ASCII letters and turns ASCII punctuation into spaces.
-_PLAIN_BYTES = np.array(
-    [byte if byte > 127 else ord(chr(byte).lower()) if chr(byte).isalnum() else SPACE for byte in range(256)], np.uint8
-)
 _CALIBRATION_STRIDE = 4
 # A paragraph of the corpus stands for the unknown class only if it holds less of every template than this.
 _BACKGROUND_SIMILARITY = 0.4
-_BACKGROUND_PER_DOCUMENT, _BACKGROUND_CHARACTERS = 4, 4_000
-_PARAGRAPHS_AT_ONCE = 2**10
-_EXCERPT_WORDS = 16
-
-
-class Templates:
-    """The notices of each family, and the words and word pairs in them, which are the classifier's features."""
-
-    def __init__(self, notices: Mapping[str, Sequence[str]]) -> None:
-        self.families = list(notices)
-        notices = {family: [part for text in texts for part in _excerpts(text)] for family, texts in notices.items()}
-        self.family_of = np.repeat(np.arange(len(notices)), [len(texts) for texts in notices.values()])
-        texts = pa.array([text for family in notices.values() for text in family], pa.string())
-        self._words = split_words(texts, _PLAIN_BYTES).spaced().unique()
-        self._grams = pa.array(np.unique(self._known_grams(texts)[1]))
-        self.n_features = len(self._grams)
-        held = np.zeros((len(texts), self.n_features))
-        held[self.features(texts)] = 1
-        # Wording that many families share says little about any one of them.
-        held /= sum(held[self.family_of == family].any(axis=0) for family in range(len(notices)))
-        self._shares = held / held.sum(axis=1, keepdims=True)
-
-    def features(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a paragraph and a feature in it, sorted."""
-        rows, grams = self._known_grams(paragraphs)
-        found = pc.index_in(grams, self._grams).fill_null(-1).to_numpy()
-        cells = np.sort((rows * self.n_features + found)[found >= 0])
-        return np.divmod(cells[changes(cells)], self.n_features)
-
-    def similarities(self, paragraphs: pa.Array) -> np.ndarray:
-        """For each paragraph and family, the largest weighted share of a template's features that it contains."""
-        best = np.zeros((len(paragraphs), len(self.families)))
-        for start in range(0, len(paragraphs), _PARAGRAPHS_AT_ONCE):
-            part = paragraphs[start : start + _PARAGRAPHS_AT_ONCE]
-            held = np.zeros((len(part), self.n_features))
-            held[self.features(part)] = 1
-            firsts = np.flatnonzero(changes(self.family_of))
-            best[start : start + len(part)] = np.maximum.reduceat(held @ self._shares.T, firsts, axis=1)
-        return best.round(9)
-
-    def _known_grams(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(paragraphs, _PLAIN_BYTES)
-        numbers = pc.index_in(words.spaced(), self._words).fill_null(-1).to_numpy().astype(np.int64) + 1
-        rows, singles = words.rows(), np.flatnonzero(numbers)
-        pairs = window_starts(rows, 2)
-        pairs = pairs[(numbers[pairs] > 0) & (numbers[pairs + 1] > 0)]
-        return rows[np.append(singles, pairs)], np.append(numbers[singles], numbers[pairs] << 32 | numbers[pairs + 1])
+# A family is predicted beside the likeliest one if it has at least this share of that one's probability.
+_RUNNER_UP_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -96,26 +49,27 @@ class LicenseModel:
     intercepts: np.ndarray
     calibration: Calibration
 
-    def raw_scores(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per paragraph: the best family, its probability among the families, and the log-odds against unknown."""
+    def raw_scores(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per paragraph: each family's probability as a share of the likeliest's, and the log-odds against unknown."""
         rows, features = self.templates.features(paragraphs)
         sums = [np.bincount(rows, weights[features], len(paragraphs)) for weights in self.weights]
         logits = np.column_stack(sums) + self.intercepts
         top = logits[:, :-1].max(axis=1)
-        spread = np.exp(logits[:, :-1] - top[:, None]).sum(axis=1)
-        return logits[:, :-1].argmax(axis=1), 1 / spread, top + np.log(spread) - logits[:, -1]
+        shares = np.exp(logits[:, :-1] - top[:, None])
+        return shares, top + np.log(shares.sum(axis=1)) - logits[:, -1]
 
     def notices(self, texts: pa.Array, min_probability: float, min_similarity: float) -> pa.Array:
-        """For each text, its paragraphs that reach ``min_probability`` for some family."""
+        """For each text, the families of its paragraphs that are a notice with ``min_probability``, likeliest first."""
         split = split_paragraphs(texts)
         rows, paragraphs = row_numbers(split), split.flatten()
-        families, among_families, log_odds = self.raw_scores(paragraphs)
-        probabilities = among_families * self.calibration(log_odds[:, None])
-        found = np.flatnonzero(probabilities >= min_probability)
-        similarities = self.templates.similarities(paragraphs.take(found))[np.arange(len(found)), families[found]]
+        shares, log_odds = self.raw_scores(paragraphs)
+        probabilities = self.calibration(log_odds[:, None])
+        found, families = np.nonzero((probabilities >= min_probability)[:, None] & (shares >= _RUNNER_UP_SHARE))
+        families = families[np.lexsort((-shares[found, families], found))]
+        similarities = self.templates.similarities(paragraphs, found, families)
         fields = {
             "paragraph": (found - split.offsets.to_numpy()[rows[found]]).astype(np.int32),
-            "family": pa.array(self.templates.families).take(families[found]),
+            "family": pa.array(self.templates.families).take(families),
             "probability": probabilities[found],
             "similarity": similarities,
             "confirmed": similarities >= min_similarity,
@@ -139,18 +93,22 @@ def fit_licenses(
     docs: DataFrame,
     notices: Mapping[str, Sequence[str]] = NOTICES,
     max_background_docs: int = 500,
-    examples_per_family: int = 320,
+    max_background_paragraphs: int = 2_000,
+    examples_per_family: int = 480,
     penalty: float = 0.001,
     max_iter: int = 40,
     seed: int = 42,
 ) -> LicenseModel:
-    """Train on ``notices`` (templates by family) against paragraphs of at most ``max_background_docs`` documents.
+    """Train on ``notices`` (templates by family) against a bounded sample of the corpus's whole paragraphs.
 
-    An empty corpus gives a model too; its unknown class then rests on the near misses and scrambled templates.
+    At most ``max_background_paragraphs`` of any length are drawn from at most ``max_background_docs`` documents. An
+    empty corpus gives a model too; its unknown class then rests on the made-up examples alone.
     """
-    templates = Templates(notices)
-    background = _background(docs, templates, max_background_docs)
+    negated = [f"{negation} {text}" for texts in notices.values() for text in texts for negation in NEGATIONS]
+    templates = Templates(notices, [*negated, *MENTIONS, *NEAR_MISSES])
+    background = _background(docs, templates, max_background_docs, max_background_paragraphs)
     examples = list(_examples(notices, background, examples_per_family, random.Random(seed)))
+    random.Random(seed).shuffle(examples)
     held_back = examples[::_CALIBRATION_STRIDE]
     del examples[::_CALIBRATION_STRIDE]
 
@@ -164,58 +122,62 @@ def fit_licenses(
     weights, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
     model = LicenseModel(templates, np.ascontiguousarray(weights), intercepts, Calibration(np.ones(1), 0.0))
     texts, labels = zip(*held_back)
-    log_odds, is_notice = model.raw_scores(pa.array(texts))[2], np.array(labels) < len(notices)
+    log_odds, is_notice = model.raw_scores(pa.array(texts))[1], np.array(labels) < len(notices)
     return replace(model, calibration=fit_calibration(log_odds[:, None], is_notice, np.ones(len(labels))))
 
 
 def scan_licenses(
     docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.7
 ) -> DataFrame:
-    """``doc_id``, ``license``, ``probability``, ``similarity`` and ``notices`` for every row of ``docs``.
-
-    ``notices`` lists the predicted paragraphs: their number from 0, family, probability, template similarity, and
-    whether that confirms them. The licence is that of the likeliest confirmed one, where a public licence goes before
-    a mere reservation of rights and an earlier paragraph wins a tie. Without one, as for null and empty texts, it is
-    ``unknown`` with null figures. Rows are scanned one by one, also those with null or repeated ids.
+    """``doc_id``, ``license``, ``licenses``, ``probability``, ``similarity`` and ``notices`` for every row of ``docs``.
+
+    ``notices`` lists each predicted family of a paragraph: the paragraph's number from 0 and its probability of being
+    a notice, the family's template similarity, and whether that confirms it. ``licenses`` has the confirmed families,
+    those with the most evidence over the whole text first. A public licence goes before a mere reservation of rights,
+    and of two with equal evidence the one that is met first. ``license`` is the first of them, with the figures of its
+    first notice. Without one, as for null and empty texts, it is ``unknown`` with null figures. Rows are scanned one by
+    one, also those with null or repeated ids. No other column is read, and an empty table gives no rows.
     """
     notices = over_texts(
         lambda texts: model.notices(texts, min_probability, min_similarity), f"array<struct<{_NOTICE_FIELDS}>>"
     )
-    ranked = F.transform(
-        F.filter("notices", lambda notice: notice["confirmed"]),
-        lambda notice: F.struct(notice["family"] == PROPRIETARY, -notice["probability"], notice.alias("notice")),
+    own = "filter(confirmed, other -> other.family = notice.family)"
+    evidence = f"round(aggregate({own}, 0D, (total, other) -> total + other.probability * other.similarity), 9)"
+    standing = f"struct(notice.family = '{PROPRIETARY}', -{evidence}, place, notice AS notice)"
+    scanned = docs.select("doc_id", notices.alias("notices"))
+    scanned = scanned.withColumn("confirmed", F.filter("notices", lambda notice: notice["confirmed"]))
+    ranked = F.expr(f"array_sort(transform(confirmed, (notice, place) -> {standing})).notice")
+    return scanned.withColumn("ranked", ranked).selectExpr(
+        "doc_id",
+        f"coalesce(get(ranked, 0).family, '{UNKNOWN}') AS license",
+        "array_distinct(ranked.family) AS licenses",
+        *(f"get(ranked, 0).{figure} AS {figure}" for figure in ("probability", "similarity")),
+        "notices",
     )
-    scanned = docs.select("doc_id", notices.alias("notices")).withColumn("best", F.array_min(ranked)["notice"])
-    family = F.coalesce("best.family", F.lit(UNKNOWN)).alias("license")
-    return scanned.select("doc_id", family, "best.probability", "best.similarity", "notices")
-
-
-def _excerpts(notice: str) -> list[str]:
-    """A long notice is often quoted in part, so overlapping stretches of it each serve as a template."""
-    words = notice.split()
-    last = max(0, len(words) - _EXCERPT_WORDS)
-    return [" ".join(words[start:][:_EXCERPT_WORDS]) for start in [*range(0, last, _EXCERPT_WORDS // 2), last]]
 
 
-def _background(docs: DataFrame, templates: Templates, max_docs: int) -> list[str]:
-    """A bounded sample of ordinary-sized paragraphs, chosen by hashes, without those that resemble a template."""
+def _background(docs: DataFrame, templates: Templates, max_docs: int, max_paragraphs: int) -> list[str]:
+    """A bounded sample of paragraphs, chosen by hashes, without those that resemble a template."""
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_docs)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     paragraphs = texts.select(F.explode(over_texts(split_paragraphs, "array<string>")).alias("text"))
-    paragraphs = paragraphs.where(F.length("text") <= _BACKGROUND_CHARACTERS)
-    sample = paragraphs.orderBy(F.xxhash64("text")).limit(_BACKGROUND_PER_DOCUMENT * max_docs)
-    sample = sample.toArrow()["text"].combine_chunks()
-    return decoded(sample.filter(templates.similarities(sample).max(axis=1) < _BACKGROUND_SIMILARITY))
+    sample = paragraphs.orderBy(F.xxhash64("text")).limit(max_paragraphs).toArrow()["text"].combine_chunks()
+    shape = len(sample), len(templates.families)
+    similarities = templates.similarities(sample, *np.indices(shape).reshape(2, -1)).reshape(shape)
+    return decoded(sample.filter(similarities.max(axis=1) < _BACKGROUND_SIMILARITY))
 
 
 def _examples(
     notices: Mapping[str, Sequence[str]], background: list[str], per_family: int, draw: random.Random
 ) -> Iterator[tuple[str, int]]:
-    """Paragraphs with the numbers of their classes. A third of them are unknown."""
+    """Paragraphs with the numbers of their classes. A third of them are unknown.
+
+    One that offers two licences may stand for either, so the model learns to share its probability between them.
+    """
     surroundings = background or [""]
 
     def in_context(text: str) -> str:
-        words = text.split()
+        words = text.replace(GAP, " ").split()
         if len(words) > 12:
             words = [word for word in words if draw.random() < 0.9]
         if draw.random() < 0.3:
@@ -228,10 +190,17 @@ def _examples(
         words = draw.sample(text.split(), len(text.split()) // 3)
         return " \N{HORIZONTAL ELLIPSIS} ".join(words)
 
+    grants = [text for texts in notices.values() for text in texts if GAP in text]
     for label, texts in enumerate(notices.values()):
         for number in range(per_family):
-            preamble = draw.choice(PREAMBLES) if draw.random() < 0.3 else ""
-            yield f"{preamble} {in_context(draw.choice(texts))}", label
-            if number % 2:
-                unknown = draw.choice(surroundings), draw.choice(NEAR_MISSES), scrambled(draw.choice(texts))
+            text, preamble = texts[number % len(texts)], draw.choice(PREAMBLES) if draw.random() < 0.3 else ""
+            lead, _, name = text.rpartition(GAP)
+            offers = [other.rpartition(GAP)[2] for other in grants if other.startswith(lead + GAP)]
+            names = [name, draw.choice(offers)] if lead and draw.random() < 0.3 else [name]
+            aside = draw.choice(MENTIONS).format("the license") if draw.random() < 0.3 else ""
+            yield f"{preamble} {in_context(lead + GAP + ' or '.join(draw.sample(names, len(names))))} {aside}", label
+            if draw.random() < 0.5:
+                unknown = [draw.choice(surroundings), draw.choice(NEAR_MISSES), scrambled(text)]
+                if lead:
+                    unknown += [f"{preamble} is {draw.choice(NEGATIONS)} {text}", draw.choice(MENTIONS).format(name)]
                 yield in_context(draw.choice(unknown)), len(notices)

@@ -69,12 +69,11 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licence family, and all its confirmed notices as ``paragraph:family``."""
+    """Each document's main licence family, all its families, and its confirmed notices as ``paragraph:family``."""
     scanned = scan_licenses(read_documents(spark, data_dir), fit_licenses(read_table(spark, data_dir, "documents")))
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])
-    return scanned.withColumns(
-        {"notices": _listed(confirmed, "paragraph", "family"), "n_unconfirmed": F.size("notices") - F.size(confirmed)}
-    )
+    lists = {"licenses": F.array_join("licenses", ","), "notices": _listed(confirmed, "paragraph", "family")}
+    return scanned.withColumns(lists | {"n_unconfirmed": F.size("notices") - F.size(confirmed)})
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
