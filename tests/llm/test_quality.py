@@ -3,11 +3,14 @@
 The junk texts are made up for the tests.
 """
 
+import unicodedata
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.ml.classification import GBTClassifier
 
 from tests.comparing import rows_of
@@ -18,6 +21,7 @@ from textvane.llm import queries
 from textvane.llm.learning import Calibration
 from textvane.llm.quality_rules import NgramModel, apply_quality_rules, fit_ngram_quality, ngram_vector
 from textvane.llm.quality_trees import fit_quality_trees, flatten_trees, score_quality, statistics_vector
+from textvane.llm.text_statistics import describe
 from textvane.llm.words import split_words
 
 UNDECIDED = NgramModel(np.zeros(4), 0.0, Calibration(np.ones(1), 0.0))
@@ -30,7 +34,7 @@ def junk(seed):
 @pytest.fixture(scope="module")
 def training(spark):
     texts = [prose(80, f"good {n}") for n in range(60)] + [junk("x" * n) for n in range(40)] + ODD_TEXTS[:3]
-    return with_clashing_columns(documents(spark, texts)), labels_table(spark, [1] * 60 + [0] * 43)
+    return with_clashing_columns(documents(spark, [ODD_TEXTS[-1], *texts])), labels_table(spark, [1] * 61 + [0] * 43)
 
 
 def unseen_labels(data_dir):
@@ -60,6 +64,45 @@ def test_margins_from_hashes_equal_those_from_training_vectors(spark):
     np.testing.assert_allclose(model.margins(texts, split_words(texts)), expected)
 
 
+def test_hashed_features_equal_brute_force(spark):
+    def bucket(units):
+        value = len(units)
+        for unit in units:
+            value = ((value ^ value >> 29) + unit) * 0x9E3779B97F4A7C15 % 2**64
+        return value >> 56
+
+    texts = [*ODD_TEXTS[:-2], junk(1)]
+    for doc_id, vector in documents(spark, texts).select("doc_id", ngram_vector(256)).collect():
+        words = [xxhash.xxh3_64_intdigest(f"{word} ".encode()) for word in brute_force.words_of(texts[doc_id])]
+        characters, expected = list(map(ord, texts[doc_id] or "")), np.zeros(256)
+        for units, n in ((words, 1), (words, 2), (characters, 2), (characters, 4)):
+            for start in range(len(units) - n + 1):
+                expected[bucket(units[start : start + n])] += 1 / (len(units) - n + 1)
+        np.testing.assert_allclose(vector.toArray(), expected)
+
+
+def test_document_statistics_equal_brute_force():
+    kinds = ["\n", ".", ",", "!", "|", "Lu", "L", "N", "P", "S", ""]
+
+    def statistics(text):
+        words, n_lines = brute_force.words_of(text), text.count("\n") + 1
+        (n_words, n_chars, n_symbols, n_dup_lines, n_repeats), uses = brute_force.quality_counts(text), Counter(words)
+        n_stutters, n_single = sum(a == b for a, b in zip(words, words[1:])), list(uses.values()).count(1)
+        per_word = n_chars, n_symbols, n_repeats, max(uses.values(), default=0), n_single, n_stutters
+        mix = Counter(next(k for k in kinds if c == k or unicodedata.category(c).startswith(k)) for c in text)
+        longest = max((len(word.encode()) for word in words), default=0)
+        shape = n_words, longest, n_words / n_lines, n_dup_lines / n_lines
+        return [*shape, *(n / max(n_words, 1) for n in per_word), *(mix[kind] / max(len(text), 1) for kind in kinds)]
+
+    texts = [*ODD_TEXTS[1:-1], junk(1), junk(10), "Yes, 12 | 3!"]
+    np.testing.assert_allclose(describe(pa.array(texts)), list(map(statistics, texts)))
+
+
+def test_a_score_of_exactly_one_half_is_good(spark):
+    docs = documents(spark, ["any"])
+    assert rows_of(score_quality(docs, fit_quality_trees(docs, labels_table(spark, [])))) == [(0, 0.5, 1)]
+
+
 def test_the_ngram_model_rejects_new_junk_and_counts_odd_rows(spark, training):
     rows = [*enumerate(ODD_TEXTS), (50, junk("new")), (51, junk("newer!")), (None, prose(80, "new")), (3, "one")]
     judged = rows_of(apply_quality_rules(with_clashing_columns(documents(spark, rows)), fit_ngram_quality(*training)))
