@@ -31,7 +31,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by its verdict, and recount ``n_chars``. Every row stays, and a null text stays null."""
+    """Mask the values that ownership shows to be credentials, and recount ``n_chars``. Examples and code stay.
+
+    Every row stays, and a null text stays null.
+    """
     return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 

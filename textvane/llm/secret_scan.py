@@ -7,6 +7,7 @@ belongs to few is a credential. Everything here is built from Spark's own functi
 
 import codecs
 import string
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -52,6 +53,8 @@ BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.base)
 
 _VISIBLE_ASCII = string.ascii_letters + string.digits + string.punctuation
 _PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|changeme|placeholder|your[_-]|redacted|x{6}|1234567"
+# What stands right before a checksum or the name of a revision, which look as random as any key.
+_CHECKSUM_LABEL = r"(?i)\b(commits?|revision|blob|tree|checksum|digest|etag|md5(sum)?|sha-?\d*(sum)?)( hash| id)?\W+\z"
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ class Ownership:
 
     A value is an example once ``example_owners`` owners hold it in ``example_repositories`` repositories. Any other
     is a credential if it looks live, and weak if not. It looks live with letters and digits, no placeholder word,
-    and ``min_entropy`` bits per character.
+    and ``min_entropy`` bits per character. Where the text calls it a checksum or a commit, it is weak too.
     """
 
     owner: str = "source"
@@ -76,6 +79,7 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     A span has kind, start and end (code points of the secret value, end exclusive), verdict, n_repositories and
     n_owners. Spans are ordered by start, then as in :data:`DETECTORS`; those of different kinds may overlap. A null
     or empty text has none. Null is one owner and one repository. Repeated rows count once and each get their result.
+    Texts of any length are scanned whole, only the named columns are read, and an empty table gives no rows.
     """
     scanned = _scan(docs, ownership)
     fields = "start", "rank", "end", "kind", "verdict", "n_repositories", "n_owners"
@@ -85,14 +89,20 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     return rows.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), length_column: str | None = None) -> DataFrame:
-    """All rows and columns of ``docs``, with the spans of :func:`scan_secrets` taken out of ``text``.
+def redact_secrets(
+    docs: DataFrame,
+    ownership: Ownership = Ownership(),
+    length_column: str | None = None,
+    verdicts: Collection[str] = (CREDENTIAL,),
+) -> DataFrame:
+    """All rows and columns of ``docs``, without those spans of :func:`scan_secrets` that have one of the ``verdicts``.
 
-    A span becomes its verdict, as in ``[CREDENTIAL]`` or ``[EXAMPLE]``; overlapping spans become that of the first.
-    A changed text has its new length put in ``length_column``. Other rows, null texts included, stay as they are.
+    By default, copied examples and plain code that only looks like an assignment stay. A span becomes its verdict, as
+    in ``[CREDENTIAL]``; overlapping spans become that of the first. A changed text has its new length put in
+    ``length_column``. Other rows, null texts included, stay as they are.
     """
     before = Window.partitionBy("key").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    spans = _spans(_scan(docs, ownership), ownership)
+    spans = _spans(_scan(docs, ownership), ownership).where(F.col("verdict").isin(*verdicts))
     spans = spans.withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0)))
     cut = F.when(F.col("start") >= F.col("covered"), F.struct("covered", "start", "verdict"))
     cuts = spans.groupBy("key").agg(F.array_sort(F.collect_list(cut)).alias("cuts"), F.max("end").alias("rest"))
@@ -145,6 +155,7 @@ def _matches(rank: int, detector: Detector, ownership: Ownership) -> Column:
             (F.length(part["value"]) >= detector.min_length).alias("valid"),
             F.unhex(F.sha2(part["value"], 256)).alias("digest"),
             _looks_live(part["value"], ownership.min_entropy).alias("live"),
+            F.right(part["gap"], F.lit(32)).rlike(_CHECKSUM_LABEL).alias("is_checksum"),
         )
 
     described = F.transform(F.filter(parts, lambda part: part["whole"].isNotNull()), describe)
@@ -186,4 +197,5 @@ def _spans(scanned: DataFrame, ownership: Ownership) -> DataFrame:
         }
     )
     judged = located.join(_verdicts(scanned, ownership), "digest")
+    judged = judged.withColumn("verdict", F.expr(f"IF(is_checksum AND verdict = '{CREDENTIAL}', '{WEAK}', verdict)"))
     return judged.where(F.col("kind").isin(*BASE_KINDS) | (F.col("new") & (F.col("verdict") == CREDENTIAL)))
