@@ -5,11 +5,14 @@ ordered by the most that each can add to a score. The weakest, whose bounds toge
 known, are non-essential: they cannot lift a vector into the result alone. Only the essential postings are traversed.
 The others are probed, strongest first, and only for the vectors that are still competitive.
 
-Every block of queries meets every shard in a task of bounded size, and the shards' results are merged per query.
+The vectors are dealt into stored shards once, and never move again. Queries go to them in blocks of bounded size.
+A block meets the shards in waves, each much larger than the last, and every wave starts from the k-th best scores of
+the earlier ones. So most shards prune from their first posting on, and return next to nothing.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +20,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError
-from textvane.functions.arrays import row_numbers
+from textvane.execution import LatestTable, Scratch, pin_columns, share, small_table
+from textvane.functions.arrays import grouped_batches, row_numbers
 from textvane.llm.arrays import ranges
 from textvane.llm.documents import one_row_per_id
 
 _LONG_MAX = 2**63 - 1
 # The first threshold comes from this many vectors per wanted hit: the best on the strongest quarter of the terms.
 _SEEDS_PER_HIT, _SEED_TERM_SHARE = 4, 4
+_WAVE_GROWTH = 16
+_HIT_SCHEMA = "query_id long, vec_id long, score long"
 
 
 class Postings:
@@ -34,8 +40,13 @@ class Postings:
         self.highest, self.lowest = self.weights.max(axis=1, initial=0), self.weights.min(axis=1, initial=0)
         self.n_read = 0
 
-    def search(self, query: np.ndarray, k: int, excluded: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` vectors but ``excluded``. ``n_read`` counts the postings touched."""
+    def search(
+        self, query: np.ndarray, k: int, excluded: int | None = None, floor: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best ``k`` vectors but ``excluded``, as far as they reach ``floor``.
+
+        ``n_read`` counts the postings touched.
+        """
         bounds = np.maximum(query * self.highest, query * self.lowest)
         terms = np.flatnonzero(query)
         terms = terms[np.argsort(-bounds[terms], kind="stable")]
@@ -45,7 +56,7 @@ class Postings:
 
         n_leading = len(terms) // _SEED_TERM_SHARE
         scores = self._traverse(query, terms[:n_leading])
-        threshold = self._threshold(query, candidates, scores[candidates], k)
+        threshold = max(floor, self._threshold(query, candidates, scores[candidates], k))
         n_essential = max(n_leading, np.count_nonzero(headroom >= threshold))
         scores = (scores + self._traverse(query, terms[n_leading:n_essential]))[candidates]
         for term, most in zip(terms[n_essential:], headroom[n_essential:]):
@@ -82,38 +93,56 @@ def search_top_k(
     scale: float = 1024.0,
     skip_own_id: bool = True,
     shard_size: int = 2**15,
-    block_size: int = 2**12,
+    block_size: int = 2**15,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best vectors, or all if fewer.
 
     Both tables have an integer vec_id and an embedding. A component x counts as ``floor(scale * x)``, the score is the
     exact integer inner product, and ties go to the smaller id. Rows with a null id, and vectors that are null or hold
     a null or non-finite value, take no part. A repeated id stands for its least vector. A short vector is padded
-    with zeros. A score beyond the range of a long is given as the nearest long.
+    with zeros. A score beyond the range of a long is given as the nearest long. Other columns are not read, and an
+    empty side gives no hits.
     """
     if k < 1 or shard_size < 1 or block_size < 1:
         raise SettingsError("k and the sizes of shards and blocks must be positive")
-    vectors, queries = _usable(vectors), _usable(queries)
-    n_shards, n_queries = max(1, math.ceil(vectors.count() / shard_size)), queries.count()
-    to_fill_cores = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_shards)
-    n_blocks = max(1, math.ceil(n_queries / block_size), min(to_fill_cores, n_queries))
-
-    def in_cells(rows: DataFrame, is_query: bool) -> DataFrame:
-        n_own, n_other = (n_blocks, n_shards) if is_query else (n_shards, n_blocks)
-        own, other = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)), F.col("other")
-        cell = own * n_shards + other if is_query else other * n_shards + own
-        copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return copies.select("vec_id", "embedding", cell.alias("cell"), F.lit(is_query).alias("is_query"))
+    spark, cores = vectors.sparkSession, vectors.sparkSession.sparkContext.defaultParallelism
+    with Scratch(spark, "shards") as scratch:
+        shards, n_shards = _dealt(_usable(vectors), shard_size, cores, scratch)
+        blocks, n_blocks = _dealt(_usable(queries), block_size, 1, scratch)
+        results = []
+        for number in range(n_blocks):
+            block, stored = blocks.where(F.col("part") == number).drop("part"), LatestTable(scratch)
+            hits, start = small_table(spark, [], f"{_HIT_SCHEMA}, rank int"), 0
+            while start < n_shards:
+                stop = max(cores, _WAVE_GROWTH * start)
+                floors = hits.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+                wave = shards.where(F.col("part").between(start, stop - 1))
+                found = _search_shards(wave, block.join(floors, "vec_id", "left").toArrow(), k, scale, skip_own_id)
+                hits, start = stored.replace(_best(found.union(hits.drop("rank")), k)), stop
+            results.append(hits)
+        return pin_columns(reduce(DataFrame.union, results).select("query_id", "rank", "vec_id", "score"))
+
+
+def _dealt(rows: DataFrame, part_size: int, least_parts: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The rows stored by their ``part``, which is a hash of the unique id, and the number of parts."""
+    n_parts = max(least_parts, math.ceil(rows.count() / part_size))
+    parts = rows.withColumn("part", F.pmod(F.hash("vec_id"), F.lit(n_parts))).repartitionById(n_parts, "part")
+    return scratch.pin(parts), n_parts
+
+
+def _search_shards(shards: DataFrame, block: pa.Table, k: int, scale: float, skip_own_id: bool) -> DataFrame:
+    queries = share(block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _search_cell(pa.concat_batches(list(batches)), k, scale, skip_own_id)
+        for _, parts in grouped_batches(batches, "part"):
+            yield _search_shard(pa.concat_batches(list(parts)), queries.value, k, scale, skip_own_id)
+
+    return shards.mapInArrow(search, _HIT_SCHEMA)
+
 
-    cells = in_cells(vectors, False).union(in_cells(queries, True))
-    n_tasks = min(n_shards * n_blocks, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = cells.withColumn("task", (F.col("cell") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
-    hits = dealt.groupBy("task", "cell").applyInArrow(search, "query_id long, vec_id long, score long")
+def _best(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -121,13 +150,13 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_row_per_id(rows.select(F.col("vec_id").cast("long"), "embedding").where(finite), "vec_id", "embedding")
 
 
-def _search_cell(cell: pa.RecordBatch, k: int, scale: float, skip_own_id: bool) -> pa.RecordBatch:
-    ids, is_query = cell["vec_id"].to_numpy(), cell["is_query"].to_numpy(False)
-    weights = _quantise(cell["embedding"], scale)
-    postings = Postings(ids[~is_query], weights[~is_query])
-    hits = [np.zeros((3, 0), np.int64)]
-    for query_id, query in zip(ids[is_query], weights[is_query]):
-        found, scores = postings.search(query, k, query_id if skip_own_id else None)
+def _search_shard(shard: pa.RecordBatch, block: pa.Table, k: int, scale: float, skip_own_id: bool) -> pa.RecordBatch:
+    sides = (side.cast(pa.list_(pa.float64())) for side in (shard["embedding"], *block["embedding"].chunks))
+    vectors, queries = np.split(_quantise(pa.concat_arrays(sides), scale), [len(shard)])
+    postings, hits = Postings(shard["vec_id"].to_numpy(), vectors), [np.zeros((3, 0), np.int64)]
+    for query_id, floor, query in zip(block["vec_id"].to_pylist(), block["floor"].to_pylist(), queries):
+        floor = -math.inf if floor in (None, -_LONG_MAX - 1) else floor
+        found, scores = postings.search(query, k, query_id if skip_own_id else None, floor)
         scores = np.clip(scores, -_LONG_MAX - 1, _LONG_MAX).astype(np.int64)
         hits.append(np.stack([np.full(len(found), query_id), found, scores]))
     return pa.record_batch(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
