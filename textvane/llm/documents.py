@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from textvane.execution import pin
 from textvane.functions.arrays import slices_by_size
 
 SLICE_BYTES = 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A Bloom filter has at most two to the power of this many words of 64 bits, and sets three bits of one for an id.
+_FILTER_WORD_BITS = 20
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -60,3 +63,17 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     if named.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").count() == 0:
         return named
     return named.groupBy(key).agg(F.min_by(F.struct("*"), F.struct(content)).alias("row")).select("row.*")
+
+
+def split_by_ids(docs: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` may be among the chosen ones, and those whose id is surely not. Null is an id.
+
+    A stage that changes few rows sends only the first part through its join. The Bloom filter that decides has a fixed
+    largest size; beyond some ten million ids it fills up and lets more rows into the first part, but never fewer.
+    """
+    hashed = "xxhash64(string(doc_id))"
+    word = F.expr(f"{hashed} & {2**_FILTER_WORD_BITS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {_FILTER_WORD_BITS + 6 * n}) & 63))" for n in range(3)))
+    words = F.broadcast(pin(chosen.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))))
+    rows, passes = docs.select("doc_id", F.struct("*").alias("row")), F.col("bits").bitwiseAND(bits) == bits
+    return tuple(rows.join(words, (F.col("word") == word) & passes, how).select("row.*") for how in ("semi", "anti"))

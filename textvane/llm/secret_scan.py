@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textvane.execution import pin_columns
+from textvane.llm.documents import split_by_ids
 
 CREDENTIAL, EXAMPLE, WEAK = "credential", "example", "weak"
 
@@ -99,14 +100,15 @@ def redact_secrets(
 
     By default, copied examples and plain code that only looks like an assignment stay. A span becomes its verdict, as
     in ``[CREDENTIAL]``; overlapping spans become that of the first. A changed text has its new length put in
-    ``length_column``. Other rows, null texts included, stay as they are.
+    ``length_column``. Other rows, null texts included, stay as they are and are not shuffled.
     """
     before = Window.partitionBy("key").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     spans = _spans(_scan(docs, ownership), ownership).where(F.col("verdict").isin(*verdicts))
     spans = spans.withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0)))
     cut = F.when(F.col("start") >= F.col("covered"), F.struct("covered", "start", "verdict"))
     cuts = spans.groupBy("key").agg(F.array_sort(F.collect_list(cut)).alias("cuts"), F.max("end").alias("rest"))
-    rows = docs.select(_key(), F.struct("*").alias("row")).join(cuts, "key", "left")
+    suspects, others = split_by_ids(docs, (cuts := pin_columns(cuts)).select("key.doc_id"))
+    rows = suspects.select(_key(), F.struct("*").alias("row")).join(cuts, "key", "left")
     # With four bytes for each character, a piece costs its own length instead of a walk from the text's start.
     rows = rows.withColumn("wide", F.when(F.col("cuts").isNotNull(), F.encode("row.text", "UTF-32")))
 
@@ -122,7 +124,7 @@ def redact_secrets(
     if length_column:
         length = F.length("redacted").cast(docs.schema[length_column].dataType)
         row = row.withField(length_column, F.coalesce(length, F.col("row")[length_column]))
-    return rows.select("row", redacted.alias("redacted")).select(row.alias("row")).select("row.*")
+    return others.union(rows.select("row", redacted.alias("redacted")).select(row.alias("row")).select("row.*"))
 
 
 def _key() -> Column:

@@ -23,7 +23,7 @@ from textvane.errors import SettingsError
 from textvane.execution import Scratch, pin_columns
 from textvane.llm.arrays import changes, ranges
 from textvane.llm.components import connected_components, local_roots
-from textvane.llm.documents import one_row_per_id, over_texts
+from textvane.llm.documents import one_row_per_id, over_texts, split_by_ids
 from textvane.llm.gray_index import GrayIndex, gray_order, gray_rank
 from textvane.llm.words import flat_bytes, split_words
 
@@ -80,8 +80,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Rows without an id go, and a repeated id stands for its least text.
     """
     docs = one_row_per_id(docs, "doc_id", "text")
-    kept = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    return docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi").select("row.*")
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    dropped = pin_columns(groups.where("doc_id != component_id").select("doc_id"))
+    suspects, others = split_by_ids(docs, dropped)
+    cleared = suspects.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
+    return others.union(cleared.select("row.*"))
 
 
 def group_fingerprints(fingerprints: DataFrame, max_distance: int = 2, shard_size: int = 2**18) -> DataFrame:
