@@ -140,9 +140,9 @@ def test_clean_texts_and_the_innocent_words_of_a_copied_insult_pass(spark, model
 
 def blamed(spark, toxic):
     texts = [*toxic, *(prose(40, f"clean {n}") for n in range(200))]
-    rows = [(doc_id, int(doc_id < len(toxic)), f" {text} ") for doc_id, text in enumerate(texts)]
+    rows = [(doc_id, int(doc_id < len(toxic)), [f" {text} "]) for doc_id, text in enumerate(texts)]
     with Scratch(spark, "test") as scratch:
-        usage = scratch.pin(usage_of(small_table(spark, rows, "doc_id long, label int, sentence string")))
+        usage = scratch.pin(usage_of(small_table(spark, rows, "doc_id long, label int, sentences array<string>")))
         return set(blamed_stretches(usage, scratch))
 
 

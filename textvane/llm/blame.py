@@ -29,17 +29,17 @@ _LEAST_PRECISION, _LEAST_LIKELIHOOD_RATIO = 0.75, 1e5
 _SHARE_OF_WHOLE = 0.9
 
 
-def usage_of(sentences: DataFrame) -> DataFrame:
-    """Where the words and word pairs of a bounded sample (doc_id, label, sentence) occur, with spaces around them.
+def usage_of(docs: DataFrame) -> DataFrame:
+    """Where the words and word pairs of a bounded sample (doc_id, label, sentences) occur, with spaces around them.
 
     Each ``stretch`` has ``is_word``, its ``toxic_docs``, ``n_toxic`` and ``n_clean``. A pair that is not in two toxic
     documents cannot be told from chance, and is left out.
     """
-    words = F.regexp_extract_all("sentence", F.lit("(?=( [^ ]++ ))"), 1)
-    pairs = F.regexp_extract_all("sentence", F.lit("(?=( [^ ]++ [^ ]++ ))"), 1)
-    held = sentences.select(F.xxhash64("doc_id").alias("doc"), "label", F.concat(words, pairs).alias("stretches"))
-    held = held.groupBy("doc", "label").agg(F.array_distinct(F.flatten(F.collect_list("stretches"))).alias("stretches"))
-    usage = held.withColumn("stretch", F.explode("stretches")).groupBy("stretch")
+    # Two spaces part the sentences, so no pair spans them.
+    text = F.array_join("sentences", "")
+    found = (F.regexp_extract_all(text, F.lit(f"(?=( {'[^ ]++ ' * n_words}))"), 1) for n_words in (1, 2))
+    stretches = F.explode(F.array_distinct(F.concat(*found)))
+    usage = docs.select(F.hash("doc_id").alias("doc"), "label", stretches.alias("stretch")).groupBy("stretch")
     usage = usage.agg(
         F.collect_list(F.when(F.col("label") == 1, F.col("doc"))).alias("toxic_docs"),
         F.count_if(F.col("label") == 1).alias("n_toxic"),

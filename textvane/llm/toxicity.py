@@ -107,7 +107,7 @@ def fit_toxicity(
         if not sample.has_both_classes():
             return ToxicityModel(sample.base_rate())
         listed = over_texts(_list_sentences, "array<string>")
-        sentences = scratch.pin(sample.rows.select("doc_id", "label", F.explode(listed).alias("sentence")))
+        sentences = scratch.pin(sample.rows.select("doc_id", "label", listed.alias("sentences")))
         usage = scratch.pin(usage_of(sentences))
         blame = blamed_stretches(usage, scratch, suspects_per_document, min_blame)
         if not blame:
@@ -168,7 +168,8 @@ def _labelled_sentences(
     finds such a sentence similar, and these copies tell the machine that similar is enough.
     """
     sixth = max(max_sentences // 6, len(strengths))
-    rows = sentences.selectExpr("doc_id", "label", "sentence AS text", "xxhash64(doc_id, sentence) AS draw")
+    rows = sentences.selectExpr("doc_id", "label", "explode(sentences) AS text")
+    rows = rows.withColumn("draw", F.xxhash64("doc_id", "text"))
     facts = zip(range(len(strengths)), markers.value.landmarks, strengths)
     facts = F.broadcast(small_table(sentences.sparkSession, facts, "marker long, stretch string, strength double"))
     near = scratch.pin(_resemblances(rows, markers).where("label = 0 OR likeness = 1"))
