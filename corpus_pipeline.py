@@ -7,6 +7,7 @@ the columns that they were given. Empty input gives empty output; each stage nam
 from pyspark.sql import DataFrame, SparkSession
 
 from textvane.execution import Scratch, pin_columns
+from textvane.llm.documents import return_spare_heap
 from textvane.llm.mixing import mix_sources
 from textvane.llm.queries import MIXTURE, packed_pieces, read_documents, training_labels
 from textvane.llm.secret_scan import redact_secrets
@@ -48,6 +49,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is the end token alone.
     """
+    return_spare_heap(spark)
     return packed_pieces(docs)
 
 

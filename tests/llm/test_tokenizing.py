@@ -5,12 +5,13 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.comparing import rows_of
 from tests.llm.corpora import documents
-from textvane.llm.tokenizing import TokenEncoder
+from textvane.llm.tokenizing import TokenEncoder, WordMemory
 
 # The dotted capital I is a letter whose lower case is not, so a word that holds it ends more than once.
 PARTS = [*"abAB.,;!?)#$%&*'1 \n\t", "'s", "İ", "é", "é", "ß", "Σ", "漢", "😀", "\x00", "\xa0", "</w>", "<|endoftext|>"]
@@ -25,3 +26,16 @@ def test_random_texts_get_the_ids_of_the_plain_tokenizer(spark, name):
     assert [np.frombuffer(ids, encoder.id_type).tolist() for _, ids in encoded] == [
         [*plain.encode(text, add_special_tokens=False).ids, 2] for text in texts
     ]
+
+
+def test_a_small_memory_saves_encodings_and_confuses_no_words():
+    memory, asked = WordMemory(max_words=16), []
+
+    def encode(words):
+        asked.extend(words.to_pylist())
+        return pa.array([word[:0:-1] for word in words.to_pylist()], pa.binary())
+
+    lots = [[b"%d" % (n * n) for n in range(start, start + 9)] for start in (0, 0, 3, 40, 0)] + [[], [b"x" * 999]]
+    for words in lots:
+        assert memory.encodings(pa.array(words, pa.binary()), encode).to_pylist() == [word[:0:-1] for word in words]
+    assert len(asked) < 0.7 * sum(map(len, lots))

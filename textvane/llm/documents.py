@@ -27,6 +27,15 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
 
 
+def return_spare_heap(spark: SparkSession) -> None:
+    """Have the executors collect their garbage, which hands the heap that earlier sorts grew back to the system.
+
+    A JVM keeps that memory otherwise, and the Python workers of a later stage share its container.
+    """
+    n_tasks = spark.sparkContext.defaultParallelism
+    spark.range(n_tasks, numPartitions=n_tasks).select(F.java_method(F.lit("java.lang.System"), F.lit("gc"))).collect()
+
+
 def over_texts(
     function: Callable[[pa.Array], pa.Array], returns: str | DataType, slice_bytes: int = SLICE_BYTES
 ) -> Column:

@@ -1,20 +1,22 @@
 """Token ids of whole texts, from a ``tokenizers`` file."""
 
-from itertools import islice
+from collections.abc import Callable
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from textvane.execution import share
-from textvane.llm.documents import SLICE_BYTES, over_texts
+from textvane.llm.documents import over_texts
 from textvane.llm.words import SPACE, binary_values, decoded, flat_bytes, split_words
 
-_MAX_REMEMBERED_WORDS = 650_000
+_MAX_REMEMBERED_WORDS = 2**20
 _TEXTS_PER_CALL = 1_000
 _WORDS_PER_LINE = 32
 _MARKS = ".,;:!?)#$%&*"
@@ -24,6 +26,45 @@ _IS_CAPITAL, _IS_SMALL, _IS_BLANK, _IS_MARK = (
 )
 
 
+class WordMemory:
+    """The encodings of the first words that a worker meets, in flat arrays, which take far less than a dictionary.
+
+    A word is found through one slot of a hash table and then compared, so a clash costs a new encoding and no error.
+    """
+
+    def __init__(self, max_words: int = _MAX_REMEMBERED_WORDS) -> None:
+        self._max_words, self._n_words = max_words, 1
+        self._slots = np.zeros(4 * max_words, np.int32)
+        # The bytes and offsets of the words, and of their encodings. Entry 0 is empty and fills the unused slots.
+        self._columns = [(np.zeros(16 * max_words, np.uint8), np.zeros(max_words + 1, np.int32)) for _ in range(2)]
+
+    def __reduce__(self) -> tuple:
+        return WordMemory, (self._max_words,)
+
+    def encodings(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The encodings of distinct, non-empty binary words, of which ``encode`` gets only the unknown ones."""
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(False)), np.uint64, len(words))
+        slots = (hashes % len(self._slots)).astype(np.int64)
+        stored_words, stored = (self._values(*column).take(self._slots[slots]) for column in self._columns)
+        is_new = pc.not_equal(stored_words, words)
+        new_words, slots = words.filter(is_new), slots[is_new.to_numpy(False)]
+        encoded, is_free = encode(new_words), self._slots[slots] == 0
+        self._remember(slots[is_free], new_words.filter(is_free), encoded.filter(is_free))
+        return pc.replace_with_mask(stored, is_new, encoded)
+
+    def _values(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), self._n_words, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+    def _remember(self, slots: np.ndarray, *values: pa.Array) -> None:
+        first, end = self._n_words, self._n_words + len(slots)
+        for (data, offsets), (new_data, new_offsets) in zip(self._columns, map(flat_bytes, values), strict=True):
+            if end > self._max_words or int(offsets[first]) + len(new_data) > len(data):
+                return
+            offsets[first : end + 1] = offsets[first] + new_offsets
+            data[offsets[first] : offsets[end]] = new_data
+        self._slots[slots], self._n_words = np.arange(first, end), end
+
+
 class TokenEncoder:
     """Encodes the column ``text`` without special tokens, and ends each text with ``end_id``.
 
@@ -48,7 +89,7 @@ class TokenEncoder:
         by_word = self._cuts_alike(probe, probe.split())
         by_plain_word = by_word and self._cuts_alike(probe, decoded(_plain_words(pa.array([probe])))[0].split())
         # A worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
-        shared = share((self._tokenizer, self._word_ends(), {}))
+        shared = share((self._tokenizer, self._word_ends(), WordMemory()))
 
         def encode(texts: pa.Array) -> pa.Array:
             tokenizer, word_ends, remembered = shared.value
@@ -60,7 +101,7 @@ class TokenEncoder:
             ended = np.insert(data.view(id_type), offsets[1:] // id_type.itemsize, end_id)
             return binary_values(ended, offsets + id_type.itemsize * np.arange(len(offsets)))
 
-        return over_texts(encode, "binary", 2 * SLICE_BYTES if by_word else SLICE_BYTES)
+        return over_texts(encode, "binary")
 
     def _word_ends(self) -> np.ndarray | None:
         """For each id, whether it ends a word; None unless the vocabulary has such an id for every last byte."""
@@ -124,16 +165,13 @@ def _encode_words(
 
 
 def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array, id_type: np.dtype, word_ends: np.ndarray | None, remembered: dict
+    tokenizer: Tokenizer, texts: pa.Array, id_type: np.dtype, word_ends: np.ndarray | None, remembered: WordMemory
 ) -> tuple[np.ndarray, np.ndarray]:
+    def encode(new: pa.Array) -> pa.Array:
+        spelled = flat_bytes(new)[0].tobytes().decode(errors="replace").split(" ")[:-1]
+        return pa.array(_encode_words(tokenizer, spelled, id_type, word_ends), pa.binary())
+
     words = split_words(texts)
     numbers, distinct = words.numbered()
-    keys = distinct.to_numpy(False)
-    known = pa.array(list(map(remembered.get, keys)), pa.binary())
-    new = np.flatnonzero(known.is_null().to_numpy(False))
-    encoded = _encode_words(tokenizer, b"".join(keys[new]).decode(errors="replace").split(" ")[:-1], id_type, word_ends)
-    remembered.update(islice(zip(keys[new], encoded), max(0, _MAX_REMEMBERED_WORDS - len(remembered))))
-    places = np.arange(len(known))
-    places[new] = len(known) + np.arange(len(new))
-    data, offsets = flat_bytes(pa.concat_arrays([known, pa.array(encoded, pa.binary())]).take(places[numbers]))
+    data, offsets = flat_bytes(remembered.encodings(distinct, encode).take(numbers))
     return data, offsets[words.first]
