@@ -116,6 +116,7 @@ def apply_quality_rules(docs: DataFrame, model: NgramModel, thresholds: Threshol
 
     The tier is ``rejected``, ``medium`` or ``high``; a probability on a threshold reaches it. A null or empty text has
     zero counts and fails the fixed rules. Rows are judged one by one, also those with null or repeated ids.
+    Texts of any length are judged whole, other columns are not read, and an empty table gives no rows.
     """
 
     def judge(texts: pa.Array) -> pa.Array:

@@ -104,7 +104,8 @@ def score_quality(docs: DataFrame, trees: FlatTrees, threshold: float = THRESHOL
     """``doc_id``, ``score`` and ``predicted`` (1 if the score reaches the threshold) for every row.
 
     A score depends on the text alone, so null ids and repeated rows are scored like any other. All statistics of a
-    null or empty text are zero.
+    null or empty text are zero. Texts of any length are described whole, other columns are not read, and an empty table
+    gives no rows.
     """
     score = over_texts(lambda texts: pa.array(trees.probabilities(describe(texts))), "double")
     scored = docs.select("doc_id", score.alias("score"))

@@ -67,6 +67,7 @@ def near_duplicate_groups(
     Fingerprints link if at most ``max_distance`` bits differ, and the component is named by the least id that links
     reach. Null and empty texts have fingerprint 0 and link like any other. Repeated rows each get their result.
     A row without an id links too but names nothing, so a group of only such rows has a null component.
+    Texts of any length are hashed whole, other columns are not read, and an empty table gives no rows.
     """
     if shingle_words < 1:
         raise SettingsError("a shingle needs at least one word")

@@ -45,6 +45,7 @@ def remove_repeated_passages(
 
     Null and empty texts come back empty, and texts shorter than a window lose nothing. Rows without an id take no
     part, and a repeated id stands for its least text. The other parameters shape the work, never the result.
+    Texts of any length are searched whole, other columns are not read, and an empty table gives no rows.
     """
     if not (1 <= window and 1 <= phrase and bucket_bytes >= 1 and fan_out >= 2):
         raise SettingsError("window, phrase and bucket size must be positive, and the fan-out at least 2")
