@@ -5,20 +5,22 @@ Most return the test predictions, with the job's main figures repeated on every
 
 import math
 
-from pyspark.ml.classification import LinearSVC, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, NaiveBayes, RandomForestClassifier
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvane.execution import scratch_folder
+from textvane.functions.ngrams import WORDS_1_2
 from textvane.operators.corpus import LABELED, TEST, UNLABELED, cleaned
 from textvane.operators.supplied import TrainingSet
+from textvane.operators.vocabulary import TermBlock
 from textvane.operators.weight_tables import BIAS
 from textvane.plans.classify import COMBINED, classify, stack_learners, validate
 from textvane.plans.neural import classify_neural
 from textvane.plans.recipe import blend_linear_and_neural
 from textvane.plans.results import JobResult
-from textvane.plans.settings import DEFAULT_STACK, LIGHT_PENALTY, WORD_VECTORS
+from textvane.plans.settings import DEFAULT_STACK, LIGHT_PENALTY, WORD_VECTORS, Preset
 from textvane.plans.stacking import predict_stack, stack_files
 from textvane.plans.tuning import tune
 from textvane.queries.inputs import BASE_MODELS, reviews, reviews_path
@@ -28,6 +30,7 @@ from textvane.sources.tables import table_path
 # The result column of each base of the default stack, and the test prediction file of each outside model.
 _STACK_COLUMNS = dict(zip(DEFAULT_STACK, ("p_c2", "p_c8", "p_word13", "p_char36", "p_nbsvm"), strict=True))
 _BASE_FILES = {base: f"run_{number:02d}.csv" for base, number in zip(BASE_MODELS, (3, 2, 4, 7, 6), strict=True)}
+_FULL_VOCABULARY = {"mode": "tfidf_word13", "tfidf_max_terms": None, "max_shared_terms": 0, "holdout_ratio": 0}
 
 
 def submit_tfidf_word(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +133,15 @@ def stack_supplied_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("meta_auc", _figure(result, "pooled_auc", COMBINED))
 
 
+def blend_supplied_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the word TF-IDF model with MLlib's naive Bayes on the same terms, by a weight chosen on three folds."""
+    bayes = {"bayes": Preset(NaiveBayes(smoothing=0.1), (TermBlock(WORDS_1_2),))}
+    pair = {"mode": "pair", "pair_models": ("tfidf_word", *bayes), "own_presets": bayes}
+    result = _run(spark, data_dir, **pair, search_alpha=True, cv_folds=3)
+    figures = (_figure(result, name, "bayes").alias(f"bayes_{name}") for name in ("holdout_auc", "cv_auc"))
+    return _with_bases(result, "p_tfidf", "p_bayes").select("*", *_search(result), *figures)
+
+
 def tune_and_export_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose between TF-IDF and class ratios and among three values of C, and score with the reloaded winner."""
     paths = reviews_path(data_dir, LABELED), reviews_path(data_dir, TEST)
@@ -143,13 +155,20 @@ def submit_full_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The vocabulary stays a table at every size.
     """
-    result = _run(spark, data_dir, mode="tfidf_word13", tfidf_max_terms=None, max_shared_terms=0, holdout_ratio=0)
+    result = _run(spark, data_dir, **_FULL_VOCABULARY)
     features = result.model.bases["tfidf_word13"].features
     rows = features.with_features(cleaned(reviews(spark, data_dir, TEST).select("line_no", "review")))
     n_features = F.lit(features.size).cast("long").alias("n_features")
     return result.predictions.join(rows, "line_no").select("line_no", "id", n_features, "indices", "vals", "sentiment")
 
 
+def submit_table_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same uncapped model, trained with its weights as a table, so that no machine ever holds them all."""
+    result = _run(spark, data_dir, **_FULL_VOCABULARY, max_shared_weights=0)
+    iterations = _figure(result, "iterations", "tfidf_word13").cast("int")
+    return result.predictions.select("line_no", "id", "sentiment", iterations)
+
+
 def predict_saved_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test reviews with the stack in ``stack_weights``, without training."""
     stack, output = table_path(data_dir, "stack_weights"), f"{scratch_folder(spark, 'job')}/stack.csv"
@@ -230,7 +249,7 @@ def _ridge_regression(examples: TrainingSet) -> LinearRegression:
     """
     share = examples.n_positive / examples.n_examples
     penalty = math.sqrt(share * (1 - share)) / examples.n_examples
-    return LinearRegression(regParam=penalty, standardization=False, solver="normal", maxIter=2000, tol=1e-13)
+    return LinearRegression(regParam=penalty, standardization=False, solver="normal", maxIter=2000, tol=1e-10)
 
 
 def _examples_and_test(validation: DataFrame, result: JobResult, *bases: str) -> DataFrame:

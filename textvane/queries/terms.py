@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textvane.execution import pin_columns, small_table
+from textvane.execution import pin_columns, scratch_folder, small_table
 from textvane.functions.ngrams import CHARS_3_4, CHARS_3_5, CHARS_3_6, WORDS_1_2, WORDS_1_3
-from textvane.operators.corpus import TEST, cleaned
+from textvane.ml import ReviewCleaner, TermWeighter
+from textvane.operators.corpus import TEST, cleaned, examples_of
 from textvane.operators.ensembles import with_given_folds
+from textvane.operators.lookups import look_up
 from textvane.operators.ordering import with_position
 from textvane.operators.sketches import frequent_terms, vocabulary_sizes
 from textvane.operators.term_features import TermFeatures, fit_term_features
+from textvane.operators.term_tables import JoinedTerms
 from textvane.operators.terms import term_counts, term_statistics
 from textvane.operators.vocabulary import CLASS_RATIO, TermBlock, Vocabularies
 from textvane.plans.training import given_folds
@@ -90,6 +94,24 @@ def tfidf_union_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.selectExpr("line_no", "vector.indices", "vector.values AS vals")
 
 
+def joined_union_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same features the way a vocabulary of any size gets them: numbered by a sort, and met in a join."""
+    vocabularies = Vocabularies(clean_examples(spark, data_dir), TFIDF_BLOCKS, allow_empty=True)
+    rows = JoinedTerms(vocabularies).features(TFIDF_BLOCKS).with_features(cleaned(reviews(spark, data_dir, TEST)))
+    return rows.select("line_no", "indices", "vals")
+
+
+def reloaded_nb_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examples' class-ratio features from raw reviews, by an MLlib pipeline that was saved and loaded again."""
+    examples, path = examples_of(reviews(spark, data_dir)), scratch_folder(spark, "pipeline")
+    Pipeline(stages=[ReviewCleaner(), TermWeighter(weighting=CLASS_RATIO, charLengths=[3, 4])]).fit(examples).save(path)
+    model = PipelineModel.load(path)
+    vectors = model.transform(examples).withColumn("vector", F.unwrap_udt("features"))
+    entries = vectors.selectExpr("line_no", "inline(arrays_zip(vector.indices, vector.values)) AS (index, value)")
+    named = look_up(pin_columns(entries), model.stages[-1].vocabulary(), ["index"], "df")
+    return named.select("line_no", "block", "term", "value")
+
+
 def binary_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which terms of the class-ratio vocabularies each test review contains."""
     space = _fitted(spark, data_dir, RATIO_BLOCKS).space

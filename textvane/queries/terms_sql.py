@@ -91,6 +91,10 @@ FROM test_reviews LEFT JOIN (
     FROM {_tfidf(TEST, 5)} GROUP BY line_no) USING (line_no)
 """
 
+JOINED_UNION_FEATURES = f"SELECT line_no, indices::BIGINT[] AS indices, vals FROM ({TFIDF_UNION_FEATURES})"
+
+RELOADED_NB_FEATURES = NB_FEATURES
+
 BINARY_TERMS = f"""
 SELECT line_no, coalesce(list(feature_index ORDER BY feature_index) FILTER (block IS NOT NULL), []) AS indices,
     (count(*) FILTER (block = 'word'))::INT AS n_word, (count(*) FILTER (block = 'char'))::INT AS n_char
