@@ -1,6 +1,7 @@
 """Stacks of models that were trained earlier or elsewhere."""
 
 import csv
+import math
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tests.comparing import rows_of, single_value, sql_rows
 from textvane.cli import main
 from textvane.errors import InputError, TrainingError
 from textvane.execution import small_table
+from textvane.operators.weight_tables import WEIGHT_SCHEMA
 from textvane.plans.stacking import predict_stack, stack_files
 from textvane.queries import evaluation_sql, jobs
 from textvane.queries.inputs import stored_reviews
@@ -81,6 +83,21 @@ def test_the_command_stacks_csv_files_into_one(spark, held_out, tmp_path):
     assert [(id_, float(p)) for id_, p in written] == [("r1", exact_stack(0.9, 0.7)), ("r2", exact_stack(0.1, 0.4))]
 
 
+def test_a_saved_stack_scores_a_review_as_worked_out_by_hand(spark, tmp_path):
+    rows = [
+        *[("tfidf_word", "word", "good", 3.0, 1.0), ("tfidf_word", "word", "good film", 4.0, -2.0)],
+        *[("nbsvm_char", "char", " go", 0.5, 3.0), ("nbsvm_char", "char", "ilm ", -2.0, -0.25)],
+        *[("tfidf_word", "bias", "", 1.0, 1.0), ("nbsvm_char", "bias", "", 1.0, math.log(3) - 2)],
+        *[("meta", "base", "tfidf_word", 0.0, 2.0), ("meta", "base", "nbsvm_char", 0.0, -4.0)],
+        ("meta", "bias", "", 0.0, 2 + math.log(4)),
+    ]
+    review = small_table(spark, [(7, "r", "A <i>good</i> film!")], "line_no long, id string, review string")
+    result = predict_stack(spark, small_table(spark, rows, WEIGHT_SCHEMA), review, f"{tmp_path}/out.csv")
+    # The margins are 3/5 - 8/5 + 1 = 0 and 1.5 + 0.5 + ln 3 - 2 = ln 3, and then 2/2 - 4 * 3/4 + 2 + ln 4 = ln 4.
+    (row,) = result.predictions.collect()
+    assert (row.tfidf_word, row.nbsvm_char, row.sentiment) == pytest.approx((1 / 2, 3 / 4, 4 / 5))
+
+
 def test_an_incomplete_saved_stack_or_test_input_is_refused(spark, tiny_dir, tmp_path):
     weights, test = read_table(spark, tiny_dir, "stack_weights"), stored_reviews(spark, tiny_dir, "test")
     for stack, reviews, message in (

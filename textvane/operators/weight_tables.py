@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textvane.execution import broadcast_if_small
+from textvane.execution import broadcast_if_small, pin_columns
 from textvane.functions.ngrams import Ngrams, widest
 from textvane.functions.scores import sigmoid
 from textvane.operators.dense_features import DENSE, DenseFeatures
@@ -104,7 +104,7 @@ class StoredTermModels:
         return {name: intercept for name, intercept in sums.collect()}
 
     def _with_weights(self, counts: DataFrame) -> DataFrame:
-        key = ["block", "term"]
+        counts, key = pin_columns(counts), ["block", "term"]
         commonest = counts.groupBy(*key).count().orderBy(F.desc("count"), *key).limit(self._common_terms)
         common = broadcast_if_small(commonest.select(*key))
         shared = counts.join(broadcast_if_small(self._weights.join(common, key, "left_semi")), key)
