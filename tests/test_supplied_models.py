@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import Normalizer, VectorSlicer
 from pyspark.ml.functions import array_to_vector
@@ -123,6 +123,33 @@ def test_own_learners_serve_in_holdouts_folds_and_pairs(spark, tiny_dir, tmp_pat
     assert len(result.report.values("grid_auc", COMBINED)) == 21 * (options["mode"] == "pair")
 
 
+def test_the_pair_query_mixes_in_plain_naive_bayes(spark, tiny_dir):
+    result, exact = jobs.blend_supplied_pair(spark, tiny_dir), exact_models(tiny_dir)
+    train, test = brute_force.term_features(exact.texts, exact.labels, exact.test_texts, [TermBlock(WORDS_1_2)])
+    classes = [(train[exact.labels == label].sum(axis=0) + 0.1, sum(exact.labels == label) + 0.1) for label in (0, 1)]
+    negative, positive = (test @ np.log(totals / totals.sum()) + np.log(size) for totals, size in classes)
+    tfidf, bayes, mixed = (column_by(result, "line_no", name) for name in ("p_tfidf", "p_bayes", "sentiment"))
+    np.testing.assert_allclose(bayes, brute_force.sigmoid(positive - negative))
+    alpha = 0.05 * np.argmax(single_value(result, "grid_auc"))
+    np.testing.assert_allclose(mixed, alpha * tfidf + (1 - alpha) * bayes)
+
+
+def test_a_plain_python_model_is_scored_though_it_cannot_be_saved(spark, tiny_dir, tmp_path, caplog):
+    class BaseRate(Estimator, Model):
+        def _fit(self, rows):
+            (self.rate,) = rows.agg(F.avg("label")).first()
+            return self
+
+        def _transform(self, rows):
+            return rows.withColumns({"probability": F.lit(self.rate), "prediction": F.lit(1)})
+
+    labeled, test = (reviews_path(tiny_dir, role) for role in ("labeled", "test"))
+    own = {"rate": Preset(BaseRate(), (TermBlock(WORDS_1_2),))}
+    result = classify(spark, labeled, test, artifacts=str(tmp_path), mode="rate", own_presets=own, holdout_ratio=0)
+    assert single_value(result.predictions, "sentiment") == pytest.approx(exact_models(tiny_dir).labels.mean())
+    assert result.model_path is None and "not MLWritable" in caplog.text
+
+
 def test_unusable_requests_are_refused(spark, tiny_dir, tmp_path):
     labeled, bayes = reviews(spark, tiny_dir), Preset(NaiveBayes(), (TermBlock(WORDS_1_2),))
     for learners, folds, message in (([], 5, "one base"), ([bayes], 1, "two folds"), ([7], 5, "neither an estimator")):

@@ -9,6 +9,7 @@ from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Params
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -48,6 +49,11 @@ class SuppliedModel:
     model: Transformer
     features_column: str
 
+    @property
+    def is_writable(self) -> bool:
+        """Whether MLlib can save the model, which one that is written in plain Python need not allow."""
+        return _is_writable(self.model)
+
     def with_score(self, texts: DataFrame, name: str) -> DataFrame:
         """Add the :func:`class_score` of each text. The model's own columns never meet those of the texts."""
         vectors = self.features.with_vectors(texts, "_vector")
@@ -109,5 +115,9 @@ def vector_size(size: int) -> dict:
     return {"ml_attr": {"num_attrs": size}}
 
 
+def _is_writable(model: Transformer) -> bool:
+    return all(map(_is_writable, model.stages)) if isinstance(model, PipelineModel) else isinstance(model, MLWritable)
+
+
 def _column(stage: Params, param: str) -> str:
     return stage.getOrDefault(param) if stage.hasParam(param) else _USUAL_COLUMNS[param]

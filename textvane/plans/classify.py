@@ -1,5 +1,6 @@
 """The classification job: validate, refit on all examples, save the model and write the test predictions."""
 
+import logging
 import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -17,7 +18,7 @@ from textvane.operators.ensembles import ALPHAS, Combiner, fit_meta_model, mean_
 from textvane.operators.linear import Learner
 from textvane.operators.pooling import WordVectors
 from textvane.operators.splits import stratified_folds, stratified_holdout
-from textvane.operators.supplied import Supplied
+from textvane.operators.supplied import Supplied, SuppliedModel
 from textvane.plans.results import JobResult, Report
 from textvane.plans.settings import STACK, JobSettings, Preset
 from textvane.plans.training import Training, prepare_examples, train_bases
@@ -28,6 +29,8 @@ from textvane.sources.reviews import Source, load_corpus, load_delivery, read_re
 from textvane.sources.tables import require_columns
 from textvane.sources.vector_store import fetch_word_vectors
 
+log = logging.getLogger(__name__)
+
 # The holdout is handled as one more fold, under a number that no real fold has.
 HOLDOUT = 0
 # Reports name an ensemble's final score, and the plain mean of a stack's bases, like models.
@@ -123,20 +126,20 @@ def classify_delivery(
 def classify_corpus(corpus: Corpus, settings: JobSettings, artifacts: str, output: str | None = None) -> JobResult:
     """Run the job on a loaded corpus.
 
-    The predictions have ``line_no``, ``id``, each base model's score under its name, and ``sentiment``.
+    The predictions have ``line_no``, ``id``, each base model's score under its name, and ``sentiment``. If a supplied
+    model has no writer, the job warns and has no ``model_path``.
     """
     spark, report, output = corpus.labeled.sparkSession, Report(), output or f"{artifacts}/predictions.csv"
     check_output(spark, output, settings.single_file)
     training, combiner = _train(corpus, settings, artifacts, report)
     classifier = Classifier(training.inputs, training.models, combiner)
 
-    model_path = f"{artifacts}/models/{settings.mode}"
-    (predictions, written), *_ = concurrently(
+    (predictions, written), _, model_path = concurrently(
         spark,
         [
             partial(_predict, classifier, _limited(corpus, settings).test, output, settings.single_file),
             partial(_report_validation, training.scores, combiner, report),
-            partial(save_classifier, spark, classifier, model_path),
+            partial(_save, spark, classifier, f"{artifacts}/models/{settings.mode}"),
         ],
     )
     report.save(spark, f"{artifacts}/reports/{settings.mode}")
@@ -277,6 +280,15 @@ def _report_validation(scores: DataFrame, combiner: Combiner, report: Report) ->
     return {row[:3]: row[3:] for row in aucs}
 
 
+def _save(spark: SparkSession, classifier: Classifier, path: str) -> str | None:
+    for name, base in classifier.bases.items():
+        if isinstance(base, SuppliedModel) and not base.is_writable:
+            log.warning("the classifier is not saved, because its base %s is not MLWritable", name)
+            return None
+    save_classifier(spark, classifier, path)
+    return path
+
+
 def _predict(
     classifier: Classifier, test: DataFrame | None, output: str, single_file: bool
 ) -> tuple[DataFrame | None, str | None]:
