@@ -7,6 +7,7 @@ that direction, so the line search reads only one narrow row per example. The dr
 """
 
 import math
+from collections import deque
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +27,8 @@ _INTERCEPT = -1
 _PENALISED_WEIGHT = f"IF(index = {_INTERCEPT}, 0D, weight)"
 # A line search tries these multiples of the previous step in one pass.
 _STEP_FACTORS = np.append(0.0, 2.0 ** (np.arange(-20, 21) / 2))
-# Gains come unevenly, so it takes this many small ones in a row to end a fit.
-_CALM_ITERATIONS = 2
+# Gains come unevenly, so a fit ends only when this many iterations together gain less than the tolerance.
+_CALM_ITERATIONS = 6
 
 
 @dataclass(frozen=True)
@@ -69,9 +70,10 @@ def fit_table_model(
         )
         with cached(scratch.pin(rows).repartition("line_no")) as rows:
             descent = _Descent(learner, rows, n_examples, features, scratch)
-            iterations = calm = 0
-            while calm < _CALM_ITERATIONS and iterations < learner.max_iter:
-                iterations, calm = iterations + 1, calm + 1 if descent.advance() < learner.tolerance else 0
+            iterations, gains = 0, deque([math.inf], _CALM_ITERATIONS)
+            while sum(gains) >= learner.tolerance and iterations < learner.max_iter:
+                gains.append(descent.advance())
+                iterations += 1
         weights = descent.weights().select("index", "weight")
         (intercept,) = weights.where(F.col("index") == _INTERCEPT).select("weight").first()
         terms = pin_columns(features.terms.join(weights, "index"))
