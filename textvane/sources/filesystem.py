@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, name: str) -> tuple:
     """Hadoop's file system and path objects for a path or URI."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    # In a bare name, Hadoop would take what stands before a colon for a scheme.
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name if "/" in name else f"./{name}")
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
