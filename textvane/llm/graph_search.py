@@ -5,6 +5,9 @@ their best nodes that they have not followed yet. A query then travels to the bl
 score them exactly and answer with those that improve the beam. The search ends when no beam has anything left to
 follow. The graph's tables are partitioned once and stay where they are.
 
+Queries may crowd. Equal ones walk as one, and where many different ones reach the same nodes, those nodes' links and
+blocks are copied to several tasks.
+
 Recall is measured against brute force on a sample of the queries, and the beams are widened until it suffices.
 """
 
@@ -15,23 +18,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError
-from textvane.execution import LatestTable, Scratch, cached, pin_columns, share
+from textvane.execution import LatestTable, Scratch, broadcast_if_small, cached, pin_columns, share
 from textvane.functions.arrays import row_numbers, to_lists
 from textvane.llm.arrays import changes
 from textvane.llm.documents import struct_of
 from textvane.llm.neighbour_graph import (
+    DIGEST,
     NeighbourGraph,
     count_blocks,
     in_blocks,
+    merge_copies,
     nearest_per_row,
     prompt_cleanup,
     random_nodes,
     unit_vectors,
     usable_vectors,
+    with_digest,
 )
 from textvane.operators.lookups import look_up
 
@@ -61,6 +67,7 @@ def search_graph(
     min_recall: float = 0.95,
     n_recall_queries: int = 200,
     seed: int = 42,
+    lot_values: int = 2**22,
 ) -> Neighbours:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` nearest found, or all if fewer.
 
@@ -68,71 +75,113 @@ def search_graph(
     the cosine of the original vectors in double precision, and ties go to the smaller id. With ``skip_own_id`` the
     queries are rows of the index: each starts from its own node too, and is not its own hit, though its copies are.
     Without queries or nodes there are no hits, and the recall is 1.
+
+    The queries that a task answers at once hold about ``lot_values`` numbers at most, which changes no result.
     """
-    if k < 1 or n_recall_queries < 1:
-        raise SettingsError("k and the number of queries that recall is measured on must be positive")
+    if min(k, n_recall_queries, lot_values) < 1:
+        raise SettingsError("k, the size of a lot and the number of queries to measure recall on must be positive")
     spark, beam_width = queries.sparkSession, max(beam_width, k + 1)
     with Scratch(spark, "search") as scratch, prompt_cleanup(spark):
-        queries = usable_vectors(queries)
-        homes = queries.join(graph.members.where(F.lit(skip_own_id)), "vec_id", "left")
-        starts = scratch.pin(homes.selectExpr("vec_id AS query_id", "embedding", "array_compact(array(node)) AS known"))
-        width = max(graph.width, starts.agg(F.max(F.size("embedding"))).first()[0] or 1)
+        queries = scratch.pin(with_digest(usable_vectors(queries)))
+        n_queries, width = queries.agg(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(graph.width))).first()
+        homes = merge_copies(queries).join(graph.members.where(F.lit(skip_own_id)), "vec_id", "left")
+        starts = homes.withColumn("known", F.array_compact(F.array("node"))).drop("node")
+        starts, queries = (rows.withColumnRenamed("vec_id", "query_id") for rows in (scratch.pin(starts), queries))
         ranking = _Ranking(graph, k, skip_own_id, scratch)
-        sample = starts.orderBy(F.xxhash64("query_id", F.lit(seed))).limit(n_recall_queries).toArrow()
+        sample = queries.orderBy(F.xxhash64("query_id", F.lit(seed))).limit(n_recall_queries).toArrow()
         truth = scratch.pin(ranking.of(_exact_beams(graph, sample, width, k + 1)))
 
         blocks = in_blocks(graph.nodes.drop("n_copies"), graph.n_nodes, width, _BLOCK_VALUES)
         with cached(blocks), cached(graph.links.repartition("node")) as links:
-            walk = _Walk(blocks, links, graph.n_nodes, width, LatestTable(scratch))
+            walk = _Walk(blocks, links, graph.n_nodes, width, math.ceil(lot_values / width), LatestTable(scratch))
             while True:
                 beams = walk.run(starts, beam_width, seed)
-                hits = pin_columns(ranking.of(beams.select("query_id", F.inline(F.slice("beam", 1, k + 1)))))
+                best = beams.select(*DIGEST, "n_copies", F.slice("beam", 1, k + 1).alias("beam"))
+                nearest = look_up(queries.drop("embedding"), best, DIGEST, "n_copies", n_queries)
+                hits = pin_columns(ranking.of(nearest.select("query_id", F.inline("beam"))))
                 recall = _recall(hits, truth)
                 log.info("beams of %d reach a recall of %.3f", beam_width, recall)
                 if recall >= min_recall or beam_width >= graph.n_nodes:
                     return Neighbours(hits, recall, beam_width)
-                starts, beam_width = beams.selectExpr("query_id", "embedding", "beam.node AS known"), 2 * beam_width
+                starts, beam_width = beams.withColumn("known", F.col("beam.node")), 2 * beam_width
 
 
 class _Walk(NamedTuple):
+    """No task answers many more than ``lot_size`` queries at once. Fewer than that in all need no such care."""
+
     blocks: DataFrame
     links: DataFrame
     n_nodes: int
     width: int
+    lot_size: int
     stored: LatestTable
 
     def run(self, starts: DataFrame, beam_width: int, seed: int) -> DataFrame:
         """The final ``beam`` of each query, from its ``known`` nodes and a beam's worth of random ones."""
         first = F.array_union("known", random_nodes("query_id", min(beam_width, self.n_nodes), self.n_nodes, seed))
-        empty = {"beam": F.array().cast(_BEAM), "followed": F.array().cast("array<long>")}
-        beams = starts.withColumns(empty)
-        beams = self._scored(beams.drop("known"), beams.withColumn("candidates", first), beam_width)
+        beams = starts.withColumns({"beam": F.array().cast(_BEAM), "followed": F.array().cast("array<long>")})
+        beams = self._scored(beams.drop("known"), beams.withColumn("candidates", first), starts.count(), beam_width)
         unfollowed, n_followed = F.array_except("beam.node", "followed"), _FIRST_HOP_NODES
-        while beams.where(F.size(unfollowed) > 0).count():
+        while n_asking := beams.where(F.size(unfollowed) > 0).count():
             frontier = F.slice(unfollowed, 1, n_followed)
-            reached = beams.select("query_id", F.explode(frontier).alias("node")).hint("shuffle_hash")
-            reached = reached.join(self.links, "node").groupBy("query_id")
-            reached = reached.agg(F.flatten(F.collect_list("neighbours")).alias("reached"))
-            asking = beams.join(reached, "query_id").withColumn("candidates", F.array_except("reached", "beam.node"))
-            beams = self._scored(beams.withColumn("followed", F.concat("followed", frontier)), asking, beam_width)
+            with Scratch(beams.sparkSession, "hop") as scratch:
+                reached = self._linked(beams.select("query_id", F.explode(frontier).alias("node")), n_asking, scratch)
+                reached = reached.groupBy("query_id").agg(F.flatten(F.collect_list("neighbours")).alias("reached"))
+                asking = beams.join(reached, "query_id")
+                asking = asking.withColumn("candidates", F.array_except("reached", "beam.node"))
+                beams = beams.withColumn("followed", F.concat("followed", frontier))
+                beams = self._scored(beams, asking, n_asking, beam_width)
             n_followed = min(beam_width, _HOP_GROWTH * n_followed)
         return beams
 
-    def _scored(self, beams: DataFrame, asking: DataFrame, beam_width: int) -> DataFrame:
+    def _linked(self, visits: DataFrame, n_asking: int, scratch: Scratch) -> DataFrame:
+        """Add the ``neighbours`` of each visited node. Those of hubs go to their visitors, not the other way."""
+        if n_asking <= self.lot_size:
+            return visits.hint("shuffle_hash").join(self.links, "node")
+        visited = scratch.pin(visits.groupBy("node").count().hint("shuffle_hash").join(self.links, "node"))
+        return look_up(visits, visited, ["node"], "count")
+
+    def _scored(self, beams: DataFrame, asking: DataFrame, n_asking: int, beam_width: int) -> DataFrame:
         """Store the beams with the best of the asking queries' ``candidates`` merged in."""
-        width, n_blocks = self.width, count_blocks(beams.sparkSession, self.n_nodes, self.width, _BLOCK_VALUES)
         worst = F.coalesce(F.get("beam", beam_width - 1)["distance"], F.lit(math.inf)).alias("worst")
         asking = asking.select("query_id", F.col("embedding").alias("query"), worst, "candidates")
-        probes = asking.mapInArrow(
+        with Scratch(beams.sparkSession, "probes") as scratch:
+            if n_asking <= self.lot_size:
+                answers = self._answers(self.blocks.groupBy("block"), self._probes(asking).groupBy("asked"), beam_width)
+            else:
+                answers = self._answers_in_lots(scratch.pin(asking), beam_width)
+            found = answers.groupBy("query_id").agg(F.flatten(F.collect_list("found")).alias("found"))
+            merged = F.coalesce(F.slice(F.sort_array(F.concat("beam", "found")), 1, beam_width), "beam")
+            return self.stored.replace(beams.join(found, "query_id", "left").withColumn("beam", merged).drop("found"))
+
+    def _answers_in_lots(self, asking: DataFrame, beam_width: int) -> DataFrame:
+        """A block that too many queries ask is copied once per lot of them. The others stay where they are."""
+        asked = F.array_distinct(F.transform("candidates", lambda node: node % self._n_blocks()))
+        demand = asking.select(F.explode(asked).alias("crowded")).groupBy("crowded")
+        crowds = broadcast_if_small(demand.agg(F.ceil(F.count("*") / self.lot_size).alias("lots")).where("lots > 1"))
+        probes, is_crowded = self._probes(asking), F.col("asked") == F.col("crowded")
+        calm = probes.join(crowds, is_crowded, "left_anti")
+        dealt = probes.join(crowds, is_crowded).withColumn("lot", F.pmod(F.xxhash64("query_id"), "lots"))
+        copies = self.blocks.join(crowds, F.col("block") == F.col("crowded"))
+        copies = copies.selectExpr("block", "node", "embedding", "explode(sequence(0L, lots - 1)) AS copy")
+        in_lots = self._answers(copies.groupBy("block", "copy"), dealt.groupBy("asked", "lot"), beam_width)
+        return in_lots.union(self._answers(self.blocks.groupBy("block"), calm.groupBy("asked"), beam_width))
+
+    def _probes(self, asking: DataFrame) -> DataFrame:
+        width, n_blocks = self.width, self._n_blocks()
+        return asking.mapInArrow(
             lambda batches: (probe for batch in batches for probe in _by_block(batch, n_blocks, width)),
             asking.withColumn("asked", F.lit(0).cast("long")).schema.toNullable(),
         )
-        answers = self.blocks.groupBy("block").cogroup(probes.groupBy("asked")).applyInArrow(
+
+    def _answers(self, blocks: GroupedData, probes: GroupedData, beam_width: int) -> DataFrame:
+        width = self.width
+        return blocks.cogroup(probes).applyInArrow(
             lambda nodes, asked: _answer(nodes, asked, width, beam_width), f"query_id long, found {_BEAM}"
         )
-        found = answers.groupBy("query_id").agg(F.flatten(F.collect_list("found")).alias("found"))
-        merged = F.coalesce(F.slice(F.sort_array(F.concat("beam", "found")), 1, beam_width), "beam")
-        return self.stored.replace(beams.join(found, "query_id", "left").withColumn("beam", merged).drop("found"))
+
+    def _n_blocks(self) -> int:
+        return count_blocks(self.blocks.sparkSession, self.n_nodes, self.width, _BLOCK_VALUES)
 
 
 def _by_block(queries: pa.RecordBatch, n_blocks: int, width: int) -> Iterator[pa.RecordBatch]:

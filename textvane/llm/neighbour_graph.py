@@ -40,6 +40,9 @@ _CIRCLES_AT_ONCE = 64
 _SHORTCUTS = 2
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The two halves of the 128-bit hash by which equal vectors are known.
+DIGEST = ("high", "low")
+
 
 @dataclass(frozen=True)
 class NeighbourGraph:
@@ -94,6 +97,17 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return one_row_per_id(chosen.where(finite), "vec_id", "embedding")
 
 
+def with_digest(vectors: DataFrame) -> DataFrame:
+    """Add the ``DIGEST`` columns of each ``embedding``."""
+    return vectors.withColumns({half: F.xxhash64(F.lit(half), "embedding") for half in DIGEST})
+
+
+def merge_copies(vectors: DataFrame) -> DataFrame:
+    """One row per digest, with its least ``vec_id``, its ``embedding`` and ``n_copies``."""
+    facts = F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"), F.count("*").alias("n_copies")
+    return vectors.groupBy(*DIGEST).agg(*facts)
+
+
 def padded(lists: pa.ListArray | pa.ChunkedArray, width: int, fill: float = 0.0) -> np.ndarray:
     """Lists of at most ``width`` numbers as the rows of a matrix of the filler's type."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
@@ -145,11 +159,9 @@ def prompt_cleanup(spark: SparkSession) -> Iterator[None]:
 
 
 def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    digest = {half: F.xxhash64(F.lit(half), "embedding") for half in ("high", "low")}
-    vectors = vectors.withColumns(digest)
-    facts = F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"), F.count("*").alias("n_copies")
-    nodes = with_position(vectors.groupBy(*digest).agg(*facts), ["vec_id"]).withColumnRenamed("position", "node")
-    members = look_up(vectors.drop("embedding"), nodes.select(*digest, "node", "n_copies"), list(digest), "n_copies")
+    vectors = with_digest(vectors)
+    nodes = with_position(merge_copies(vectors), ["vec_id"]).withColumnRenamed("position", "node")
+    members = look_up(vectors.drop("embedding"), nodes.select(*DIGEST, "node", "n_copies"), DIGEST, "n_copies")
     return nodes.select("node", "embedding", "n_copies"), pin_columns(members.select("vec_id", "node"))
 
 
