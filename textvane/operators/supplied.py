@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Params
@@ -27,6 +28,7 @@ _USUAL_COLUMNS = {
     "rawPredictionCol": "rawPrediction",
     "predictionCol": "prediction",
 }
+_OUTPUTS = ("probabilityCol", "rawPredictionCol", "predictionCol")
 _ENTRIES_PER_PARTITION = 2_000_000
 
 
@@ -98,16 +100,30 @@ def class_score(model: Transformer, outputs: DataFrame) -> Column:
 
     It is the probability of class 1 if there is one. Otherwise it is the sigmoid of the margin or, failing that, of
     the prediction. Each may be a plain number, or a vector or array that ends with the entry of class 1.
+
+    A ``StringIndexer`` numbers labels by their frequency. Where a pipeline learned from such numbers, class 1 is the
+    label that sorts last, whichever number it got.
     """
-    while isinstance(model, PipelineModel) or hasattr(model, "bestModel"):
-        model = model.stages[-1] if isinstance(model, PipelineModel) else model.bestModel
-    for param in ("probabilityCol", "rawPredictionCol", "predictionCol"):
-        if (name := _column(model, param)) in outputs.columns:
+    stages = stages_of(model)
+    learner = next((stage for stage in reversed(stages) if any(map(stage.hasParam, _OUTPUTS))), model)
+    number = _number_of_class_1(stages, _column(learner, "labelCol"))
+    for param in _OUTPUTS:
+        if (name := _column(learner, param)) in outputs.columns:
             value, kind = F.col(name), outputs.schema[name].dataType
             if isinstance(kind, VectorUDT | ArrayType):
-                value = F.element_at(vector_to_array(value) if isinstance(kind, VectorUDT) else value, -1)
+                entries = vector_to_array(value) if isinstance(kind, VectorUDT) else value
+                value = F.element_at(entries, -1 if number is None else number + 1)
+            elif number == 0:
+                value = -value if param == "rawPredictionCol" else 1 - value
             return value.cast("double") if param == "probabilityCol" else sigmoid(value.cast("double"))
-    raise SettingsError(f"{type(model).__name__} gives no probability, margin or prediction")
+    raise SettingsError(f"{type(learner).__name__} gives no probability, margin or prediction")
+
+
+def stages_of(model: Transformer) -> list[Transformer]:
+    """The stages that a model runs, in order, however they are nested in pipelines and the outcomes of tuning."""
+    if isinstance(model, PipelineModel):
+        return [stage for part in model.stages for stage in stages_of(part)]
+    return stages_of(model.bestModel) if hasattr(model, "bestModel") else [model]
 
 
 def vector_size(size: int) -> dict:
@@ -115,6 +131,16 @@ def vector_size(size: int) -> dict:
     return {"ml_attr": {"num_attrs": size}}
 
 
+def _number_of_class_1(stages: list[Transformer], label_column: str) -> int | None:
+    for stage in stages:
+        if isinstance(stage, StringIndexerModel):
+            names = stage.getOutputCols() if stage.isSet("outputCols") else [stage.getOutputCol()]
+            if label_column in names:
+                labels = list(stage.labelsArray[names.index(label_column)])
+                return labels.index(max(labels))
+    return None
+
+
 def _is_writable(model: Transformer) -> bool:
     return all(map(_is_writable, model.stages)) if isinstance(model, PipelineModel) else isinstance(model, MLWritable)
 
