@@ -15,6 +15,7 @@ from textvane.operators.alignment import MEAN, METHODS
 from textvane.operators.word_vectors import VectorSettings
 from textvane.plans.blend import blend_files
 from textvane.plans.classify import classify, predict_saved, validate
+from textvane.plans.export import export_classifier
 from textvane.plans.neural import classify_neural
 from textvane.plans.settings import MODES, JobSettings, NeuralSettings
 from textvane.plans.stacking import predict_stack, stack_files
@@ -66,6 +67,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_settings(neural, NeuralSettings)
 
     scoring = command("predict", predict_saved, ["model", "test", "output"])
+    scoring.add_argument("--text-column", metavar="NAME", help="the column that an MLlib pipeline reads")
+    command("export", export_classifier, ["model", "output"])
     blending = command("blend", blend_files, ["output"], ["quarantine"])
     blending.add_argument("--inputs", nargs="+", required=True, metavar="PATH")
     blending.add_argument("--weights", nargs="*", type=float)

@@ -1,10 +1,23 @@
-"""The library's cleaning, features, learner and metric as ``pyspark.ml`` stages.
+"""The library's cleaning, features, learner, metric and whole classifiers as ``pyspark.ml`` stages.
 
 They work in a ``Pipeline`` beside MLlib's own stages, under ``CrossValidator`` and ``TrainValidationSplit``, and
 ``PipelineModel.load`` opens them in any session that can import this package.
 """
 
+from textvane.ml.classifier import ReviewClassifier, ReviewClassifierModel
 from textvane.ml.features import ReviewCleaner, TermWeighter, TermWeighterModel
 from textvane.ml.learning import ExactAuc, PenalisedLogistic, SharingPipeline
+from textvane.ml.vectors import MeanWordVectors, MeanWordVectorsModel
 
-__all__ = ["ExactAuc", "PenalisedLogistic", "ReviewCleaner", "SharingPipeline", "TermWeighter", "TermWeighterModel"]
+__all__ = [
+    "ExactAuc",
+    "MeanWordVectors",
+    "MeanWordVectorsModel",
+    "PenalisedLogistic",
+    "ReviewClassifier",
+    "ReviewClassifierModel",
+    "ReviewCleaner",
+    "SharingPipeline",
+    "TermWeighter",
+    "TermWeighterModel",
+]

@@ -14,7 +14,7 @@ from textvane.operators.linear import LinearModel
 from textvane.operators.pooling import WordVectors
 from textvane.operators.supplied import SuppliedModel
 from textvane.operators.term_features import TermSpace
-from textvane.operators.term_tables import TableModel
+from textvane.operators.term_tables import TableModel, TermTable
 
 BaseModel = LinearModel | TableModel | SuppliedModel
 
@@ -74,6 +74,12 @@ class Classifier:
     bases: Mapping[str, BaseModel]
     combiner: Combiner
 
+    @property
+    def needs_join(self) -> bool:
+        """Whether terms or word vectors meet the texts in a join, for which reviews need a unique ``line_no``."""
+        joins_vectors = self.inputs.vectors is not None and not self.inputs.vectors.is_shared
+        return joins_vectors or any(isinstance(base.features, TermTable) for base in self.bases.values())
+
     def score(self, reviews: DataFrame) -> DataFrame:
         """Replace ``review`` by one score per base model, under its name, and the combined score ``p``."""
         return self.inputs.scores(cleaned(reviews), self.bases).withColumn("p", self.combiner.score())

@@ -47,6 +47,11 @@ class WordVectors:
         common = table.select("word", F.col("embedding").cast("array<float>")).toArrow()
         self._common = share((common["word"].combine_chunks(), to_matrix(common["embedding"], self.dims)))
 
+    @property
+    def is_shared(self) -> bool:
+        """Whether the tasks have all vectors, so that texts need no key and no join."""
+        return self._common_words is None
+
     def pooled(self, texts: DataFrame, keys: Sequence[str] = ("line_no",)) -> DataFrame:
         """Add ``n_known``, the occurrences of known words in ``clean``, and their mean ``features`` (or zeros)."""
         common = self._common
@@ -56,7 +61,7 @@ class WordVectors:
             return _mean_vectors(clean, *common.value)
 
         pooled = texts.withColumn("_mean", mean_vector("clean")).select(*texts.columns, "_mean.*")
-        if self._common_words is None:
+        if self.is_shared:
             return pooled
 
         rare = (

@@ -15,6 +15,7 @@ from textvane.operators.auc import roc_auc
 from textvane.operators.classifier import Classifier
 from textvane.operators.corpus import TEST, Corpus, bad_labels, cleaned, conform_reviews, examples_of
 from textvane.operators.ensembles import ALPHAS, Combiner, fit_meta_model, mean_score, search_alpha
+from textvane.operators.foreign import ForeignModel
 from textvane.operators.linear import Learner
 from textvane.operators.pooling import WordVectors
 from textvane.operators.splits import stratified_folds, stratified_holdout
@@ -23,7 +24,7 @@ from textvane.plans.results import JobResult, Report
 from textvane.plans.settings import STACK, JobSettings, Preset
 from textvane.plans.training import Training, prepare_examples, train_bases
 from textvane.sources.lines import existing_path
-from textvane.sources.model_store import load_classifier, save_classifier
+from textvane.sources.model_store import load_scorer, save_classifier
 from textvane.sources.predictions import check_output, write_predictions
 from textvane.sources.reviews import Source, load_corpus, load_delivery, read_reviews
 from textvane.sources.tables import require_columns
@@ -146,11 +147,24 @@ def classify_corpus(corpus: Corpus, settings: JobSettings, artifacts: str, outpu
     return JobResult(classifier, report, model_path, predictions, written, training.scores)
 
 
-def predict_saved(spark: SparkSession, model: str, test: Source, output: str, single_file: bool = True) -> JobResult:
-    """Write the predictions of a saved classifier, without any training."""
-    classifier = load_classifier(spark, model)
-    predictions, written = _predict(classifier, read_reviews(spark, test, TEST), output, single_file)
-    return JobResult(classifier, Report(), model, predictions, written)
+def fit_classifier(corpus: Corpus, settings: JobSettings, artifacts: str) -> Classifier:
+    """Only the training of the job. Rejected rows and learned word vectors go below ``artifacts``."""
+    training, combiner = _train(corpus, settings, artifacts, Report())
+    return Classifier(training.inputs, training.models, combiner)
+
+
+def predict_saved(
+    spark: SparkSession, model: str, test: Source, output: str, single_file: bool = True, text_column: str | None = None
+) -> JobResult:
+    """Write the predictions of a saved classifier, or of any saved MLlib pipeline, without training.
+
+    A pipeline gets the raw text, in ``text_column`` if its first stage does not say where. It is scored by its
+    probability, else its margin, else its prediction.
+    """
+    check_output(spark, output, single_file)
+    scorer = load_scorer(spark, model, text_column)
+    predictions, written = _predict(scorer, read_reviews(spark, test, TEST), output, single_file)
+    return JobResult(scorer, Report(), model, predictions, written)
 
 
 def label_rest(rows: DataFrame, id_column: str, text_column: str, label_column: str, preset: Preset) -> DataFrame:
@@ -290,7 +304,7 @@ def _save(spark: SparkSession, classifier: Classifier, path: str) -> str | None:
 
 
 def _predict(
-    classifier: Classifier, test: DataFrame | None, output: str, single_file: bool
+    classifier: Classifier | ForeignModel, test: DataFrame | None, output: str, single_file: bool
 ) -> tuple[DataFrame | None, str | None]:
     if test is None:
         return None, None

@@ -4,19 +4,23 @@ Most return the test predictions, with the job's main figures repeated on every
 """
 
 import math
+from functools import partial, reduce
 
-from pyspark.ml.classification import LinearSVC, NaiveBayes, RandomForestClassifier
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes, RandomForestClassifier
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textvane.execution import scratch_folder
+from textvane.execution import cached, concurrently, scratch_folder
 from textvane.functions.ngrams import WORDS_1_2
-from textvane.operators.corpus import LABELED, TEST, UNLABELED, cleaned
+from textvane.operators.corpus import LABELED, TEST, UNLABELED, cleaned, examples_of
 from textvane.operators.supplied import TrainingSet
 from textvane.operators.vocabulary import TermBlock
 from textvane.operators.weight_tables import BIAS
-from textvane.plans.classify import COMBINED, classify, stack_learners, validate
+from textvane.plans.classify import COMBINED, classify, predict_saved, stack_learners, validate
+from textvane.plans.export import export_classifier
 from textvane.plans.neural import classify_neural
 from textvane.plans.recipe import blend_linear_and_neural
 from textvane.plans.results import JobResult
@@ -150,6 +154,42 @@ def tune_and_export_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _examples_and_test(result.validation, result).withColumns(choice)
 
 
+def predict_exported_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a mix of word TF-IDF and saved word vectors, export it as a ``PipelineModel``, and predict with that."""
+    folder, vectors = scratch_folder(spark, "job"), table_path(data_dir, "word_vectors")
+    mix = {"mode": "pair", "pair_models": ("tfidf_word", WORD_VECTORS), "saved_vectors": vectors, "holdout_ratio": 0}
+    trained = classify(spark, reviews_path(data_dir, LABELED), artifacts=folder, **mix)
+    exported = export_classifier(spark, trained.model_path, f"{folder}/exported")
+    return predict_saved(spark, exported.model_path, reviews_path(data_dir, TEST), f"{folder}/mix.csv").predictions
+
+
+def predict_foreign_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict with three saved pipelines of MLlib's own stages, which end in a probability, a margin or a prediction.
+
+    They learn from hashed words of the raw examples, with labels that a ``StringIndexer`` has renumbered.
+    """
+    folder, examples = scratch_folder(spark, "job"), examples_of(reviews(spark, data_dir))
+    stages = [
+        StringIndexer(inputCol="sentiment", outputCol="label"),
+        RegexTokenizer(inputCol="review", outputCol="words", pattern=r"\W+"),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=2**15),
+        IDF(inputCol="counts", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    features = Pipeline(stages=stages).fit(examples)
+
+    def predict(name: str, learner: type, rows: DataFrame) -> DataFrame:
+        fitted = learner(regParam=1e-3, maxIter=30, standardization=False).fit(rows)
+        PipelineModel([features, fitted]).save(f"{folder}/{name}")
+        result = predict_saved(spark, f"{folder}/{name}", reviews_path(data_dir, TEST), f"{folder}/{name}.csv")
+        return result.predictions.select(F.lit(name).alias("model_name"), "line_no", "id", "sentiment")
+
+    learners = {"logistic": LogisticRegression, "hinge": LinearSVC, "ridge": LinearRegression}
+    with cached(features.transform(examples).select("features", "label")) as rows:
+        results = concurrently(spark, (partial(predict, name, learner, rows) for name, learner in learners.items()))
+    return reduce(DataFrame.union, results)
+
+
 def submit_full_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logistic model on every eligible term of up to three words, with each test review's features.
 

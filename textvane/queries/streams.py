@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textvane.execution import scratch_folder
 from textvane.operators.corpus import LABELED, TEST, UNLABELED
+from textvane.plans.classify import classify
 from textvane.plans.results import Report
 from textvane.queries.inputs import reviews, reviews_path, saved_linear_models, stored_reviews
 from textvane.sources.tables import table_path
-from textvane.streaming.reviews import WordCountTable, score_arriving_reviews, track_class_ratios
+from textvane.streaming.reviews import (
+    WordCountTable,
+    score_arriving_reviews,
+    score_with_newest_model,
+    track_class_ratios,
+)
 from textvane.streaming.scores import (
     blend_arriving_scores,
     blended_lines,
@@ -23,6 +29,14 @@ def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_arriving_reviews(spark, reviews_path(data_dir, TEST), scratch_folder(spark, "stream"), models).result()
 
 
+def stream_newest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the word TF-IDF model, and score arriving test reviews with the newest save at that path."""
+    folder, labeled = scratch_folder(spark, "job"), reviews_path(data_dir, LABELED)
+    model = classify(spark, labeled, artifacts=folder, mode="tfidf_word", holdout_ratio=0).model_path
+    job = score_with_newest_model(spark, reviews_path(data_dir, TEST), f"{folder}/stream", model)
+    return job.result().drop("model_version")
+
+
 def stream_nb_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the class ratios of word terms current as the labeled reviews arrive."""
     job = track_class_ratios(spark, reviews_path(data_dir, LABELED), scratch_folder(spark, "stream"))

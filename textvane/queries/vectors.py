@@ -2,17 +2,20 @@
 
 from functools import reduce
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvane.execution import pin, scratch_folder
 from textvane.functions.scores import is_label
+from textvane.ml import MeanWordVectors
 from textvane.operators.corpus import TEST, cleaned
 from textvane.operators.dense_features import fit_scalings
 from textvane.operators.pooling import WordVectors
 from textvane.operators.word_vectors import VectorSettings
 from textvane.queries.inputs import all_text, labeled_and_test
-from textvane.sources.tables import read_table
+from textvane.sources.tables import read_table, table_path
 from textvane.sources.vector_store import fetch_word_vectors
 
 
@@ -47,6 +50,16 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled.select("corpus", "line_no", scaling.apply(F.col("features")).alias("features"))
 
 
+def reloaded_vector_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same standardised vectors from raw reviews, by an MLlib pipeline that was saved and loaded again."""
+    is_test, path = F.col("corpus") == TEST, scratch_folder(spark, "pipeline")
+    reviews = labeled_and_test(spark, data_dir).where(is_test | is_label(F.col("sentiment")))
+    stage = MeanWordVectors(savedVectors=table_path(data_dir, "word_vectors"))
+    Pipeline(stages=[stage]).fit(reviews.where(~is_test)).save(path)
+    rows = PipelineModel.load(path).transform(reviews)
+    return rows.select("corpus", "line_no", vector_to_array("features").alias("features"))
+
+
 def _pooled(spark: SparkSession, data_dir: str, reviews: DataFrame) -> DataFrame:
     vectors = WordVectors(read_table(spark, data_dir, "word_vectors"))
     return vectors.pooled(cleaned(reviews), ["corpus", "line_no"]).select("corpus", "line_no", "n_known", "features")

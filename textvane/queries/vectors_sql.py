@@ -23,3 +23,5 @@ scales AS (
 SELECT corpus, line_no, list((value - mean) / deviation ORDER BY dim) AS features
 FROM cells JOIN scales USING (dim) GROUP BY corpus, line_no
 """
+
+RELOADED_VECTOR_FEATURES = STANDARDIZE_FEATURES

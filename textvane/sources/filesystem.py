@@ -103,7 +103,7 @@ class Location:
             stream.close()
 
     def move_over(self, target: "Location") -> None:
-        """Give this file another name on its file system, where it takes the place of any earlier file.
+        """Give this file or folder another name on its file system. A file takes the place of any earlier one.
 
         That is one atomic step on local disks and HDFS. No checksum file follows it.
         """

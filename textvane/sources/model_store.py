@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pathlib import Path
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from textvane.execution import collect_bounded, concurrently, small_table
 from textvane.functions.ngrams import Ngrams
 from textvane.operators.classifier import BaseModel, Classifier, ModelInputs
 from textvane.operators.ensembles import Combiner
+from textvane.operators.foreign import ForeignModel
 from textvane.operators.linear import LinearModel
 from textvane.operators.pooling import WordVectors
 from textvane.operators.sequence_models import AttentionModel, OnnxModel, SequenceModel
@@ -80,6 +82,17 @@ def load_classifier(spark: SparkSession, path: str) -> Classifier:
     return Classifier(inputs, {name: bases[name] for name in combiner.weights}, combiner)
 
 
+def load_scorer(spark: SparkSession, path: str, text_column: str | None = None) -> Classifier | ForeignModel:
+    """Whatever was last saved at ``path``: a classifier of this library, or any model in MLlib's format.
+
+    MLlib imports the classes that a saved model names, so open only models that you trust.
+    """
+    folder = Location(spark, current_path(spark, path))
+    if folder.is_folder() and (folder / "metadata").exists():
+        return ForeignModel(DefaultParamsReader.loadParamsInstance(folder.path, spark), text_column)
+    return load_classifier(spark, path)
+
+
 def saved_weights(spark: SparkSession, path: str) -> DataFrame:
     """The weight table of the model that was last saved at ``path``, with its linear bases of every size."""
     folder = _saved_folder(spark, path)

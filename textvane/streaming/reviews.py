@@ -1,5 +1,7 @@
 """Jobs on arriving reviews: scoring them, and keeping term and word counts current."""
 
+from functools import lru_cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from textvane.operators.terms import word_counts
 from textvane.operators.vocabulary import class_ratio
 from textvane.operators.weight_tables import StoredTermModels
 from textvane.sources.growing_tables import UpsertTable
+from textvane.sources.model_store import load_scorer
+from textvane.sources.versions import current_path
 from textvane.streaming.jobs import Pace, StreamJob
 
 REVIEW_SCHEMA = "line_no long, id string, review string"
@@ -33,6 +37,28 @@ def score_arriving_reviews(
     return job.write(job.read(source, REVIEW_SCHEMA), score)
 
 
+def score_with_newest_model(
+    spark: SparkSession, source: str, folder: str, model: str, text_column: str | None = None, pace: Pace = Pace()
+) -> StreamJob:
+    """Append each review's ``sentiment`` from whatever was last saved at ``model``, and that save's ``model_version``.
+
+    It may be a classifier of any mode or an MLlib pipeline. A retrained one takes over from the first micro-batch
+    after its save has finished, without a restart. Rows that are already written keep their scores.
+    """
+    load = lru_cache(maxsize=1)(partial(load_scorer, spark, text_column=text_column))
+    # A model that cannot be opened stops the job before it has a checkpoint.
+    load(current_path(spark, model))
+
+    def score(reviews: DataFrame) -> DataFrame:
+        version = current_path(spark, model)
+        scores = load(version).score(conform_reviews(_over_all_cores(reviews)).drop("sentiment"))
+        name = version.rstrip("/").rpartition("/")[2]
+        return scores.withColumns({"sentiment": F.col("p"), "model_version": F.lit(name)})
+
+    job = StreamJob(spark, folder, pace, "line_no long, id string, sentiment double, model_version string")
+    return job.write(job.read(source, REVIEW_SCHEMA), score)
+
+
 def track_class_ratios(
     spark: SparkSession, source: str, folder: str, rule: Ngrams = WORDS_1_2, min_df: int = 2, pace: Pace = Pace()
 ) -> StreamJob:
