@@ -4,12 +4,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_tables, column_by, rows_of
 from tests.exact_models import PRESETS, assert_near_exact, exact_models
-from textvane.functions.ngrams import CHARS_3_4, WORDS_1_3
+from textvane.functions.ngrams import CHARS_3_4, WORDS_1_2, WORDS_1_3
+from textvane.operators import term_tables
 from textvane.operators.corpus import cleaned
 from textvane.operators.linear import Learner
 from textvane.operators.lookups import look_up
@@ -17,7 +20,7 @@ from textvane.operators.term_features import TermFeatures
 from textvane.operators.term_tables import TableModel, fit_terms
 from textvane.operators.vocabulary import TermBlock, Vocabularies
 from textvane.plans.classify import classify, predict_saved
-from textvane.plans.settings import JobSettings
+from textvane.plans.settings import JobSettings, Preset
 from textvane.plans.training import train_bases
 from textvane.queries import jobs
 from textvane.queries.inputs import clean_examples, reviews, reviews_path
@@ -89,6 +92,20 @@ def test_a_job_on_tables_validates_saves_and_scores_like_the_shared_one(spark, t
     assert_same_tables(*(saved_weights(spark, job.model_path).drop("weight").toArrow() for job in (joined, shared)))
 
 
+def test_all_folds_and_models_share_one_join_and_keep_their_own_features(spark, awkward_dir, monkeypatch):
+    passes, count = [], term_tables._long_counts
+    monkeypatch.setattr(term_tables, "_long_counts", lambda *inputs: passes.append(inputs) or count(*inputs))
+    ratios = TermBlock(WORDS_1_2, "nb", 300), TermBlock(CHARS_3_4, "nb", 300)
+    presets = {
+        "words": Preset(NaiveBayes(), (TermBlock(WORDS_1_3, "tfidf", None),)),
+        "ratios": Preset(LinearRegression(regParam=1.0, solver="normal"), ratios),
+    }
+    examples, folds = clean_examples(spark, awkward_dir), {fold: F.col("line_no") % 2 == fold - 1 for fold in (1, 2)}
+    joined = train_bases(examples, presets, folds, refit=False, max_shared_terms=0).scores
+    assert len(passes) == 1
+    assert_same_tables(joined.toArrow(), train_bases(examples, presets, folds, refit=False).scores.toArrow())
+
+
 def test_weights_that_stay_a_table_reach_the_exact_minimisers(spark, tiny_dir, fetched, monkeypatch, configure):
     configure("spark.sql.shuffle.partitions", "2")
     monkeypatch.delattr(Learner, "solve")

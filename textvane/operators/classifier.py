@@ -1,6 +1,6 @@
 """A trained classifier: base models over shared inputs, and the rule that combines their scores."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,28 +14,24 @@ from textvane.operators.linear import LinearModel
 from textvane.operators.pooling import WordVectors
 from textvane.operators.supplied import SuppliedModel
 from textvane.operators.term_features import TermSpace
-from textvane.operators.term_tables import TableModel, TermTable
+from textvane.operators.term_tables import TERM_LISTS, TableModel, TermTable, with_term_lists
 
 BaseModel = LinearModel | TableModel | SuppliedModel
 
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """What a set of base models reads from a text: its term counts, its mean word vector, or both.
-
-    ``keeps_text`` is for vocabularies that are tables, which have no shared space to count in.
-    """
+    """What a set of base models reads from a text: its term counts, its mean word vector, or both."""
 
     space: TermSpace | None = None
     vectors: WordVectors | None = None
-    keeps_text: bool = False
 
-    def prepare(self, texts: DataFrame) -> DataFrame:
-        """Replace ``clean`` by those inputs."""
+    def prepare(self, texts: DataFrame, tables: Sequence[TermTable] = ()) -> DataFrame:
+        """Replace ``clean`` by those inputs. For vocabularies that are ``tables``, it stays beside their features."""
         texts = self._pooled(texts)
         if self.space:
             texts = self.space.counted(texts)
-        return texts if self.keeps_text else texts.drop("clean")
+        return with_term_lists(texts, tables) if tables else texts.drop("clean")
 
     def margins(self, texts: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
         """Replace ``clean``, or the prepared inputs, by each model's margin, which is positive toward class 1."""
@@ -47,7 +43,8 @@ class ModelInputs:
             name: (F.col(name)["dot"] if name in on_terms else model.features.dot(model.weights)) + model.intercept
             for name, model in models.items()
         }
-        carried = [name for name in texts.columns if name not in ("clean", "term_counts", "features", *models)]
+        used = "clean", "term_counts", "features", *models
+        carried = [name for name in texts.columns if name not in used and not name.startswith(TERM_LISTS)]
         return texts.withColumns(margins).select(*carried, *models)
 
     def scores(self, texts: DataFrame, models: Mapping[str, BaseModel]) -> DataFrame:

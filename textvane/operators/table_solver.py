@@ -62,7 +62,7 @@ def fit_table_model(
 
     spark = examples.sparkSession
     with Scratch(spark, "solver") as scratch:
-        rows = features.with_features(examples.select("line_no", "sentiment", "clean")).selectExpr(
+        rows = features.with_features(examples).selectExpr(
             "line_no",
             "2 * sentiment - 1 AS sign",
             f"array_append(indices, {_INTERCEPT}L) AS index",

@@ -6,9 +6,10 @@ keys there, so a bounded number of them is sent to the tasks instead. Numbers an
 """
 
 import math
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from textvane.operators.vocabulary import TFIDF, TermBlock, Vocabularies
 
 # MLlib numbers the entries of a vector with 32 bits.
 MAX_VECTOR_SIZE = 2**31 - 1
+# How the names of the columns start in which texts carry their features.
+TERM_LISTS = "_term_lists_"
 
 
 class TermTable:
@@ -41,6 +44,7 @@ class TermTable:
 
     def __init__(self, rules: Sequence[Ngrams], weighting: str, terms: DataFrame) -> None:
         self.rules, self.weighting, self.terms = tuple(rules), weighting, terms
+        self.lists_column = TERM_LISTS + uuid.uuid4().hex
 
     @property
     def size(self) -> int:
@@ -53,11 +57,10 @@ class TermTable:
 
     def with_features(self, texts: DataFrame) -> DataFrame:
         """Add the ascending ``indices`` of each text's known terms and their ``vals``; without any, both are empty."""
-        entries = F.sort_array(F.collect_list(F.struct("index", "raw", (F.col("block") == WORD).alias("is_word"))))
-        sums = {f"{block}_length": self._length(block) for block in BLOCKS} | {"entries": entries}
-        values = "transform(entries, entry -> entry.raw / IF(entry.is_word, word_length, char_length)) AS vals"
-        lists = self._per_text(texts, sums, "entries.index AS indices", values)
-        return lists.withColumns({name: F.coalesce(name, F.array()) for name in ("indices", "vals")})
+        if self.lists_column not in texts.columns:
+            return self.with_features(with_term_lists(texts, [self])).drop(self.lists_column)
+        lists = F.col(self.lists_column)
+        return texts.withColumns({name: F.coalesce(lists[name], F.array()) for name in ("indices", "vals")})
 
     def with_vectors(self, texts: DataFrame, name: str) -> DataFrame:
         """Add each text's features as a sparse MLlib vector."""
@@ -75,12 +78,13 @@ class TermTable:
 
     def with_dot(self, texts: DataFrame, name: str) -> DataFrame:
         """Add the product of each text's features with the table's ``weight`` column."""
+        raw = self._raw("factor")
         dots = {
-            block: F.sum(F.when(F.col("block") == block, F.col("raw") * F.col("weight"))) / self._length(block)
+            block: F.sum(F.when(F.col("block") == block, raw * F.col("weight"))) / self._length(block, raw)
             for block in BLOCKS
         }
         total = " + ".join(f"coalesce({block}, 0D)" for block in BLOCKS)
-        summed = self._per_text(texts, dots, f"{total} AS _dot")
+        summed = _per_text(texts, self.rules, self.terms, dots, f"{total} AS _dot")
         return summed.withColumn(name, F.coalesce("_dot", F.lit(0.0))).drop("_dot")
 
     def n_entries(self, n_examples: int) -> int:
@@ -102,19 +106,53 @@ class TermTable:
         sums = "count(*) AS n_terms", "coalesce(sum(df), 0) AS n_entries", "sum(df * factor * factor) AS squares"
         return self.terms.selectExpr(*sums).first()
 
-    def _length(self, block: str) -> Column:
+    def _raw(self, factor: str) -> Column:
+        """A term's value in a text before any scaling, from the named column of factors."""
+        return F.expr(f"(1 + ln(tf)) * {factor}" if self.weighting == TFIDF else factor)
+
+    def _length(self, block: str, raw: Column) -> Column:
         """What a text's raw values in one block are divided by."""
-        squares = F.sum(F.when(F.col("block") == block, F.col("raw") * F.col("raw")))
-        return F.sqrt(squares) if self.weighting == TFIDF else F.lit(1.0)
-
-    def _per_text(self, texts: DataFrame, sums: dict[str, Column], *results: str) -> DataFrame:
-        """Add expressions over aggregates of each text's known terms, which are null for a text without any."""
-        raw = F.expr("(1 + ln(tf)) * factor" if self.weighting == TFIDF else "factor")
-        with Scratch(texts.sparkSession, "terms") as scratch:
-            counts = scratch.pin(_long_counts(texts, self.rules))
-            known = look_up(counts, self.terms, ["block", "term"], "df", self._totals.n_entries).withColumn("raw", raw)
-            summed = known.groupBy("line_no").agg(*(total.alias(name) for name, total in sums.items()))
-            return texts.join(pin_columns(summed.selectExpr("line_no", *results)), "line_no", "left")
+        return F.sqrt(F.sum(F.when(F.col("block") == block, raw * raw))) if self.weighting == TFIDF else F.lit(1.0)
+
+
+def with_term_lists(texts: DataFrame, tables: Sequence[TermTable]) -> DataFrame:
+    """Add the ``lists_column`` of each table, from which it then takes these texts' features.
+
+    The vocabularies of all folds and models of a job so share one pass over the text and one join.
+    """
+    sums, lists = {}, []
+    for n, table in enumerate(tables):
+        raw, is_word = table._raw(f"factor_{n}"), F.col("block") == WORD
+        entry = F.struct(F.col(f"index_{n}").alias("index"), raw.alias("raw"), is_word.alias("is_word"))
+        sums[f"entries_{n}"] = F.sort_array(F.collect_list(F.when(raw.isNotNull(), entry)))
+        sums |= {f"{block}_length_{n}": table._length(block, raw) for block in BLOCKS}
+        values = f"transform(entries_{n}, entry -> entry.raw / IF(entry.is_word, word_length_{n}, char_length_{n}))"
+        lists.append(f"struct(entries_{n}.index AS indices, {values} AS vals) AS {table.lists_column}")
+    with Scratch(texts.sparkSession, "vocabularies") as scratch:
+        rules = widest(rule for table in tables for rule in table.rules)
+        return _per_text(texts, rules, _side_by_side(tables, scratch), sums, *lists)
+
+
+def _side_by_side(tables: Sequence[TermTable], scratch: Scratch) -> DataFrame:
+    """One row per term, with its greatest ``df`` and its ``index_n`` and ``factor_n`` in the n-th table, or nulls."""
+    numbered = [
+        table.terms.selectExpr("block", "term", "df", f"index AS index_{n}", f"factor AS factor_{n}")
+        for n, table in enumerate(tables)
+    ]
+    if len(numbered) == 1:
+        return numbered[0]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    return scratch.pin(rows.groupBy("block", "term").agg(*(F.max(name).alias(name) for name in rows.columns[2:])))
+
+
+def _per_text(
+    texts: DataFrame, rules: Sequence[Ngrams], terms: DataFrame, sums: dict[str, Column], *results: str
+) -> DataFrame:
+    """Add expressions over aggregates of each text's known terms, which are null for a text without any."""
+    with Scratch(texts.sparkSession, "terms") as scratch:
+        known = look_up(scratch.pin(_long_counts(texts, rules)), terms, ["block", "term"], "df")
+        summed = known.groupBy("line_no").agg(*(total.alias(name) for name, total in sums.items()))
+        return texts.join(pin_columns(summed.selectExpr("line_no", *results)), "line_no", "left")
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 One pass counts the terms for the vocabularies of all splits, and one turns each text into term counts.
 All fits then run side by side on those counts. Nothing that a split holds out shapes its features or model.
-Vocabularies that are too large to send to the tasks give the same models, at the price of a join for every fit.
+Vocabularies that are too large to send to the tasks give the same models, from one join for all fits.
 """
 
 import math
@@ -82,13 +82,13 @@ def train_bases(
     if pools_words and vectors is None:
         raise SettingsError("a word-vector model needs word vectors")
     terms = fit_terms(Vocabularies(examples, blocks, training_sets), max_shared_terms) if blocks else None
-    space = terms.space if terms else None
-    inputs = ModelInputs(space, vectors if pools_words else None, keeps_text=bool(terms) and space is None)
+    inputs = ModelInputs(terms.space if terms else None, vectors if pools_words else None)
     spark, tasks = examples.sparkSession, list(product(range(len(training_sets)), presets.values()))
     choices = list({(preset.blocks, set_no): None for set_no, preset in tasks if preset.blocks})
     sparse = dict(zip(choices, concurrently(spark, (partial(terms.features, *choice) for choice in choices))))
+    tables = [features for features in sparse.values() if isinstance(features, TermTable)]
 
-    with cached(inputs.prepare(examples)) as prepared:
+    with cached(inputs.prepare(examples, tables)) as prepared:
         scalings = fit_scalings(prepared, training_sets) if pools_words else None
         turns_axes = any(isinstance(preset.learner, Learner) and not preset.blocks for preset in presets.values())
         turned = fit_dense_features(prepared, scalings) if turns_axes else None
