@@ -10,12 +10,16 @@ import lzma
 import os
 import shutil
 import subprocess
+import tarfile
 import zipfile
 from pathlib import Path
 from urllib.parse import urlparse
 
+import duckdb
 import pandas as pd
+import pyarrow.csv
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
@@ -25,9 +29,10 @@ from textvane.execution import small_table
 from textvane.plans.blend import blend_files
 from textvane.plans.classify import classify
 from textvane.queries import blends
-from textvane.sources.compression import as_stream, codec_of
+from textvane.sources import text_scans
+from textvane.sources.compression import Member, as_stream, codec_of
 from textvane.sources.filesystem import Location
-from textvane.sources.lines import read_lines
+from textvane.sources.lines import raw_lines, read_lines
 from textvane.sources.predictions import read_written_predictions, write_prediction_files, write_predictions
 from textvane.sources.single_files import write_single_files
 
@@ -60,8 +65,29 @@ def zipped(*texts, method=zipfile.ZIP_DEFLATED, **options):
     return stored.getvalue()
 
 
+def untarred(data):
+    with tarfile.open(fileobj=io.BytesIO(data)) as archive:
+        (entry,) = archive.getmembers()
+        return archive.extractfile(entry).read()
+
+
+def tarred(*texts, packing=""):
+    with tarfile.open(fileobj=(stored := io.BytesIO()), mode=f"w:{packing}") as archive:
+        folder = tarfile.TarInfo("runs")
+        folder.type = tarfile.DIRTYPE
+        archive.addfile(folder)
+        for number, text in enumerate(texts):
+            entry = tarfile.TarInfo(f"runs/{number}.csv")
+            entry.size = len(text)
+            archive.addfile(entry, io.BytesIO(text))
+    return stored.getvalue()
+
+
+SEAMED, TARS = (".gz", ".xz", ".zst"), (".tar", ".tar.gz", ".tar.bz2", ".tar.xz")
 UNPACK = {"": bytes, ".gz": gzip.decompress, ".bz2": bz2.decompress, ".xz": lzma.decompress, ".zip": unzipped}
+UNPACK |= {".zst": lambda data: zstandard.open(io.BytesIO(data)).read()} | dict.fromkeys(TARS, untarred)
 TOOLS = {"": ["cat"], ".gz": ["gzip", "-dc"], ".bz2": ["bzip2", "-dc"], ".xz": ["xz", "-dc"], ".zip": ["unzip", "-p"]}
+TOOLS |= {".zst": ["zstd", "-dc"]} | dict.fromkeys(TARS, ["tar", "-xOf"])
 
 
 def numbered(spark, n):
@@ -106,6 +132,56 @@ def test_every_format_is_read_back_in_many_splits(spark, in_every_format, config
     assert rows_of(read_lines(spark, str(in_every_format)).select("file_name", "file_line", "line")) == sorted(expected)
 
 
+@pytest.mark.parametrize("suffix", UNPACK)
+def test_table_readers_see_every_line_and_no_seam(spark, in_every_format, suffix):
+    file, numbers = str(in_every_format / f"full{suffix}"), list(range(5000))
+    assert list(pd.read_csv(file)["né"]) == numbers
+    if suffix in (".gz", ".zst"):
+        assert [number for (number,) in duckdb.read_csv(file).fetchall()] == numbers
+        assert pyarrow.csv.read_csv(file)["né"].to_pylist() == numbers
+    if suffix in (".gz", ".bz2"):
+        assert [int(number) for (number,) in spark.read.csv(file, header=True).collect()] == numbers
+
+
+@pytest.fixture
+def split_small_files(monkeypatch, configure):
+    """Splits so short that their borders fall on every kind of place in and around a seam."""
+    monkeypatch.setattr(text_scans, "MIN_SPLIT_BYTES", 1)
+    configure("spark.sql.files.maxPartitionBytes", "211")
+
+
+@pytest.mark.parametrize("suffix", SEAMED)
+def test_many_tasks_unpack_a_file_with_seams(spark, tmp_path, split_small_files, suffix):
+    texts = [f"\ufeffr{n}," + "é" * (n % 23) + "\r" * (n % 2) if n % 9 else "" for n in range(600)]
+    texts[300] = os.urandom(2000).hex()
+    name = f"12:30{suffix}"
+    lines = small_table(spark, enumerate(texts), "line_no long, line string").withColumn("file_name", F.lit(name))
+    write_single_files(lines, str(tmp_path), {name: name}, "head", member_bytes=60)
+    expected = [(name, *line) for line in enumerate(["head", *texts], 1)]
+    assert rows_of(raw_lines(spark, str(tmp_path)).select("file_name", "file_line", "line")) == expected
+
+    file = Location(spark, str(tmp_path / name))
+    assert text_scans.splits_at_seams(name, file.size(), file)
+    per_task = text_scans.scan_lines(spark, [], {}, {name: file}, True).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 30
+
+
+@pytest.mark.parametrize("suffix", SEAMED)
+def test_members_of_other_tools_may_end_inside_a_line(spark, tmp_path, split_small_files, suffix):
+    text, pack = "".join(f"{n}\n" for n in range(400)).encode(), codec_of(suffix).member
+    (tmp_path / f"a{suffix}").write_bytes(b"".join(pack(text[at : at + 101]).data for at in range(0, 1600, 101)))
+    lines = read_lines(spark, str(tmp_path)).select("file_line", "line")
+    assert rows_of(lines) == [(n + 1, str(n)) for n in range(400)]
+
+
+@pytest.mark.parametrize("suffix", SEAMED)
+def test_a_file_with_seams_that_is_cut_short_is_refused(spark, in_every_format, tmp_path, split_small_files, suffix):
+    first, second, _ = (in_every_format / f"full{suffix}").read_bytes().split(seam := codec_of(suffix).seam, 2)
+    (tmp_path / f"a{suffix}").write_bytes(first + seam + second[:-20])
+    with pytest.raises(InputError, match="cannot be unpacked"):
+        read_lines(spark, str(tmp_path))
+
+
 def test_a_jobs_compressed_output_blends_again_with_files_from_pandas(spark, tmp_path):
     header = "id\tsentiment\treview\n"
     reviews = "".join(f"r{n}\t{n % 2}\ta {('dull', 'great')[n % 2]} film\n" for n in range(10))
@@ -115,11 +191,11 @@ def test_a_jobs_compressed_output_blends_again_with_files_from_pandas(spark, tmp
     scores = pd.read_csv(output)
     assert list(scores.sentiment > 0.5) == [False, True] * 5
 
-    others = [f"{tmp_path}/other.csv{suffix}" for suffix in (".bz2", ".xz", ".zip", ".GZ")]
+    others = [f"{tmp_path}/other.csv{suffix}" for suffix in (".bz2", ".xz", ".zip", ".GZ", ".zst", ".tar", ".tar.gz")]
     for other in others:
         scores.assign(sentiment=1.0).to_csv(other, index=False)
     blend = pd.read_csv(blend_files(spark, [output, *others], f"{tmp_path}/12:30.csv.zip").output)
-    assert list(blend.id) == list(scores.id) and list(blend.sentiment) == pytest.approx((scores.sentiment + 4) / 5)
+    assert list(blend.id) == list(scores.id) and list(blend.sentiment) == pytest.approx((scores.sentiment + 7) / 8)
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
@@ -139,12 +215,30 @@ def test_an_archive_of_over_four_gigabytes_gets_wide_sizes():
         assert archive.open("big.csv").read(4) == bytes(4)
 
 
+def test_a_tar_entry_may_have_a_long_name_and_over_eight_gigabytes():
+    codec, name = codec_of(".tar"), "é" * 120
+    head = next(codec.join([Member(b"", 2**33, 0), Member(b"", 5, 0), codec.member(b"head\n")], f"{name}.tar"))
+    entry = tarfile.open(fileobj=io.BytesIO(head), mode="r|").next()
+    assert (entry.name, entry.size) == (name, 2**33 + 5)
+
+
+@pytest.mark.parametrize("packing", ["gz", "bz2", "xz"])
+def test_the_one_file_of_a_tarred_folder_is_unpacked_in_bounded_blocks(packing):
+    text = b"0_0,0.5\n" * 300_000
+    blocks = list(codec_of(f".tar.{packing}").unpack(as_stream([tarred(text, packing=packing)])))
+    assert b"".join(blocks) == text and max(map(len, blocks)) <= 2**20
+
+
 @pytest.mark.parametrize(
     ("name", "content", "message"),
     [
         ("two.zip", zipped(b"id,sentiment\n", b"id,sentiment\n"), "more than one file"),
         ("short.zip", zipped(os.urandom(500))[:300], "cut short"),
         ("plain.zip", b"id,sentiment\n", "not a zip archive"),
+        ("two.tar", tarred(b"id,sentiment\n", b"id,sentiment\n"), "more than one file"),
+        ("none.tar.gz", tarred(packing="gz"), "no file"),
+        ("wrong.tar.gz", tarred(b"id,sentiment\n", packing="gz")[:-8] + bytes(8), "CRC check failed"),
+        ("short.zst", zstandard.compress(os.urandom(500))[:300], "cannot be unpacked"),
         ("plain.xz", b"id,sentiment\nr1,0.5\n", "cannot be unpacked"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",

@@ -1,8 +1,12 @@
 """The formats of compressed text files, in a form that many tasks can write together.
 
 Text is packed in *members* that do not depend on each other, and one task only has to put them in a row. For gzip,
-bzip2 and xz, such a row is a valid file as it is. A zip entry is one deflate stream, so there each member is flushed
-to a byte boundary instead of being ended, and the members' checksums are combined.
+bzip2, xz and Zstandard, such a row is a valid file as it is, and a tar archive only adds a member at either end. A zip
+entry is one deflate stream, so there each member is flushed to a byte boundary instead of being ended, and the
+members' checksums are combined.
+
+Gzip, xz and Zstandard can normally be unpacked only from their start. Here each member holds whole lines and is
+followed by a *seam* of two empty members. Other tools unpack a seam to nothing, but a scan can cut the file there.
 """
 
 import bz2
@@ -10,11 +14,14 @@ import gzip
 import io
 import lzma
 import struct
+import tarfile
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
+
 from textvane.errors import InputError
 
 _BLOCK_BYTES = 2**20
@@ -34,6 +41,9 @@ class Codec:
     suffix, last_byte = "", b"\n"
     # Whether Spark's text reader unpacks the format by itself.
     built_in = True
+    # Whether a file starts with the size of its text. All members are then announced first, without their data.
+    states_size = False
+    seam = b""
 
     def member(self, text: bytes) -> Member:
         """Pack one stretch of a file."""
@@ -45,16 +55,30 @@ class Codec:
         yield self._pack(b"")
 
     def unpack(self, stored: BinaryIO) -> Iterator[bytes]:
-        """The text of a file in bounded blocks, for a format that is not built in."""
-        raise NotImplementedError
+        """The text of a file in bounded blocks."""
+        return iter(partial(self._open(stored).read, _BLOCK_BYTES), b"")
+
+    def _open(self, stored: BinaryIO) -> BinaryIO:
+        return stored
 
     def _pack(self, text: bytes) -> bytes:
         return text
 
 
-class _Gzip(Codec):
+class _Seamed(Codec):
+    def __init__(self) -> None:
+        self.seam = 2 * self._pack(b"")
+
+    def join(self, members: Iterable[Member], file_name: str) -> Iterator[bytes]:
+        return (member.data + self.seam for member in members)
+
+
+class _Gzip(_Seamed):
     suffix, last_byte = ".gz", b"\0"
 
+    def _open(self, stored: BinaryIO) -> BinaryIO:
+        return gzip.open(stored)
+
     def _pack(self, text: bytes) -> bytes:
         return gzip.compress(text, 6, mtime=0)
 
@@ -62,20 +86,73 @@ class _Gzip(Codec):
 class _Bzip2(Codec):
     suffix, last_byte = ".bz2", b"\0"
 
+    def _open(self, stored: BinaryIO) -> BinaryIO:
+        return bz2.open(stored)
+
     def _pack(self, text: bytes) -> bytes:
         return bz2.compress(text)
 
 
-class _Xz(Codec):
+class _Xz(_Seamed):
     suffix, last_byte, built_in = ".xz", b"Z", False
 
-    def unpack(self, stored: BinaryIO) -> Iterator[bytes]:
-        return iter(partial(lzma.open(stored).read, _BLOCK_BYTES), b"")
+    def _open(self, stored: BinaryIO) -> BinaryIO:
+        return lzma.open(stored)
 
     def _pack(self, text: bytes) -> bytes:
         return lzma.compress(text, preset=4)
 
 
+class _Zstandard(_Seamed):
+    suffix, last_byte, built_in = ".zst", b"\0", False
+
+    def _open(self, stored: BinaryIO) -> BinaryIO:
+        return pa.CompressedInputStream(pa.PythonFile(stored, "r"), "zstd")
+
+    def _pack(self, text: bytes) -> bytes:
+        return pa.Codec("zstd", 3).compress(text, asbytes=True)
+
+
+class _Tar(Codec):
+    """An archive of one file, which is packed as a whole in another format."""
+
+    built_in, states_size = False, True
+
+    def __init__(self, packing: Codec) -> None:
+        self.suffix, self.last_byte, self._packing = f".tar{packing.suffix}", packing.last_byte, packing
+
+    def join(self, members: Iterable[Member], file_name: str) -> Iterator[bytes]:
+        entry, head = tarfile.TarInfo(_entry_name(file_name, self.suffix)), b""
+        for member in members:
+            if not member.data:
+                entry.size += member.size
+                continue
+            if not head:
+                head = entry.tobuf(tarfile.PAX_FORMAT, "utf-8")
+                yield self._pack(head)
+            yield member.data
+        # Two blocks of zeros end the archive. What fills its last record after them is free to choose.
+        end = bytes(-entry.size % tarfile.BLOCKSIZE + 2 * tarfile.BLOCKSIZE)
+        filler = bytes(-(len(head) + entry.size + len(end) + 1) % tarfile.RECORDSIZE) + PLAIN.last_byte
+        yield self._pack(end + filler) + self._pack(b"")
+
+    def unpack(self, stored: BinaryIO) -> Iterator[bytes]:
+        content, n_files = as_stream(self._packing.unpack(stored)), 0
+        with tarfile.open(fileobj=content, mode="r|", bufsize=_BLOCK_BYTES) as archive:
+            for n_files, entry in enumerate(filter(tarfile.TarInfo.isfile, archive), 1):
+                if n_files > 1:
+                    raise InputError("the archive holds more than one file")
+                yield from PLAIN.unpack(archive.extractfile(entry))
+        if not n_files:
+            raise InputError("the archive holds no file")
+        # The packing verifies its checksum only at its very end.
+        while content.read(_BLOCK_BYTES):
+            pass
+
+    def _pack(self, text: bytes) -> bytes:
+        return self._packing._pack(text)
+
+
 class _Zip(Codec):
     suffix, last_byte, built_in = ".zip", b"\0", False
 
@@ -89,7 +166,7 @@ class _Zip(Codec):
     _ENTRY_FACTS = struct.pack("<5H", 45, 0x808, _DEFLATED, 0, 33)
 
     def join(self, members: Iterable[Member], file_name: str) -> Iterator[bytes]:
-        name = (file_name.rpartition("/")[2][: -len(self.suffix)] or "text").encode()
+        name = _entry_name(file_name, self.suffix).encode()
         entry = self._ENTRY + self._ENTRY_FACTS + struct.pack("<12xH2x", len(name)) + name
         yield entry
         last_block = zlib.compress(b"", wbits=-zlib.MAX_WBITS)
@@ -145,7 +222,8 @@ class _Zip(Codec):
 
 
 PLAIN = Codec()
-CODECS = (_Gzip(), _Bzip2(), _Xz(), _Zip())
+# A suffix stands before any that it ends with.
+CODECS = (*map(_Tar, (PLAIN, _Gzip(), _Bzip2(), _Xz())), _Gzip(), _Bzip2(), _Xz(), _Zstandard(), _Zip())
 
 
 def codec_of(file_name: str) -> Codec:
@@ -158,6 +236,10 @@ def as_stream(blocks: Iterable[bytes]) -> BinaryIO:
     return io.BufferedReader(_Blocks(blocks), _BLOCK_BYTES)
 
 
+def _entry_name(file_name: str, suffix: str) -> str:
+    return file_name.rpartition("/")[2][: -len(suffix)] or "text"
+
+
 class _Blocks(io.RawIOBase):
     def __init__(self, blocks: Iterable[bytes]) -> None:
         self._blocks, self._rest = filter(None, blocks), memoryview(b"")

@@ -2,7 +2,7 @@
 
 A *file* is a plain file or a folder of pieces that each start with the header and whose names give their
 order. Large files are read in parallel splits; only each split's line count is needed to number them. A file
-whose name ends in .gz, .bz2, .xz or .zip is unpacked on the way.
+whose name ends like a compressed file or an archive is unpacked on the way.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ from textvane.errors import InputError
 from textvane.execution import broadcast_if_small, pin_columns, small_table
 from textvane.sources.filesystem import Location
 from textvane.sources.tables import spread
-from textvane.sources.text_scans import aliased_name, needs_alias, scan_lines
+from textvane.sources.text_scans import aliased_name, needs_alias, scan_lines, splits_at_seams
 from textvane.sources.versions import current_path
 
 ACCEPTED, BLANK, HEADER, REFUSED_FILE = "accepted", "blank", "header", "refused_file"
@@ -94,10 +94,12 @@ def raw_lines(spark: SparkSession, path: str, file_name: str | None = None, unpa
         entries = [(name, size, source / name) for name, size in listed if name[0] != "."]
     else:
         entries = []
-    aliased = {name: file for name, size, file in entries if size is not None and needs_alias(name, unpack)}
-    paths = [file.path for name, _, file in entries if name not in aliased] if aliased else [source.path]
+    seamed = {name: file for name, size, file in entries if unpack and size and splits_at_seams(name, size, file)}
+    others = [(name, size, file) for name, size, file in entries if name not in seamed]
+    aliased = {name: file for name, size, file in others if size is not None and needs_alias(name, unpack)}
+    paths = [file.path for name, _, file in others if name not in aliased] if aliased or seamed else [source.path]
     try:
-        scanned = pin_columns(spread(scan_lines(spark, paths, aliased, unpack), source.path, ["_row"]))
+        scanned = pin_columns(spread(scan_lines(spark, paths, aliased, seamed, unpack), source.path, ["_row"]))
     except PythonException as error:
         raise InputError(f"{path} cannot be unpacked: {str(error).strip().rpartition(': ')[2]}") from error
     lines = _number_lines(scanned, _file_name(source, file_name))

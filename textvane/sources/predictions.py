@@ -1,8 +1,8 @@
 """Prediction files: CSV with the header ``id,sentiment`` and one line per review, in input order.
 
 By default an output is one ordinary file at exactly the named path, which executors write and which replaces any
-earlier file there. A name that ends in .gz, .bz2, .xz or .zip gets that compression. An output too large for one
-file stays in plain pieces, as a new version below its path.
+earlier file there. A name that ends in .gz, .bz2, .xz, .zst, .zip, .tar, .tar.gz, .tar.bz2 or .tar.xz gets that
+format. An output too large for one file stays in plain pieces, as a new version below its path.
 """
 
 from collections.abc import Sequence

@@ -64,28 +64,34 @@ def _suffix() -> Column:
 
 
 def _members(lines: DataFrame, names: list[str], header: str, codec: Codec, member_bytes: int) -> DataFrame:
-    """The members of each file, with a ``place`` that orders them."""
+    """The members of each file, with a ``place`` that orders them. Announcements come first, then the header."""
+
+    def packed(text: bytes) -> list[Member]:
+        member = codec.member(text)
+        return [member, member._replace(data=b"")] if codec.states_size else [member]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, parts in grouped_batches(batches, "file_name"):
             for text in _stretches((lines_as_bytes(part["line"]) for part in parts), member_bytes):
-                yield pa.RecordBatch.from_pylist([{"file_name": name, **codec.member(text)._asdict()}])
+                yield pa.RecordBatch.from_pylist([{"file_name": name, **member._asdict()} for member in packed(text)])
 
     # Files are taken in hash order, so that many small ones with like names do not all fall to one task.
     ranges = lines.select("file_name", "line_no", "line").repartitionByRange(F.xxhash64("file_name"), "line_no")
     members = ranges.sortWithinPartitions("file_name", "line_no").drop("line_no").mapInArrow(pack, _MEMBER_SCHEMA)
-    first = codec.member(f"{header}\n".encode())
-    headers = small_table(lines.sparkSession, ((name, *first, -1) for name in names), f"{_MEMBER_SCHEMA}, place long")
-    return members.withColumn("place", F.monotonically_increasing_id()).union(headers.coalesce(1))
+    firsts = ((name, *member, -1) for member in packed(f"{header}\n".encode()) for name in names)
+    headers = small_table(lines.sparkSession, firsts, f"{_MEMBER_SCHEMA}, place long")
+    members = members.withColumn("place", F.monotonically_increasing_id()).union(headers.coalesce(1))
+    return members.withColumn("place", F.when(F.length("data") == 0, -2).otherwise(F.col("place")))
 
 
 def _stretches(blocks: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Cut blocks of whole lines anew, each time at the first line end from ``size`` bytes on."""
     text = bytearray()
     for block in blocks:
         text += block
-        while len(text) >= size:
-            yield bytes(text[:size])
-            del text[:size]
+        while end := text.find(b"\n", size - 1) + 1:
+            yield bytes(text[:end])
+            del text[:end]
     if text:
         yield bytes(text)
 

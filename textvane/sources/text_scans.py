@@ -3,8 +3,12 @@
 Spark's reader goes by a file's name. It skips one that starts with ``_`` or ``.``, cannot open one with a colon,
 and unpacks whatever ends like a compressed file. Such files are read under harmless names, through a mount table
 that exists only in the scan's options. So every byte is read by executors, on any of Hadoop's file systems.
+
+Plain and bzip2 files are read in parallel splits, and so are compressed files with seams. Any other compressed file can
+only be unpacked from its start, so one task streams it.
 """
 
+import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -13,18 +17,27 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvane.functions.arrays import grouped_batches, lines_as_bytes
-from textvane.sources.compression import as_stream, codec_of
+from textvane.sources.compression import Codec, as_stream, codec_of
 from textvane.sources.filesystem import Location
 
+# A smaller file is a single task's work anyway, and is not searched for seams.
+MIN_SPLIT_BYTES = 2**22
+
 _MOUNT_TABLE = "textvane-"
+# Ends the alias of a file whose bytes Spark is to leave packed.
+_PACKED = ".packed"
+# The first seam of a file follows its header line.
+_FIRST_SEAM_WITHIN = 512
 _OPENABLE_NAME = re.compile(r"[^_.:][^:]*")
 _PLAIN_TEXT_NAME = re.compile(r"[^.]*|.*\.(csv|tsv|txt)", re.DOTALL)
 _WILDCARD = re.compile(r"[\\{}\[\]*?]")
 _BYTE_ORDER_MARK = "\ufeff".encode()
+_RUN_SCHEMA = "lines array<binary>, piece string, _split long, first_row long"
 
 
 def needs_alias(name: str, unpack: bool) -> bool:
@@ -34,8 +47,20 @@ def needs_alias(name: str, unpack: bool) -> bool:
     return not (understood and _OPENABLE_NAME.fullmatch(name))
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str], aliased: Mapping[str, Location], unpack: bool) -> DataFrame:
-    """The lines of all files at or below the paths, and of the files by name that :func:`needs_alias`.
+def splits_at_seams(name: str, size: int, file: Location) -> bool:
+    """Whether a compressed file has seams, and is large enough for several tasks."""
+    seam = codec_of(name).seam
+    return bool(seam) and size >= MIN_SPLIT_BYTES and seam in file.read_bytes(_FIRST_SEAM_WITHIN)
+
+
+def scan_lines(
+    spark: SparkSession,
+    paths: Sequence[str],
+    aliased: Mapping[str, Location],
+    seamed: Mapping[str, Location],
+    unpack: bool,
+) -> DataFrame:
+    """The lines of all files at or below the paths, and of those that :func:`needs_alias` or :func:`splits_at_seams`.
 
     Returns ``line``, the ``piece`` that it was read from, the start of its ``_split``, and a ``_row`` number that
     runs without gaps within that split.
@@ -45,7 +70,10 @@ def scan_lines(spark: SparkSession, paths: Sequence[str], aliased: Mapping[str,
     if readable := {name: file for name, file in aliased.items() if name not in packed}:
         scans.append(_scan(spark, *_mount(readable, unpack)))
     if packed:
-        scans.append(_unpacked(_scan(spark, *_mount(packed, unpack)), len(packed)))
+        scans.append(_unpacked(_scan(spark, *_mount(packed, unpack, _PACKED)), len(packed)))
+    for codec in dict.fromkeys(map(codec_of, seamed)):
+        files = {name: file for name, file in seamed.items() if codec_of(name) is codec}
+        scans.append(_unpacked_members(_scan(spark, *_mount(files, unpack, _PACKED), codec.seam), codec))
     return reduce(DataFrame.unionByName, (scan.drop("_size") for scan in scans))
 
 
@@ -55,20 +83,21 @@ def aliased_name(piece: Column) -> Column:
     return F.when(piece.startswith(f"viewfs://{_MOUNT_TABLE}"), F.unhex(digits).cast("string"))
 
 
-def _mount(files: Mapping[str, Location], unpack: bool) -> tuple[list[str], dict[str, str]]:
+def _mount(files: Mapping[str, Location], unpack: bool, ending: str = "") -> tuple[list[str], dict[str, str]]:
     """The aliases of files, and the options that define them."""
     table = f"{_MOUNT_TABLE}{uuid.uuid4().hex}"
-    links = {name.encode().hex() + codec_of(name).suffix * unpack: file.uri() for name, file in files.items()}
+    links = {name.encode().hex() + codec_of(name).suffix * unpack + ending: file.uri() for name, file in files.items()}
     options = {f"fs.viewfs.mounttable.{table}.link./{alias}": uri for alias, uri in links.items()}
     # It is the search for a local file's checksum that trips over a colon.
     options["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
     return [f"viewfs://{table}/{alias}" for alias in links], options
 
 
-def _scan(spark: SparkSession, paths: list[str], options: Mapping[str, str]) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], options: Mapping[str, str], separator: bytes = b"\n") -> DataFrame:
+    """The reader passes stored bytes on as they are. Its encoding only says how the separator is spelled."""
     return (
-        spark.read.options(**options)
-        .text(paths, lineSep="\n", recursiveFileLookup=True)
+        spark.read.options(**options, encoding="ISO-8859-1")
+        .text(paths, lineSep=separator.decode("ISO-8859-1"), recursiveFileLookup=True)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("piece"),
@@ -87,17 +116,28 @@ def _unpacked(stored: DataFrame, n_files: int) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, parts in grouped_batches(batches, "piece"):
-            n_before = 0
-            for lines in _split_lines(codec_of(piece).unpack(as_stream(_stored_bytes(parts)))):
-                rows = n_before + np.arange(len(lines))
-                yield pa.record_batch({"line": lines, "piece": pa.repeat(piece, len(lines)), "_row": rows})
-                n_before += len(lines)
+            blocks = codec_of(piece.removesuffix(_PACKED)).unpack(as_stream(_stored_bytes(parts)))
+            yield from _runs_of_lines(chain([next(blocks, b"").removeprefix(_BYTE_ORDER_MARK)], blocks), piece, 0)
 
     in_order = stored.repartition(n_files, "piece").sortWithinPartitions("piece", "_split", "_row")
-    lines = in_order.select(F.col("line").cast("binary"), "piece", "_size").mapInArrow(
-        unpack, "line binary, piece string, _row long"
-    )
-    return lines.withColumns({"line": F.col("line").cast("string"), "_split": F.lit(0).cast("long")})
+    return _exploded(in_order.select(F.col("line").cast("binary"), "piece", "_size").mapInArrow(unpack, _RUN_SCHEMA))
+
+
+def _unpacked_members(members: DataFrame, codec: Codec) -> DataFrame:
+    """Unpack the rows of a scan that was cut at seams, each split in the task that read it."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, of_file in grouped_batches(batches, "piece"):
+            for split, parts in grouped_batches(of_file, "_split"):
+                packed = (io.BytesIO(member.as_py()) for part in parts for member in part["line"])
+                yield from _runs_of_lines(chain.from_iterable(map(codec.unpack, packed)), piece, split)
+
+    return _exploded(members.select(F.col("line").cast("binary"), "piece", "_split").mapInArrow(unpack, _RUN_SCHEMA))
+
+
+def _exploded(runs: DataFrame) -> DataFrame:
+    lines = runs.select("piece", "_split", "first_row", F.posexplode("lines").alias("place", "line"))
+    return lines.selectExpr("string(line) AS line", "piece", "_split", "first_row + place AS _row")
 
 
 def _stored_bytes(parts: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
@@ -109,11 +149,21 @@ def _stored_bytes(parts: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
         yield block
 
 
-def _split_lines(blocks: Iterator[bytes]) -> Iterator[list[bytes]]:
+def _runs_of_lines(blocks: Iterable[bytes], piece: str, split: int) -> Iterator[pa.RecordBatch]:
+    """The text of one split as rows of ``_RUN_SCHEMA``, which spares repeating its address for every line."""
+    n_before = 0
+    for text in _whole_lines(blocks):
+        lines = pc.split_pattern(pa.array([text], pa.binary()), b"\n")
+        yield pa.record_batch({"lines": lines, "piece": [piece], "_split": [split], "first_row": [n_before]})
+        n_before += len(lines.values)
+
+
+def _whole_lines(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """Cut a text anew at the last line feed of each block, which is left out."""
     rest = b""
-    for block in chain([next(blocks, b"").removeprefix(_BYTE_ORDER_MARK)], blocks):
-        *lines, rest = (rest + block).split(b"\n")
-        if lines:
-            yield lines
+    for block in blocks:
+        text, found, rest = (rest + block).rpartition(b"\n")
+        if found:
+            yield text
     if rest:
-        yield [rest]
+        yield rest
