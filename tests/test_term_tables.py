@@ -92,9 +92,29 @@ def test_a_job_on_tables_validates_saves_and_scores_like_the_shared_one(spark, t
     assert_same_tables(*(saved_weights(spark, job.model_path).drop("weight").toArrow() for job in (joined, shared)))
 
 
-def test_all_folds_and_models_share_one_join_and_keep_their_own_features(spark, awkward_dir, monkeypatch):
-    passes, count = [], term_tables._long_counts
-    monkeypatch.setattr(term_tables, "_long_counts", lambda *inputs: passes.append(inputs) or count(*inputs))
+@pytest.fixture
+def passes(monkeypatch):
+    """One entry for each time that texts are cut into terms for a join."""
+    made, count = [], term_tables._long_counts
+    monkeypatch.setattr(term_tables, "_long_counts", lambda *inputs: made.append(inputs) or count(*inputs))
+    return made
+
+
+def test_the_bases_of_an_ensemble_are_scored_by_one_join_per_kind(spark, awkward_dir, passes):
+    ratios = TermBlock(WORDS_1_2, "nb", 300), TermBlock(CHARS_3_4, "nb", 300)
+    presets = JobSettings(tfidf_max_terms=300).presets("tfidf_both", "tfidf_word13", "tfidf_char36")
+    presets["ratios"] = Preset(presets["tfidf_both"].learner, ratios)
+    presets["ridge"] = Preset(LinearRegression(regParam=1.0, solver="normal"), ratios)
+    presets["bayes"] = Preset(NaiveBayes(), (TermBlock(WORDS_1_3, "tfidf", None),))
+    examples, texts = clean_examples(spark, awkward_dir), cleaned(reviews(spark, awkward_dir, "test"))
+    trainings = train_bases(examples, presets, max_shared_terms=0), train_bases(examples, presets)
+    passes.clear()
+    joined, shared = (training.inputs.scores(texts, training.models) for training in trainings)
+    assert len(passes) == 2 and joined.columns == shared.columns
+    np.testing.assert_allclose(*(rows_of(rows.select("line_no", *presets)) for rows in (joined, shared)), atol=1e-4)
+
+
+def test_all_folds_and_models_share_one_join_and_keep_their_own_features(spark, awkward_dir, passes):
     ratios = TermBlock(WORDS_1_2, "nb", 300), TermBlock(CHARS_3_4, "nb", 300)
     presets = {
         "words": Preset(NaiveBayes(), (TermBlock(WORDS_1_3, "tfidf", None),)),

@@ -14,7 +14,7 @@ from textvane.operators.linear import LinearModel
 from textvane.operators.pooling import WordVectors
 from textvane.operators.supplied import SuppliedModel
 from textvane.operators.term_features import TermSpace
-from textvane.operators.term_tables import TERM_LISTS, TableModel, TermTable, with_term_lists
+from textvane.operators.term_tables import TERM_LISTS, TableModel, TermTable, with_table_scores, with_term_lists
 
 BaseModel = LinearModel | TableModel | SuppliedModel
 
@@ -48,12 +48,22 @@ class ModelInputs:
         return texts.withColumns(margins).select(*carried, *models)
 
     def scores(self, texts: DataFrame, models: Mapping[str, BaseModel]) -> DataFrame:
-        """Like :meth:`margins`, with each model's probability of class 1, or a score from 0 to 1 in place of one."""
-        linear = {name: model for name, model in models.items() if isinstance(model, LinearModel)}
+        """Like :meth:`margins`, with each model's probability of class 1, or a score from 0 to 1 in place of one.
+
+        All weight tables share one join, and so do the vocabulary tables of all supplied models.
+        """
+        linear, joined, supplied = (
+            {name: model for name, model in models.items() if isinstance(model, kind)}
+            for kind in (LinearModel, TableModel, SuppliedModel)
+        )
         texts = self._pooled(texts)
-        for name, model in models.items():
-            if name not in linear:
-                texts = model.with_score(texts, name)
+        if joined:
+            texts = with_table_scores(texts, joined)
+        tables = dict.fromkeys(model.features for model in supplied.values() if isinstance(model.features, TermTable))
+        if unmet := [table for table in tables if table.lists_column not in texts.columns]:
+            texts = with_term_lists(texts, unmet)
+        for name, model in supplied.items():
+            texts = model.with_score(texts, name)
         scored = self.margins(texts, linear).withColumns({name: sigmoid(F.col(name)) for name in linear})
         return scored.select(*(name for name in scored.columns if name not in models), *models)
 

@@ -7,7 +7,7 @@ keys there, so a bounded number of them is sent to the tasks instead. Numbers an
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
@@ -76,17 +76,6 @@ class TermTable:
         vector = sparse_vector(F.col("indices").cast("array<int>"), "vals")
         return self.with_features(texts).withColumn(name, vector).drop("indices", "vals")
 
-    def with_dot(self, texts: DataFrame, name: str) -> DataFrame:
-        """Add the product of each text's features with the table's ``weight`` column."""
-        raw = self._raw("factor")
-        dots = {
-            block: F.sum(F.when(F.col("block") == block, raw * F.col("weight"))) / self._length(block, raw)
-            for block in BLOCKS
-        }
-        total = " + ".join(f"coalesce({block}, 0D)" for block in BLOCKS)
-        summed = _per_text(texts, self.rules, self.terms, dots, f"{total} AS _dot")
-        return summed.withColumn(name, F.coalesce("_dot", F.lit(0.0))).drop("_dot")
-
     def n_entries(self, n_examples: int) -> int:
         """How many values the vectors of the training examples hold together."""
         return self._totals.n_entries
@@ -128,15 +117,13 @@ def with_term_lists(texts: DataFrame, tables: Sequence[TermTable]) -> DataFrame:
         sums |= {f"{block}_length_{n}": table._length(block, raw) for block in BLOCKS}
         values = f"transform(entries_{n}, entry -> entry.raw / IF(entry.is_word, word_length_{n}, char_length_{n}))"
         lists.append(f"struct(entries_{n}.index AS indices, {values} AS vals) AS {table.lists_column}")
-    with Scratch(texts.sparkSession, "vocabularies") as scratch:
-        rules = widest(rule for table in tables for rule in table.rules)
-        return _per_text(texts, rules, _side_by_side(tables, scratch), sums, *lists)
+    return _per_text(texts, tables, "index", sums, lists)
 
 
-def _side_by_side(tables: Sequence[TermTable], scratch: Scratch) -> DataFrame:
-    """One row per term, with its greatest ``df`` and its ``index_n`` and ``factor_n`` in the n-th table, or nulls."""
+def _side_by_side(tables: Sequence[TermTable], column: str, scratch: Scratch) -> DataFrame:
+    """One row per term, with its greatest ``df``, and its ``factor_n`` and ``<column>_n`` in the n-th table if any."""
     numbered = [
-        table.terms.selectExpr("block", "term", "df", f"index AS index_{n}", f"factor AS factor_{n}")
+        table.terms.selectExpr("block", "term", "df", f"{column} AS {column}_{n}", f"factor AS factor_{n}")
         for n, table in enumerate(tables)
     ]
     if len(numbered) == 1:
@@ -146,10 +133,12 @@ def _side_by_side(tables: Sequence[TermTable], scratch: Scratch) -> DataFrame:
 
 
 def _per_text(
-    texts: DataFrame, rules: Sequence[Ngrams], terms: DataFrame, sums: dict[str, Column], *results: str
+    texts: DataFrame, tables: Sequence[TermTable], column: str, sums: dict[str, Column], results: Sequence[str]
 ) -> DataFrame:
     """Add expressions over aggregates of each text's known terms, which are null for a text without any."""
+    rules = widest(rule for table in tables for rule in table.rules)
     with Scratch(texts.sparkSession, "terms") as scratch:
+        terms = _side_by_side(tables, column, scratch)
         known = look_up(scratch.pin(_long_counts(texts, rules)), terms, ["block", "term"], "df")
         summed = known.groupBy("line_no").agg(*(total.alias(name) for name, total in sums.items()))
         return texts.join(pin_columns(summed.selectExpr("line_no", *results)), "line_no", "left")
@@ -178,9 +167,23 @@ class TableModel:
         features = TermTable(table.rules, table.weighting, terms)
         return cls(features, fitted.intercept, fitted.iterations, fitted.converged)
 
-    def with_score(self, texts: DataFrame, name: str) -> DataFrame:
-        """Add the sigmoid of each text's margin."""
-        return self.features.with_dot(texts, name).withColumn(name, sigmoid(F.col(name) + self.intercept))
+
+def with_table_scores(texts: DataFrame, models: Mapping[str, TableModel]) -> DataFrame:
+    """Add the sigmoid of each model's margin under its name, from one pass over the text and one join for them all.
+
+    A text without any of a model's terms has that model's intercept as its margin.
+    """
+    sums, dots, scores = {}, [], {}
+    for n, (name, model) in enumerate(models.items()):
+        raw = model.features._raw(f"factor_{n}")
+        for block in BLOCKS:
+            weighted = F.sum(F.when(F.col("block") == block, raw * F.col(f"weight_{n}")))
+            sums[f"{block}_{n}"] = weighted / model.features._length(block, raw)
+        dots.append(" + ".join(f"coalesce({block}_{n}, 0D)" for block in BLOCKS))
+        scores[name] = sigmoid(F.coalesce(F.col("_dots")[n], F.lit(0.0)) + model.intercept)
+    tables = [model.features for model in models.values()]
+    summed = _per_text(texts, tables, "weight", sums, [f"array({', '.join(dots)}) AS _dots"])
+    return summed.withColumns(scores).drop("_dots")
 
 
 class JoinedTerms:
