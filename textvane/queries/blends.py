@@ -18,6 +18,7 @@ from textvane.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+_ARCHIVE_SUFFIXES = [".zst", ".tar.gz"]
 _COMPRESSED_RUNS = {"run_01.csv": "a.csv.bz2", "run_03.csv": "b.csv.xz", "run_07.csv": "c.csv"}
 # The inputs and weights of each output, in the order in which they are made.
 _COMPRESSED_BLENDS = {"mix.csv.gz": {"a.csv.bz2": 1, "b.csv.xz": 3}, "final.csv.zip": {"mix.csv.gz": 1, "c.csv": 1}}
@@ -83,6 +84,17 @@ def publish_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, folder, unpack=False).withColumnRenamed("file_name", "path")
 
 
+def archive_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each prediction table as a Zstandard file for later jobs and as a tar archive to hand on.
+
+    Shows what reading both gives back, so that the copies can be verified before the table is given up.
+    """
+    folder, predictions = scratch_folder(spark, "archive"), read_table(spark, data_dir, "submission_rows")
+    names = F.transform(F.lit(_ARCHIVE_SUFFIXES), lambda suffix: F.concat("file_name", suffix))
+    write_prediction_files(predictions.withColumn("file_name", F.explode(names)), folder)
+    return read_written_predictions(spark, folder)
+
+
 def blend_compressed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store three runs as bzip2, xz and plain files, blend two into gzip, and blend that and the third into zip.
 

@@ -103,6 +103,10 @@ SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS
 FROM submission_rows
 """
 
+ARCHIVE_PREDICTIONS = f"""
+SELECT file_name || unnest(['.zst', '.tar.gz']) AS file_name, row_no, id, sentiment FROM ({WRITE_PREDICTIONS})
+"""
+
 
 def _blend_by_row(first: str, second: str, share: float) -> str:
     return f"""(
