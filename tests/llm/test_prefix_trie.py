@@ -13,7 +13,7 @@ from tests.comparing import rows_of
 from textvane.execution import small_table
 from textvane.llm import centroids
 from textvane.llm.centroids import subtree_sums
-from textvane.llm.prefix_trie import build_trie, ordered_turns, with_end_digests
+from textvane.llm.prefix_trie import build_trie, node_turns, ordered_turns, with_end_digests
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -85,6 +85,23 @@ def test_odd_rows_have_their_defined_results(spark):
     assert trie_rows(small_table(spark, rows, SCHEMA).withColumns(clashing)) == plain_trie(in_order(rows))
 
 
+def test_the_nodes_store_each_opening_once_and_give_every_conversation_back(spark):
+    draw, texts = random.Random(6), ["a", "a", "b c", "", None]
+    rows = [(c, t // 2, draw.choice(["user", None]), draw.choice(texts)) for c in range(60) for t in range(c % 5)]
+    rows += [(99, t, "user", "again") for t in range(70)] + [(99, None, "user", "word " * 50_000)]
+    turns = ordered_turns(small_table(spark, rows, SCHEMA), max_task_turns=50, texts=True)
+    trie, expected = build_trie(turns), in_order(rows)
+    stored = node_turns(trie, turns).collect()
+    nodes = {(node.conv_id, node.depth): node for node in stored}
+
+    def down_to(conv_id, depth):
+        node = nodes[conv_id, depth]
+        return [*down_to(node.parent_conv_id, depth - 1), (node.role, node.text)] if depth else []
+
+    assert {end.member: down_to(end.conv_id, end.depth) for end in trie.ends.collect()} == expected
+    assert len(stored) == len(plain_trie(expected)) and nodes[1, 0].text is None
+
+
 def test_no_conversations_give_no_nodes_and_turnless_ones_the_root(spark):
     nothing = small_table(spark, [], SCHEMA)
     assert trie_rows(nothing) == []

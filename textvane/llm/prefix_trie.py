@@ -37,13 +37,16 @@ class PrefixTrie(NamedTuple):
     ends: DataFrame
 
 
-def ordered_turns(conversations: DataFrame, max_task_turns: int = MAX_TASK_NODES) -> DataFrame:
+def ordered_turns(conversations: DataFrame, max_task_turns: int = MAX_TASK_NODES, texts: bool = False) -> DataFrame:
     """``conv_id``, ``depth`` from 1, ``digest`` and ``n_words`` of each row of (conv_id, turn, role, text).
 
     Turns go by their number, null first, and equal numbers by role and then text. A null role or text is empty, a
     repeated row is one more turn, and a row without a conv_id is in no conversation. Texts are read whole, other
     columns not at all. Conversations of over ``max_task_turns`` are numbered across tasks.
+
+    With ``texts``, each turn also keeps its ``role`` and ``text`` for :func:`node_turns`, which shuffles them.
     """
+    said = ["role", "text"] if texts else []
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     turns = conversations.select(F.col("conv_id").cast("long"), F.struct("turn").alias("turn"), role, text)
     turns = turns.where("conv_id IS NOT NULL")
@@ -54,8 +57,9 @@ def ordered_turns(conversations: DataFrame, max_task_turns: int = MAX_TASK_NODES
         F.when(F.col("count") > 1, F.struct("role", "text")).alias("tie_break"),
         F.expr("substring(unhex(sha2(concat_ws(':', octet_length(role), role, text), 256)), 1, 16) AS digest"),
         F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long").alias("n_words"),
+        *said,
     )
-    order, columns = ["turn", "tie_break"], ["conv_id", F.col("depth").cast("long"), "digest", "n_words"]
+    order, columns = ["turn", "tie_break"], ["conv_id", F.col("depth").cast("long"), "digest", "n_words", *said]
     long_ones = broadcast_if_small(turns.groupBy("conv_id").count().where(F.col("count") > max_task_turns))
     depth = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
     numbered = digested.join(long_ones, "conv_id", "left_anti").withColumn("depth", depth).select(*columns)
@@ -78,6 +82,15 @@ def build_trie(turns: DataFrame, members: DataFrame | None = None, max_task_node
         return PrefixTrie(pin_columns(nodes), pin_columns(ends))
 
 
+def node_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn, null for the root, from turns that kept them.
+
+    That is the whole corpus with every shared opening stored once: a conversation is the turns from the root down to
+    the node where it ends.
+    """
+    return trie.nodes.join(turns.select(*_NODE, "role", "text"), _NODE, "left")
+
+
 def with_end_digests(trie: PrefixTrie, max_task_members: int = 256) -> DataFrame:
     """The nodes with ``ends_sha256``, the hash of the ascending, comma-joined ids of the conversations that end there.
 
