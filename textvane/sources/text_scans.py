@@ -70,7 +70,7 @@ def scan_lines(
     if readable := {name: file for name, file in aliased.items() if name not in packed}:
         scans.append(_scan(spark, *_mount(readable, unpack)))
     if packed:
-        scans.append(_unpacked(_scan(spark, *_mount(packed, unpack, _PACKED)), len(packed)))
+        scans.append(_unpacked(_scan(spark, *_mount(packed, unpack, _PACKED))))
     for codec in dict.fromkeys(map(codec_of, seamed)):
         files = {name: file for name, file in seamed.items() if codec_of(name) is codec}
         scans.append(_unpacked_members(_scan(spark, *_mount(files, unpack, _PACKED), codec.seam), codec))
@@ -108,7 +108,7 @@ def _scan(spark: SparkSession, paths: list[str], options: Mapping[str, str], sep
     )
 
 
-def _unpacked(stored: DataFrame, n_files: int) -> DataFrame:
+def _unpacked(stored: DataFrame) -> DataFrame:
     """Unpack formats that can only be read from their start. One task streams each file, in bounded memory.
 
     The rows of ``stored`` are the packed bytes, cut wherever one of them happens to be a line feed.
@@ -119,7 +119,7 @@ def _unpacked(stored: DataFrame, n_files: int) -> DataFrame:
             blocks = codec_of(piece.removesuffix(_PACKED)).unpack(as_stream(_stored_bytes(parts)))
             yield from _runs_of_lines(chain([next(blocks, b"").removeprefix(_BYTE_ORDER_MARK)], blocks), piece, 0)
 
-    in_order = stored.repartition(n_files, "piece").sortWithinPartitions("piece", "_split", "_row")
+    in_order = stored.repartition("piece").sortWithinPartitions("piece", "_split", "_row")
     return _exploded(in_order.select(F.col("line").cast("binary"), "piece", "_size").mapInArrow(unpack, _RUN_SCHEMA))
 
 
