@@ -75,12 +75,12 @@ def mix_targets(sizes, pattern, budget, max_rate):
     return targets
 
 
-def base_secrets(text):
+def base_secrets(text, whole_matches=False):
     """Kind, start and end of the assigned values, access keys and long hex strings."""
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

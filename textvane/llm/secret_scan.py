@@ -74,18 +74,23 @@ class Ownership:
     min_entropy: float = 2.5
 
 
-def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
+def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership(), whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and ``spans`` for every row of ``docs``.
 
     A span has kind, start and end (code points of the secret value, end exclusive), verdict, n_repositories and
     n_owners. Spans are ordered by start, then as in :data:`DETECTORS`; those of different kinds may overlap. A null
     or empty text has none. Null is one owner and one repository. Repeated rows count once and each get their result.
     Texts of any length are scanned whole, only the named columns are read, and an empty table gives no rows.
+
+    With ``whole_matches``, a span of a base kind is all that its pattern matched, so an assignment starts at its name.
     """
     scanned = _scan(docs, ownership)
+    spans = _spans(scanned, ownership)
+    if whole_matches:
+        spans = spans.withColumn("start", F.col("start") - F.col("lead"))
     fields = "start", "rank", "end", "kind", "verdict", "n_repositories", "n_owners"
     ordered = F.transform(F.array_sort(F.collect_list(F.struct(*fields))), lambda span: span.dropFields("rank"))
-    found = _spans(scanned, ownership).groupBy("key").agg(ordered.alias("spans"))
+    found = spans.groupBy("key").agg(ordered.alias("spans"))
     rows = scanned.select("key").join(found, "key", "left")
     return rows.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
@@ -154,6 +159,7 @@ def _matches(rank: int, detector: Detector, ownership: Ownership) -> Column:
             F.lit(rank).alias("rank"),
             (F.length(part["gap"]) + F.length(part["whole"])).alias("advance"),
             F.length(part["value"]).alias("length"),
+            (F.length(part["whole"]) - F.length(part["value"]) if detector.base else F.lit(0)).alias("lead"),
             (F.length(part["value"]) >= detector.min_length).alias("valid"),
             F.unhex(F.sha2(part["value"], 256)).alias("digest"),
             _looks_live(part["value"], ownership.min_entropy).alias("live"),
