@@ -4,7 +4,12 @@ import time
 
 from pyspark.sql import functions as F
 
+from textvane.execution import small_table
+from textvane.functions.ngrams import CHARS_3_5, WORDS_1_2
+from textvane.operators.classifier import ModelInputs
 from textvane.operators.linear import Learner
+from textvane.operators.term_features import fit_term_features
+from textvane.operators.vocabulary import TermBlock
 from textvane.plans import training
 from textvane.plans.settings import JobSettings
 from textvane.queries.inputs import clean_examples
@@ -27,3 +32,14 @@ def test_fits_whose_vectors_fill_the_cluster_take_turns(spark, tiny_dir, monkeyp
     training.train_bases(clean_examples(spark, tiny_dir), JobSettings(nb_max_iter=2).presets("nbsvm_word"), halves())
     moments = [moment for span in times for moment in span]
     assert len(times) == 3 and moments == sorted(moments)
+
+
+def test_kept_counts_take_five_bytes_and_lose_no_large_count(spark):
+    texts = ["", "good film", *("good " * n + "dull film" for n in (254, 255, 256, 70_000)), "unseen"]
+    rows = [(n, n % 2, text) for n, text in enumerate(texts)]
+    examples = small_table(spark, rows, "line_no long, sentiment int, clean string").coalesce(2)
+    features = fit_term_features(examples, [TermBlock(WORDS_1_2), TermBlock(CHARS_3_5)])
+    prepared = ModelInputs(features.space).prepare(examples)
+    kept, direct = (features.with_vectors(rows, "vector").sort("line_no").collect() for rows in (prepared, examples))
+    assert [row.vector for row in kept] == [row.vector for row in direct]
+    assert len(b"".join(kept[2].term_counts)) == 5 * len(kept[2].vector.indices) > 0
