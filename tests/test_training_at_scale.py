@@ -2,16 +2,18 @@
 
 import time
 
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from textvane.execution import small_table
 from textvane.functions.ngrams import CHARS_3_5, WORDS_1_2
+from textvane.operators import supplied
 from textvane.operators.classifier import ModelInputs
 from textvane.operators.linear import Learner
 from textvane.operators.term_features import fit_term_features
 from textvane.operators.vocabulary import TermBlock
 from textvane.plans import training
-from textvane.plans.settings import JobSettings
+from textvane.plans.settings import JobSettings, Preset
 from textvane.queries.inputs import clean_examples
 
 
@@ -43,3 +45,14 @@ def test_kept_counts_take_five_bytes_and_lose_no_large_count(spark):
     kept, direct = (features.with_vectors(rows, "vector").sort("line_no").collect() for rows in (prepared, examples))
     assert [row.vector for row in kept] == [row.vector for row in direct]
     assert len(b"".join(kept[2].term_counts)) == 5 * len(kept[2].vector.indices) > 0
+
+
+def test_supplied_learners_share_one_shuffle_of_the_text(spark, tiny_dir, monkeypatch, capsys):
+    cached = supplied.cached
+    monkeypatch.setattr(supplied, "cached", lambda rows: rows.explain() or cached(rows))
+    presets = {f"bayes_{n}": Preset(NaiveBayes(smoothing=n), (TermBlock(WORDS_1_2),)) for n in (1, 2)}
+    models = training.train_bases(clean_examples(spark, tiny_dir), presets).models
+    assert [model.model.getSmoothing() for model in models.values()] == [1, 2]
+    _, plan = capsys.readouterr().out.split("== Physical Plan ==")
+    after_the_shuffle, _, before = plan.partition("Exchange")
+    assert "term_vector" in after_the_shuffle and "Python" not in before
