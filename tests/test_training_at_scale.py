@@ -2,12 +2,14 @@
 
 import time
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from textvane.execution import small_table
 from textvane.functions.ngrams import CHARS_3_5, WORDS_1_2
-from textvane.operators import supplied
+from textvane.operators import linear, supplied
 from textvane.operators.classifier import ModelInputs
 from textvane.operators.linear import Learner
 from textvane.operators.term_features import fit_term_features
@@ -56,3 +58,17 @@ def test_supplied_learners_share_one_shuffle_of_the_text(spark, tiny_dir, monkey
     _, plan = capsys.readouterr().out.split("== Physical Plan ==")
     after_the_shuffle, _, before = plan.partition("Exchange")
     assert "term_vector" in after_the_shuffle and "Python" not in before
+
+
+def test_a_light_penalty_reaches_the_same_model_in_fewer_iterations(spark, monkeypatch):
+    draw, scales = np.random.default_rng(0), np.geomspace(1e-4, 0.05, 40)
+    values = draw.standard_normal((2000, len(scales)))
+    labels = values.mean(axis=1) * 8 + draw.logistic(size=len(values)) > 0
+    rows = small_table(spark, zip((values * scales).tolist(), map(int, labels)), "x array<double>, sentiment int")
+    vectors = rows.select(array_to_vector("x").alias("features"), "sentiment")
+    learner, shape = Learner(penalty=1e-8, tolerance=1e-8), (*values.shape, values.size, 0.05)
+    scaled, few, _ = learner.solve(vectors, *shape)
+    monkeypatch.setattr(linear, "_EVEN_PENALTY", learner.penalty)
+    even, many, _ = learner.solve(vectors, *shape)
+    assert few < many / 3
+    np.testing.assert_allclose(*(model.coefficients.toArray() * scales for model in (scaled, even)), atol=5e-3)
