@@ -72,3 +72,18 @@ def test_a_light_penalty_reaches_the_same_model_in_fewer_iterations(spark, monke
     even, many, _ = learner.solve(vectors, *shape)
     assert few < many / 3
     np.testing.assert_allclose(*(model.coefficients.toArray() * scales for model in (scaled, even)), atol=5e-3)
+
+
+def test_a_partition_holds_a_bounded_number_of_values(spark, tiny_dir, monkeypatch):
+    sizes, solve = [], Learner.solve
+
+    def measured(learner, vectors, *shape):
+        entries = F.sum(F.size(F.unwrap_udt("features")["indices"]))
+        sizes.extend(size for _, size in vectors.groupBy(F.spark_partition_id()).agg(entries).collect())
+        return solve(learner, vectors, *shape)
+
+    examples, presets = clean_examples(spark, tiny_dir).coalesce(1), JobSettings(nb_max_iter=1).presets("nbsvm_char")
+    monkeypatch.setattr(Learner, "solve", measured)
+    monkeypatch.setattr(linear, "MAX_ENTRIES_PER_PARTITION", 8000)
+    training.train_bases(examples, presets)
+    assert max(sizes) < 2 * 8000 < sum(sizes)
