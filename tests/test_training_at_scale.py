@@ -3,13 +3,16 @@
 import time
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from textvane.execution import small_table
+from textvane.functions.arrays import from_matrix
 from textvane.functions.ngrams import CHARS_3_5, WORDS_1_2
-from textvane.operators import linear, supplied
+from textvane.operators import linear, supplied, term_features
 from textvane.operators.classifier import ModelInputs
 from textvane.operators.linear import Learner
 from textvane.operators.term_features import fit_term_features
@@ -87,3 +90,11 @@ def test_a_partition_holds_a_bounded_number_of_values(spark, tiny_dir, monkeypat
     monkeypatch.setattr(linear, "MAX_ENTRIES_PER_PARTITION", 8000)
     training.train_bases(examples, presets)
     assert max(sizes) < 2 * 8000 < sum(sizes)
+
+
+@pytest.mark.parametrize("compact", [False, True])
+def test_a_large_batch_of_counts_is_weighed_in_slices(compact):
+    numbers = np.arange(1_000_000, dtype=np.int32).reshape(2000, 500)
+    counted = pa.StructArray.from_arrays([from_matrix(numbers), from_matrix(numbers % 300 + 1)], ["ids", "counts"])
+    slices = list(term_features._listed([term_features._compacted(counted) if compact else counted]))
+    assert pa.concat_arrays(slices).equals(counted) and max(map(len, slices)) < 300
