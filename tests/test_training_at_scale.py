@@ -98,3 +98,13 @@ def test_a_large_batch_of_counts_is_weighed_in_slices(compact):
     counted = pa.StructArray.from_arrays([from_matrix(numbers), from_matrix(numbers % 300 + 1)], ["ids", "counts"])
     slices = list(term_features._listed([term_features._compacted(counted) if compact else counted]))
     assert pa.concat_arrays(slices).equals(counted) and max(map(len, slices)) < 300
+
+
+def test_long_features_pass_through_python_once(spark, tiny_dir, monkeypatch, capsys):
+    monkeypatch.setattr(term_features, "_ROWS_PER_BATCH", 100)
+    examples = clean_examples(spark, tiny_dir)
+    features = fit_term_features(examples, [TermBlock(WORDS_1_2)])
+    rows = features.long_table(examples)
+    rows.explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
+    assert rows.distinct().count() == features.n_entries(examples.count())
