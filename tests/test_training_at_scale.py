@@ -108,3 +108,13 @@ def test_long_features_pass_through_python_once(spark, tiny_dir, monkeypatch, ca
     rows.explain()
     assert "ArrowEvalPython" not in capsys.readouterr().out
     assert rows.distinct().count() == features.n_entries(examples.count())
+
+
+def test_fits_that_share_the_cores_send_few_gradients_each(spark, tiny_dir, monkeypatch):
+    def count_partitions(learner, rows, *_):
+        raise InterruptedError(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(Learner, "fit", count_partitions)
+    cores, presets = spark.sparkContext.defaultParallelism, JobSettings().presets("tfidf_word", "svm_word")
+    with pytest.raises(InterruptedError, match=f"^{-(-cores // 3)}$"):
+        training.train_bases(clean_examples(spark, tiny_dir).repartition(cores), presets, halves())
