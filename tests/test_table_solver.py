@@ -6,7 +6,7 @@ from tests.comparing import column_by
 from textvane.functions.ngrams import WORDS_1_2
 from textvane.operators import table_solver
 from textvane.operators.linear import Learner
-from textvane.operators.term_tables import JoinedTerms, with_term_lists
+from textvane.operators.term_tables import JoinedTerms, TermTable, with_term_lists
 from textvane.operators.vocabulary import TermBlock, Vocabularies
 from textvane.queries.inputs import clean_examples
 
@@ -21,3 +21,13 @@ def test_weights_do_not_depend_on_parts_and_shards(spark, tiny_dir, monkeypatch)
     weights = [np.append(column_by(model.features.terms, "index", "weight"), model.intercept) for model in (cut, whole)]
     assert len(weights[0]) == table.size + 1 and np.abs(weights[0]).max() > 0.1
     np.testing.assert_allclose(*weights, atol=1e-8)
+
+
+def test_millions_of_weights_stay_out_of_the_driver_by_default(spark, monkeypatch):
+    monkeypatch.delattr(Learner, "solve")
+    table = TermTable([WORDS_1_2], "tfidf", spark.range(2_100_000).selectExpr("id AS index", "1D AS factor", "1 AS df"))
+    lists = f"struct(array(id * 2099999) AS indices, array(1D) AS vals) AS {table.lists_column}"
+    examples = spark.range(2).selectExpr("id AS line_no", "int(id) AS sentiment", lists)
+    model = table_solver.fit_table_model(Learner(max_iter=1, stop_early=True), examples, 2, table)
+    signs = model.features.terms.where("weight != 0").selectExpr("index", "sign(weight)")
+    assert sorted(map(tuple, signs.collect())) == [(0, -1), (2_099_999, 1)] and model.features.size == table.size
