@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import column_by
-from tests.exact_models import PRESETS, exact_models
+from tests.exact_models import PRESETS, assert_near_exact, exact_models
 from textvane.execution import small_table
 from textvane.operators import joint_fits
 from textvane.operators.linear import Learner
+from textvane.plans.settings import JobSettings
 from textvane.plans.training import train_bases
 from textvane.queries.inputs import clean_examples
 
@@ -53,3 +54,11 @@ def test_terms_beyond_two_bytes_and_large_counts_are_kept(spark, passes, monkeyp
     alone = train_bases(examples, presets).models["p"]
     assert passes and joint.features.size > 2**16
     np.testing.assert_allclose(joint.weights, alone.weights, atol=1e-5)
+
+
+def test_a_large_class_ratio_model_orders_texts_like_the_exact_one(spark, tiny_dir, passes):
+    exact, presets = exact_models(tiny_dir), JobSettings().presets("nbsvm_both")
+    training = train_bases(clean_examples(spark, tiny_dir), presets, {1: folds_of(3)[1]}, refit=False)
+    expected = exact.held_out_scores(PRESETS["nbsvm_both"], exact.lines % 3 == 0)
+    assert_near_exact(PRESETS["nbsvm_both"], column_by(training.scores, "line_no", "nbsvm_both"), expected)
+    assert passes and training.fold_models[1]["nbsvm_both"].iterations == 20
