@@ -62,3 +62,16 @@ def test_a_large_class_ratio_model_orders_texts_like_the_exact_one(spark, tiny_d
     expected = exact.held_out_scores(PRESETS["nbsvm_both"], exact.lines % 3 == 0)
     assert_near_exact(PRESETS["nbsvm_both"], column_by(training.scores, "line_no", "nbsvm_both"), expected)
     assert passes and training.fold_models[1]["nbsvm_both"].iterations == 20
+
+
+def test_no_pass_leaves_its_shuffle_behind(spark, tiny_dir, passes, monkeypatch):
+    shuffles, advance = [], joint_fits._Passes.advance
+
+    def counted(*arguments):
+        advance(*arguments)
+        shuffles.append(spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses().size())
+
+    monkeypatch.setattr(joint_fits._Passes, "advance", counted)
+    train_bases(clean_examples(spark, tiny_dir), JobSettings(nb_max_iter=3).presets("nbsvm_word"))
+    assert len(shuffles) > 3 and max(shuffles) == shuffles[0]
+    assert not any(lots.is_cached for lots, _ in passes)
