@@ -75,3 +75,13 @@ def test_no_pass_leaves_its_shuffle_behind(spark, tiny_dir, passes, monkeypatch)
     train_bases(clean_examples(spark, tiny_dir), JobSettings(nb_max_iter=3).presets("nbsvm_word"))
     assert len(shuffles) > 3 and max(shuffles) == shuffles[0]
     assert not any(lots.is_cached for lots, _ in passes)
+
+
+def hurried(*names):
+    return {name: replace(PRESETS[name], learner=Learner(max_iter=1, stop_early=True)) for name in names}
+
+
+def test_all_folds_share_one_copy_and_each_pass(spark, tiny_dir, passes):
+    train_bases(clean_examples(spark, tiny_dir), hurried("tfidf_both"), folds_of(5))
+    assert len({lots.id() for lots, _ in passes}) == 1
+    assert [n_fits for _, n_fits in passes[:4]] == [6] * 4
