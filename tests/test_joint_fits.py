@@ -85,3 +85,13 @@ def test_all_folds_share_one_copy_and_each_pass(spark, tiny_dir, passes):
     train_bases(clean_examples(spark, tiny_dir), hurried("tfidf_both"), folds_of(5))
     assert len({lots.id() for lots, _ in passes}) == 1
     assert [n_fits for _, n_fits in passes[:4]] == [6] * 4
+
+
+def test_fits_with_many_weights_take_turns_and_score_alike(spark, tiny_dir, passes, monkeypatch):
+    task = clean_examples(spark, tiny_dir), hurried("tfidf_both"), folds_of(2)
+    together = train_bases(*task, refit=False).scores
+    passes.clear()
+    monkeypatch.setattr(joint_fits, "_WEIGHTS_AT_ONCE", 1)
+    in_turn = train_bases(*task, refit=False).scores
+    assert {n_fits for _, n_fits in passes} == {1}
+    np.testing.assert_allclose(*(column_by(each, "line_no", "tfidf_both") for each in (in_turn, together)), atol=1e-6)
