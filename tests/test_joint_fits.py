@@ -1,5 +1,6 @@
 """Large fits share one compact copy of the term counts. The bounds are forced low to get there."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -95,3 +96,10 @@ def test_fits_with_many_weights_take_turns_and_score_alike(spark, tiny_dir, pass
     in_turn = train_bases(*task, refit=False).scores
     assert {n_fits for _, n_fits in passes} == {1}
     np.testing.assert_allclose(*(column_by(each, "line_no", "tfidf_both") for each in (in_turn, together)), atol=1e-6)
+
+
+def test_the_cache_takes_under_three_bytes_for_a_value(spark, tiny_dir, passes):
+    examples = clean_examples(spark, tiny_dir)
+    (model,) = train_bases(examples, hurried("tfidf_both"), folds_of(2)).models.values()
+    lots, _ = passes[0]
+    assert lots.map(pickle.dumps).map(len).sum() < 3 * model.features.n_entries(examples.count())
