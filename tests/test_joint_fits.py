@@ -103,3 +103,11 @@ def test_the_cache_takes_under_three_bytes_for_a_value(spark, tiny_dir, passes):
     (model,) = train_bases(examples, hurried("tfidf_both"), folds_of(2)).models.values()
     lots, _ = passes[0]
     assert lots.map(pickle.dumps).map(len).sum() < 3 * model.features.n_entries(examples.count())
+
+
+def test_a_large_hinge_model_shares_the_passes_of_a_logistic_one(spark, small_dir, passes):
+    exact, presets = exact_models(small_dir), hurried("tfidf_word") | JobSettings().presets("svm_word")
+    scores = train_bases(clean_examples(spark, small_dir), presets, {1: folds_of(5)[1]}, refit=False).scores
+    expected = exact.held_out_scores(PRESETS["svm_word"], exact.lines % 5 == 0)
+    assert_near_exact(PRESETS["svm_word"], column_by(scores, "line_no", "svm_word"), expected)
+    assert passes[2][1] == 2
