@@ -2,6 +2,7 @@
 
 import pickle
 from dataclasses import replace
+from itertools import repeat
 
 import numpy as np
 import pytest
@@ -111,3 +112,9 @@ def test_a_large_hinge_model_shares_the_passes_of_a_logistic_one(spark, small_di
     expected = exact.held_out_scores(PRESETS["svm_word"], exact.lines % 5 == 0)
     assert_near_exact(PRESETS["svm_word"], column_by(scores, "line_no", "svm_word"), expected)
     assert passes[2][1] == 2
+
+
+@pytest.mark.parametrize("text", ["", "good film " * 50], ids=["empty", "usual"])
+def test_a_task_holds_a_bounded_run_of_texts_however_many_it_reads(text):
+    clean, _ = next(joint_fits._as_columns(repeat((text, 1))))
+    assert len(clean) * (len(text) + 16) < 2**20
