@@ -118,3 +118,12 @@ def test_a_large_hinge_model_shares_the_passes_of_a_logistic_one(spark, small_di
 def test_a_task_holds_a_bounded_run_of_texts_however_many_it_reads(text):
     clean, _ = next(joint_fits._as_columns(repeat((text, 1))))
     assert len(clean) * (len(text) + 16) < 2**20
+
+
+@pytest.mark.parametrize("name", ["tfidf_char"])
+def test_a_task_reads_a_bounded_number_of_values(spark, small_dir, passes, monkeypatch, name):
+    monkeypatch.setattr(joint_fits, "_ENTRIES_PER_TASK", 40_000)
+    train_bases(clean_examples(spark, small_dir).coalesce(1), hurried(name))
+    lots, _ = passes[0]
+    sizes = [sum(len(terms) for terms, *_ in partition) for partition in lots.glom().collect()]
+    assert max(sizes) < 2 * 40_000 < sum(sizes) / 4
