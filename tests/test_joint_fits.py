@@ -120,7 +120,7 @@ def test_a_task_holds_a_bounded_run_of_texts_however_many_it_reads(text):
     assert len(clean) * (len(text) + 16) < 2**20
 
 
-@pytest.mark.parametrize("name", ["tfidf_char"])
+@pytest.mark.parametrize("name", ["tfidf_char", "nbsvm_char"])
 def test_a_task_reads_a_bounded_number_of_values(spark, small_dir, passes, monkeypatch, name):
     monkeypatch.setattr(joint_fits, "_ENTRIES_PER_TASK", 40_000)
     train_bases(clean_examples(spark, small_dir).coalesce(1), hurried(name))
