@@ -6,6 +6,7 @@ from itertools import repeat
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from tests.comparing import column_by
@@ -13,7 +14,7 @@ from tests.exact_models import PRESETS, assert_near_exact, exact_models
 from textvane.execution import small_table
 from textvane.operators import joint_fits
 from textvane.operators.linear import Learner
-from textvane.plans.settings import JobSettings
+from textvane.plans.settings import JobSettings, Preset
 from textvane.plans.training import train_bases
 from textvane.queries.inputs import clean_examples
 
@@ -127,3 +128,13 @@ def test_a_task_reads_a_bounded_number_of_values(spark, small_dir, passes, monke
     lots, _ = passes[0]
     sizes = [sum(len(terms) for terms, *_ in partition) for partition in lots.glom().collect()]
     assert max(sizes) < 2 * 40_000 < sum(sizes) / 4
+
+
+def test_a_supplied_learner_scores_alike_beside_a_large_fit(spark, tiny_dir, passes, monkeypatch):
+    bayes = {"bayes": Preset(NaiveBayes(), PRESETS["tfidf_word"].blocks)}
+    examples, folds = clean_examples(spark, tiny_dir), {1: folds_of(3)[1]}
+    beside = train_bases(examples, hurried("tfidf_word") | bayes, folds, refit=False).scores
+    monkeypatch.undo()
+    alone = train_bases(examples, bayes, folds, refit=False).scores
+    assert passes and set(beside.columns) == {*alone.columns, "tfidf_word"}
+    np.testing.assert_allclose(*(column_by(each, "line_no", "bayes") for each in (beside, alone)))
