@@ -17,6 +17,7 @@ from textvane.operators.linear import Learner
 from textvane.plans.settings import JobSettings, Preset
 from textvane.plans.training import train_bases
 from textvane.queries.inputs import clean_examples
+from textvane.queries.models import WORD_MODEL, cross_validate
 
 
 @pytest.fixture
@@ -138,3 +139,10 @@ def test_a_supplied_learner_scores_alike_beside_a_large_fit(spark, tiny_dir, pas
     alone = train_bases(examples, bayes, folds, refit=False).scores
     assert passes and set(beside.columns) == {*alone.columns, "tfidf_word"}
     np.testing.assert_allclose(*(column_by(each, "line_no", "bayes") for each in (beside, alone)))
+
+
+def test_large_cross_validation_gives_the_exact_scores_from_shared_passes(spark, tiny_dir, passes):
+    result = cross_validate(spark, tiny_dir)
+    expected = exact_models(tiny_dir).out_of_fold_scores(WORD_MODEL, column_by(result, "line_no", "fold"))
+    np.testing.assert_allclose(column_by(result, "line_no", "p"), expected, atol=1e-4)
+    assert 0 < len(passes) < 30
