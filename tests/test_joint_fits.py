@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import column_by
 from tests.exact_models import PRESETS, assert_near_exact, exact_models
 from textvane.execution import small_table
-from textvane.operators import joint_fits
+from textvane.operators import common_words, joint_fits
 from textvane.operators.linear import Learner
 from textvane.plans.settings import JobSettings, Preset
 from textvane.plans.training import train_bases
@@ -146,3 +146,27 @@ def test_large_cross_validation_gives_the_exact_scores_from_shared_passes(spark,
     expected = exact_models(tiny_dir).out_of_fold_scores(WORD_MODEL, column_by(result, "line_no", "fold"))
     np.testing.assert_allclose(column_by(result, "line_no", "p"), expected, atol=1e-4)
     assert 0 < len(passes) < 30
+
+
+def fitted_with_and_without_words(examples, name, passes, monkeypatch):
+    """The model and the cached lots when common words stand in for their character terms, and when none do."""
+    outcomes, presets = [], {name: replace(PRESETS[name], learner=Learner(max_iter=2, stop_early=True))}
+    for few_entries in (0, 2**60):
+        monkeypatch.setattr(joint_fits, "_FEW_CHARACTER_ENTRIES", few_entries)
+        model = train_bases(examples, presets).models[name]
+        outcomes.append((model, [joint_fits._PackedLot(*lot) for lot in passes[-1][0].collect()]))
+    return zip(*outcomes, strict=True)
+
+
+@pytest.mark.parametrize("name, max_words", [("tfidf_both", 2**16), ("nbsvm_both", 3)])
+def test_words_that_stand_in_for_their_terms_change_no_weight(spark, passes, monkeypatch, name, max_words):
+    words, draw = ["a", "banana", "bandana", "nana", "good", "goods", "dull", "o" * 30], np.random.default_rng(0)
+    texts = [" ".join(draw.choice(words, n % 9)) for n in range(60)] + ["unseen", "good " * 70_000 + "goods"]
+    rows = [(n, n % 2, text) for n, text in enumerate(texts)]
+    examples = small_table(spark, rows, "line_no long, sentiment int, clean string")
+    monkeypatch.setattr(joint_fits, "_OCCURRENCES_PER_TASK", 0)
+    monkeypatch.setattr(joint_fits, "_RARE", 20)
+    monkeypatch.setattr(common_words, "_MAX_WORDS", max_words)
+    (found, expected), (lots, _) = fitted_with_and_without_words(examples, name, passes, monkeypatch)
+    assert any(len(lot.words) for lot in lots)
+    np.testing.assert_allclose(found.weights, expected.weights, atol=1e-5)
