@@ -39,3 +39,11 @@ def test_the_pieces_of_a_profile_add_up_to_its_projection(sentences, monkeypatch
     found = np.vstack(list(word_vectors._unit_rows(profiles["profile"].combine_chunks(), 30)))
     np.testing.assert_allclose(found, [row / np.linalg.norm(row) for row in expected.values()], atol=1e-6)
     assert max(map(len, profiles["profile"])) > 1
+
+
+def test_the_shuffled_pairs_are_released_once_the_profiles_are_stored(sentences, monkeypatch):
+    steps, main_axes = [], word_vectors._main_axes
+    monkeypatch.setattr(word_vectors, "release_shuffles", lambda spark: steps.append("release"))
+    monkeypatch.setattr(word_vectors, "_main_axes", lambda *arguments: steps.append("axes") or main_axes(*arguments))
+    vectors = word_vectors.learn_word_vectors(sentences, VectorSettings(size=5, window=4, projection=30))
+    assert steps == ["release", "axes"] and len(vectors.first().embedding) == 5
