@@ -170,3 +170,9 @@ def test_words_that_stand_in_for_their_terms_change_no_weight(spark, passes, mon
     (found, expected), (lots, _) = fitted_with_and_without_words(examples, name, passes, monkeypatch)
     assert any(len(lot.words) for lot in lots)
     np.testing.assert_allclose(found.weights, expected.weights, atol=1e-5)
+
+
+def test_fits_that_take_turns_shuffle_and_count_the_text_once(spark, tiny_dir, passes, monkeypatch):
+    monkeypatch.setattr(joint_fits, "_WEIGHTS_AT_ONCE", 1)
+    train_bases(clean_examples(spark, tiny_dir), hurried("tfidf_both"), folds_of(2), refit=False)
+    assert len({lots.id() for lots, _ in passes}) == 1 and {n_fits for _, n_fits in passes} == {1}
