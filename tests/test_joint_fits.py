@@ -176,3 +176,9 @@ def test_fits_that_take_turns_shuffle_and_count_the_text_once(spark, tiny_dir, p
     monkeypatch.setattr(joint_fits, "_WEIGHTS_AT_ONCE", 1)
     train_bases(clean_examples(spark, tiny_dir), hurried("tfidf_both"), folds_of(2), refit=False)
     assert len({lots.id() for lots, _ in passes}) == 1 and {n_fits for _, n_fits in passes} == {1}
+
+
+@pytest.mark.parametrize("n_fits, most, sizes", [(6, 4, [4, 2]), (6, 5, [4, 2]), (6, 3, [3, 3]), (5, 8, [5])])
+def test_turns_leave_few_fits_without_a_partner(n_fits, most, sizes):
+    turns = joint_fits._in_runs(range(n_fits), most)
+    assert [len(turn) for turn in turns] == sizes and [n for turn in turns for n in turn] == list(range(n_fits))
