@@ -182,3 +182,10 @@ def test_fits_that_take_turns_shuffle_and_count_the_text_once(spark, tiny_dir, p
 def test_turns_leave_few_fits_without_a_partner(n_fits, most, sizes):
     turns = joint_fits._in_runs(range(n_fits), most)
     assert [len(turn) for turn in turns] == sizes and [n for turn in turns for n in turn] == list(range(n_fits))
+
+
+def test_common_words_halve_what_a_pass_looks_up(spark, small_dir, passes, monkeypatch):
+    monkeypatch.setattr(joint_fits, "_OCCURRENCES_PER_TASK", 0)
+    _, caches = fitted_with_and_without_words(clean_examples(spark, small_dir), "tfidf_both", passes, monkeypatch)
+    few, many = (sum(len(lot.terms) + len(lot.words) for lot in lots) for lots in caches)
+    assert few < many / 2
