@@ -47,3 +47,13 @@ def test_the_shuffled_pairs_are_released_once_the_profiles_are_stored(sentences,
     monkeypatch.setattr(word_vectors, "_main_axes", lambda *arguments: steps.append("axes") or main_axes(*arguments))
     vectors = word_vectors.learn_word_vectors(sentences, VectorSettings(size=5, window=4, projection=30))
     assert steps == ["release", "axes"] and len(vectors.first().embedding) == 5
+
+
+@pytest.mark.parametrize("n_common", [1, 20, 10_000])
+def test_short_codes_for_common_words_change_no_weight(spark, sentences, monkeypatch, n_common):
+    sentences = sentences.union(small_table(spark, [(["echo"] * 5000,), ([],)], "words array<string>"))
+    in_full = context_weights(sentences, 4)
+    expected, keys = rows_of(in_full), [key for (key,) in in_full.select("key").distinct().collect()]
+    assert in_full.agg(F.max("weight")).first()[0] == sum(2 * (5 - gap) * (5000 - gap) for gap in range(1, 5)) > 2**16
+    monkeypatch.setattr(word_vectors, "_PAIRS_PER_LOT", 2000)
+    assert rows_of(context_weights(sentences, 4, keys[:n_common])) == expected
