@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from textvane.execution import small_table
 from textvane.functions.arrays import from_matrix
 from textvane.functions.ngrams import CHARS_3_5, WORDS_1_2
+from textvane.functions.term_matrix import TermLookup
 from textvane.operators import linear, supplied, term_features
 from textvane.operators.classifier import ModelInputs
 from textvane.operators.linear import Learner
@@ -118,3 +119,10 @@ def test_fits_that_share_the_cores_send_few_gradients_each(spark, tiny_dir, monk
     cores, presets = spark.sparkContext.defaultParallelism, JobSettings().presets("tfidf_word", "svm_word")
     with pytest.raises(InterruptedError, match=f"^{-(-cores // 3)}$"):
         training.train_bases(clean_examples(spark, tiny_dir).repartition(cores), presets, halves())
+
+
+def test_a_large_batch_of_texts_is_counted_half_a_megabyte_at_a_time():
+    clean, known = pa.array([" ".join(["good film"] * 100)] * 2000), pa.array(["film", "good film"])
+    slices = list(term_features._count_batches([clean], [WORDS_1_2], [known]))
+    assert pa.concat_arrays(slices).to_pylist() == [{"ids": [0, 1], "counts": [100, 100]}] * 2000
+    assert max(map(len, slices)) < 530
