@@ -189,3 +189,12 @@ def test_common_words_halve_what_a_pass_looks_up(spark, small_dir, passes, monke
     _, caches = fitted_with_and_without_words(clean_examples(spark, small_dir), "tfidf_both", passes, monkeypatch)
     few, many = (sum(len(lot.terms) + len(lot.words) for lot in lots) for lots in caches)
     assert few < many / 2
+
+
+@pytest.mark.parametrize("name", ["tfidf_char"])
+def test_common_words_halve_the_bytes_that_tasks_read(spark, small_dir, passes, monkeypatch, name):
+    monkeypatch.setattr(joint_fits, "_OCCURRENCES_PER_TASK", 0)
+    models, caches = fitted_with_and_without_words(clean_examples(spark, small_dir), name, passes, monkeypatch)
+    few, many = (sum(array.nbytes for lot in lots for array in lot) for lots in caches)
+    assert few < many / 2
+    np.testing.assert_allclose(*(model.weights for model in models), atol=1e-5)
