@@ -1,6 +1,7 @@
 """What training stores, shuffles and holds in a task stays bounded. The bounds are forced low to get there."""
 
 import time
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -126,3 +127,11 @@ def test_a_large_batch_of_texts_is_counted_half_a_megabyte_at_a_time():
     slices = list(term_features._count_batches([clean], [WORDS_1_2], [known]))
     assert pa.concat_arrays(slices).to_pylist() == [{"ids": [0, 1], "counts": [100, 100]}] * 2000
     assert max(map(len, slices)) < 530
+
+
+@pytest.mark.parametrize("size, n_partitions", [(200, 24), (200_000, 5), (10_000_000, 3)])
+def test_wide_vectors_come_to_a_supplied_learner_in_fewer_bounded_partitions(spark, size, n_partitions):
+    examples = spark.range(100).selectExpr("id AS line_no", "id % 2 AS sentiment", "id AS _vector")
+    features = SimpleNamespace(size=size, n_entries=lambda n: 48_000_000, with_vectors=lambda rows, name: rows)
+    with supplied.training_vectors(examples, 100, features) as rows:
+        assert (rows.rdd.getNumPartitions(), rows.count()) == (n_partitions, 100)
