@@ -1,6 +1,9 @@
 """Contexts are added up in lots, buckets and lanes of bounded size, none of which changes a result."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +60,15 @@ def test_short_codes_for_common_words_change_no_weight(spark, sentences, monkeyp
     assert in_full.agg(F.max("weight")).first()[0] == sum(2 * (5 - gap) * (5000 - gap) for gap in range(1, 5)) > 2**16
     monkeypatch.setattr(word_vectors, "_PAIRS_PER_LOT", 2000)
     assert rows_of(context_weights(sentences, 4, keys[:n_common])) == expected
+
+
+@pytest.mark.parametrize("window", [1, 4, 8])
+@pytest.mark.parametrize("lot", [[[]], [[7]], [[-3] * 12, [], [-3], [5, -3, 9, 5, 2**62]]])
+def test_packed_sightings_keep_the_highest_keys_and_weights_apart(window, lot):
+    expected = Counter({(keys[0], keys[0]): window + 1 for keys in lot if len(keys) == 1})
+    for keys in lot:
+        for gap in range(1, window + 1):
+            for low, high in map(sorted, zip(keys, keys[gap:])):
+                expected[low, high] += (window + 1 - gap) * (2 if low == high else 1)
+    keys, low, high, weights = word_vectors._pair_weights(pa.array(lot, pa.list_(pa.int64())), window)
+    assert dict(zip(zip(keys[low], keys[high]), weights)) == expected
