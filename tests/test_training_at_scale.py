@@ -1,6 +1,7 @@
 """What training stores, shuffles and holds in a task stays bounded. The bounds are forced low to get there."""
 
 import time
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -135,3 +136,16 @@ def test_wide_vectors_come_to_a_supplied_learner_in_fewer_bounded_partitions(spa
     features = SimpleNamespace(size=size, n_entries=lambda n: 48_000_000, with_vectors=lambda rows, name: rows)
     with supplied.training_vectors(examples, 100, features) as rows:
         assert (rows.rdd.getNumPartitions(), rows.count()) == (n_partitions, 100)
+
+
+def test_a_lookup_finds_terms_of_any_length_without_a_string_for_each():
+    texts = ["", "caf\u00e9", *("o" * n for n in range(1, 70)), *(f"pair {n} of words" for n in range(100_000))]
+    terms = pa.array(texts)
+    tracemalloc.start()
+    known = TermLookup(terms)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * len(terms)
+    assert known.places(terms[1:]).tolist() == list(range(1, len(terms)))
+    assert known.places(pa.array(["o" * 70, "pair", "oo\0", ""], pa.large_string())).tolist() == [-1, -1, -1, 0]
+    assert not len(known.places(terms[:0]))
