@@ -2,10 +2,12 @@
 
 import time
 import tracemalloc
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 
 from textvane.execution import small_table
 from textvane.functions.arrays import from_matrix
-from textvane.functions.ngrams import CHARS_3_5, WORDS_1_2
-from textvane.functions.term_matrix import TermLookup
+from textvane.functions.ngrams import CHARS_3_5, WORD, WORDS_1_2, Ngrams
+from textvane.functions.term_matrix import TermLookup, count_terms
 from textvane.operators import linear, supplied, term_features
 from textvane.operators.classifier import ModelInputs
 from textvane.operators.linear import Learner
@@ -149,3 +151,12 @@ def test_a_lookup_finds_terms_of_any_length_without_a_string_for_each():
     assert known.places(terms[1:]).tolist() == list(range(1, len(terms)))
     assert known.places(pa.array(["o" * 70, "pair", "oo\0", ""], pa.large_string())).tolist() == [-1, -1, -1, 0]
     assert not len(known.places(terms[:0]))
+
+
+def test_only_distinct_runs_of_words_are_spelled_out(monkeypatch):
+    spelled, join = [], pc.binary_join_element_wise
+    monkeypatch.setattr(pc, "binary_join_element_wise", lambda *parts: spelled.append(len(parts[0])) or join(*parts))
+    clean = pa.array(["very good a film", "", "good", "good film"] * 500)
+    terms, _, columns, counts = count_terms(clean, Ngrams(WORD, 2, 4))
+    assert Counter(terms.take(columns).to_pylist()) == {"very good": 500, "good film": 1000, "very good film": 500}
+    assert sum(spelled) == 3 and set(counts) == {1}
