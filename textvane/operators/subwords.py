@@ -1,20 +1,27 @@
 """Encoding reviews as subword ids with a supplied tokenizer."""
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textvane.errors import SettingsError
 from textvane.execution import share
-from textvane.functions.arrays import slices_by_size
+from textvane.functions.arrays import slices_by_size, unpacked
 from textvane.functions.text import plain_text
 
 MAX_LENGTH = 256
 
+_REMEMBERED_WORDS = 2**17
+_LONG_WORD = 32
+_PROBE = "It's a Probe , of 12 34 Caf\u00e9-words. (End) e.g.,so... - ! 3.5 's in the"
+
 
 @dataclass(frozen=True)
 class SubwordEncoder:
@@ -41,16 +48,10 @@ class SubwordEncoder:
 
         @F.arrow_udf("struct<input_ids: array<int>, n_tokens: int, truncated: boolean>")
         def encode_subwords(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            # Spark already runs one task on each core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            from tokenizers import Tokenizer
-
-            tokenizer = Tokenizer.from_buffer(definition.value)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
+            encode, start, end = _text_encoder(definition.value), array("i", [start_id]), array("i", [end_id])
             for texts in (batch[part] for batch in batches for part in slices_by_size(batch)):
-                whole = [text.ids for text in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-                ids = pa.array([[start_id, *text[:room], end_id] for text in whole], pa.list_(pa.int32()))
+                whole = [memoryview(encode(text)).cast("i") for text in texts.to_pylist()]
+                ids = unpacked(pa.array([b"".join([start, text[:room], end]) for text in whole], pa.binary()), np.int32)
                 truncated = pa.array([len(text) > room for text in whole], pa.bool_())
                 yield pa.StructArray.from_arrays(
                     [ids, ids.value_lengths(), truncated], ["input_ids", "n_tokens", "truncated"]
@@ -58,3 +59,31 @@ class SubwordEncoder:
 
         with_ids = reviews.withColumn("_encoded", encode_subwords(plain_text(F.col("review"))))
         return with_ids.select("*", "_encoded.*").drop("review", "_encoded")
+
+
+def _text_encoder(definition: bytes) -> Callable[[str], bytes]:
+    """A function from a plain text to the bytes of all its 32-bit ids.
+
+    Many tokenizers drop spaces and never look across them. With those, it remembers the ids of recent words.
+    """
+    # Spark already runs one task on each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(text: str) -> bytes:
+        return array("i", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def pieces(*texts: str) -> list[str]:
+        texts = texts if tokenizer.normalizer is None else map(tokenizer.normalizer.normalize_str, texts)
+        return [piece for text in texts for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+    cuts_at_spaces = tokenizer.pre_tokenizer is not None and pieces(probe) == pieces(*probe.split(" "))
+    if not cuts_at_spaces or encode(probe) != b"".join(map(encode, probe.split(" "))):
+        return encode
+    recall = lru_cache(_REMEMBERED_WORDS)(encode)
+    return lambda text: b"".join([recall(word) if len(word) < _LONG_WORD else encode(word) for word in text.split(" ")])
