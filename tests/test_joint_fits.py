@@ -198,3 +198,14 @@ def test_common_words_halve_the_bytes_that_tasks_read(spark, small_dir, passes,
     few, many = (sum(array.nbytes for lot in lots for array in lot) for lots in caches)
     assert few < many / 2
     np.testing.assert_allclose(*(model.weights for model in models), atol=1e-5)
+
+
+def test_long_texts_with_few_terms_are_dealt_out_by_their_bytes(spark, passes, monkeypatch):
+    monkeypatch.setattr(joint_fits, "_TEXT_BYTES_PER_TASK", 50_000)
+    examples = spark.range(20 * spark.sparkContext.defaultParallelism, numPartitions=1).selectExpr(
+        "id AS line_no", "int(id % 2) AS sentiment", "trim(repeat(IF(id % 2 = 1, 'good ', 'dull '), 1000)) AS clean"
+    )
+    train_bases(examples, hurried("tfidf_char"))
+    lots, _ = passes[0]
+    n_texts = [sum(joint_fits._PackedLot(*lot).signs.size for lot in task) for task in lots.glom().collect()]
+    assert max(n_texts) <= 10 and sum(n_texts) == examples.count()
