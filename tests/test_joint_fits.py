@@ -209,3 +209,16 @@ def test_long_texts_with_few_terms_are_dealt_out_by_their_bytes(spark, passes, m
     lots, _ = passes[0]
     n_texts = [sum(joint_fits._PackedLot(*lot).signs.size for lot in task) for task in lots.glom().collect()]
     assert max(n_texts) <= 10 and sum(n_texts) == examples.count()
+
+
+def test_a_task_adds_up_a_bounded_share_of_all_gradients(spark, tiny_dir, passes, monkeypatch):
+    read, summed = [], joint_fits._summed
+
+    def measured(pieces, n_tasks):
+        read.append(pieces.mapValues(np.size).partitionBy(n_tasks).values().glom().map(sum).collect())
+        return summed(pieces, n_tasks)
+
+    monkeypatch.setattr(joint_fits, "_summed", measured)
+    monkeypatch.setattr(joint_fits, "_SUMMANDS_PER_TASK", 1000)
+    (model,) = train_bases(clean_examples(spark, tiny_dir), hurried("nbsvm_char")).models.values()
+    assert max(map(max, read)) < 1.1 * model.features.size
